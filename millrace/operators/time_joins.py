@@ -1,0 +1,126 @@
+"""Joins by key and time: within an interval, as of a moment, and totals over an interval."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import present, union_all
+from millrace.functions.times import MICROSECOND, SECOND, floor_div, interval, micros, micros_in
+from millrace.operators.ordered import OrderedRows, Scan, last_seen, running_sum
+
+
+def interval_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_time: str,
+    right_time: str,
+    before: timedelta,
+    after: timedelta,
+    how: str = "inner",
+    salts: int = 1,
+) -> DataFrame:
+    """Pair each left row with every right row of equal ``on`` columns from ``before`` it to ``after`` it.
+
+    Both ends are included and null keys match nothing. Apart from ``on`` the sides need different
+    column names. On streams with watermarks on both times, Spark keeps rows only while they can match.
+
+    A time bucket is added to the join key, so a row is compared with its neighbours in time and not
+    with the key's whole history. With ``salts`` above 1 a bucket's left rows are also spread over
+    that many tasks, each with a copy of its right rows. Streams need this for hot keys, because
+    adaptive execution does not split stateful joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("an interval join is 'inner' or 'left'")
+    if before + after < timedelta(0) or salts < 1:
+        raise ValueError("the interval must not be empty and salts must be at least 1")
+    width = micros(max(2 * (before + after), SECOND))
+    probes = left.withColumns(
+        {
+            "_bucket": floor_div(micros_in(left, left_time), width),
+            "_salt": F.pmod(F.hash(*left.columns), F.lit(salts)) if salts > 1 else F.lit(0),
+        }
+    )
+    time = micros_in(right, right_time)
+    buckets = F.sequence(floor_div(time - micros(after), width), floor_div(time + micros(before), width))
+    offers = (
+        right.where(present(*on))
+        .withColumn("_bucket", F.explode(buckets))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    keys = {column: f"_right_{column}" for column in (*on, "_bucket", "_salt")}
+    in_range = F.col(right_time).between(F.col(left_time) - interval(before), F.col(left_time) + interval(after))
+    condition = [*(F.col(column) == F.col(other) for column, other in keys.items()), in_range]
+    return probes.join(offers.withColumnsRenamed(keys), condition, how).drop("_bucket", "_salt", *keys.values())
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Events per key, and the values that follow from all of a key's events up to some moment.
+
+    ``events`` hold the ``key`` column, ``_time``, a non-null ``_rank`` that orders events of the
+    same time, and whatever the ``values`` scan.
+    """
+
+    events: DataFrame
+    key: str
+    values: Mapping[str, Scan]
+
+
+def version_in_force(versions: DataFrame, key: str, time: str, tie_break: str, name: str) -> Timeline:
+    """The key's latest row at or before a moment, whole, as a struct called ``name``; null if there is none."""
+    events = versions.where(present(key, time)).select(
+        key,
+        F.col(time).alias("_time"),
+        F.col(tie_break).alias("_rank"),
+        F.struct(*(column for column in versions.columns if column != key)).alias("_version"),
+    )
+    return Timeline(events, key, {name: last_seen(F.col("_version"))})
+
+
+def totals_within(
+    rows: DataFrame, key: str, time: str, totals: Mapping[timedelta, Mapping[str, Column]]
+) -> Timeline:
+    """Sums over the key's rows that lie at most some bound before or after a moment, ends included.
+
+    ``totals`` maps each bound to the named values to sum. A row enters a running sum at the start of
+    its reach and leaves it just after the end, so no pairs are formed. A sum is null or 0 without rows.
+    """
+    names = [name for values in totals.values() for name in values]
+
+    def edge(offset: timedelta, sign: int, values: Mapping[str, Column]) -> Column:
+        changes = ((values[name] * sign if name in values else F.lit(None)).alias(f"_{name}") for name in names)
+        return F.struct((F.col(time) + interval(offset)).alias("_time"), F.lit(0).alias("_rank"), *changes)
+
+    entering = [edge(-bound, 1, values) for bound, values in totals.items()]
+    leaving = [edge(bound + MICROSECOND, -1, values) for bound, values in totals.items()]
+    events = rows.where(present(key, time)).select(key, F.inline(F.array(*entering, *leaving)))
+    return Timeline(events, key, {name: running_sum(f"_{name}") for name in names})
+
+
+def as_of_join(rows: DataFrame, time: str, *timelines: Timeline) -> DataFrame:
+    """Add to every row the values of each timeline at the row's ``time``. No row is lost or repeated.
+
+    Rows and events are sorted together per key, with hot keys cut into slices, so the cost is one
+    shuffle per timeline however many rows and events share a key.
+    """
+    joined = rows
+    for timeline in timelines:
+        merged = OrderedRows.of(
+            _among_events(joined, time, timeline),
+            by=[timeline.key],
+            order=["_time", "_is_row", "_rank"],
+            sized_by=_among_events(rows, time, timeline),
+        )
+        joined = merged.scan(**timeline.values).rows.where("_is_row").select(*joined.columns, *timeline.values)
+    return joined
+
+
+def _among_events(rows: DataFrame, time: str, timeline: Timeline) -> DataFrame:
+    probes = rows.withColumns({"_time": F.col(time), "_is_row": F.lit(True)})
+    return union_all([probes, timeline.events.withColumn("_is_row", F.lit(False))])
