@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +47,10 @@ class Entry(NamedTuple):
     def purpose(self) -> str:
         return self.query.__doc__.splitlines()[0]
 
+    @property
+    def streams(self) -> bool:
+        return self.job is not None and get_type_hints(self.job)["return"] is RunningJob
+
 
 _ENTRIES = (
     Entry(csv_loads.items_csv_load, csv_loads.start_csv_load),

@@ -38,9 +38,8 @@ def start_archive(job: Job) -> RunningJob:
     return job.append(views, ARCHIVE, partition_by=["event_date", "event_hour"])
 
 
-def pageviews_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pageviews and show, for each hour of the archive, its rows and when they arrived."""
-    archive = start_archive(Job.once(spark, data_dir)).finish()
+def summarize_archive(archive: DataFrame) -> DataFrame:
+    """For each hour of the archive, its rows and when they arrived."""
     return archive.groupBy("event_date", "event_hour").agg(
         F.count("*").alias("row_count"),
         F.count("url").alias("url_count"),
@@ -49,6 +48,11 @@ def pageviews_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pageviews_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pageviews by event date and hour, and summarize each hour."""
+    return summarize_archive(start_archive(Job.once(spark, data_dir)).finish())
+
+
 def start_dedup(job: Job) -> RunningJob:
     """Append each view once, with its first arrival, however much later a copy of it comes.
 

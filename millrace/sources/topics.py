@@ -46,10 +46,11 @@ class Topics(Protocol):
 
     def publish(
         self, topic: Topic, messages: DataFrame, partition: int | None = None, delivery: Delivery | None = None
-    ) -> None:
+    ) -> bool:
         """Append ``msg_key``, ``msg_value`` and any ``origin_id``, or raise.
 
         Equal keys share a partition, unless ``partition`` sends all messages to a fixed one.
+        Returns false, without computing ``messages``, if the topic already has this ``delivery``.
         """
 
 
@@ -81,13 +82,13 @@ class FolderTopics:
 
     def publish(
         self, topic: Topic, messages: DataFrame, partition: int | None = None, delivery: Delivery | None = None
-    ) -> None:
+    ) -> bool:
         _check_partition(topic, partition)
         with self._store(topic).transaction() as log:
             delivered = log.marks.setdefault("delivered", {})
             if delivery:
                 if delivery.batch_id <= delivered.get(delivery.producer, -1):
-                    return
+                    return False
                 delivered[delivery.producer] = delivery.batch_id
             by_key = F.pmod(F.hash("msg_key"), F.lit(topic.partitions))
             envelope = {
@@ -100,6 +101,7 @@ class FolderTopics:
             [(last_offset,)] = log.written(MESSAGES).agg(F.max("msg_offset")).collect()
             if last_offset is not None:
                 log.marks["next_offset"] = last_offset + 1
+        return True
 
     def _store(self, topic: Topic) -> Store:
         return Store(self.spark, f"{self.folder}/{topic.name}")
@@ -131,10 +133,11 @@ class KafkaTopics:
 
     def publish(
         self, topic: Topic, messages: DataFrame, partition: int | None = None, delivery: Delivery | None = None
-    ) -> None:
+    ) -> bool:
         _check_partition(topic, partition)
         options = self.connector_options(topic=topic.name)
         to_kafka_records(messages, partition).write.format("kafka").options(**options).save()
+        return True
 
     def connector_options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -140,13 +141,15 @@ class Job:
         """Append a stream to a topic as keyed messages. The result is the topic's messages."""
 
         def send(tables: Transaction, messages: DataFrame) -> None:
-            self.topics.publish(topic, messages, delivery=self.delivery(tables))
+            if not self.topics.publish(topic, messages, delivery=self.delivery(tables)):
+                _replay_into_state(messages)
 
         return self.each_batch(codec.encode(topic.conform(rows), topic), send, lambda: self.topics.read(topic))
 
     def delivery(self, tables: Transaction) -> Delivery:
         """The identity of the micro-batch that ``tables`` belongs to."""
-        return Delivery(str(self.target), tables.marks["batch_id"])
+        query_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
+        return Delivery(query_id, tables.marks["batch_id"])
 
     def each_batch(
         self, rows: DataFrame, step: Step, result: Table | Result, view: str | None = None, output_mode: str = "append"
@@ -167,8 +170,7 @@ class Job:
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= committed:
-                # The output was committed before a stop. Spark's own state still has to see the rows.
-                batch.write.format("noop").mode("append").save()
+                _replay_into_state(batch)
                 return
             with self.store.transaction() as tables:
                 tables.marks["batch_id"] = batch_id
@@ -198,6 +200,11 @@ class Job:
         return {**settings, **_ROCKSDB_STATE}
 
 
+def _replay_into_state(batch: DataFrame) -> None:
+    """Compute a batch whose output was already committed, since Spark's own state still has to see its rows."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open, for as long as a starting query needs to copy them."""
