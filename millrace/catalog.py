@@ -20,7 +20,7 @@ from millrace.plans.carts import (
     removals,
     state,
 )
-from millrace.plans.enrichment import bounds, live, settled, versioned
+from millrace.plans.enrichment import bounds, lapses, live, settled, versioned
 from millrace.plans.items import csv_loads, history, ordered_windows, publishing, topic_views
 from millrace.plans.pageviews import (
     audience,
@@ -33,7 +33,7 @@ from millrace.plans.pageviews import (
     sessions,
     wall_clock,
 )
-from millrace.plans.topics import frames, offsets, router
+from millrace.plans.topics import frames, offsets, placement, router
 from millrace.streaming.job import RunningJob
 
 
@@ -66,6 +66,7 @@ _ENTRIES = (
     Entry(topic_views.items_json_decode, topic_views.start_json_items_view),
     Entry(topic_views.items_table_upsert, topic_views.start_items_table),
     Entry(bounds.enrichment_bound_sweep),
+    Entry(lapses.tax_status_lapses),
     Entry(live.split_streams_publish, live.publish_split_streams),
     Entry(live.items_brand_interval_join, live.start_brand_join),
     Entry(live.enriched_items_view, live.start_enriched_view),
@@ -133,7 +134,9 @@ _ENTRIES = (
     Entry(frames.avro_dead_letters, frames.quarantine_bad_frames),
     Entry(frames.avro_to_json_transcode, frames.transcode_to_json),
     Entry(offsets.topic_resume, offsets.resume_groups),
+    Entry(offsets.reader_group_lag),
     Entry(offsets.topic_offset_audit),
+    Entry(placement.key_placement_audit),
     Entry(router.topic_router, router.start_router),
 )
 

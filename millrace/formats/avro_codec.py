@@ -16,8 +16,9 @@ from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, Stri
 
 from millrace.formats import avro_records
 from millrace.formats.avro_records import HEADER_BYTES, Field
+from millrace.formats.avro_writer import with_frames
 from millrace.formats.codec import merged_types
-from millrace.formats.registry import Registry, Schema
+from millrace.formats.registry import Registry
 from millrace.functions.columns import with_computed_once
 from millrace.schemas import Topic
 
@@ -49,7 +50,7 @@ class AvroCodec:
     def encode(self, rows: DataFrame, topic: Topic) -> DataFrame:
         key = self._registry.writer_schema(f"{topic.name}-key", topic.key_types)
         value = self._registry.writer_schema(f"{topic.name}-value", topic.value_types)
-        return rows.withColumns({"msg_key": _frame(key), "msg_value": _frame(value)}).drop(*topic.columns)
+        return with_frames(rows, msg_key=key, msg_value=value).drop(*topic.columns)
 
     def decode(self, messages: DataFrame, *topics: Topic) -> DataFrame:
         sides = {
@@ -115,36 +116,3 @@ def _resolve(record: Column, written: list[Field], types: Mapping[str, str]) ->
         return F.coalesce(*(form.try_cast(kind) for form in forms)).alias(name)
 
     return F.when(record.isNotNull(), F.struct(*(column(name, kind) for name, kind in types.items())))
-
-
-def _frame(schema: Schema) -> Column:
-    header = f"X'00{schema.schema_id:08X}'"
-    return F.expr(f"concat({', '.join([header, *map(_field_sql, schema.fields)])})")
-
-
-def _field_sql(field: Field) -> str:
-    column = f"`{field.name}`"
-    if field.kind == "string":
-        body = f"{_long_sql(f'octet_length({column})')}, binary({column})"
-    elif _family(field.kind) == "decimal":
-        body = _decimal_sql(f"bigint({column} * {10**field.scale})")
-    else:
-        body = _long_sql(column)
-    if field.null_branch is None:
-        return f"coalesce(concat({body}), raise_error('{field.name} must not be null'))"
-    null, filled = ("X'00'", "X'02'") if field.null_branch == 0 else ("X'02'", "X'00'")
-    return f"IF({column} IS NULL, {null}, concat({filled}, {body}))"
-
-
-def _long_sql(number: str) -> str:
-    """Zigzag, then seven bits per byte from the low end, with the top bit set while more follow."""
-    bits = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
-    rest = f"shiftrightunsigned({bits}, shift)"
-    byte = f"unhex(hex(IF(shiftrightunsigned({rest}, 7) = 0, {rest}, {rest} & 127 | 128)))"
-    return f"aggregate(sequence(0, length(bin({bits})) - 1, 7), X'', (head, shift) -> concat(head, {byte}))"
-
-
-def _decimal_sql(unscaled: str) -> str:
-    """The length, then the shortest big-endian two's complement."""
-    length = f"int(length(bin({unscaled} ^ shiftright({unscaled}, 63))) div 8 + 1)"
-    return f"unhex(hex(2 * {length})), substring(unhex(lpad(hex({unscaled}), 16, '0')), -{length})"

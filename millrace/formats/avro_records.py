@@ -124,7 +124,11 @@ def _scatter(parts: list[tuple[np.ndarray, pa.Array]], count: int, kind: pa.Data
 
 
 def read_structs(
-    schema_ids: pa.Array, frames: pa.Array, schemas: Mapping[int, Sequence[Field]], wanted: Sequence[Field], kind: pa.StructType
+    schema_ids: pa.Array,
+    frames: pa.Array,
+    schemas: Mapping[int, Sequence[Field]],
+    wanted: Sequence[Field],
+    kind: pa.StructType,
 ) -> pa.Array:
     """Each whole record's ``wanted`` fields, null where its schema lacks one; null for other frames."""
     parts = []

@@ -12,6 +12,8 @@ from millrace.functions.columns import with_computed_once
 from millrace.schemas import Topic
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark is strict about these types itself. Others are read as variants, which keep their JSON type.
+_INTEGERS = ("int", "bigint")
 
 
 class JsonCodec:
@@ -35,32 +37,31 @@ def _to_object(types: Mapping[str, str]) -> Column:
 
 
 def _parse(payload: str, types: Mapping[str, str]) -> Column:
-    """Parse ``[payload, {"_checksum": ...}]``, keeping the declared fields as variants.
+    """Parse ``[payload, {"_checksum": ...}]``.
 
     Spark's parser stops after the first value and would accept rubbish behind it. The second
     element is reached only if the payload is exactly one value.
     """
-    text = F.expr(f"""concat('[', try_validate_utf8(string({payload})), ',{{"_checksum":', xxhash64({payload}), '}}]')""")
-    fields = ", ".join(f"`{name}`: variant" for name in types)
-    return F.from_json(text, f"array<struct<{fields}, _checksum: bigint>>", _STRICT)
+    text = f"""concat('[', try_validate_utf8(string({payload})), ',{{"_checksum":', xxhash64({payload}), '}}]')"""
+    fields = ", ".join(f"`{name}`: {kind if kind in _INTEGERS else 'variant'}" for name, kind in types.items())
+    return F.from_json(F.expr(text), f"array<struct<{fields}, _checksum: bigint>>", _STRICT)
 
 
 def _typed(parsed: str, payload: str, types: Mapping[str, str]) -> Column:
-    is_object = (
-        f"size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL AND get({parsed}, 1)._checksum = xxhash64({payload})"
-    )
-    fields = ", ".join(f"{_typed_field(f'get({parsed}, 0).`{name}`', kind)} AS `{name}`" for name, kind in types.items())
+    record, trailer = f"get({parsed}, 0)", f"get({parsed}, 1)"
+    is_object = f"size({parsed}) = 2 AND {record} IS NOT NULL AND {trailer}._checksum = xxhash64({payload})"
+    fields = ", ".join(f"{_typed_field(f'{record}.`{name}`', kind)} AS `{name}`" for name, kind in types.items())
     return F.expr(f"CASE WHEN {is_object} THEN struct({fields}) END")
 
 
-def _typed_field(variant: str, kind: str) -> str:
-    """SQL for a variant as ``kind``; null if its JSON type is another or its value is out of range."""
+def _typed_field(field: str, kind: str) -> str:
+    """SQL for a parsed field as ``kind``; null if its JSON type is another or its value is out of range."""
+    if kind in _INTEGERS:
+        return field
     if kind == "string":
         fits = "= 'STRING'"
-    elif kind in ("int", "bigint"):
-        fits = "= 'BIGINT'"
     elif kind.startswith("decimal"):
         fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     else:
         raise ValueError(f"JSON messages cannot carry a column of type {kind}")
-    return f"CASE WHEN schema_of_variant({variant}) {fits} THEN try_cast({variant} AS {kind}) END"
+    return f"CASE WHEN schema_of_variant({field}) {fits} THEN try_cast({field} AS {kind}) END"

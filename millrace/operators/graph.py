@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.storage.scratch import materialize, materialize_observing
 
 _STEPS_PER_CHECK = 6
+# A task joins up this many Arrow batches of edges at a time, which is a million edges by default.
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` of the undirected ``links`` (``a``, ``b``), a ``component``: one node that stands for it.
 
-    Each pass merges every node into the first of itself and its neighbours in a fresh pseudo-random
-    order. That shrinks any graph by a constant factor, long chains included, so the passes are
-    logarithmic in number and ever cheaper (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Nodes are integers, and ``links`` should be cheap to read twice.
+
+    Each pass merges every node into the first, in a fresh pseudo-random order, of the nodes that it
+    is known to be connected with, which include its neighbours. That shrinks any graph by a constant
+    factor, long chains included, so the passes are logarithmic in number and ever cheaper
+    (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    merges = []
-    edges, figures = materialize_observing(links.select("a", "b"), count=F.count("*"))
-    while figures["count"] or not merges:
-        arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        seed = F.lit(len(merges))
-        nearest = arcs.groupBy("node").agg(F.min_by("neighbour", F.xxhash64("neighbour", seed)).alias("nearest"))
-        target = F.when(F.xxhash64("nearest", seed) < F.xxhash64("node", seed), F.col("nearest")).otherwise(F.col("node"))
-        merge = materialize(nearest.select("node", target.alias("component")))
+    edges, merges = links.selectExpr("bigint(a) AS a", "bigint(b) AS b"), []
+    while True:
+        merge = materialize(_first_reachable(edges, seed=len(merges)))
         merges.append(merge)
         merged = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
         remaining = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, figures = materialize_observing(remaining, count=F.count("*"))
+        if not figures["count"]:
+            break
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -38,6 +44,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _first_reachable(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the lowest-ranked node that it reaches within any one chunk of edges."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            ranks, places, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+            nodes, ends, roots = np.concatenate([a, b])[places], ends.reshape(2, -1), np.arange(len(ranks))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+
+    # On a single integer xxhash64 is a permutation, so different nodes never share a rank.
+    ranked = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    reached = ranked.mapInArrow(join_up, "node bigint, root bigint, rank bigint")
+    return reached.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component``, where they have one."""
     joined = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
@@ -66,9 +92,12 @@ def page_rank(nodes: DataFrame, transitions: DataFrame, damping: float = 0.85, t
             scores,
             total=F.sum("score"),
             previous_total=F.sum("previous"),
-            change=F.max(F.abs(F.col("score") / F.col("previous") - 1)),
+            change=F.max(F.abs(F.col("score") - F.col("previous"))),
+            relative_change=F.max(F.abs(F.col("score") / F.col("previous") - 1)),
         )
-        if 2 * figures["change"] * amplification <= tolerance:
+        # Either bounds every score's relative error, which normalising can double.
+        error = min(figures["change"] / jump, figures["relative_change"] * amplification)
+        if 2 * error <= tolerance:
             return scores.select("node", (F.col("score") / figures["total"]).alias("score"))
         # Let the jumps make up exactly for what a step loses; otherwise the total converges slowest of all.
         jump += (figures["previous_total"] - figures["total"]) / count

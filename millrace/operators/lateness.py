@@ -11,7 +11,8 @@ from millrace.functions.columns import present, union_all
 from millrace.functions.times import SECOND, floor_time, interval
 from millrace.operators.keyed import lookup_join
 from millrace.operators.ordered import OrderedRows, running_max
-from millrace.storage.scratch import materialize
+from millrace.operators.slicing import largest_uncut_group
+from millrace.storage.scratch import materialize_observing
 
 
 def mark_late_rows(rows: DataFrame, time: str, arrival: str, delay: timedelta) -> DataFrame:
@@ -24,16 +25,19 @@ def mark_late_rows(rows: DataFrame, time: str, arrival: str, delay: timedelta) -
     neither late nor able to move the watermark. Only the others are shuffled and ordered, second by second.
     """
     timed = rows.where(present(time)).withColumn("_second", floor_time(arrival, SECOND))
-    per_second = timed.groupBy("_second").agg(F.max(time).alias("_newest"))
+    per_second = timed.groupBy("_second").agg(F.max(time).alias("_newest"), F.count("*").alias("_rows"))
     progress = OrderedRows.time_series(per_second, "_second").scan(
         _newest_before=running_max("_newest", inclusive=False), _newest_after=running_max("_newest")
     )
-    bounded = lookup_join(timed, materialize(progress.rows.drop("_newest")), ["_second"])
+    seconds, sizes = materialize_observing(progress.rows, total=F.sum("_rows"), largest=F.max("_rows"))
+    bounded = lookup_join(timed, seconds.drop("_newest", "_rows"), ["_second"])
 
     may_be_late = F.col(time) < F.col("_newest_after") - interval(delay)
     may_advance = F.coalesce(F.col(time) > F.col("_newest_before"), F.lit(True))
     # Rows that arrive together are ordered by time, so none of them sees a greater time from the others.
-    ordered = OrderedRows.of(bounded.where(may_be_late | may_advance), ["_second"], [arrival, time], sized_by=timed)
+    ordered = OrderedRows(bounded.where(may_be_late | may_advance), ["_second"], [arrival, time])
+    if sizes["total"] and sizes["largest"] > largest_uncut_group(rows.sparkSession, sizes["total"]):
+        ordered = OrderedRows.of(ordered.rows, ordered.by, ordered.order, sized_by=timed)
     watermark = F.greatest("_newest_before", "_newest") - interval(delay)
     examined = ordered.scan(_newest=running_max(time)).rows.withColumn(
         "watermark_ts", F.when(F.col(time) < watermark, watermark)

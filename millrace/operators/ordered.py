@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.keyed import join_by_key
 from millrace.operators.slicing import SLICE, find_cuts
+from millrace.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -116,12 +117,16 @@ class OrderedRows:
     """Rows grouped ``by`` some columns (null is a value) and sorted by ``order`` (ascending, nulls first).
 
     Rows that tie on ``order`` come in any sequence, so they must be alike in the values scanned.
-    Successive scans share one shuffle.
+
+    ``is_cut`` selects the rows of the groups that are cut into slices. If there are none, successive
+    scans share one shuffle. Otherwise a scan reads its input twice, so a ``costly`` one is stored first.
     """
 
     frame: DataFrame
     by: Sequence[str]
     order: Sequence[str]
+    is_cut: Column | None = None
+    costly: bool = False
 
     @classmethod
     def of(
@@ -132,12 +137,14 @@ class OrderedRows:
         If ``rows`` are costly to compute, pass as ``sized_by`` cheaper rows that are distributed alike.
         """
         cuts = find_cuts(rows if sized_by is None else sized_by, by, order)
-        return cls(cuts.apply(rows) if cuts else rows, by, order)
+        if cuts is None:
+            return cls(rows, by, order)
+        return cls(cuts.apply(rows), by, order, cuts.applies, costly=sized_by is not None)
 
     @classmethod
     def time_series(cls, rows: DataFrame, time: str) -> OrderedRows:
         """Order a single series with one row per time window. Each day is a slice, so no sample is needed."""
-        return cls(rows.withColumn(SLICE, F.col(time).cast("date")), [], [time])
+        return cls(rows.withColumn(SLICE, F.col(time).cast("date")), [], [time], is_cut=F.lit(True))
 
     @property
     def rows(self) -> DataFrame:
@@ -153,25 +160,26 @@ class OrderedRows:
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan."""
-        if SLICE not in self.frame.columns:
+        if self.is_cut is None:
             group = Window.partitionBy(*self.by).orderBy(*self.order)
             values = {name: scan.within(group) for name, scan in scans.items()}
             return replace(self, frame=self.frame.withColumns(values))
 
+        frame = materialize(self.frame) if self.costly else self.frame
         slice_key = [*self.by, SLICE]
         one_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
-        within = self.frame.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+        within = frame.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
         # There is one carry row per slice, and the number of slices has a fixed upper bound.
-        joined = join_by_key(within, F.broadcast(self._carries(scans)), slice_key, "left")
+        joined = join_by_key(within, F.broadcast(self._carries(frame, scans)), slice_key, "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        return replace(self, frame=joined.withColumns(merged).select(*within.columns))
+        return replace(self, frame=joined.withColumns(merged).select(*within.columns), costly=True)
 
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+    def _carries(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a cut group takes over from the group's other slices."""
         sort_key = F.struct(*self.order)
         summaries = (
-            self.frame.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.by, SLICE)
+            frame.where(self.is_cut)
+            .groupBy(SLICE, *self.by)
             .agg(*(scan.summary(sort_key).alias(name) for name, scan in scans.items()))
         )
         slices = Window.partitionBy(*self.by).orderBy(SLICE)

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -36,6 +36,11 @@ class Cuts:
     hot_groups: list[int]
     points: list[str]
 
+    @property
+    def applies(self) -> Column:
+        """Whether a row's group is cut. A group that merely shares a hot one's hash becomes a single slice."""
+        return F.expr(f"{_group_hash(self.by)} IN ({', '.join(map(str, self.hot_groups))})")
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never falls along a group's order and is null in uncut groups."""
         sliced = rows.withColumn(SLICE, self._points_before(rows, or_equal=True))
@@ -60,40 +65,47 @@ class Cuts:
             return F.when(point <= row if or_equal else point < row, passed + stride).otherwise(passed)
 
         strides = [2**power for power in reversed(range(len(self.points).bit_length()))]
-        is_hot = F.expr(f"{_group_hash(self.by)} IN ({', '.join(map(str, self.hot_groups))})")
-        return F.when(is_hot, F.aggregate(F.lit(strides), F.lit(0), advance))
+        return F.when(self.applies, F.aggregate(F.lit(strides), F.lit(0), advance))
+
+
+def largest_uncut_group(spark: SparkSession, total_rows: int) -> float:
+    """How many of ``total_rows`` a group may hold and stay whole: one task's fair share, or a small number."""
+    return max(2 * _min_slice_rows(spark), total_rows / min(shuffle_tasks(spark), _MAX_SLICES // _SLICES_PER_TASK))
 
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts for the groups that hold more than one task's fair share of the rows, if there are any.
+    """Choose cuts for the groups that are larger than :func:`largest_uncut_group`, if there are any.
 
-    This runs a count and, unless the input is small, a sampling pass over the ``by`` and ``order`` columns.
+    This runs a count and, unless the input is small, a sampling pass over the ``by`` and ``order``
+    columns. Whatever the input's size, the sample has about half a million rows at most, and no
+    more than ``_MAX_SLICES`` of them are collected.
     """
-    spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    if total <= 2 * min_slice_rows:
+    spark, total = rows.sparkSession, rows.count()
+    limit = largest_uncut_group(spark, total)
+    if total <= limit:
         return None
-    fair_share = total / min(shuffle_tasks(spark), _MAX_SLICES // _SLICES_PER_TASK)
-    slice_rows = max(min_slice_rows, fair_share / _SLICES_PER_TASK)
+    slice_rows = max(_min_slice_rows(spark), limit / _SLICES_PER_TASK)
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     stride = max(1, round(slice_rows * fraction))
 
-    hot_groups, points = [], []
-    for group, members in groupby(_sorted_sample(rows, by, order, fraction), key=lambda row: row.group):
-        sampled = [member.point for member in members]
-        if len(sampled) > max(2 * stride, fair_share * fraction):
-            hot_groups.append(group)
-            points += sampled[stride::stride]
-    return Cuts(by, order, hot_groups, points) if points else None
-
-
-def _sorted_sample(rows: DataFrame, by: Sequence[str], order: Sequence[str], fraction: float) -> list:
-    """About ``_SAMPLES_PER_SLICE`` rows per slice, so near half a million at most."""
-    columns = [*by, *order]
-    sample = rows.select(*columns).sample(fraction, seed=0).repartition(1).sortWithinPartitions(*columns)
-    point = F.to_json(F.struct(*columns), _JSON_OPTIONS)
-    return sample.select(F.expr(_group_hash(by)).alias("group"), point.alias("point")).collect()
+    columns, group = [*by, *order], Window.partitionBy(*by)
+    points = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .withColumns({"_place": F.row_number().over(group.orderBy(*order)), "_size": F.count("*").over(group)})
+        .where((F.col("_size") > limit * fraction) & (F.col("_place") % stride == 0))
+        .orderBy(*columns)
+        .limit(_MAX_SLICES)
+        .select(F.expr(_group_hash(by)).alias("group"), F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("row"))
+        .collect()
+    )
+    if not points:
+        return None
+    return Cuts(by, order, sorted({point.group for point in points}), [point.row for point in points])
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
 def _group_hash(by: Sequence[str]) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import present, union_all
 from millrace.functions.times import MICROSECOND, SECOND, floor_div, interval, micros, micros_in
 from millrace.operators.ordered import OrderedRows, Scan, last_seen, running_sum
+from millrace.operators.salting import SALT, Salting
 
 
 def interval_join(
@@ -23,7 +24,7 @@ def interval_join(
     before: timedelta,
     after: timedelta,
     how: str = "inner",
-    salts: int = 1,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Pair each left row with every right row of equal ``on`` columns from ``before`` it to ``after`` it.
 
@@ -31,32 +32,25 @@ def interval_join(
     column names. On streams with watermarks on both times, Spark keeps rows only while they can match.
 
     A time bucket is added to the join key, so a row is compared with its neighbours in time and not
-    with the key's whole history. With ``salts`` above 1 a bucket's left rows are also spread over
-    that many tasks, each with a copy of its right rows. Streams need this for hot keys, because
-    adaptive execution does not split stateful joins.
+    with the key's whole history. Between tables, adaptive execution splits a bucket that is still too
+    large. It does not do so between streams, which therefore need ``salting`` for their hot keys.
     """
     if how not in ("inner", "left"):
         raise ValueError("an interval join is 'inner' or 'left'")
-    if before + after < timedelta(0) or salts < 1:
-        raise ValueError("the interval must not be empty and salts must be at least 1")
+    if before + after < timedelta(0):
+        raise ValueError("the interval must not be empty")
     width = micros(max(2 * (before + after), SECOND))
-    probes = left.withColumns(
-        {
-            "_bucket": floor_div(micros_in(left, left_time), width),
-            "_salt": F.pmod(F.hash(*left.columns), F.lit(salts)) if salts > 1 else F.lit(0),
-        }
-    )
     time = micros_in(right, right_time)
     buckets = F.sequence(floor_div(time - micros(after), width), floor_div(time + micros(before), width))
-    offers = (
-        right.where(present(*on))
-        .withColumn("_bucket", F.explode(buckets))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    keys = {column: f"_right_{column}" for column in (*on, "_bucket", "_salt")}
+    probes = left.withColumn("_bucket", floor_div(micros_in(left, left_time), width))
+    offers = right.where(present(*on)).withColumn("_bucket", F.explode(buckets))
+    key = [*on, "_bucket"]
+    if salting:
+        probes, offers, key = salting.spread(probes), salting.copy(offers), [*key, SALT]
+    renamed = {column: f"_right_{column}" for column in key}
     in_range = F.col(right_time).between(F.col(left_time) - interval(before), F.col(left_time) + interval(after))
-    condition = [*(F.col(column) == F.col(other) for column, other in keys.items()), in_range]
-    return probes.join(offers.withColumnsRenamed(keys), condition, how).drop("_bucket", "_salt", *keys.values())
+    condition = [*(F.col(column) == F.col(other) for column, other in renamed.items()), in_range]
+    return probes.join(offers.withColumnsRenamed(renamed), condition, how).drop("_bucket", SALT, *renamed.values())
 
 
 @dataclass(frozen=True)
@@ -115,7 +109,7 @@ def as_of_join(rows: DataFrame, time: str, *timelines: Timeline) -> DataFrame:
             _among_events(joined, time, timeline),
             by=[timeline.key],
             order=["_time", "_is_row", "_rank"],
-            sized_by=_among_events(rows, time, timeline),
+            sized_by=None if joined is rows else _among_events(rows, time, timeline),
         )
         joined = merged.scan(**timeline.values).rows.where("_is_row").select(*joined.columns, *timeline.values)
     return joined

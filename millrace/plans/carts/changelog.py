@@ -86,6 +86,7 @@ def merge_cart_batches(job: Job, length: timedelta = HOUR) -> DataFrame:
     nets = deltas.groupBy(*LINE, period_no("proc_time", length).alias("period")).agg(F.sum("delta").alias("delta"))
     nets = materialize(nets, partition_by="period")
     periods = sorted(row.period for row in nets.select("period").distinct().collect())
+    change_kind = F.expr("CASE WHEN old_quantity = 0 THEN 'insert' WHEN quantity = 0 THEN 'delete' ELSE 'update' END")
 
     for period in periods if job.mode is Mode.FINAL else periods[:-1]:
         with job.store.transaction() as tables:
@@ -93,7 +94,7 @@ def merge_cart_batches(job: Job, length: timedelta = HOUR) -> DataFrame:
             tables.upsert(CART_STATE, changed, delete_where=F.col("quantity") == 0)
             report = {
                 "batch_start": from_micros(period * micros(length)),
-                "change_kind": F.expr("CASE 0 WHEN old_quantity THEN 'insert' WHEN quantity THEN 'delete' ELSE 'update' END"),
+                "change_kind": change_kind,
                 "new_quantity": F.col("quantity"),
             }
             tables.append(NET_CHANGES, changed.withColumns(report))

@@ -36,8 +36,13 @@ def start_item_demand(job: Job, view: str = "item_demand") -> RunningJob:
 
 
 def _update_demand(tables: Transaction, deltas: DataFrame) -> None:
-    moves = book_deltas(tables, deltas).selectExpr("item_id", "stack(2, old_quantity, -1, quantity, 1) AS (level, carts)")
-    shifts = moves.where("level > 0").groupBy("item_id", F.col("level").alias("quantity")).agg(F.sum("carts").alias("carts"))
+    shifts = (
+        book_deltas(tables, deltas)
+        .selectExpr("item_id", "stack(2, old_quantity, -1, quantity, 1) AS (level, carts)")
+        .where("level > 0")
+        .groupBy("item_id", F.col("level").alias("quantity"))
+        .agg(F.sum("carts").alias("carts"))
+    )
     shifted = add_to_totals(tables, CARTS_BY_QUANTITY, shifts)
     # Emptied counts are no longer stored; taking them along lets an item without carts come out as 0.
     counts = with_keys(tables.read(CARTS_BY_QUANTITY), shifted, ["item_id"]).unionByName(

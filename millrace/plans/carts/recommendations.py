@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from millrace import shop
 from millrace.functions.columns import present
 from millrace.operators.cooccurrence import recurring_pairs
-from millrace.operators.keyed import lookup_join, top_per_group
+from millrace.operators.keyed import join_by_key, lookup_join, top_per_group
 from millrace.operators.ordered import OrderedRows, position
 from millrace.plans.carts.deltas import LINE
 from millrace.schemas import Table
+from millrace.session import shuffle_tasks
 from millrace.storage.scratch import materialize
 from millrace.streaming.job import Job
 
@@ -67,13 +68,15 @@ def suggest(lines: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """
     carts = lines.select("cart_id", "visible_items").distinct()
     triggers = lines.select(*LINE, "visible_items").unionByName(carts, allowMissingColumns=True)
-    pages = triggers.selectExpr(
-        "cart_id",
-        "item_id AS trigger",
-        f"visible_items + {count} AS last_place",
-        f"explode(sequence(0, (visible_items + {count}) div {_PLACES_PER_PAGE})) AS page",
+    lengths = rules.groupBy("item_id").agg(F.max("place").alias("places"))
+    pages = (
+        join_by_key(triggers, lengths, ["item_id"], "inner")
+        .selectExpr("cart_id", "item_id AS trigger", f"least(visible_items + {count}, places) AS last_place")
+        .withColumn("page", F.expr(f"explode(sequence(0, last_place div {_PLACES_PER_PAGE}))"))
+        .repartition(shuffle_tasks(lines.sparkSession), "cart_id", "trigger", "page")
     )
-    reached = pages.join(rules, F.expr(f"trigger <=> item_id AND page = place div {_PLACES_PER_PAGE} AND place <= last_place"))
+    on_page = f"trigger <=> item_id AND page = place div {_PLACES_PER_PAGE} AND place <= last_place"
+    reached = pages.join(rules, F.expr(on_page))
     offers = reached.selectExpr("cart_id", "suggestion AS item_id", "score", "false AS owned")
     candidates = (
         offers.unionByName(lines.selectExpr(*LINE, "true AS owned"), allowMissingColumns=True)

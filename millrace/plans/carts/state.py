@@ -83,7 +83,8 @@ def reconcile(tables: Snapshot) -> DataFrame:
             tables.read(CART_STATE).selectExpr("cart_id", "1 AS state_lines", "quantity AS state_units"),
         ]
     )
-    return figures.groupBy("cart_id").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures.columns[1:]))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures.drop("cart_id").columns)
+    return figures.groupBy("cart_id").agg(*totals)
 
 
 def cart_multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The enrichment as stream-stream joins, which emit a row as soon as its last partner arrives."""
+"""The enrichment as stream-stream joins, which emit a row as soon as its last partner arrives.
+
+Hot brands and statuses are measured in the items that are there when a job first starts. For a job
+that starts before its input, ``salts`` instead spreads every key over that many tasks.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import shop
 from millrace.formats.codec import Codec
 from millrace.functions.times import MINUTE, from_instant
-from millrace.plans.enrichment.sides import MATCH_BOUND, Sides
+from millrace.operators.salting import Salting, measure_hot_keys
+from millrace.plans.enrichment.sides import JOIN_KEYS, MATCH_BOUND, Saltings, Sides
 from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics
 from millrace.schemas import Table
 from millrace.streaming.event_time import EventTime
@@ -17,8 +22,6 @@ from millrace.streaming.job import Job, RunningJob
 
 # How far a row's recorded arrival may lie behind the newest one read from the slowest stream.
 ARRIVAL_SLACK = MINUTE
-# Over how many tasks the items of one brand or status in one time bucket are spread.
-SALTS = 4
 
 BRANDED_ITEMS = Table(
     "branded_items",
@@ -44,11 +47,23 @@ def _watermarked_sides(job: Job, slack: timedelta) -> Sides:
     return Sides(*(EventTime(time, slack).declare(rows, name=time) for rows, time in streams))
 
 
+def _salting(job: Job, salts: int | None) -> Saltings:
+    """How items are spread over tasks. The join state is filed under the salts, so the first run's choice stays."""
+
+    def choose() -> dict:
+        if salts is not None:
+            return {"default": salts}
+        return {"default": 1, **measure_hot_keys(job.source.read(shop.UNENRICHED_ITEMS), JOIN_KEYS)}
+
+    chosen = job.remember("salting", choose)
+    return {key: Salting(key, "item_msg_id", dict(chosen.get(key, ())), chosen["default"]) for key in JOIN_KEYS}
+
+
 def start_brand_join(
-    job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, salts: int = SALTS
+    job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, salts: int | None = None
 ) -> RunningJob:
     """Append every pair of an item and a message of its brand that are at most ``bound`` apart."""
-    pairs = _watermarked_sides(job, slack).branded(bound, salts=salts)
+    pairs = _watermarked_sides(job, slack).branded(bound, salting=_salting(job, salts))
     times = {time: from_instant(time) for time in ("item_time", "brand_time")}
     return job.append(pairs.withColumns(times), BRANDED_ITEMS)
 
@@ -62,12 +77,12 @@ def start_enriched_view(
     job: Job,
     bound: timedelta = MATCH_BOUND,
     slack: timedelta = ARRIVAL_SLACK,
-    salts: int = SALTS,
+    salts: int | None = None,
     view: str = "enriched_items",
 ) -> RunningJob:
     """Keep a view of the items with their brand name and tax rates. Every match counts, not only the latest."""
     table = shop.ENRICHED_ITEMS_TOPIC
-    enriched = table.conform(_watermarked_sides(job, slack).enriched(bound, salts=salts))
+    enriched = table.conform(_watermarked_sides(job, slack).enriched(bound, salting=_salting(job, salts)))
     return job.each_batch(enriched, lambda tables, batch: tables.append(table, batch), table, view)
 
 
@@ -80,11 +95,11 @@ def start_enriched_topic(
     job: Job,
     bound: timedelta = MATCH_BOUND,
     slack: timedelta = ARRIVAL_SLACK,
-    salts: int = SALTS,
+    salts: int | None = None,
     codec: Codec = DECLARED_AVRO,
 ) -> RunningJob:
     """Publish the enriched items to the ``enriched_items`` topic, keyed by item id."""
-    enriched = _watermarked_sides(job, slack).enriched(bound, salts=salts)
+    enriched = _watermarked_sides(job, slack).enriched(bound, salting=_salting(job, salts))
     return job.publish(enriched, shop.ENRICHED_ITEMS_TOPIC, codec)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,9 @@ def _start_on_settled_items(
 
 def _outcome() -> Column:
     has_brand, has_tax = F.col("brand_msg_id").isNotNull(), F.col("tax_msg_id").isNotNull()
-    return F.when(has_brand & has_tax, "matched").when(has_tax, "no_brand").when(has_brand, "no_tax").otherwise("neither")
+    return (
+        F.when(has_brand & has_tax, "matched").when(has_tax, "no_brand").when(has_brand, "no_tax").otherwise("neither")
+    )
 
 
 def start_outer_enrichment(job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK) -> RunningJob:
@@ -115,7 +118,8 @@ def start_brand_prices(
     job: Job, size: timedelta = 10 * MINUTE, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK
 ) -> RunningJob:
     """Append each window's price figures per brand, once no message can change them."""
-    return _start_on_settled_items(job, lambda sides: brand_prices(sides, bound, size), BRAND_PRICES, bound, slack, size)
+    figures = partial(brand_prices, bound=bound, size=size)
+    return _start_on_settled_items(job, figures, BRAND_PRICES, bound, slack, size)
 
 
 def brand_window_prices(spark: SparkSession, data_dir: str) -> DataFrame:

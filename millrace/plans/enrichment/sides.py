@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 
 from millrace import shop
 from millrace.functions.times import MINUTE
+from millrace.operators.salting import Salting
 from millrace.operators.time_joins import interval_join
 from millrace.schemas import Table
 
 # How far before or after an item its brand's and its status's message may be.
 MATCH_BOUND = MINUTE
+JOIN_KEYS = ("brand_id", "tax_status_id")
+
+# The salting of each join key that has one.
+Saltings = Mapping[str, Salting]
+_UNSALTED: Saltings = {}
 
 
 class Sides(NamedTuple):
@@ -38,11 +44,17 @@ class Sides(NamedTuple):
         """The three tables through a source's ``read`` or ``stream``."""
         return cls.of(read(shop.UNENRICHED_ITEMS), read(shop.BRANDS), read(shop.TAX_STATUS))
 
-    def branded(self, bound: timedelta, how: str = "inner", salts: int = 1) -> DataFrame:
+    def branded(self, bound: timedelta, how: str = "inner", salting: Saltings = _UNSALTED) -> DataFrame:
         """Each item with every message of its brand that is at most ``bound`` away."""
-        return interval_join(self.items, self.brands, ["brand_id"], "item_time", "brand_time", bound, bound, how, salts)
+        return _with_partners(self.items, self.brands, "brand_id", "brand_time", bound, how, salting)
 
-    def enriched(self, bound: timedelta, how: str = "inner", salts: int = 1) -> DataFrame:
+    def enriched(self, bound: timedelta, how: str = "inner", salting: Saltings = _UNSALTED) -> DataFrame:
         """Each item with every combination of a brand and a status message that are at most ``bound`` away."""
-        branded = self.branded(bound, how, salts).drop("brand_time")
-        return interval_join(branded, self.statuses, ["tax_status_id"], "item_time", "tax_time", bound, bound, how, salts)
+        branded = self.branded(bound, how, salting).drop("brand_time")
+        return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, how, salting)
+
+
+def _with_partners(
+    items: DataFrame, partners: DataFrame, key: str, time: str, bound: timedelta, how: str, salting: Saltings
+) -> DataFrame:
+    return interval_join(items, partners, [key], "item_time", time, bound, bound, how, salting.get(key))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
+from millrace.formats.codec import Codec
 from millrace.formats.csv_lines import is_header, parse_lines
 from millrace.functions.columns import union_all
 from millrace.schemas import Table
@@ -25,13 +26,14 @@ def _csv_lines(job: Job, csv_folder: str | None) -> DataFrame:
     return stream_lines(job.spark, csv_folder) if csv_folder else job.source.stream(shop.ITEM_CSV_LINES)
 
 
-def start_csv_load(job: Job, csv_folder: str | None = None) -> RunningJob:
+def start_csv_load(job: Job, csv_folder: str | None = None, codec: Codec | None = None) -> RunningJob:
     """Append every line that can be split into fields to the items table, with null for what does not parse.
 
-    A header is not recognised and becomes a row whose numbers are null.
+    A header is not recognised and becomes a row whose numbers are null. Given a ``codec``, the rows
+    go to the items topic instead.
     """
-    parsed = parse_lines(_csv_lines(job, csv_folder), shop.ITEMS_TOPIC)
-    return job.append(parsed.where("fault IS DISTINCT FROM 'bad_quoting'"), shop.ITEMS_TOPIC)
+    items = parse_lines(_csv_lines(job, csv_folder), shop.ITEMS_TOPIC).where("fault IS DISTINCT FROM 'bad_quoting'")
+    return job.publish(items, shop.ITEMS_TOPIC, codec) if codec else job.append(items, shop.ITEMS_TOPIC)
 
 
 def items_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

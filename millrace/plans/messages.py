@@ -14,6 +14,7 @@ from millrace.formats.registry import Registry
 from millrace.functions.columns import union_all
 from millrace.schemas import Table, Topic
 from millrace.sources.tables import Source
+from millrace.sources.topics import Delivery
 from millrace.streaming.job import Job
 
 # Reads and writes the first schema version of every topic without consulting a registry table.
@@ -33,11 +34,13 @@ def stream_topics(source: Source, messages: Table, *topics: Topic) -> DataFrame:
 def insert_into_topics(job: Job, inserts: Mapping[Topic, DataFrame], codec: Codec = DECLARED_AVRO) -> DataFrame:
     """Append each DataFrame to its topic, one keyed message per row, and return the topics' messages.
 
-    All inputs are checked against their topic's schema before anything is written. A failed write raises.
+    All inputs are checked against their topic's schema before anything is written. A failed write
+    raises, and a retry on the same target skips the folder topics that were already written.
     """
     messages = {topic: codec.encode(topic.conform(rows), topic) for topic, rows in inserts.items()}
-    for topic, encoded in messages.items():
-        job.topics.publish(topic, encoded)
+    with job.store.transaction() as run:
+        for topic, encoded in messages.items():
+            job.topics.publish(topic, encoded, delivery=Delivery(str(job.target), run.manifest.commit_no))
     return union_all(job.topics.read(topic) for topic in inserts)
 
 

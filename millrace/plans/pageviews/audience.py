@@ -16,6 +16,7 @@ from millrace.functions.times import (
     MINUTE,
     SECOND,
     floor_div,
+    floor_time,
     from_micros,
     interval,
     last_moment,
@@ -50,7 +51,8 @@ def start_active_users(
             F.count_distinct("user_id").alias("user_count"),
             by=["browser"],
         )
-        advance.tables.append(ACTIVE_USERS, counts.where(advance.just_passed(F.col("window_end") - interval(MICROSECOND))))
+        just_closed = advance.just_passed(F.col("window_end") - interval(MICROSECOND))
+        advance.tables.append(ACTIVE_USERS, counts.where(just_closed))
         advance.hold(advance.rows.where(~advance.passed(last_moment("ts", slide) + interval(size - slide))))
 
     views = job.source.stream(shop.PAGEVIEWS).select("user_id", "browser", "ts")
@@ -138,22 +140,24 @@ def start_user_sketches(job: Job, delay: timedelta = WATERMARK_DELAY) -> Running
     views = EventTime("ts", delay).declare(job.source.stream(shop.PAGEVIEWS).where(present("user_id")))
     # The sketch would ignore an empty string, so it is given a hash of the name.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users")
-    return job.upsert(tumble(MINUTE).aggregate(views, EVENT_TIME, F.count("*").alias("view_count"), users), USER_SKETCHES)
+    sketches = tumble(MINUTE).aggregate(views, EVENT_TIME, F.count("*").alias("view_count"), users)
+    return job.upsert(sketches, USER_SKETCHES)
 
 
 def estimate_users(sketches: DataFrame, window_minutes: Sequence[int] = (1, 10, 60)) -> DataFrame:
     """Distinct users per window of each length, by merging the stored sketches of its minutes."""
-    minutes = sketches.withColumnRenamed("window_start", "minute")
-    return union_all(
-        tumble(length * MINUTE)
-        .aggregate(
-            minutes,
-            "minute",
+    windows = (
+        F.struct(F.lit(length).alias("window_minutes"), floor_time("minute", length * MINUTE).alias("window_start"))
+        for length in window_minutes
+    )
+    return (
+        sketches.withColumnRenamed("window_start", "minute")
+        .select("view_count", "users", F.inline(F.array(*windows)))
+        .groupBy("window_minutes", "window_start")
+        .agg(
             F.sum("view_count").alias("view_count"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
         )
-        .select(F.lit(length).alias("window_minutes"), "window_start", "view_count", "approx_users")
-        for length in window_minutes
     )
 
 

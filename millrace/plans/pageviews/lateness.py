@@ -170,9 +170,8 @@ def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000) ->
         F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy).alias("quantiles"),
         F.max("lag_ms").alias("max_ms"),
     )
-    return figures.selectExpr(
-        "window_start", "row_count", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms", "max_ms"
-    )
+    quantiles = ("quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+    return figures.selectExpr("window_start", "row_count", *quantiles, "max_ms")
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

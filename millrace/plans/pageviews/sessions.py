@@ -27,7 +27,7 @@ _SESSION = ["user_id", "session_start"]
 
 
 def as_spans(views: DataFrame) -> DataFrame:
-    """Each view as a *span*: some ``views`` of one user and browser, known to be in one session from ``ts`` to ``until``."""
+    """Each view as a *span*: some ``views`` of one user and browser, all in one session, from ``ts`` to ``until``."""
     return views.where(present("user_id", "ts")).selectExpr("user_id", "browser", "ts", "ts AS until", "1L AS views")
 
 

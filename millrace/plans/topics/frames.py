@@ -79,13 +79,14 @@ def transcode_to_json(job: Job) -> DataFrame:
     """
     codec = registered_avro(job.source)
     bad_key, bad_value = (F.expr(f"msg_{side} IS NOT NULL AND {side}_json IS NULL") for side in ("key", "value"))
-    reason = F.when(bad_key, codec.fault_of_unreadable("msg_key")).when(bad_value, codec.fault_of_unreadable("msg_value"))
+    key_fault, value_fault = map(codec.fault_of_unreadable, ("msg_key", "msg_value"))
+    reason = F.when(bad_key, key_fault).when(bad_value, value_fault)
+    as_json = {f"{side}_json": codec.as_json(f"msg_{side}") for side in ("key", "value")}
     with job.store.transaction() as tables:
         messages = job.source.read(shop.AVRO_MESSAGES).distinct()
         for done in (TRANSCODED, UNTRANSCODED):
             messages = without_keys(messages, tables.read(done), shop.MESSAGE_ID)
-        converted = with_computed_once(messages, key_json=codec.as_json("msg_key"), value_json=codec.as_json("msg_value"))
-        converted = tables.cache(converted.withColumn("reason", reason))
+        converted = tables.cache(with_computed_once(messages, **as_json).withColumn("reason", reason))
         tables.append(TRANSCODED, converted.where("reason IS NULL"), files_by="topic")
         tables.append(UNTRANSCODED, converted.where("reason IS NOT NULL"))
     return job.store.read(TRANSCODED)

@@ -1,4 +1,4 @@
-"""Positions in stored topics: resuming reader groups, and auditing offsets after failures."""
+"""Positions in stored topics: resuming reader groups, measuring their lag, and auditing offsets after failures."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.times import MICROSECOND, clock_time, interval
+from millrace.functions.times import MICROSECOND, clock_time, interval, millis_between
 from millrace.operators.keyed import latest
 from millrace.operators.ordered import OrderedRows, previous, running_max
 from millrace.schemas import Table
-from millrace.sources.tables import read_table
+from millrace.sources.tables import ParquetTables, read_table
+from millrace.storage.scratch import materialize
 from millrace.streaming.job import Job
 
 DELIVERIES = Table("deliveries", f"group_name string, {shop.MESSAGE_COLUMNS}, start_mode string")
@@ -33,11 +34,11 @@ def start_positions(messages: DataFrame, commits: DataFrame, start: str) -> Data
     committed = latest(commits, ["group_name", *_PARTITION], ["commit_time", "next_offset"])
     assigned = commits.select("group_name", "topic").distinct().join(extents, "topic")
     by_commit = F.expr("IF(next_offset <= end_offset, 'committed', 'earliest')")
-    start_offset = "CASE start_mode WHEN 'committed' THEN next_offset WHEN 'latest' THEN end_offset ELSE first_offset END"
+    offset = "CASE start_mode WHEN 'committed' THEN next_offset WHEN 'latest' THEN end_offset ELSE first_offset END"
     return (
         assigned.join(committed, ["group_name", *_PARTITION], "left")
         .withColumn("start_mode", by_commit if start == "group-offsets" else F.lit(start))
-        .withColumn("start_offset", F.expr(start_offset))
+        .withColumn("start_offset", F.expr(offset))
     )
 
 
@@ -49,7 +50,7 @@ def resume_groups(job: Job, start: str = "group-offsets") -> DataFrame:
     messages = job.source.read(shop.JSON_MESSAGES)
     with job.store.transaction() as tables:
         commits = job.source.read(shop.OFFSET_COMMITS).unionByName(tables.read(shop.OFFSET_COMMITS))
-        positions = tables.cache(start_positions(messages, commits, start))
+        positions = materialize(start_positions(messages, commits, start))
         tables.append(DELIVERIES, messages.distinct().join(positions, _PARTITION).where("msg_offset >= start_offset"))
         commit_time = F.greatest(clock_time(), F.col("commit_time") + interval(MICROSECOND))
         reached = positions.withColumns({"next_offset": F.col("end_offset"), "commit_time": commit_time})
@@ -62,6 +63,32 @@ def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_groups(Job.once(spark, data_dir)).drop("msg_key", "msg_value")
 
 
+def group_lags(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each reader group and partition: where it would resume, how many messages await it, and their age.
+
+    Offsets have gaps, so the messages are counted and not derived from the offsets. ``lag_ms`` runs from
+    the oldest unread message to the newest.
+    """
+    envelopes = messages.select(*shop.MESSAGE_ID, "msg_time")
+    positions = materialize(start_positions(envelopes, commits, "group-offsets"))
+    unread = (
+        envelopes.distinct()
+        .join(positions, _PARTITION)
+        .where("msg_offset >= start_offset")
+        .groupBy("group_name", *_PARTITION)
+        .agg(F.count("*").alias("unread"), millis_between(F.min("msg_time"), F.max("msg_time")).alias("lag_ms"))
+    )
+    return positions.join(unread, ["group_name", *_PARTITION], "left").selectExpr(
+        "group_name", *_PARTITION, "start_offset", "end_offset", "coalesce(unread, 0) AS unread_messages", "lag_ms"
+    )
+
+
+def reader_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader group is behind in each partition of the JSON topics, in messages and in time."""
+    source = ParquetTables(spark, data_dir)
+    return group_lags(source.read(shop.JSON_MESSAGES), source.read(shop.OFFSET_COMMITS))
+
+
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per partition: its extent, redelivered rows, gaps in the offsets, and messages older than an earlier one."""
     scanned = OrderedRows.of(messages.select(*shop.MESSAGE_ID, "msg_time"), _PARTITION, ["msg_offset"]).scan(

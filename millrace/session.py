@@ -6,11 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A micro-batch with several writes has more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Each streaming query runs in a session of its own. Without isolation these share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down building each batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for command-line runs. Master and sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session suited to the library's jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,5 +30,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is expected to keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks of a shuffle that can be expected to run side by side."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may not have all its executors yet.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

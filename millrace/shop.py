@@ -70,3 +70,13 @@ TOPIC_OF_TABLE = {
     TAX_STATUS: TAX_STATUS_TOPIC,
     UNENRICHED_ITEMS: UNENRICHED_ITEMS_TOPIC,
 }
+
+INPUT_TABLES = (
+    *TOPIC_OF_TABLE,
+    PAGEVIEWS,
+    ITEM_CSV_LINES,
+    AVRO_MESSAGES,
+    JSON_MESSAGES,
+    OFFSET_COMMITS,
+    REGISTRY_SCHEMAS,
+)

@@ -1,4 +1,4 @@
-"""Made-up pageviews for trying out and load-testing jobs. A row depends only on its number, its arrival and the seed."""
+"""Made-up pageviews for trying out and load-testing jobs. A row depends only on its number, arrival and seed."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.times import clock_time
 from millrace.schemas import Table
 from millrace.storage.paths import SharedPath
 
@@ -56,6 +57,34 @@ class ParquetTables:
         return SharedPath(self.spark, self.folder) / f"{table.name}.parquet"
 
 
+@dataclass(frozen=True)
+class ClockStamped:
+    """Another source with true processing time: ``proc_time`` is when the job reads a row, not when it was recorded.
+
+    Spark reads the clock once per micro-batch, so the trigger interval should not be longer than a window.
+    """
+
+    source: Source
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
+    @property
+    def paced(self) -> bool:
+        return self.source.paced
+
+    def read(self, table: Table) -> DataFrame:
+        return _stamp(self.source.read(table))
+
+    def stream(self, table: Table) -> DataFrame:
+        return _stamp(self.source.stream(table))
+
+
+def _stamp(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("proc_time", clock_time()) if "proc_time" in rows.columns else rows
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Shorthand for reading one table of a :class:`ParquetTables` folder."""
     return ParquetTables(spark, folder).read(table)

@@ -182,14 +182,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class TopicTables:
     """The shop's tables decoded straight from their topics. Tables without a topic come from ``others``.
 
-    A row's ``proc_time`` is its message's timestamp, so that a replay gives the same results; with
-    ``use_clock`` it is the time at which the job reads it. Unreadable messages and tombstones give no row.
+    A row's ``proc_time`` is its message's timestamp, so that a replay gives the same results.
+    Unreadable messages and tombstones give no row.
     """
 
     topics: Topics
     codec: Codec
     others: Source | None = None
-    use_clock: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -211,7 +210,7 @@ class TopicTables:
             decoded = self.codec.decode(messages_of(topic), topic)
             computed = {
                 "msg_id": F.col("msg_offset") * topic.partitions + F.col("partition_no"),
-                "proc_time": clock_time() if self.use_clock else F.col("msg_time"),
+                "proc_time": F.col("msg_time"),
             }
             rows = topic_rows(decoded, topic, "partition_no", "msg_offset", "msg_time")
             return table.conform(rows.withColumns(computed))

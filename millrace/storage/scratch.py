@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,15 +14,31 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from millrace.session import is_local
 from millrace.storage.paths import SharedPath
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """Make a new folder below ``spark.checkpoint.dir``. It lasts until the application ends."""
+    """Make a new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing :func:`scratch_scope` or, without one, of the application.
+    """
     folder = SharedPath(spark, _shared_root(spark)) / f"millrace-{uuid4().hex}"
     folder.make_folder()
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-running job does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

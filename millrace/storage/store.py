@@ -1,7 +1,8 @@
-"""The Parquet tables of one job, changed together or not at all.
+"""The sink for ``foreachBatch``: a job's Parquet tables, changed together or not at all.
 
-``foreachBatch`` may run a batch twice and may stop between two writes. So a batch writes all its
-tables into one staging folder, and a single rename commits it::
+Spark's file sink can only append, and to one table. Upserts and several outputs need
+``foreachBatch``, which may run a batch twice and may stop between two writes. So a batch writes all
+its tables into one staging folder, and a single rename commits it::
 
     <folder>/commits/<number>/<table>/*.parquet
     <folder>/commits/<number>/_manifest.json
@@ -26,24 +27,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import latest, with_keys, without_keys
-from millrace.schemas import Table
+from millrace.schemas import SchemaError, Table
 from millrace.storage.paths import SharedPath
+from millrace.storage.scratch import scratch_scope
 
 MAX_SEGMENTS = 8
 # A superseded segment stays for this many commits, so that queries already running on it can finish.
 GRACE_COMMITS = 100
 _PARALLEL_WRITES = 8
+_SEGMENT_COLUMNS = "_deleted boolean, _commit_no bigint"
 
 
 @dataclass
 class Manifest:
-    """The store as of one commit. ``marks`` are a job's own small values, such as its watermark."""
+    """The store as of one commit. ``marks`` are a job's own small values, such as the last batch's id."""
 
     commit_no: int = 0
-    appended: list[str] = field(default_factory=list)
+    tables: dict[str, Table] = field(default_factory=dict)
     segments: dict[str, list[int]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        fields = json.loads(text)
+        tables = {name: Table(name, table["ddl"], tuple(table["key"])) for name, table in fields["tables"].items()}
+        return cls(**{**fields, "tables": tables})
+
 
 class Store:
     """The tables in ``folder``. One job writes them; any number may read."""
@@ -61,21 +70,27 @@ class Store:
         """All tables as of the newest commit."""
         return Snapshot(self, self._newest_manifest())
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table | str) -> DataFrame:
         return self.snapshot().read(table)
 
     def follow(self, table: Table) -> DataFrame:
         """The rows appended to ``table``, as a stream for a job further down."""
         return self.spark.readStream.schema(table.ddl).parquet(self.appended_files(table), recursiveFileLookup=True)
 
-    def appended_files(self, table: Table) -> str:
-        return f"{self.folder.pattern}/commits/*/{table.name}"
+    def appended_files(self, table: Table, up_to: int | None = None) -> str:
+        """A glob for the table's folders in all commits, or in those numbered ``up_to`` or less."""
+        commits = "*"
+        if up_to is not None:
+            last = self.commit_folder(up_to).name
+            earlier = (f"{last[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(last) if digit != "0")
+            commits = "{" + ",".join([*earlier, last]) + "}"
+        return f"{self.folder.pattern}/commits/{commits}/{table.name}"
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written in the block, or nothing if it raises."""
-        with ExitStack() as cached, ThreadPoolExecutor(_PARALLEL_WRITES) as writers:
-            transaction = Transaction(self, self._newest_manifest(), writers, cached)
+        with scratch_scope(), ExitStack() as cleanup, ThreadPoolExecutor(_PARALLEL_WRITES) as writers:
+            transaction = Transaction(self, self._newest_manifest(), writers, cleanup)
             yield transaction
             transaction.commit()
         self._drop_superseded(transaction.manifest)
@@ -88,9 +103,7 @@ class Store:
         while missing - found > 1:
             middle = (found + missing) // 2
             found, missing = (middle, missing) if self.commit_folder(middle).exists() else (found, middle)
-        if not found:
-            return Manifest()
-        return Manifest(**json.loads((self.commit_folder(found) / "_manifest.json").read_text()))
+        return Manifest.from_json((self.commit_folder(found) / "_manifest.json").read_text()) if found else Manifest()
 
     def _drop_superseded(self, manifest: Manifest) -> None:
         """Remove the segments that this very object wrote, once they have been out of use for long enough."""
@@ -115,17 +128,19 @@ class Snapshot:
 
     def holds(self, table: Table) -> bool:
         """Whether anything was ever written to ``table``."""
-        return table.name in self.manifest.appended or table.name in self.manifest.segments
+        return table.name in self.manifest.tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
+    def read(self, table: Table | str) -> DataFrame:
+        """The rows of a written table by name, or of a declared table, which has none until it is written."""
         spark = self._store.spark
-        if table.name in self.manifest.appended:
-            return spark.read.schema(table.ddl).parquet(self._store.appended_files(table), recursiveFileLookup=True)
-        segments = self.manifest.segments.get(table.name)
-        if not segments:
+        if isinstance(table, str):
+            table = self.manifest.tables[table]
+        if not self.holds(table):
             return table.empty(spark)
-        return self._newest_rows(table, segments).where("NOT _deleted").select(*table.columns)
+        if segments := self.manifest.segments.get(table.name):
+            return self._newest_rows(table, segments).where("NOT _deleted").select(*table.columns)
+        files = self._store.appended_files(table, up_to=self.manifest.commit_no)
+        return spark.read.schema(table.ddl).parquet(files, recursiveFileLookup=True)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows whose key occurs in ``keys``."""
@@ -141,7 +156,7 @@ class Snapshot:
 
     def _read_segments(self, table: Table, segments: list[int]) -> DataFrame:
         paths = [self._segment_folder(table, number).pattern for number in segments]
-        return self._store.spark.read.schema(f"{table.ddl}, _deleted boolean, _commit_no bigint").parquet(*paths)
+        return self._store.spark.read.schema(f"{table.ddl}, {_SEGMENT_COLUMNS}").parquet(*paths)
 
     def _segment_folder(self, table: Table, commit_no: int) -> SharedPath:
         return self._store.commit_folder(commit_no) / table.name
@@ -150,20 +165,22 @@ class Snapshot:
 class Transaction(Snapshot):
     """The writes of one commit, at most one per table. They run side by side as separate Spark jobs.
 
-    Reading an upserted or replaced table shows this transaction's write to it.
+    Reading an upserted or replaced table shows this transaction's write to it. Reading an appended one does not.
     """
 
-    def __init__(self, store: Store, manifest: Manifest, writers: ThreadPoolExecutor, cached: ExitStack) -> None:
+    def __init__(self, store: Store, manifest: Manifest, writers: ThreadPoolExecutor, cleanup: ExitStack) -> None:
         super().__init__(store, manifest)
         manifest.commit_no += 1
         self._staging = store.folder / f"_staging/{uuid4().hex}"
         self._writers = writers
         self._writes: dict[str, Future] = {}
-        self._cached = cached
+        self._appended: dict[str, Table] = {}
+        self._cleanup = cleanup
+        cleanup.callback(self._staging.remove)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist rows that several writes need, until the transaction ends."""
-        self._cached.callback(rows.unpersist)
+        self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
     def append(self, table: Table, rows: DataFrame, files_by: str | None = None) -> None:
@@ -173,15 +190,15 @@ class Transaction(Snapshot):
             self._write(table, rows.withColumn(f"for_{files_by}", F.col(files_by)), partitionBy=f"for_{files_by}")
         else:
             self._write(table, rows)
+        self._appended[table.name] = table
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table does not hold yet."""
-        self.append(table, without_keys(rows, self.read(table), table.key))
+        self.append(table, without_keys(rows, self.read(table), table.key) if self.holds(table) else rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(table, self._as_segment(table, rows, F.lit(False)))
-        self.manifest.segments[table.name] = [self.manifest.commit_no]
+        self._add_segment(table, self._as_segment(table, rows, F.lit(False)), kept=[])
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or overwrite one row per key. The keys of rows that meet ``delete_where`` are deleted."""
@@ -190,8 +207,7 @@ class Transaction(Snapshot):
         changes = self._as_segment(table, rows, F.lit(False) if delete_where is None else delete_where)
         if folded := segments[len(kept) :]:
             changes = latest(changes.unionByName(self._read_segments(table, folded)), table.key, ["_commit_no"])
-        self._write(table, changes if kept else changes.where("NOT _deleted"))
-        self.manifest.segments[table.name] = [*kept, self.manifest.commit_no]
+        self._add_segment(table, changes if kept else changes.where("NOT _deleted"), kept)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction appended to ``table``, read back instead of computed again."""
@@ -201,11 +217,10 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         for write in self._writes.values():
             write.result()
-        manifest = self.manifest
-        manifest.appended = sorted({*manifest.appended, *self._writes} - set(manifest.segments))
-        (self._staging / "_manifest.json").write_text(json.dumps(asdict(manifest)))
+        self.manifest.tables |= self._appended
+        (self._staging / "_manifest.json").write_text(json.dumps(asdict(self.manifest)))
         (self._store.folder / "commits").make_folder()
-        self._staging.move_to(self._store.commit_folder(manifest.commit_no))
+        self._staging.move_to(self._store.commit_folder(self.manifest.commit_no))
 
     def _segments_to_keep(self, table: Table, segments: list[int]) -> list[int]:
         """Keep reads short by folding the newest segments into this write, up to one much larger than they are."""
@@ -218,13 +233,19 @@ class Transaction(Snapshot):
         return segments[: len(sizes)]
 
     def _as_segment(self, table: Table, rows: DataFrame, deleted: Column) -> DataFrame:
-        segment = Table(table.name, f"{table.ddl}, _deleted boolean, _commit_no bigint")
         flags = {"_deleted": F.coalesce(deleted, F.lit(False)), "_commit_no": F.lit(self.manifest.commit_no)}
-        return segment.conform(rows.withColumns(flags))
+        return Table(table.name, f"{table.ddl}, {_SEGMENT_COLUMNS}").conform(rows.withColumns(flags))
+
+    def _add_segment(self, table: Table, segment: DataFrame, kept: list[int]) -> None:
+        self._write(table, segment)
+        self.manifest.tables[table.name] = table
+        self.manifest.segments[table.name] = [*kept, self.manifest.commit_no]
 
     def _write(self, table: Table, rows: DataFrame, **options: str) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} was already written in this transaction")
+        if (stored := self.manifest.tables.get(table.name, table)).types != table.types:
+            raise SchemaError(f"{table.name} in {self._store.folder} has other columns: {stored.ddl}")
         write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
         self._writes[table.name] = self._writers.submit(write, str(self._staging / table.name), **options)
 

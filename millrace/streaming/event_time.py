@@ -1,9 +1,9 @@
 """Event time and watermarks, for Spark's own stateful operators and for work that needs rows in order.
 
 Spark's API for custom state hands all rows of a key to one task, which does not survive a hot key,
-and it has no way to say that the input has ended. :func:`in_event_order` instead holds unsettled
-rows in a table between micro-batches and lets ordinary DataFrame operators work on the rest. Only
-rows near the watermark are ever stored, so a backlog goes through at the speed of a batch job.
+and it has no way to say that the input has ended. :func:`in_event_order` instead carries unsettled
+rows over in a table between micro-batches and lets ordinary DataFrame operators work on the rest.
+Only rows near the watermark are ever stored, so a backlog goes through at the speed of a batch job.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from millrace.storage.store import Transaction
 from millrace.streaming.job import Job, Mode, Result, RunningJob
 
 EVENT_TIME = "event_time"
+HELD_ROWS = "held_rows"
 LATE_ROWS = "late_rows"
 
 
@@ -44,6 +45,7 @@ class Advance:
 
     ``rows`` are the rows held so far and those that just arrived. Every row with a time before the
     watermark has been seen. When the input has ``ended``, all times count as passed.
+    ``newest_time()`` gives the greatest event time of the whole input so far, in microseconds.
     """
 
     tables: Transaction
@@ -51,35 +53,26 @@ class Advance:
     old: int | None
     new: int | None
     ended: bool
-    _held: Table
-    _newest_time: Callable[[], int | None]
+    newest_time: Callable[[], int | None]
 
     def passed(self, time: Column | str) -> Column:
         """Whether no more rows can arrive at or before ``time``."""
-        return F.lit(True) if self.ended else _before(to_micros(time), self.new)
+        return F.lit(True) if self.ended else _before(time, self.new)
 
     def just_passed(self, time: Column | str) -> Column:
         """Whether ``time`` was passed by this move and no earlier one."""
-        return self.passed(time) & ~_before(to_micros(time), self.old)
-
-    def newest_time(self) -> int | None:
-        """The greatest event time of the whole input so far, in microseconds."""
-        return self._newest_time()
+        return self.passed(time) & ~_before(time, self.old)
 
     def hold(self, rows: DataFrame) -> None:
         """Keep ``rows`` for the next move. Every step calls this once."""
         if not self.ended:
-            self.tables.replace(self._held, rows)
+            self.tables.replace(Table.like(HELD_ROWS, self.rows), rows)
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Cache rows that feed both the output and the state, unless no state is kept any more."""
         return rows if self.ended else self.tables.cache(rows)
 
 
-def _before(time: Column, watermark: int | None) -> Column:
-    return F.lit(False) if watermark is None else time < watermark
-
-
 def in_event_order(
     job: Job,
     streams: Sequence[DataFrame],
@@ -95,38 +88,38 @@ def in_event_order(
     A row is late if the watermark had already passed its time or, given ``window``, the whole
     tumbling window around it. Late rows go to the job's ``late_rows`` table, or with ``admit_late``
     to the step like any other. Rows without a time are left out.
+
+    The watermark is declared to Spark, which shows it in the query's progress but does not hand it to
+    ``foreachBatch``. The step's copy is therefore taken from the batch and committed with the output.
     """
     if job.store.snapshot().marks.get("ended") and job.mode is not Mode.FINAL:
         raise RuntimeError(f"{job.target} was finished by a final run and cannot be resumed")
-    united = union_all(time.declare(rows).withColumn("_stream_no", F.lit(no)) for no, rows in enumerate(streams))
-    held = Table.like("held_rows", united.drop(EVENT_TIME, "_stream_no"))
-    settled_at = to_micros(time.column if window is None else last_moment(time.column, window))
-    one_batch = job.takes_one_batch()
+    numbered = (time.declare(rows).withColumn("_stream_no", F.lit(no)) for no, rows in enumerate(streams))
+    united = union_all(numbered).drop(EVENT_TIME)
+    held = Table.like(HELD_ROWS, united.drop("_stream_no"))
+    settled_at = time.column if window is None else last_moment(time.column, window)
 
-    def advance(tables: Transaction, batch: DataFrame, ended: bool = one_batch) -> None:
-        marks = tables.marks
-        if marks.get("ended"):
+    def advance(tables: Transaction, batch: DataFrame, ended: bool) -> None:
+        if tables.marks.get("ended"):
             raise RuntimeError(f"input arrived after {job.target} was finished by a final run")
-        old = marks.get("watermark")
+        old = tables.marks.get("watermark")
+        newest = tables.marks.setdefault("newest_times", [None] * len(streams))
         late = F.lit(False) if admit_late else _before(settled_at, old)
-        newest = marks.setdefault("newest_times", {})
 
-        def take_note_of_batch() -> int | None:
-            figures = batch.groupBy("_stream_no").agg(F.max(to_micros(time.column)), F.bool_or(late)).collect()
-            for stream_no, greatest, _ in figures:
-                newest[str(stream_no)] = max(greatest, newest.get(str(stream_no), greatest))
-            if any(has_late_rows for *_, has_late_rows in figures):
+        def look_at_batch() -> int | None:
+            if _note_newest_times(newest, batch, time.column, late):
                 tables.append(replace(held, name=LATE_ROWS), batch.where(late))
-            return max(newest.values(), default=None)
+            return _greatest(*newest)
 
         # The last batch needs no watermark, so its times are looked at only if the step asks for them.
-        newest_time = None if ended else take_note_of_batch()
-        new = min(newest.values()) - micros(time.delay) if len(newest) == len(streams) else None
-        marks.update(watermark=new, ended=ended)
+        newest_time = None if ended else look_at_batch()
+        new = _greatest(old, _watermark(newest, time.delay, job.idle_after))
+        tables.marks.update(watermark=new, ended=ended)
         rows = held.conform(batch.where(~late)).unionByName(tables.read(held))
-        step(Advance(tables, rows, old, new, ended, held, take_note_of_batch if ended else lambda: newest_time))
+        step(Advance(tables, rows, old, new, ended, look_at_batch if ended else lambda: newest_time))
 
-    running = job.each_batch(united.drop(EVENT_TIME), advance, result, view)
+    one_batch = job.takes_one_batch()
+    running = job.each_batch(united, lambda tables, batch: advance(tables, batch, ended=one_batch), result, view)
 
     def settle_the_rest() -> None:
         running.wait()
@@ -134,6 +127,31 @@ def in_event_order(
             with job.store.transaction() as tables:
                 advance(tables, held.empty(job.spark).withColumn("_stream_no", F.lit(0)), ended=True)
             if view:
-                running.result().createOrReplaceTempView(view)
+                job.offer_view(result, view)
 
     return replace(running, wait=settle_the_rest) if job.mode is Mode.FINAL else running
+
+
+def _note_newest_times(newest: list[int | None], batch: DataFrame, time: str, late: Column) -> bool:
+    """Raise each stream's entry in ``newest`` to its greatest time in the batch. Returns whether any row is late."""
+    figures = batch.groupBy("_stream_no").agg(to_micros(F.max(time)), F.bool_or(late)).collect()
+    for stream_no, greatest, _ in figures:
+        newest[stream_no] = _greatest(newest[stream_no], greatest)
+    return any(has_late_rows for *_, has_late_rows in figures)
+
+
+def _watermark(newest: Sequence[int | None], delay: timedelta, idle_after: timedelta | None) -> int | None:
+    """The slowest stream's newest time minus ``delay``. No stream counts as more than ``idle_after`` behind."""
+    fastest = _greatest(*newest)
+    reached = None if None in newest else min(newest)
+    if idle_after is not None and fastest is not None:
+        reached = _greatest(reached, fastest - micros(idle_after))
+    return None if reached is None else reached - micros(delay)
+
+
+def _greatest(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
+
+
+def _before(time: Column | str, watermark: int | None) -> Column:
+    return F.lit(False) if watermark is None else to_micros(time) < watermark

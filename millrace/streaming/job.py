@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import Enum
 from threading import Event, Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.formats.codec import Codec
 from millrace.functions.times import MILLISECOND, SECOND
 from millrace.schemas import Table, Topic
-from millrace.session import is_local
+from millrace.session import is_local, shuffle_tasks
 from millrace.sources.tables import ParquetTables, Source
 from millrace.sources.topics import Delivery, FolderTopics, Topics
 from millrace.storage.paths import SharedPath
@@ -26,12 +27,25 @@ from millrace.storage.store import Store, Transaction
 Step = Callable[[Transaction, DataFrame], None]
 Result = Callable[[], DataFrame]
 
-_ROCKSDB_STATE = {
+# Settings for a streaming query, each used only if the session leaves it open.
+_COMMON_SETTINGS = {
+    # Sketches are kept for hundreds of windows at once; beyond this many Spark would sort the input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+}
+CLUSTER_SETTINGS = {
+    # State is kept off the heap and may be larger than memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LOCAL_SETTINGS = {
+    # On a local disk the default manager starts several processes for every checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _starting = Lock()
 
 
@@ -76,6 +90,9 @@ class Job:
     ``target`` is a shared folder that belongs to this job alone. It holds the job's tables, its
     checkpoint and, unless ``topics`` are given, the topics it publishes to. ``name`` shows in
     Spark's progress reports and in ``spark.streams.active``.
+
+    A job that puts several streams in order waits for the slowest. With ``idle_after`` it stops
+    waiting for one whose newest row is that far behind the others', and that stream's rows may then be late.
     """
 
     def __init__(
@@ -86,6 +103,7 @@ class Job:
         name: str | None = None,
         topics: Topics | None = None,
         trigger_every: timedelta = SECOND,
+        idle_after: timedelta | None = None,
     ) -> None:
         self.spark = source.spark
         self.source = source
@@ -94,8 +112,10 @@ class Job:
         self.name = name or self.target.name
         self.topics = topics or FolderTopics(self.spark, str(self.target / "topics"))
         self.trigger_every = trigger_every
+        self.idle_after = idle_after
         self.store = Store(self.spark, str(self.target))
         self._checkpoint = self.target / "_checkpoint"
+        self._self_updating_views: set[str] = set()
 
     @classmethod
     def once(cls, spark: SparkSession, data_dir: str) -> Job:
@@ -106,6 +126,26 @@ class Job:
         """Whether, if started now, the first micro-batch holds all the input there will ever be."""
         return self.mode is Mode.FINAL and not self.source.paced and not self._checkpoint.exists()
 
+    def remember(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A small JSON value that is chosen at the job's first start and stays the same in all its runs."""
+        if name not in self.store.snapshot().marks:
+            with self.store.transaction() as tables:
+                tables.marks[name] = choose()
+        return self.store.snapshot().marks[name]
+
+    def offer_view(self, table: Table, view: str) -> None:
+        """Make a temporary view show the stored ``table`` as of the latest commit."""
+        if view in self._self_updating_views:
+            return
+        tables = self.store.snapshot()
+        if self.mode is Mode.CONTINUOUS and tables.holds(table) and table.name not in tables.manifest.segments:
+            # This form lists the ever-growing files when it is queried, instead of after every batch.
+            files = self.store.appended_files(table)
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * FROM parquet.`{files}`")
+            self._self_updating_views.add(view)
+        else:
+            tables.read(table).createOrReplaceTempView(view)
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make batch ``rows`` the content of ``table`` and return the stored copy."""
         with self.store.transaction() as tables:
@@ -157,7 +197,7 @@ class Job:
         """Run ``step`` on every micro-batch and commit what it writes as a whole, exactly once.
 
         ``result`` is the output table or a function that reads the output. If ``view`` is given, a
-        temporary view of that name shows the result as of the latest batch.
+        temporary view of that name shows the output table as of the latest batch.
         """
         read = (lambda: self.store.read(result)) if isinstance(result, Table) else result
         committed = self.store.snapshot().marks.get("batch_id", -1)
@@ -166,7 +206,7 @@ class Job:
 
         def refresh_view() -> None:
             if view:
-                read().createOrReplaceTempView(view)
+                self.offer_view(result, view)
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= committed:
@@ -190,14 +230,13 @@ class Job:
         return RunningJob(query, result, query.awaitTermination)
 
     def _default_settings(self) -> dict[str, str]:
-        # Sketches are kept for hundreds of windows at once; beyond this many Spark would sort the input instead.
-        settings = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+        settings = dict(_COMMON_SETTINGS)
         if self.mode is not Mode.CONTINUOUS:
             # An extra batch without input would only evict state, which the next run does anyway.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        if is_local(self.spark):
-            return {**settings, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        return {**settings, **_ROCKSDB_STATE}
+        # Adaptive execution does not resize state, so its number of partitions is fixed here for good.
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_tasks(self.spark))
+        return settings | (_LOCAL_SETTINGS if is_local(self.spark) else CLUSTER_SETTINGS)
 
 
 def _replay_into_state(batch: DataFrame) -> None:

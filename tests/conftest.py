@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING
+from millrace.session import build_session
 from tests.support.awkward_shop import awkward_tables
 from tests.support.tables import Feed, Tables, write_tables
 
@@ -14,15 +15,15 @@ from tests.support.tables import Feed, Tables, write_tables
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which slices even tiny groups, so that both are always tested."""
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         MIN_SLICE_ROWS_SETTING: "2",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session("millrace-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -11,20 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import Job, Mode, ParquetTables, shop
+from millrace import Job, Mode, ParquetTables
 from millrace.schemas import Table
+from millrace.shop import INPUT_TABLES
 
 Tables = Mapping[Table, list[tuple]]
 
-INPUT_TABLES = (
-    *shop.TOPIC_OF_TABLE,
-    shop.PAGEVIEWS,
-    shop.ITEM_CSV_LINES,
-    shop.AVRO_MESSAGES,
-    shop.JSON_MESSAGES,
-    shop.OFFSET_COMMITS,
-    shop.REGISTRY_SCHEMAS,
-)
 # One hour before the clocks go forward in New York, the test session's zone.
 START = datetime(2025, 3, 9, 1)
 
