@@ -48,8 +48,11 @@ class Entry(NamedTuple):
         return self.query.__doc__.splitlines()[0]
 
     @property
-    def streams(self) -> bool:
-        return self.job is not None and get_type_hints(self.job)["return"] is RunningJob
+    def kind(self) -> str:
+        """``stream`` for a streaming job, ``batch`` for one that writes tables in one go, else ``report``."""
+        if self.job is None:
+            return "report"
+        return "stream" if get_type_hints(self.job)["return"] is RunningJob else "batch"
 
 
 _ENTRIES = (

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.formats.codec import merged_types
-from millrace.functions.columns import with_computed_once
+from millrace.functions.columns import all_of, with_computed_once
 from millrace.schemas import Topic
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 # Spark is strict about these types itself. Others are read as variants, which keep their JSON type.
 _INTEGERS = ("int", "bigint")
 
@@ -37,21 +41,31 @@ def _to_object(types: Mapping[str, str]) -> Column:
 
 
 def _parse(payload: str, types: Mapping[str, str]) -> Column:
-    """Parse ``[payload, {"_checksum": ...}]``.
+    """Parse ``{"parts": [mark, payload, mark]}``, where the mark is an object with the payload's checksum.
 
-    Spark's parser stops after the first value and would accept rubbish behind it. The second
-    element is reached only if the payload is exactly one value.
+    Spark's parser stops after the first value and would accept rubbish behind it. The marks end up
+    in their places only if the payload is exactly one value.
     """
-    text = f"""concat('[', try_validate_utf8(string({payload})), ',{{"_checksum":', xxhash64({payload}), '}}]')"""
-    fields = ", ".join(f"`{name}`: {kind if kind in _INTEGERS else 'variant'}" for name, kind in types.items())
-    return F.from_json(F.expr(text), f"array<struct<{fields}, _checksum: bigint>>", _STRICT)
+    mark = F.concat(F.lit('{"_checksum":'), _checksum(payload), F.lit("}"))
+    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    wrapped = F.concat(F.lit('{"parts":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    fields = (f"`{name}`: {kind if kind in _INTEGERS else 'variant'}" for name, kind in types.items())
+    part = ", ".join([*fields, "_checksum: string"])
+    return F.from_json(wrapped, f"parts array<struct<{part}>>, error string", _PARSER_OPTIONS)
+
+
+def _checksum(payload: str) -> Column:
+    return F.xxhash64(payload).cast("string")
 
 
 def _typed(parsed: str, payload: str, types: Mapping[str, str]) -> Column:
-    record, trailer = f"get({parsed}, 0)", f"get({parsed}, 1)"
-    is_object = f"size({parsed}) = 2 AND {record} IS NOT NULL AND {trailer}._checksum = xxhash64({payload})"
-    fields = ", ".join(f"{_typed_field(f'{record}.`{name}`', kind)} AS `{name}`" for name, kind in types.items())
-    return F.expr(f"CASE WHEN {is_object} THEN struct({fields}) END")
+    parts = F.col(f"{parsed}.parts")
+    marked = all_of(F.get(parts, place)["_checksum"] == _checksum(payload) for place in (0, 2))
+    is_object = (F.size(parts) == 3) & F.get(parts, 1).isNotNull() & marked
+    # Spark reads on after any error inside a field. Only an error of syntax recurs when no fields are asked for.
+    is_valid = F.col(f"{parsed}.error").isNull() | _parse(payload, {})["error"].isNull()
+    fields = (F.expr(_typed_field(f"{parsed}.parts[1].`{name}`", kind)).alias(name) for name, kind in types.items())
+    return F.when(is_object & is_valid, F.struct(*fields))
 
 
 def _typed_field(field: str, kind: str) -> str:

@@ -26,7 +26,10 @@ class Table:
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
         """Declare a table with the columns of ``rows``."""
-        return cls(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+        table = cls(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+        if list(table.types.items()) != rows.dtypes:
+            raise SchemaError(f"{name} needs flat columns with plain, distinct names, not {table.ddl}")
+        return table
 
     @cached_property
     def types(self) -> dict[str, str]:

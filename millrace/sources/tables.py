@@ -50,8 +50,8 @@ class ParquetTables:
         reader = self.spark.readStream.schema(table.ddl)
         if self.paced:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream insists on a folder unless its path is a glob, so the last letter is made one.
-        return reader.parquet(f"{path.pattern[:-1]}[t]")
+        # A file stream insists on a folder unless its path is a glob, so a single file's last letter is made one.
+        return reader.parquet(f"{path.pattern[:-1]}[t]" if path.is_file() else path.pattern)
 
     def _path(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, self.folder) / f"{table.name}.parquet"

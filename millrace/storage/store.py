@@ -40,10 +40,15 @@ _SEGMENT_COLUMNS = "_deleted boolean, _commit_no bigint"
 
 @dataclass
 class Manifest:
-    """The store as of one commit. ``marks`` are a job's own small values, such as the last batch's id."""
+    """The store as of one commit.
+
+    A table is either ``appended`` to, from a first to a last commit, or made of the ``segments`` of some
+    commits. ``marks`` are a job's own small values, such as the last batch's id.
+    """
 
     commit_no: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
+    appended: dict[str, list[int]] = field(default_factory=dict)
     segments: dict[str, list[int]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
@@ -77,13 +82,13 @@ class Store:
         """The rows appended to ``table``, as a stream for a job further down."""
         return self.spark.readStream.schema(table.ddl).parquet(self.appended_files(table), recursiveFileLookup=True)
 
-    def appended_files(self, table: Table, up_to: int | None = None) -> str:
-        """A glob for the table's folders in all commits, or in those numbered ``up_to`` or less."""
+    def appended_files(self, table: Table, before: int | None = None) -> str:
+        """A glob for the table's folders in all commits, or in those ``before`` a given one."""
         commits = "*"
-        if up_to is not None:
-            last = self.commit_folder(up_to).name
-            earlier = (f"{last[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(last) if digit != "0")
-            commits = "{" + ",".join([*earlier, last]) + "}"
+        if before is not None:
+            digits = self.commit_folder(before).name
+            lower = (f"{digits[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(digits) if digit != "0")
+            commits = "{" + ",".join(lower) + "}"
         return f"{self.folder.pattern}/commits/{commits}/{table.name}"
 
     @contextmanager
@@ -139,8 +144,10 @@ class Snapshot:
             return table.empty(spark)
         if segments := self.manifest.segments.get(table.name):
             return self._newest_rows(table, segments).where("NOT _deleted").select(*table.columns)
-        files = self._store.appended_files(table, up_to=self.manifest.commit_no)
-        return spark.read.schema(table.ddl).parquet(files, recursiveFileLookup=True)
+        first, last = self.manifest.appended[table.name]
+        earlier = [self._store.appended_files(table, before=last)] if first < last else []
+        newest = self._segment_folder(table, last).pattern
+        return spark.read.schema(table.ddl).parquet(*earlier, newest, recursiveFileLookup=True)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows whose key occurs in ``keys``."""
@@ -174,7 +181,7 @@ class Transaction(Snapshot):
         self._staging = store.folder / f"_staging/{uuid4().hex}"
         self._writers = writers
         self._writes: dict[str, Future] = {}
-        self._appended: dict[str, Table] = {}
+        self._appended: list[Table] = []
         self._cleanup = cleanup
         cleanup.callback(self._staging.remove)
 
@@ -190,7 +197,7 @@ class Transaction(Snapshot):
             self._write(table, rows.withColumn(f"for_{files_by}", F.col(files_by)), partitionBy=f"for_{files_by}")
         else:
             self._write(table, rows)
-        self._appended[table.name] = table
+        self._appended.append(table)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table does not hold yet."""
@@ -217,7 +224,10 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         for write in self._writes.values():
             write.result()
-        self.manifest.tables |= self._appended
+        for table in self._appended:
+            first, *_ = self.manifest.appended.get(table.name, [self.manifest.commit_no])
+            self.manifest.appended[table.name] = [first, self.manifest.commit_no]
+            self.manifest.tables[table.name] = table
         (self._staging / "_manifest.json").write_text(json.dumps(asdict(self.manifest)))
         (self._store.folder / "commits").make_folder()
         self._staging.move_to(self._store.commit_folder(self.manifest.commit_no))

@@ -138,7 +138,7 @@ class Job:
         if view in self._self_updating_views:
             return
         tables = self.store.snapshot()
-        if self.mode is Mode.CONTINUOUS and tables.holds(table) and table.name not in tables.manifest.segments:
+        if self.mode is Mode.CONTINUOUS and table.name in tables.manifest.appended:
             # This form lists the ever-growing files when it is queried, instead of after every batch.
             files = self.store.appended_files(table)
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * FROM parquet.`{files}`")

@@ -74,7 +74,7 @@ def awkward_tables(seed: int) -> Tables:
         shop.AVRO_MESSAGES: _messages(draw, _avro_payloads),
         shop.JSON_MESSAGES: [*json_messages, ("Items", 0, 0, at(0), b'{"id":1}', b"{}")],
         shop.OFFSET_COMMITS: [
-            (draw.choice(["a", "A", "b"]), topic, partition, offset + draw.choice([0, 1, 2, 999]), at(draw.randrange(3)))
+            (draw.choice("aAb"), topic, partition, offset + draw.choice([0, 1, 2, 999]), at(draw.randrange(3)))
             for topic, partition, offset, *_ in draw.sample(json_messages, 50)
         ],
         shop.REGISTRY_SCHEMAS: registry,

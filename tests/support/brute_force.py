@@ -184,5 +184,6 @@ def page_moves(tables: Tables) -> dict[str, Counter]:
 
 def next_page_model(tables: Tables) -> Iterable[tuple]:
     for url, counts in page_moves(tables).items():
-        for rank_no, (next_url, count) in enumerate(sorted(counts.items(), key=lambda move: (-move[1], move[0]))[:3], 1):
+        ranking = sorted(counts.items(), key=lambda move: (-move[1], move[0]))
+        for rank_no, (next_url, count) in enumerate(ranking[:3], 1):
             yield url, rank_no, next_url, count, count / counts.total()

@@ -35,14 +35,22 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_as_arrow(Table("rows", ddl), rows), ddl)
+
+
+def _as_arrow(table: Table, rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.types.items()})
+    return pa.Table.from_pylist([dict(zip(table.columns, row)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: Tables) -> Path:
     """Add one file to each of the given tables; the other input tables exist as empty folders."""
     for table in INPUT_TABLES:
         (folder / f"{table.name}.parquet").mkdir(parents=True, exist_ok=True)
     for table, rows in tables.items():
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.types.items()})
         unfinished = folder / f".{uuid4().hex}"
-        pq.write_table(pa.Table.from_pylist([dict(zip(table.columns, row)) for row in rows], schema), unfinished)
+        pq.write_table(_as_arrow(table, rows), unfinished)
         unfinished.rename(folder / f"{table.name}.parquet" / f"{uuid4().hex}.parquet")
     return folder
 
@@ -55,8 +63,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return _tuples(frame.toArrow())
+def rows_of(rows: DataFrame) -> list[tuple]:
+    return _tuples(rows.toArrow())
 
 
 def run_sql(folder: Path, statement: str) -> tuple[list[str], list[tuple]]:
