@@ -61,6 +61,7 @@ def _build_parser() -> ArgumentParser:
     query.add_argument("statement")
     query.add_argument("--key", nargs="+", default=(), metavar="COLUMN", help="the groups of an aggregate")
     query.add_argument("--delete-where", metavar="CONDITION", help="when a group leaves the result")
+    query.add_argument("--changelog", action="store_true", help="also log the aggregate's changes")
     query.add_argument("--into", choices=TOPICS, metavar="TOPIC", help="publish the result to this topic")
     _add_job_arguments(query)
     query.set_defaults(command=_run_statement)
@@ -139,11 +140,13 @@ def _run_job(args: Namespace) -> None:
 def _run_statement(args: Namespace) -> None:
     if not args.target and (args.into or args.key):
         raise UsageError("--into and --key need a --target")
+    if not args.key and (args.delete_where or args.changelog):
+        raise UsageError("--delete-where and --changelog need a --key")
     spark = build_session(args.name or "millrace-sql")
     if args.into:
         result = sql.insert_into_topic(_job(spark, args), args.statement, TOPICS[args.into], _codec(spark, args))
     elif args.target:
-        result = sql.insert_into_table(_job(spark, args), args.statement, args.key, args.delete_where)
+        result = sql.insert_into_table(_job(spark, args), args.statement, args.key, args.delete_where, args.changelog)
     else:
         result = sql.select(_source(spark, args), args.statement)
     _finish(result, args.rows)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import join_by_key
+from millrace.schemas import Table
+
 
 def change_rows(rows: DataFrame, keep: Sequence[str], before: Column, after: Column) -> DataFrame:
     """The operations that turn each row's ``before`` into its ``after``.
@@ -24,6 +27,14 @@ def change_rows(rows: DataFrame, keep: Sequence[str], before: Column, after: Col
     return changes.where("op IS NOT NULL").select(*keep, "op", "_state.*")
 
 
+def upsert_changes(stored: DataFrame, rows: DataFrame, table: Table, delete_where: Column | None = None) -> DataFrame:
+    """The operations that upserting ``rows`` causes in a keyed table whose present rows are ``stored``."""
+    row = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in table.types.items()))
+    after = row if delete_where is None else F.when(delete_where, None).otherwise(row)
+    new, old = rows.select(*table.key, after.alias("_after")), stored.select(*table.key, row.alias("_before"))
+    return change_rows(join_by_key(new, old, table.key, "left"), [], F.col("_before"), F.col("_after"))
+
+
 def fold_changelog(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keyed table that a changelog leaves: the rows asserted more often than retracted, in any order."""
     weight = F.when(F.col("op").startswith("+"), 1).otherwise(-1)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import lookup_join
-from millrace.storage.scratch import materialize
+from millrace.session import shuffle_tasks
+from millrace.storage.scratch import materialize_observing
 
 TILE_MEMBERS = 1_000
 
@@ -35,9 +36,11 @@ def recurring_pairs(
     profiles = sized.groupBy("member").agg(
         F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
     )
-    entries = materialize(lookup_join(sized, profiles.where("groups > 1"), ["member"]).where("group != largest.group"))
+    taking_part = lookup_join(sized, profiles.where("groups > 1"), ["member"]).where("group != largest.group")
+    entries, figures = materialize_observing(taking_part, crowded=F.bool_or(F.col("size") > tile_members))
+    entries = entries.select("group", F.struct("member", "groups", "largest").alias("entry"))
 
-    met = _meetings(entries, tile_members)
+    met = _tiled_meetings(entries, tile_members) if figures["crowded"] else _meetings(entries)
     if viable:
         met = met.where(viable(F.col("a.groups"), F.col("b.groups")))
     # The larger of two largest groups cannot hold the other member, so only the smaller is in question.
@@ -55,22 +58,27 @@ def recurring_pairs(
     return checked.select("member_a", "member_b", together, "groups_a", "groups_b").where("together >= 2")
 
 
-def _meetings(entries: DataFrame, tile_members: int) -> DataFrame:
-    """Pair up each group's entries as structs ``a`` and ``b``.
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Pair up each group's entries as ``a`` and ``b``. Only for groups that were measured to be small."""
+    paired = entries.selectExpr("group", "entry AS a").join(entries.selectExpr("group", "entry AS b"), "group")
+    return paired.where("a.member < b.member")
+
+
+def _tiled_meetings(entries: DataFrame, tile_members: int) -> DataFrame:
+    """Like :func:`_meetings`, for groups of any size.
 
     A large group is dealt into blocks, and each pair of blocks is a join key of its own, so that no
     task gets much more than ``tile_members`` squared pairs from it.
     """
-    blocks = F.ceil(F.col("size") / tile_members)
-    block = F.pmod(F.xxhash64("member"), blocks)
-    entry = F.struct("member", "groups", "largest")
-    lower = entries.select(
-        "group", block.alias("low"), F.explode(F.sequence(block, blocks - 1)).alias("high"), entry.alias("one")
-    )
-    upper = entries.select(
-        "group", F.explode(F.sequence(F.lit(0), block)).alias("low"), block.alias("high"), entry.alias("other")
+    block_counts = entries.groupBy("group").agg(F.ceil(F.count("*") / tile_members).alias("blocks"))
+    dealt = lookup_join(entries, block_counts, ["group"]).withColumn(
+        "block", F.pmod(F.xxhash64("entry.member"), F.col("blocks"))
     )
-    paired = lower.join(upper, ["group", "low", "high"]).where("low < high OR one.member < other.member")
-    return paired.selectExpr(
+    lower = dealt.selectExpr("group", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "entry AS one")
+    upper = dealt.selectExpr("group", "explode(sequence(0, block)) AS low", "block AS high", "entry AS other")
+    # The inputs are small beside the output, so Spark must neither broadcast them nor merge their partitions.
+    tile, tasks = ["group", "low", "high"], shuffle_tasks(entries.sparkSession)
+    paired = lower.repartition(tasks, *tile).join(upper.repartition(tasks, *tile).hint("merge"), tile)
+    return paired.where("low < high OR one.member < other.member").selectExpr(
         "IF(one.member < other.member, one, other) AS a", "IF(one.member < other.member, other, one) AS b"
     )

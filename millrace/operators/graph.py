@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import lookup_join
 from millrace.storage.scratch import materialize, materialize_observing
 
 _STEPS_PER_CHECK = 6
@@ -106,7 +107,7 @@ def page_rank(nodes: DataFrame, transitions: DataFrame, damping: float = 0.85, t
 def _walk_one_step(scores: DataFrame, arcs: DataFrame, damping: float, jump: float) -> DataFrame:
     """Every node has a weightless arc to itself, which keeps it in the result and carries its previous score."""
     return (
-        arcs.join(scores.select("node", F.col("score").alias("held")), "node")
+        lookup_join(arcs, scores.select("node", F.col("score").alias("held")), ["node"])
         .groupBy("target")
         .agg(
             (jump + damping * F.sum(F.col("probability") * F.col("held"))).alias("score"),

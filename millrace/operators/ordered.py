@@ -46,6 +46,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _add(within: Column, carried: Column) -> Column:
     return F.coalesce(within + carried, within, carried)
 
@@ -112,6 +116,16 @@ def last_seen(value: Column) -> Scan:
     )
 
 
+def last_in_group(value: Column) -> Scan:
+    """The last non-null ``value`` of the whole group, whether before or after the row."""
+    return replace(
+        last_seen(value),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_whole(rows)),
+        carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(_whole(slices)),
+        merge=lambda within, carried: F.coalesce(carried, within),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows grouped ``by`` some columns (null is a value) and sorted by ``order`` (ascending, nulls first).

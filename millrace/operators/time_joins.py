@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present, union_all
 from millrace.functions.times import MICROSECOND, SECOND, floor_div, interval, micros, micros_in
-from millrace.operators.ordered import OrderedRows, Scan, last_seen, running_sum
+from millrace.operators.ordered import OrderedRows, Scan, last_in_group, last_seen, running_sum
 from millrace.operators.salting import SALT, Salting
 
 
@@ -66,15 +66,23 @@ class Timeline:
     values: Mapping[str, Scan]
 
 
-def version_in_force(versions: DataFrame, key: str, time: str, tie_break: str, name: str) -> Timeline:
-    """The key's latest row at or before a moment, whole, as a struct called ``name``; null if there is none."""
+def version_in_force(
+    versions: DataFrame, key: str, time: str, tie_break: str, name: str, newest: str | None = None
+) -> Timeline:
+    """The key's latest row at or before a moment, whole, as a struct called ``name``; null if there is none.
+
+    ``newest`` names a second struct, with the key's latest row of all time.
+    """
     events = versions.where(present(key, time)).select(
         key,
         F.col(time).alias("_time"),
         F.col(tie_break).alias("_rank"),
         F.struct(*(column for column in versions.columns if column != key)).alias("_version"),
     )
-    return Timeline(events, key, {name: last_seen(F.col("_version"))})
+    values = {name: last_seen(F.col("_version"))}
+    if newest:
+        values[newest] = last_in_group(F.col("_version"))
+    return Timeline(events, key, values)
 
 
 def totals_within(

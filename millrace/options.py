@@ -19,7 +19,7 @@ from millrace.schemas import Topic
 CODECS: dict[str, Codec] = {"avro": DECLARED_AVRO, "json": JsonCodec()}
 TOPICS = {topic.name: topic for topic in shop.TOPICS}
 
-_NAMED = {Codec: CODECS, Topic: TOPICS}
+_NAMED = {Codec: CODECS, Topic: TOPICS, bool: {"true": True, "false": False}}
 _UNITS = {"d": DAY, "h": HOUR, "m": MINUTE, "s": SECOND, "ms": MILLISECOND}
 
 
@@ -68,4 +68,5 @@ def _as_text(value: Any) -> str:
         return ",".join(map(_as_text, value))
     if value is None:
         return ""
-    return next((name for name, choice in (CODECS | TOPICS).items() if choice is value), str(value))
+    names = (name for choices in _NAMED.values() for name, choice in choices.items() if choice is value)
+    return next(names, str(value))

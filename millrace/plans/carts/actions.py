@@ -85,9 +85,12 @@ def count_adds(added: DataFrame) -> DataFrame:
     return added.groupBy("cart_id").agg(F.count("*").alias("items_in_cart"))
 
 
-def start_items_per_cart(job: Job, view: str = "items_per_cart") -> RunningJob:
-    """Keep a view of the running number of adds per cart. It never resets, and removals play no part."""
-    return job.upsert(count_adds(job.source.stream(shop.ITEM_ADDED)), ITEMS_PER_CART, view=view)
+def start_items_per_cart(job: Job, view: str = "items_per_cart", changelog: bool = False) -> RunningJob:
+    """Keep a view of the running number of adds per cart. It never resets, and removals play no part.
+
+    With ``changelog``, each batch's net changes also go to the table ``items_per_cart_changes``.
+    """
+    return job.upsert(count_adds(job.source.stream(shop.ITEM_ADDED)), ITEMS_PER_CART, view=view, changelog=changelog)
 
 
 def items_per_cart(spark: SparkSession, data_dir: str) -> DataFrame:

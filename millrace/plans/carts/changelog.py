@@ -49,14 +49,15 @@ def delta_changes(deltas: DataFrame, progress: DataFrame | None = None) -> DataF
     return change_rows(replayed.rows, [*LINE, "delta_no", "proc_time"], before, after)
 
 
-def start_cart_changelog(job: Job) -> RunningJob:
+def start_cart_changelog(job: Job, wait_for_order: bool = True) -> RunningJob:
     """Append each delta's changes as soon as both streams have passed its time, which fixes its place in the order.
 
     A delta that comes even later is applied when it arrives, so the changelog always adds up to the cart state.
+    Without ``wait_for_order`` every delta is, and only the deltas of one micro-batch are put in order.
     """
 
     def log_changes(advance: Advance) -> None:
-        tables, settled = advance.tables, advance.passed("proc_time")
+        tables, settled = advance.tables, advance.passed("proc_time") if wait_for_order else F.lit(True)
         deltas = advance.rows.where(settled)
         steps = deltas.groupBy(*LINE).agg(F.count("*").alias("deltas"), F.sum("delta").alias("balance"))
         tables.append(CART_CHANGES, delta_changes(deltas, tables.lookup(LINE_PROGRESS, steps)))

@@ -44,10 +44,9 @@ def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_adds(added: DataFrame, items: DataFrame) -> DataFrame:
     """Every add with the item revision and price in force at that moment, and the item's latest price."""
     prices = items.selectExpr("id AS item_id", "price", *shop.REVISION_ORDER)
-    priced = as_of_join(added, "proc_time", version_in_force(prices, "item_id", "proc_time", "msg_id", "revision"))
-    prices_now = latest(prices, ["item_id"], shop.REVISION_ORDER).selectExpr("item_id", "price AS price_now")
-    return lookup_join(priced, prices_now, ["item_id"], "left").selectExpr(
-        *added.columns, "revision.msg_id AS price_msg_id", "revision.price AS price_then", "price_now"
+    revisions = version_in_force(prices, "item_id", "proc_time", "msg_id", "in_force", newest="newest")
+    return as_of_join(added, "proc_time", revisions).selectExpr(
+        *added.columns, "in_force.msg_id AS price_msg_id", "in_force.price AS price_then", "newest.price AS price_now"
     )
 
 

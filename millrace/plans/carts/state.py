@@ -18,16 +18,19 @@ from millrace.streaming.totals import add_to_totals
 CART_STATE = Table("cart_state", f"{shop.LINE_COLUMNS}, quantity bigint", key=LINE)
 
 
-def start_cart_state(job: Job, cart_id: int | None = None, view: str = "cart_state") -> RunningJob:
+def start_cart_state(
+    job: Job, cart_id: int | None = None, view: str = "cart_state", changelog: bool = False
+) -> RunningJob:
     """Keep a table and a view of what every cart holds, or only the cart ``cart_id``.
 
     A line that falls to 0 or below is deleted from the table, while Spark's state remembers its balance.
+    With ``changelog``, each batch's net changes also go to the table ``cart_state_changes``.
     """
     deltas = cart_deltas(job.source.stream)
     if cart_id is not None:
         deltas = deltas.where(F.col("cart_id") == cart_id)
     lines = line_balances(deltas).withColumnRenamed("balance", "quantity")
-    return job.upsert(lines, CART_STATE, delete_where=F.col("quantity") <= 0, view=view)
+    return job.upsert(lines, CART_STATE, delete_where=F.col("quantity") <= 0, view=view, changelog=changelog)
 
 
 def cart_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,17 +41,18 @@ def select(source: Source, statement: str, streaming: bool = False) -> DataFrame
 
 
 def insert_into_table(
-    job: Job, statement: str, key: Sequence[str] = (), delete_where: str | None = None
+    job: Job, statement: str, key: Sequence[str] = (), delete_where: str | None = None, changelog: bool = False
 ) -> RunningJob:
     """Keep the result of ``statement`` over the source's streams in the job's table ``result``.
 
     Rows are appended, unless the statement is an aggregate: then ``key`` names its groups, and a
     ``HAVING`` clause is given as its opposite, ``delete_where``, so that groups can leave the table.
+    With ``changelog``, the aggregate's inserts, updates and deletes also go to ``result_changes``.
     """
     rows = select(job.source, statement, streaming=True)
     table = replace(Table.like(RESULT_TABLE, rows), key=tuple(key))
     if key:
-        return job.upsert(rows, table, F.expr(delete_where) if delete_where else None)
+        return job.upsert(rows, table, F.expr(delete_where) if delete_where else None, changelog=changelog)
     return job.each_batch(rows, lambda tables, batch: tables.append(table, batch), table)
 
 

@@ -7,13 +7,12 @@ is read once per micro-batch, so the trigger interval should not be longer than
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.columns import union_all
 from millrace.functions.times import clock_time
@@ -21,9 +20,6 @@ from millrace.operators.windows import Windows
 from millrace.schemas import Table
 from millrace.streaming.job import Job, Mode, RunningJob
 
-_INPUT = "input"
-_POLL_SECONDS = 0.05
-
 
 def append_clock_windows(
     job: Job, rows: DataFrame, windows: Windows, values: Sequence[Column], table: Table
@@ -34,28 +30,16 @@ def append_clock_windows(
     Unless the job is continuous, it ends once the input is exhausted and its last window is written.
     """
     ticks = job.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    mixed = union_all(
-        [
-            rows.observe(_INPUT, F.count("*").alias("rows")).withColumn("_is_input", F.lit(True)),
-            ticks.select(F.lit(False).alias("_is_input")),
-        ]
-    )
+    mixed = union_all([rows.withColumn("_is_input", F.lit(True)), ticks.select(F.lit(False).alias("_is_input"))])
     stamped = mixed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", "0 seconds")
-    closed = windows.aggregate(stamped, "_read_at", F.count_if("_is_input").alias("row_count"), *values)
-    running = job.append(closed.where("row_count > 0").withColumn("closed_at", clock_time()), table, endless=True)
-    if job.mode is Mode.CONTINUOUS:
-        return running
-    return replace(running, wait=lambda: _stop_after_silence(running.query, windows.size))
-
-
-def _stop_after_silence(query: StreamingQuery, size: timedelta) -> None:
-    """Stop the query once its watermark is a whole window past the last batch that had input."""
-    last_input = None
-    while not query.awaitTermination(_POLL_SECONDS):
-        for progress in query.recentProgress:
-            observed = progress.observedMetrics.get(_INPUT)
-            if last_input is None or (observed and observed.rows):
-                last_input = datetime.fromisoformat(progress.timestamp)
-            elif datetime.fromisoformat(progress.eventTime["watermark"]) >= last_input + size:
-                query.stop()
-                return
+    totals = windows.aggregate(stamped, "_read_at", F.count_if("_is_input").alias("row_count"), *values)
+    closed = totals.where("row_count > 0").withColumn("closed_at", clock_time())
+    running = job.append(closed, table, closes_windows=True)
+
+    def tick_after_last_window() -> None:
+        running.wait()
+        seconds_left = windows.size.total_seconds() - time.time() % windows.slide.total_seconds()
+        if not running.stopped.wait(seconds_left):
+            job.append(closed, table, closes_windows=True).wait()
+
+    return running if job.mode is Mode.CONTINUOUS else replace(running, wait=tick_after_last_window)

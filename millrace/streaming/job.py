@@ -12,10 +12,12 @@ from threading import Event, Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.formats.codec import Codec
 from millrace.functions.times import MILLISECOND, SECOND
+from millrace.operators.changelog import upsert_changes
 from millrace.schemas import Table, Topic
 from millrace.session import is_local, shuffle_tasks
 from millrace.sources.tables import ParquetTables, Source
@@ -153,29 +155,43 @@ class Job:
         return self.store.read(table)
 
     def append(
-        self, rows: DataFrame, table: Table, partition_by: Sequence[str] = (), endless: bool = False
+        self, rows: DataFrame, table: Table, partition_by: Sequence[str] = (), closes_windows: bool = False
     ) -> RunningJob:
         """Append a stream to the Parquet folder ``<target>/<table>``, exactly once.
 
-        An ``endless`` stream runs until it is stopped, whatever the job's mode.
+        Set ``closes_windows`` if rows come out only when the watermark moves, so that a run which stops
+        by itself first delivers what its last move has closed.
         """
         folder = self.target / table.name
         writer = table.conform(rows).writeStream.format("parquet").option("path", str(folder))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return self._start(writer, lambda: self.spark.read.schema(table.ddl).parquet(str(folder)), endless)
+        return self._start(writer, lambda: self.spark.read.schema(table.ddl).parquet(str(folder)), closes_windows)
 
     def upsert(
-        self, rows: DataFrame, table: Table, delete_where: Column | None = None, view: str | None = None
+        self,
+        rows: DataFrame,
+        table: Table,
+        delete_where: Column | None = None,
+        view: str | None = None,
+        changelog: bool = False,
     ) -> RunningJob:
         """Keep ``table`` equal to a streaming aggregate, writing only the groups that each batch changes.
 
         Spark emits no retraction when a group stops meeting a filter, so a ``HAVING`` clause is
-        given as its opposite, ``delete_where``.
+        given as its opposite, ``delete_where``. With ``changelog``, each batch's net changes are
+        also appended to the table ``<table>_changes``, as operations with their ``batch_id``.
         """
-        return self.each_batch(
-            rows, lambda tables, changed: tables.upsert(table, changed, delete_where), table, view, "update"
-        )
+
+        def apply(tables: Transaction, changed: DataFrame) -> None:
+            if changelog:
+                changed = tables.cache(changed)
+                changes = upsert_changes(tables.lookup(table, changed), changed, table, delete_where)
+                changes = changes.withColumn("batch_id", F.lit(tables.marks["batch_id"]).cast("bigint"))
+                tables.append(Table.like(f"{table.name}_changes", changes), changes)
+            tables.upsert(table, changed, delete_where)
+
+        return self.each_batch(rows, apply, table, view, "update")
 
     def publish(self, rows: DataFrame, topic: Topic, codec: Codec) -> RunningJob:
         """Append a stream to a topic as keyed messages. The result is the topic's messages."""
@@ -220,18 +236,18 @@ class Job:
         refresh_view()
         return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(run_batch), read)
 
-    def _start(self, writer: DataStreamWriter, result: Result, endless: bool = False) -> RunningJob:
+    def _start(self, writer: DataStreamWriter, result: Result, closes_windows: bool = False) -> RunningJob:
         if self.mode is Mode.CONTINUOUS:
             writer = writer.trigger(processingTime=f"{self.trigger_every // MILLISECOND} milliseconds")
-        elif not endless:
+        else:
             writer = writer.trigger(availableNow=True)
-        with _starting, _unless_set(self.spark, self._default_settings()):
+        with _starting, _unless_set(self.spark, self._default_settings(closes_windows)):
             query = writer.queryName(self.name).option("checkpointLocation", str(self._checkpoint)).start()
         return RunningJob(query, result, query.awaitTermination)
 
-    def _default_settings(self) -> dict[str, str]:
+    def _default_settings(self, closes_windows: bool) -> dict[str, str]:
         settings = dict(_COMMON_SETTINGS)
-        if self.mode is not Mode.CONTINUOUS:
+        if self.mode is not Mode.CONTINUOUS and not closes_windows:
             # An extra batch without input would only evict state, which the next run does anyway.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         # Adaptive execution does not resize state, so its number of partitions is fixed here for good.

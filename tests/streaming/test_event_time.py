@@ -8,6 +8,7 @@ from millrace import Mode, shop
 from millrace.functions.times import SECOND
 from millrace.plans.carts.abandonment import start_abandoned_carts
 from millrace.plans.carts.actions import start_cart_activity
+from millrace.plans.carts.changelog import start_cart_changelog
 from millrace.plans.enrichment.live import start_brand_join, start_enriched_view
 from millrace.plans.enrichment.settled import start_outer_enrichment
 from millrace.plans.items.ordered_windows import start_ordered_windows
@@ -38,6 +39,12 @@ def test_an_idle_stream_need_not_hold_up_the_others(feed):
     assert rows_of(start_cart_activity(feed.job(idle_after=30 * SECOND)).finish()) == [(7, at(0), 1, 0, 1)]
 
 
+@pytest.mark.parametrize(("wait_for_order", "changes"), [(True, []), (False, [("+I", 1)])])
+def test_the_changelog_waits_for_the_other_stream_only_on_request(feed, wait_for_order, changes):
+    feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
+    assert rows_of(start_cart_changelog(feed.job(), wait_for_order).finish().select("op", "quantity")) == changes
+
+
 def test_a_match_waits_for_rows_out_of_order_and_late_rows_are_set_aside(feed):
     feed.add(shop.PAGEVIEWS, view(10, "chrome"), view(10.5, "safari"), view(14, user="other"))
     assert start_browser_switches(feed.job()).finish().isEmpty()

@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import pytest
 
 from millrace import Job, Mode, shop
@@ -37,6 +35,14 @@ def test_a_named_job_keeps_its_view_current_until_stopped_and_then_resumes(spark
     assert_same_rows(start_cart_state(feed.job(), cart_id=7).finish(), [(7, 1, 2), (7, 2, 1)])
 
 
+def test_an_aggregate_can_log_the_net_changes_of_each_batch(feed):
+    for table, units in ((shop.ITEM_ADDED, 3), (shop.ITEM_REMOVED, 1), (shop.ITEM_REMOVED, 3), (shop.ITEM_ADDED, 1)):
+        feed.add(table, *[(None, 1, at(0))] * units)
+        start_cart_state(feed.job(), changelog=True).wait()
+    changes = feed.job().store.read("cart_state_changes").select("batch_id", "op", "quantity")
+    assert_same_rows(changes, [(0, "+I", 3), (1, "-U", 3), (1, "+U", 2), (2, "-D", 2)])
+
+
 def test_the_view_of_an_appended_table_grows_with_it(spark, feed):
     running = start_json_items_view(feed.job(Mode.CONTINUOUS, trigger_every=OFTEN), view="growing_items")
     try:
@@ -120,6 +126,6 @@ def test_a_remembered_choice_outlasts_the_run(feed):
 def test_a_backlog_can_be_taken_file_by_file(feed):
     for _ in range(3):
         feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
-    running = start_items_per_cart(Job(replace(feed.job().source, files_per_batch=1), str(feed.target)))
+    running = start_items_per_cart(feed.job(files_per_batch=1))
     assert rows_of(running.finish()) == [(7, 3)]
     assert running.query.lastProgress.batchId == 2
