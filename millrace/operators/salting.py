@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import present
 from millrace.session import shuffle_tasks
 
 SALT = "_salt"
@@ -30,8 +31,9 @@ class Salting:
     default: int = 1
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row of the large side one of its key's salts."""
-        return rows.withColumn(SALT, F.pmod(F.hash(self.by), self._salts()))
+        """Give each row of the large side one of its key's salts. A null key matches nothing, so any salt will do."""
+        number = F.hash(self.by)
+        return rows.withColumn(SALT, F.when(present(self.key), F.pmod(number, self._salts())).otherwise(number))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of the other side for all of its key's salts."""

@@ -6,9 +6,10 @@ balance: any cut points give consecutive slices and therefore the same results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,37 +28,43 @@ _COPIES_PER_ARRAY = 65_536
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class Point(NamedTuple):
+    """A sampled row to cut at: its ``by`` and ``order`` columns as JSON, and hashes that recognise it cheaply."""
+
+    json: str
+    group_hash: int
+    row_hash: int
+
+
 @dataclass(frozen=True)
 class Cuts:
-    """Where to cut. ``points`` are ascending JSON rows of ``by + order``; ``hot_groups`` are hashes of ``by``."""
+    """Where to cut, in ascending order. A point is repeated if the rows that tie with it fill several slices."""
 
     by: Sequence[str]
     order: Sequence[str]
-    hot_groups: list[int]
-    points: list[str]
+    points: Sequence[Point]
 
     @property
     def applies(self) -> Column:
         """Whether a row's group is cut. A group that merely shares a hot one's hash becomes a single slice."""
-        return F.expr(f"{_group_hash(self.by)} IN ({', '.join(map(str, self.hot_groups))})")
+        return _hash_is_among(self.by, {point.group_hash for point in self.points})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never falls along a group's order and is null in uncut groups."""
-        sliced = rows.withColumn(SLICE, self._points_before(rows, or_equal=True))
-        if all(point != following for point, following in pairwise(self.points)):
-            return sliced
-        # A repeated cut point means that rows with one and the same order fill several slices.
-        sliced = sliced.withColumn("_spread", F.col(SLICE) - self._points_before(rows, or_equal=False) + 1)
-        tied = F.coalesce(F.col("_spread") > 2, F.lit(False))
-        single = sliced.where(~tied).drop("_spread").withColumn("_copies", F.lit(1))
-        shares = single.unionByName(_deal_copies(sliced.where(tied)))
-        return _repeat(shares.repartition(*self.by, SLICE))
+        last_slice = self._points_before(rows, or_equal=True)
+        repeated = [point.row_hash for point, count in Counter(self.points).items() if count > 1]
+        if not repeated:
+            return rows.withColumn(SLICE, last_slice)
+        tied = self.applies & _hash_is_among([*self.by, *self.order], repeated)
+        single = rows.where(~tied).withColumns({SLICE: last_slice, "_copies": F.lit(1)})
+        dealt = _deal_copies(rows.where(tied), self._points_before(rows, or_equal=False), last_slice)
+        return _repeat(single.unionByName(dealt).repartition(shuffle_tasks(rows.sparkSession), *self.by, SLICE))
 
     def _points_before(self, rows: DataFrame, or_equal: bool) -> Column:
         """Count the cut points before a row of a hot group, by binary search."""
         columns = [*self.by, *self.order]
         schema = ArrayType(rows.select(*columns).schema).simpleString()
-        points = F.from_json(F.lit(f"[{','.join(self.points)}]"), schema, _JSON_OPTIONS)
+        points = F.from_json(F.lit(f"[{','.join(point.json for point in self.points)}]"), schema, _JSON_OPTIONS)
         row = F.struct(*columns)
 
         def advance(passed: Column, stride: Column) -> Column:
@@ -96,37 +103,39 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
         .where((F.col("_size") > limit * fraction) & (F.col("_place") % stride == 0))
         .orderBy(*columns)
         .limit(_MAX_SLICES)
-        .select(F.expr(_group_hash(by)).alias("group"), F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("row"))
+        .select(F.to_json(F.struct(*columns), _JSON_OPTIONS), F.expr(_hash_sql(by)), F.expr(_hash_sql(columns)))
         .collect()
     )
-    if not points:
-        return None
-    return Cuts(by, order, sorted({point.group for point in points}), [point.row for point in points])
+    return Cuts(by, order, [Point(*point) for point in points]) if points else None
 
 
 def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _group_hash(by: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *(f'`{column}`' for column in by)])})"
+def _hash_sql(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{column}`' for column in columns)])})"
 
 
-def _deal_copies(tied: DataFrame) -> DataFrame:
-    """Deal equal rows out evenly to the ``_spread`` slices that end at their own.
+def _hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_hash_sql(columns)} IN ({', '.join(map(str, hashes))})")
+
+
+def _deal_copies(tied: DataFrame, first_slice: Column, last_slice: Column) -> DataFrame:
+    """Deal rows out evenly to the slices from ``first_slice`` to ``last_slice``, each as a number of ``_copies``.
 
     Equal rows cannot be told apart, so they are counted and the count is divided. Unlike a random
     salt, this gives each slice the same rows whenever a task is run again.
     """
     counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("_count"))
-    dealt = counted.withColumn("_hand", F.expr("explode(sequence(0, least(_count, _spread) - 1))"))
-    first_hand = F.pmod(F.hash(*tied.columns), F.col("_spread"))
-    return dealt.withColumns(
-        {
-            SLICE: (F.col(SLICE) - (first_hand + F.col("_hand")) % F.col("_spread")).cast("int"),
-            "_copies": F.expr("(_count + _spread - 1 - _hand) div _spread"),
-        }
-    ).drop("_count", "_hand", "_spread")
+    dealt = counted.withColumns({"_first": first_slice, "_spread": last_slice - first_slice + 1}).withColumn(
+        "_hand", F.expr("explode(sequence(0, least(_count, _spread) - 1))")
+    )
+    return dealt.select(
+        *tied.columns,
+        (F.col("_first") + F.pmod(F.hash(*tied.columns) + F.col("_hand"), F.col("_spread"))).cast("int").alias(SLICE),
+        F.expr("(_count + _spread - 1 - _hand) div _spread AS _copies"),
+    )
 
 
 def _repeat(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
+from millrace.operators.as_of import as_of_join, version_in_force
 from millrace.operators.keyed import latest, lookup_join
-from millrace.operators.time_joins import as_of_join, version_in_force
 from millrace.plans.carts.deltas import cart_deltas, held_lines
 from millrace.sources.tables import ParquetTables
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import SECOND
-from millrace.operators.time_joins import as_of_join, totals_within
+from millrace.operators.as_of import as_of_join, totals_within
 from millrace.plans.enrichment.sides import Sides
 from millrace.sources.tables import ParquetTables
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present, union_all
 from millrace.functions.times import interval
+from millrace.operators.as_of import as_of_join, version_in_force
 from millrace.operators.ordered import OrderedRows, following
-from millrace.operators.time_joins import as_of_join, version_in_force
 from millrace.plans.enrichment.sides import MATCH_BOUND, Sides
 from millrace.sources.tables import ParquetTables
 from millrace.storage.scratch import materialize

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import shop
 from millrace.formats.codec import Codec
 from millrace.functions.times import MINUTE, from_instant
-from millrace.operators.salting import Salting, measure_hot_keys
-from millrace.plans.enrichment.sides import JOIN_KEYS, MATCH_BOUND, Saltings, Sides
+from millrace.plans.enrichment.sides import MATCH_BOUND, Saltings, Sides, salt_items
 from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics
 from millrace.schemas import Table
 from millrace.streaming.event_time import EventTime
@@ -51,12 +50,9 @@ def _salting(job: Job, salts: int | None) -> Saltings:
     """How items are spread over tasks. The join state is filed under the salts, so the first run's choice stays."""
 
     def choose() -> dict:
-        if salts is not None:
-            return {"default": salts}
-        return {"default": 1, **measure_hot_keys(job.source.read(shop.UNENRICHED_ITEMS), JOIN_KEYS)}
+        return {"hot_keys": {} if salts else Sides.open(job.source.read).hot_keys(), "default": salts or 1}
 
-    chosen = job.remember("salting", choose)
-    return {key: Salting(key, "item_msg_id", dict(chosen.get(key, ())), chosen["default"]) for key in JOIN_KEYS}
+    return salt_items(**job.remember("salting", choose))
 
 
 def start_brand_join(

@@ -13,10 +13,10 @@ from millrace import shop
 from millrace.formats.codec import topic_rows
 from millrace.formats.json_codec import JsonCodec
 from millrace.functions.times import MICROSECOND, MINUTE, interval, last_moment
-from millrace.operators.time_joins import as_of_join, totals_within
+from millrace.operators.as_of import as_of_join, totals_within
 from millrace.operators.windows import tumble
 from millrace.plans.enrichment.live import ARRIVAL_SLACK
-from millrace.plans.enrichment.sides import MATCH_BOUND, Sides
+from millrace.plans.enrichment.sides import MATCH_BOUND, Sides, salt_items
 from millrace.plans.messages import stream_topics
 from millrace.schemas import Table
 from millrace.streaming.event_time import Advance, EventTime, in_event_order
@@ -79,7 +79,7 @@ def start_outer_enrichment(job: Job, bound: timedelta = MATCH_BOUND, slack: time
     """Enrich every item. A side without a message in time is null, and ``outcome`` says which."""
 
     def enrich(sides: Sides) -> DataFrame:
-        return sides.enriched(bound, "left").withColumn("outcome", _outcome())
+        return sides.enriched(bound, "left", salt_items(sides.hot_keys())).withColumn("outcome", _outcome())
 
     return _start_on_settled_items(job, enrich, ENRICHMENT_OUTCOMES, bound, slack)
 
@@ -138,9 +138,11 @@ def start_enrichment_from_messages(
     def step(advance: Advance) -> None:
         messages = _release_items(advance, "msg_time", bound).distinct()
         decoded = advance.tables.cache(JsonCodec().decode(messages, *_TOPICS).drop("msg_value"))
-        timed = decoded.withColumnRenamed("msg_time", "proc_time")
-        parts = (topic_rows(timed.where(F.col("topic") == topic.name), topic, "proc_time") for topic in _TOPICS)
-        advance.tables.append(shop.ENRICHED_ITEMS_TOPIC, Sides.of(*parts).enriched(bound))
+        rows = decoded.withColumnsRenamed({"msg_time": "proc_time", "msg_offset": "msg_id"})
+        sides = Sides.of(
+            *(topic_rows(rows.where(F.col("topic") == topic.name), topic, "proc_time", "msg_id") for topic in _TOPICS)
+        )
+        advance.tables.append(shop.ENRICHED_ITEMS_TOPIC, sides.enriched(bound, salting=salt_items(sides.hot_keys())))
 
     streams = [stream_topics(job.source, shop.JSON_MESSAGES, topic) for topic in _TOPICS]
     return in_event_order(job, streams, EventTime("msg_time", disorder), step, shop.ENRICHED_ITEMS_TOPIC)

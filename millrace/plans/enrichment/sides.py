@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from millrace import shop
 from millrace.functions.times import MINUTE
-from millrace.operators.salting import Salting
-from millrace.operators.time_joins import interval_join
+from millrace.operators.intervals import interval_join
+from millrace.operators.salting import Salting, measure_hot_keys
 from millrace.schemas import Table
 
 # How far before or after an item its brand's and its status's message may be.
@@ -44,6 +44,10 @@ class Sides(NamedTuple):
         """The three tables through a source's ``read`` or ``stream``."""
         return cls.of(read(shop.UNENRICHED_ITEMS), read(shop.BRANDS), read(shop.TAX_STATUS))
 
+    def hot_keys(self) -> dict[str, list[tuple[int, int]]]:
+        """The brands and statuses that have too many items for one task, with the salts that they need."""
+        return measure_hot_keys(self.items, JOIN_KEYS)
+
     def branded(self, bound: timedelta, how: str = "inner", salting: Saltings = _UNSALTED) -> DataFrame:
         """Each item with every message of its brand that is at most ``bound`` away."""
         return _with_partners(self.items, self.brands, "brand_id", "brand_time", bound, how, salting)
@@ -54,6 +58,11 @@ class Sides(NamedTuple):
         return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, how, salting)
 
 
+def salt_items(hot_keys: Mapping[str, Iterable[tuple[int, int]]], default: int = 1) -> Saltings:
+    """Spread the items of the ``hot_keys`` as measured, and those of any other key over ``default`` tasks."""
+    return {key: Salting(key, "item_msg_id", dict(hot_keys.get(key, ())), default) for key in JOIN_KEYS}
+
+
 def _with_partners(
     items: DataFrame, partners: DataFrame, key: str, time: str, bound: timedelta, how: str, salting: Saltings
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present, union_all
+from millrace.operators.as_of import as_of_join, version_in_force
 from millrace.operators.keyed import latest, lookup_join, with_keys
-from millrace.operators.time_joins import as_of_join, version_in_force
 from millrace.plans.enrichment.sides import Sides
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables

@@ -2,11 +2,14 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import SECOND
+from millrace.operators.as_of import as_of_join, totals_within, version_in_force
+from millrace.operators.intervals import interval_join
 from millrace.operators.salting import SALT, Salting, measure_hot_keys
-from millrace.operators.time_joins import as_of_join, interval_join, totals_within, version_in_force
+from tests.support.session import plan_of
 from tests.support.tables import assert_same_rows, at, frame
 
 
@@ -40,18 +43,34 @@ def test_an_interval_join_gives_each_pair_in_range_once(sides, before, after, sa
     assert_same_rows(joined.select("left_no", "right_no"), expected)
 
 
-def test_as_of_takes_the_latest_version_at_or_before_the_row(sides):
+def repeated(rows: DataFrame, times: int) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+
+@pytest.mark.parametrize(("times", "looked_up"), [(1, False), (20, True)])
+def test_as_of_takes_the_latest_version_at_or_before_the_row(sides, times, looked_up):
     left, right = sides
-    joined = as_of_join(left, "left_time", version_in_force(right, "key", "right_time", "right_no", "version"))
-    expected = [(row[1], [None, *partners(row, 1000, 0)][-1]) for row in LEFT]
-    assert_same_rows(joined.select("left_no", "version.right_no"), expected)
+    versions = version_in_force(right, "key", "right_time", "right_no", "version", newest="newest")
+    joined = as_of_join(repeated(left, times), "left_time", versions)
+    assert ("hashpartitioning" not in plan_of(joined)) == looked_up
+    expected = [(row[1], *([None, *partners(row, 1000, after)][-1] for after in (0, 1000))) for row in LEFT]
+    assert_same_rows(joined.selectExpr("left_no", "version.right_no", "newest.right_no AS last"), expected * times)
 
 
-def test_totals_within_a_bound_equal_those_of_the_join(sides):
+@pytest.mark.parametrize("times", [1, 20], ids=["merged", "looked up"])
+def test_totals_within_a_bound_equal_those_of_the_join(sides, times):
     left, right = sides
     totals = totals_within(right, "key", "right_time", {10 * SECOND: {"total": F.col("right_no")}})
-    summed = as_of_join(left, "left_time", totals).selectExpr("left_no", "coalesce(total, 0)")
-    assert_same_rows(summed, [(row[1], sum(partners(row, 10, 10))) for row in LEFT])
+    summed = as_of_join(repeated(left, times), "left_time", totals).selectExpr("left_no", "coalesce(total, 0)")
+    assert_same_rows(summed, [(row[1], sum(partners(row, 10, 10))) for row in LEFT] * times)
+
+
+def test_a_burst_of_versions_is_not_searched_through_for_every_row(spark, sides):
+    left, _ = sides
+    burst = [(1, number, at(number / 1000)) for number in range(100)] + [(1, 100, at(200))]
+    versions = frame(spark, "key bigint, right_no bigint, right_time timestamp_ntz", burst)
+    timeline = version_in_force(versions, "key", "right_time", "right_no", "version")
+    assert "Window" in plan_of(as_of_join(repeated(left, 20), "left_time", timeline))
 
 
 def test_only_hot_keys_are_salted_and_no_salt_is_hot(spark):
