@@ -1,4 +1,4 @@
-"""Writing rows as Avro frames with built-in functions, inside whole-stage code generation."""
+"""Writing rows as Avro frames with built-in functions only."""
 
 from __future__ import annotations
 
@@ -52,22 +52,22 @@ def _field_sql(field: Field) -> str:
 
 
 def _varint_sql(bits: str) -> str:
-    """Seven bits per byte from the low end, with the top bit set while more bytes follow."""
-    high = f"shiftrightunsigned({bits}, 35)"
-    long_form = f"concat(unhex(hex({_five_bytes_sql(bits)})), {_short_varint_sql(high)})"
-    return f"IF({high} = 0, {_short_varint_sql(bits)}, {long_form})"
+    """Seven bits per byte from the low end, with the top bit set while more bytes follow.
 
-
-def _short_varint_sql(bits: str) -> str:
-    """The same for at most 35 bits: drop the unused ones of five bytes and clear the last one's top bit."""
-    unused_bytes = f"int((35 - length(bin({bits}))) div 7)"
-    return f"unhex(hex(shiftright({_five_bytes_sql(bits)}, 8 * {unused_bytes}) ^ 128))"
+    Numbers of over 35 bits are rare and take an interpreted loop. That also keeps the frame out of
+    whole-stage code generation, where a wide record makes one method too large for the JVM to compile.
+    """
+    rest = f"shiftrightunsigned({bits}, shift)"
+    byte = f"unhex(hex(IF(shiftrightunsigned({rest}, 7) = 0, {rest}, {rest} & 127 | 128)))"
+    loop = f"aggregate(sequence(0, length(bin({bits})) - 1, 7), X'', (head, shift) -> concat(head, {byte}))"
+    return f"IF(shiftrightunsigned({bits}, 35) = 0, {_short_varint_sql(bits)}, {loop})"
 
 
-def _five_bytes_sql(bits: str) -> str:
-    """The lowest 35 bits as a big-endian number of five bytes, each with its top bit set."""
+def _short_varint_sql(bits: str) -> str:
+    """The same for at most 35 bits: lay out five bytes in a number, drop the unused ones, clear the last top bit."""
     places = (f"shiftleft(shiftright({bits}, {7 * place}) & 127 | 128, {32 - 8 * place})" for place in range(5))
-    return " | ".join(places)
+    unused_bytes = f"int((35 - length(bin({bits}))) div 7)"
+    return f"unhex(hex(shiftright({' | '.join(places)}, 8 * {unused_bytes}) ^ 128))"
 
 
 def _twos_complement_sql(unscaled: str) -> str:

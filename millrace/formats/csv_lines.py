@@ -14,7 +14,6 @@ from millrace.schemas import Table
 
 # Possessive quantifiers never backtrack, so matching is linear and needs no stack on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _BLANK_OR_COMMENT = r"\A(?:#| *+\z)"
@@ -28,8 +27,11 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     or empty field or an invalid number is null. Decimals round to their scale, halves away from zero.
     """
     text = F.col("line_text")
-    raw_fields = F.when(text.rlike(_LINE), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")))
-    split = with_computed_once(lines.where(~text.rlike(_BLANK_OR_COMMENT)), _fields=F.transform(raw_fields, _unquote))
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    matched = lines.where(~text.rlike(_BLANK_OR_COMMENT)).withColumn("_raw", raw_fields)
+    # The quoting is sound exactly if the well-formed fields make up the whole line.
+    unquoted = F.when(F.array_join("_raw", ",") == text, F.transform("_raw", _unquote))
+    split = with_computed_once(matched, _fields=unquoted).drop("_raw")
 
     fields = {name: F.get("_fields", place) for place, name in enumerate(table.columns)}
     typed = split.withColumns({name: _convert(fields[name], kind) for name, kind in table.types.items()})

@@ -24,46 +24,61 @@ class JsonCodec:
     """Writes compact JSON with nulls spelled out. Reads strictly: no value is converted to another JSON type."""
 
     def encode(self, rows: DataFrame, topic: Topic) -> DataFrame:
-        payloads = {"msg_key": _to_object(topic.key_types), "msg_value": _to_object(topic.value_types)}
+        sides = {"msg_key": topic.key_types, "msg_value": topic.value_types}
+        payloads = {side: _written(F.struct(*types), with_nulls=True) for side, types in sides.items()}
         return rows.withColumns(payloads).drop(*topic.columns)
 
     def decode(self, messages: DataFrame, *topics: Topic) -> DataFrame:
-        sides = {
-            "key": merged_types(topic.key_types for topic in topics),
-            "value": merged_types(topic.value_types for topic in topics),
-        }
-        parsed = with_computed_once(messages, **{side: _parse(f"msg_{side}", types) for side, types in sides.items()})
-        return parsed.withColumns({side: _typed(side, f"msg_{side}", types) for side, types in sides.items()})
+        keyed = _with_record(messages, "key", merged_types(topic.key_types for topic in topics))
+        return _with_record(keyed, "value", merged_types(topic.value_types for topic in topics))
 
 
-def _to_object(types: Mapping[str, str]) -> Column:
-    return F.to_json(F.struct(*types), {"ignoreNullFields": "false"}).cast("binary")
+def _written(record: Column | str, with_nulls: bool) -> Column:
+    return F.to_json(record, {"ignoreNullFields": str(not with_nulls)}).cast("binary")
 
 
-def _parse(payload: str, types: Mapping[str, str]) -> Column:
+def _with_record(messages: DataFrame, side: str, types: Mapping[str, str]) -> DataFrame:
+    """Add the struct ``side``, read from ``msg_<side>``.
+
+    A plain ``from_json`` is fast but forgiving. Its result is right if it is written back as the
+    very same bytes, which holds for most messages. Only the others need the several times slower strict parse.
+    """
+    payload = F.col(f"msg_{side}")
+    plain = F.from_json(payload.cast("string"), ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    is_exact = (_written("_plain", with_nulls=False) == payload) | (_written("_plain", with_nulls=True) == payload)
+    parsed = (
+        messages.withColumn("_plain", plain)
+        .withColumn("_exact", F.when(is_exact, F.col("_plain")))
+        .withColumn("_strict", F.when(F.col("_exact").isNull(), _parse_strictly(payload, types)))
+    )
+    record = F.coalesce("_exact", _checked_record("_strict", payload, types))
+    return with_computed_once(parsed, **{side: record}).drop("_plain", "_exact", "_strict")
+
+
+def _parse_strictly(payload: Column, types: Mapping[str, str]) -> Column:
     """Parse ``{"parts": [mark, payload, mark]}``, where the mark is an object with the payload's checksum.
 
     Spark's parser stops after the first value and would accept rubbish behind it. The marks end up
     in their places only if the payload is exactly one value.
     """
     mark = F.concat(F.lit('{"_checksum":'), _checksum(payload), F.lit("}"))
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    text = F.try_validate_utf8(payload.cast("string"))
     wrapped = F.concat(F.lit('{"parts":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
     fields = (f"`{name}`: {kind if kind in _INTEGERS else 'variant'}" for name, kind in types.items())
     part = ", ".join([*fields, "_checksum: string"])
     return F.from_json(wrapped, f"parts array<struct<{part}>>, error string", _PARSER_OPTIONS)
 
 
-def _checksum(payload: str) -> Column:
+def _checksum(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 
 
-def _typed(parsed: str, payload: str, types: Mapping[str, str]) -> Column:
+def _checked_record(parsed: str, payload: Column, types: Mapping[str, str]) -> Column:
     parts = F.col(f"{parsed}.parts")
     marked = all_of(F.get(parts, place)["_checksum"] == _checksum(payload) for place in (0, 2))
-    is_object = (F.size(parts) == 3) & F.get(parts, 1).isNotNull() & marked
+    is_object = parts.isNotNull() & (F.size(parts) == 3) & F.get(parts, 1).isNotNull() & marked
     # Spark reads on after any error inside a field. Only an error of syntax recurs when no fields are asked for.
-    is_valid = F.col(f"{parsed}.error").isNull() | _parse(payload, {})["error"].isNull()
+    is_valid = F.col(f"{parsed}.error").isNull() | _parse_strictly(payload, {})["error"].isNull()
     fields = (F.expr(_typed_field(f"{parsed}.parts[1].`{name}`", kind)).alias(name) for name, kind in types.items())
     return F.when(is_object & is_valid, F.struct(*fields))
 
