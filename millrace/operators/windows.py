@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import (
     MILLISECOND,
     floor_div,
+    floor_time,
     from_instant,
     interval,
     is_instant,
@@ -84,3 +85,13 @@ def hop(slide: timedelta, size: timedelta) -> Windows:
 def cumulate(step: timedelta, size: timedelta) -> Windows:
     """Windows that share a start and grow by ``step`` until they reach ``size``; then it starts again."""
     return Windows(size, slide=size, step=step)
+
+
+def in_coarser_windows(windowed: DataFrame, lengths: Sequence[int], unit: timedelta, name: str) -> DataFrame:
+    """Repeat each row of a tumbling window for longer ones, so that their figures can be merged from its own.
+
+    The new column ``name`` is a length in ``unit``, and ``window_start`` becomes that longer window's start.
+    """
+    starts = (F.struct(F.lit(length).alias(name), floor_time("window_start", length * unit)) for length in lengths)
+    others = windowed.drop("window_start").columns
+    return windowed.select(F.inline(F.array(*starts)).alias(name, "window_start"), *others)

@@ -1,19 +1,25 @@
 """The enrichment as stream-stream joins, which emit a row as soon as its last partner arrives.
 
-Hot brands and statuses are measured in the items that are there when a job first starts. For a job
-that starts before its input, ``salts`` instead spreads every key over that many tasks.
+Spark puts every row of a micro-batch into the join's state, also those too old to match anything
+that is still to come. So a job that starts on a large backlog joins the items before a *cutoff* as
+tables, and leaves only the later ones to the streams.
+
+The cutoff and the hot keys are measured when a job first starts. For a job that starts before its
+input, ``salts`` instead spreads every brand and status over that many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.codec import Codec
-from millrace.functions.times import MINUTE, from_instant
-from millrace.plans.enrichment.sides import MATCH_BOUND, Saltings, Sides, salt_items
+from millrace.functions.times import MINUTE, from_instant, from_micros, interval, micros, to_micros
+from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Saltings, Sides, salt_items
 from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics
 from millrace.schemas import Table
 from millrace.streaming.event_time import EventTime
@@ -21,6 +27,9 @@ from millrace.streaming.job import Job, RunningJob
 
 # How far a row's recorded arrival may lie behind the newest one read from the slowest stream.
 ARRIVAL_SLACK = MINUTE
+# A backlog of up to this many items goes through the streams as a whole.
+MAX_STREAMED_BACKLOG_SETTING = "spark.millrace.maxStreamedBacklog"
+_DEFAULT_MAX_STREAMED_BACKLOG = 250_000
 
 BRANDED_ITEMS = Table(
     "branded_items",
@@ -40,28 +49,17 @@ def split_streams_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(publish_split_streams(Job.once(spark, data_dir)), "topic")
 
 
-def _watermarked_sides(job: Job, slack: timedelta) -> Sides:
-    """The three streams with watermarks, from which Spark knows when a row can no longer match."""
-    streams = zip(Sides.open(job.source.stream), ("item_time", "brand_time", "tax_time"))
-    return Sides(*(EventTime(time, slack).declare(rows, name=time) for rows, time in streams))
-
-
-def _salting(job: Job, salts: int | None) -> Saltings:
-    """How items are spread over tasks. The join state is filed under the salts, so the first run's choice stays."""
-
-    def choose() -> dict:
-        return {"hot_keys": {} if salts else Sides.open(job.source.read).hot_keys(), "default": salts or 1}
-
-    return salt_items(**job.remember("salting", choose))
-
-
 def start_brand_join(
     job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, salts: int | None = None
 ) -> RunningJob:
     """Append every pair of an item and a message of its brand that are at most ``bound`` apart."""
-    pairs = _watermarked_sides(job, slack).branded(bound, salting=_salting(job, salts))
-    times = {time: from_instant(time) for time in ("item_time", "brand_time")}
-    return job.append(pairs.withColumns(times), BRANDED_ITEMS)
+
+    def pair_up(sides: Sides, bound: timedelta, salting: Saltings) -> DataFrame:
+        times = {time: from_instant(time) for time in ("item_time", "brand_time")}
+        return sides.branded(bound, salting).withColumns(times)
+
+    pairs, backfill = _stream_and_backfill(job, pair_up, bound, slack, salts, (shop.UNENRICHED_ITEMS, shop.BRANDS))
+    return job.extend(pairs, BRANDED_ITEMS, backfill=backfill)
 
 
 def items_brand_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +75,8 @@ def start_enriched_view(
     view: str = "enriched_items",
 ) -> RunningJob:
     """Keep a view of the items with their brand name and tax rates. Every match counts, not only the latest."""
-    table = shop.ENRICHED_ITEMS_TOPIC
-    enriched = table.conform(_watermarked_sides(job, slack).enriched(bound, salting=_salting(job, salts)))
-    return job.each_batch(enriched, lambda tables, batch: tables.append(table, batch), table, view)
+    enriched, backfill = _stream_and_backfill(job, Sides.enriched, bound, slack, salts)
+    return job.extend(enriched, shop.ENRICHED_ITEMS_TOPIC, view, backfill)
 
 
 def enriched_items_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +92,54 @@ def start_enriched_topic(
     codec: Codec = DECLARED_AVRO,
 ) -> RunningJob:
     """Publish the enriched items to the ``enriched_items`` topic, keyed by item id."""
-    enriched = _watermarked_sides(job, slack).enriched(bound, salting=_salting(job, salts))
-    return job.publish(enriched, shop.ENRICHED_ITEMS_TOPIC, codec)
+    enriched, backfill = _stream_and_backfill(job, Sides.enriched, bound, slack, salts)
+    return job.publish(enriched, shop.ENRICHED_ITEMS_TOPIC, codec, backfill)
 
 
 def enriched_items_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment into its Avro topic and list the frames read back from there."""
     return in_hex(start_enriched_topic(Job.once(spark, data_dir)).finish())
+
+
+def _stream_and_backfill(
+    job: Job,
+    join: Callable[[Sides, timedelta, Saltings], DataFrame],
+    bound: timedelta,
+    slack: timedelta,
+    salts: int | None,
+    tables: Sequence[Table] = SIDE_TABLES,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Apply ``join`` to the streams and, if there is a cutoff, to the stored items before it.
+
+    The join's state is filed under the salts and holds nothing before the cutoff, so both stay as first chosen.
+    """
+
+    def choose() -> dict:
+        stored = Sides.open(job.source.read, tables)
+        hot_keys = {} if salts else stored.hot_keys()
+        return {"hot_keys": hot_keys, "salts": salts or 1, "cutoff": _cutoff(stored, bound + slack)}
+
+    chosen = job.remember("join", choose)
+    salting = salt_items(chosen["hot_keys"], chosen["salts"])
+    streams, backfill = Sides.open(job.source.stream, tables), None
+    if chosen["cutoff"] is not None:
+        cutoff, stored = from_micros(chosen["cutoff"]), Sides.open(job.source.read, tables)
+        settled = stored._replace(items=stored.items.where(F.col("item_time") < cutoff))
+        backfill = join(_with_watermarks(settled, slack), bound, salting)
+        recent = Sides(*(rows.where(F.col(time) >= cutoff - interval(bound)) for rows, time in streams.with_times()))
+        streams = recent._replace(items=recent.items.where(F.col("item_time") >= cutoff))
+    return join(_with_watermarks(streams, slack), bound, salting), backfill
+
+
+def _cutoff(stored: Sides, reach: timedelta) -> int | None:
+    """If the backlog is large, the time in microseconds before which its items have all their partners."""
+    limit = stored.items.sparkSession.conf.get(MAX_STREAMED_BACKLOG_SETTING, str(_DEFAULT_MAX_STREAMED_BACKLOG))
+    if stored.items.count() <= int(limit):
+        return None
+    newest = [rows.agg(to_micros(F.max(time))).first()[0] for rows, time in stored.with_times()]
+    return None if None in newest else min(newest) - micros(reach)
+
+
+def _with_watermarks(sides: Sides, slack: timedelta) -> Sides:
+    """From the watermarks Spark knows when a streamed row can no longer match. On tables they have no effect."""
+    return Sides(*(EventTime(time, slack).declare(rows, name=time) for rows, time in sides.with_times()))

@@ -16,7 +16,7 @@ from millrace.functions.times import MICROSECOND, MINUTE, interval, last_moment
 from millrace.operators.as_of import as_of_join, totals_within
 from millrace.operators.windows import tumble
 from millrace.plans.enrichment.live import ARRIVAL_SLACK
-from millrace.plans.enrichment.sides import MATCH_BOUND, Sides, salt_items
+from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Sides, salt_items
 from millrace.plans.messages import stream_topics
 from millrace.schemas import Table
 from millrace.streaming.event_time import Advance, EventTime, in_event_order
@@ -32,8 +32,7 @@ BRAND_PRICES = Table(
     "window_start timestamp_ntz, brand_id bigint, enriched_rows bigint, "
     "min_price decimal(10,2), max_price decimal(10,2), gross_total decimal(38,4)",
 )
-_TABLES = (shop.UNENRICHED_ITEMS, shop.BRANDS, shop.TAX_STATUS)
-_TOPICS = tuple(shop.TOPIC_OF_TABLE[table] for table in _TABLES)
+_TOPICS = tuple(shop.TOPIC_OF_TABLE[table] for table in SIDE_TABLES)
 
 
 def _release_items(advance: Advance, time: str, bound: timedelta, window: timedelta = MICROSECOND) -> DataFrame:
@@ -56,7 +55,7 @@ def _start_on_settled_items(
     slack: timedelta,
     window: timedelta = MICROSECOND,
 ) -> RunningJob:
-    items, brands, statuses = map(job.source.stream, _TABLES)
+    items, brands, statuses = map(job.source.stream, SIDE_TABLES)
     streams = dict(zip(_TOPICS, (items.drop("name", "description"), brands, statuses)))
 
     def step(advance: Advance) -> None:
@@ -79,7 +78,7 @@ def start_outer_enrichment(job: Job, bound: timedelta = MATCH_BOUND, slack: time
     """Enrich every item. A side without a message in time is null, and ``outcome`` says which."""
 
     def enrich(sides: Sides) -> DataFrame:
-        return sides.enriched(bound, "left", salt_items(sides.hot_keys())).withColumn("outcome", _outcome())
+        return sides.enriched(bound, salt_items(sides.hot_keys()), "left").withColumn("outcome", _outcome())
 
     return _start_on_settled_items(job, enrich, ENRICHMENT_OUTCOMES, bound, slack)
 
@@ -142,7 +141,7 @@ def start_enrichment_from_messages(
         sides = Sides.of(
             *(topic_rows(rows.where(F.col("topic") == topic.name), topic, "proc_time", "msg_id") for topic in _TOPICS)
         )
-        advance.tables.append(shop.ENRICHED_ITEMS_TOPIC, sides.enriched(bound, salting=salt_items(sides.hot_keys())))
+        advance.tables.append(shop.ENRICHED_ITEMS_TOPIC, sides.enriched(bound, salt_items(sides.hot_keys())))
 
     streams = [stream_topics(job.source, shop.JSON_MESSAGES, topic) for topic in _TOPICS]
     return in_event_order(job, streams, EventTime("msg_time", disorder), step, shop.ENRICHED_ITEMS_TOPIC)

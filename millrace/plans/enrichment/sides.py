@@ -1,8 +1,8 @@
-"""The three inputs of the enrichment under distinct column names, and the interval joins between them."""
+"""The inputs of the enrichment under distinct column names, and the interval joins between them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -16,54 +16,60 @@ from millrace.schemas import Table
 
 # How far before or after an item its brand's and its status's message may be.
 MATCH_BOUND = MINUTE
-JOIN_KEYS = ("brand_id", "tax_status_id")
+SIDE_TABLES = (shop.UNENRICHED_ITEMS, shop.BRANDS, shop.TAX_STATUS)
 
-# The salting of each join key that has one.
+_JOIN_KEYS = ("brand_id", "tax_status_id")
+_COLUMN_NAMES = (
+    {"msg_id": "item_msg_id", "proc_time": "item_time"},
+    {"msg_id": "brand_msg_id", "proc_time": "brand_time", "id": "brand_id", "name": "brand_name"},
+    {"msg_id": "tax_msg_id", "proc_time": "tax_time", "id": "tax_status_id"},
+)
+
+# The salting of each join key.
 Saltings = Mapping[str, Salting]
-_UNSALTED: Saltings = {}
 
 
 class Sides(NamedTuple):
+    """Items, brands and, unless only those two are joined, tax statuses."""
+
     items: DataFrame
     brands: DataFrame
-    statuses: DataFrame
+    statuses: DataFrame | None = None
 
     @classmethod
-    def of(cls, items: DataFrame, brands: DataFrame, statuses: DataFrame) -> Sides:
+    def of(cls, *tables: DataFrame) -> Sides:
         """Rename the tables' columns so that only the join keys ``brand_id`` and ``tax_status_id`` are shared."""
-        return cls(
-            items.withColumnsRenamed({"msg_id": "item_msg_id", "proc_time": "item_time"}),
-            brands.withColumnsRenamed(
-                {"msg_id": "brand_msg_id", "proc_time": "brand_time", "id": "brand_id", "name": "brand_name"}
-            ),
-            statuses.withColumnsRenamed({"msg_id": "tax_msg_id", "proc_time": "tax_time", "id": "tax_status_id"}),
-        )
+        return cls(*(rows.withColumnsRenamed(names) for rows, names in zip(tables, _COLUMN_NAMES)))
 
     @classmethod
-    def open(cls, read: Callable[[Table], DataFrame]) -> Sides:
-        """The three tables through a source's ``read`` or ``stream``."""
-        return cls.of(read(shop.UNENRICHED_ITEMS), read(shop.BRANDS), read(shop.TAX_STATUS))
+    def open(cls, read: Callable[[Table], DataFrame], tables: Sequence[Table] = SIDE_TABLES) -> Sides:
+        """The tables through a source's ``read`` or ``stream``."""
+        return cls.of(*map(read, tables))
+
+    def with_times(self) -> list[tuple[DataFrame, str]]:
+        """Each side with the name of its time column."""
+        return [(rows, names["proc_time"]) for rows, names in zip(self, _COLUMN_NAMES) if rows is not None]
 
     def hot_keys(self) -> dict[str, list[tuple[int, int]]]:
         """The brands and statuses that have too many items for one task, with the salts that they need."""
-        return measure_hot_keys(self.items, JOIN_KEYS)
+        return measure_hot_keys(self.items, _JOIN_KEYS)
 
-    def branded(self, bound: timedelta, how: str = "inner", salting: Saltings = _UNSALTED) -> DataFrame:
+    def branded(self, bound: timedelta, salting: Saltings, how: str = "inner") -> DataFrame:
         """Each item with every message of its brand that is at most ``bound`` away."""
-        return _with_partners(self.items, self.brands, "brand_id", "brand_time", bound, how, salting)
+        return _with_partners(self.items, self.brands, "brand_id", "brand_time", bound, salting, how)
 
-    def enriched(self, bound: timedelta, how: str = "inner", salting: Saltings = _UNSALTED) -> DataFrame:
+    def enriched(self, bound: timedelta, salting: Saltings, how: str = "inner") -> DataFrame:
         """Each item with every combination of a brand and a status message that are at most ``bound`` away."""
-        branded = self.branded(bound, how, salting).drop("brand_time")
-        return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, how, salting)
+        branded = self.branded(bound, salting, how).drop("brand_time")
+        return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, salting, how)
 
 
 def salt_items(hot_keys: Mapping[str, Iterable[tuple[int, int]]], default: int = 1) -> Saltings:
     """Spread the items of the ``hot_keys`` as measured, and those of any other key over ``default`` tasks."""
-    return {key: Salting(key, "item_msg_id", dict(hot_keys.get(key, ())), default) for key in JOIN_KEYS}
+    return {key: Salting(key, "item_msg_id", dict(hot_keys.get(key, ())), default) for key in _JOIN_KEYS}
 
 
 def _with_partners(
-    items: DataFrame, partners: DataFrame, key: str, time: str, bound: timedelta, how: str, salting: Saltings
+    items: DataFrame, partners: DataFrame, key: str, time: str, bound: timedelta, salting: Saltings, how: str
 ) -> DataFrame:
-    return interval_join(items, partners, [key], "item_time", time, bound, bound, how, salting.get(key))
+    return interval_join(items, partners, [key], "item_time", time, bound, bound, how, salting[key])

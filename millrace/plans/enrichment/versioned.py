@@ -9,17 +9,14 @@ from millrace import shop
 from millrace.functions.columns import present, union_all
 from millrace.operators.as_of import as_of_join, version_in_force
 from millrace.operators.keyed import latest, lookup_join, with_keys
-from millrace.plans.enrichment.sides import Sides
+from millrace.plans.enrichment.sides import SIDE_TABLES, Sides
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
 from millrace.streaming.job import Job, RunningJob
 
 CURRENT_ENRICHED = Table("enriched_items", shop.ENRICHED_COLUMNS, key=("id",))
-_CURRENT_ROWS = {
-    table: Table(f"current_{table.name}", table.ddl, key=("id",))
-    for table in (shop.UNENRICHED_ITEMS, shop.BRANDS, shop.TAX_STATUS)
-}
+_CURRENT_ROWS = {table: Table(f"current_{table.name}", table.ddl, key=("id",)) for table in SIDE_TABLES}
 
 
 def enrich_as_of(sides: Sides) -> DataFrame:

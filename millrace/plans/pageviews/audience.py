@@ -16,14 +16,13 @@ from millrace.functions.times import (
     MINUTE,
     SECOND,
     floor_div,
-    floor_time,
     from_micros,
     interval,
     last_moment,
     micros,
     to_micros,
 )
-from millrace.operators.windows import cumulate, hop, tumble
+from millrace.operators.windows import cumulate, hop, in_coarser_windows, tumble
 from millrace.plans.pageviews import WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
@@ -146,18 +145,9 @@ def start_user_sketches(job: Job, delay: timedelta = WATERMARK_DELAY) -> Running
 
 def estimate_users(sketches: DataFrame, window_minutes: Sequence[int] = (1, 10, 60)) -> DataFrame:
     """Distinct users per window of each length, by merging the stored sketches of its minutes."""
-    windows = (
-        F.struct(F.lit(length).alias("window_minutes"), floor_time("minute", length * MINUTE).alias("window_start"))
-        for length in window_minutes
-    )
-    return (
-        sketches.withColumnRenamed("window_start", "minute")
-        .select("view_count", "users", F.inline(F.array(*windows)))
-        .groupBy("window_minutes", "window_start")
-        .agg(
-            F.sum("view_count").alias("view_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-        )
+    parts = in_coarser_windows(sketches, window_minutes, MINUTE, "window_minutes")
+    return parts.groupBy("window_minutes", "window_start").agg(
+        F.sum("view_count").alias("view_count"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
     )
 
 

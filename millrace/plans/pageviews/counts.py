@@ -7,27 +7,25 @@ views without one shows 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.columns import present
 from millrace.functions.times import MINUTE, SECOND, floor_time
 from millrace.operators.keyed import with_keys
-from millrace.operators.windows import Windows, cumulate, hop, tumble
-from millrace.plans.pageviews import WATERMARK_DELAY
+from millrace.operators.windows import Windows, cumulate, hop, in_coarser_windows, tumble
+from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
 from millrace.streaming.event_time import EVENT_TIME, EventTime
 from millrace.streaming.job import Job, RunningJob
 
 WINDOW_COUNTS = Table("window_counts", "window_start timestamp_ntz, cnt bigint", key=("window_start",))
-COUNTS_BY_LENGTH = Table(
-    "window_counts", f"window_seconds int, {WINDOW_COUNTS.ddl}", key=("window_seconds", "window_start")
-)
 COUNTS_BY_START = Table("window_counts", "window_start timestamp_ntz, cnt_url bigint", key=("window_start",))
 COUNTS_BY_BOUNDS = Table(
     "window_counts",
@@ -73,14 +71,21 @@ def pageviews_floor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_floor_counts(Job.once(spark, data_dir)).finish()
 
 
-def start_tumbling_counts(job: Job, time: str = "proc_time", window_seconds: Sequence[int] = (1, 5)) -> RunningJob:
-    """Count views in tumbling windows of several lengths side by side, in one pass over the stream."""
-    windows = (
-        F.struct(F.lit(seconds).alias("window_seconds"), floor_time(time, seconds * SECOND).alias("window_start"))
-        for seconds in window_seconds
-    )
-    windowed = job.source.stream(shop.PAGEVIEWS).where(present(time)).select("url", F.inline(F.array(*windows)))
-    return job.upsert(windowed.groupBy(*COUNTS_BY_LENGTH.key).agg(F.count("url").alias("cnt")), COUNTS_BY_LENGTH)
+def start_tumbling_counts(
+    job: Job, time: str = "proc_time", window_seconds: Sequence[int] = (1, 5), delay: timedelta = ARRIVAL_DELAY
+) -> RunningJob:
+    """Count views in tumbling windows of several lengths side by side.
+
+    The stream is counted once, in windows that divide all lengths, and the result adds those up.
+    """
+    finest = tumble(math.gcd(*window_seconds) * SECOND)
+    running = job.upsert(count_views(job.source.stream(shop.PAGEVIEWS), finest, time, "cnt", delay), WINDOW_COUNTS)
+
+    def by_length() -> DataFrame:
+        parts = in_coarser_windows(running.result(), window_seconds, SECOND, "window_seconds")
+        return parts.groupBy("window_seconds", "window_start").agg(F.sum("cnt").alias("cnt"))
+
+    return replace(running, result=by_length)
 
 
 def pageviews_proc_tumble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def start_hopping_counts(
     time: str = "proc_time",
     slide: timedelta = 5 * SECOND,
     size: timedelta = 10 * SECOND,
-    delay: timedelta | None = None,
+    delay: timedelta | None = ARRIVAL_DELAY,
 ) -> RunningJob:
     """Count the views of the last ``size``, every ``slide``."""
     counts = count_views(job.source.stream(shop.PAGEVIEWS), hop(slide, size), time, "cnt_url", delay)
@@ -110,7 +115,7 @@ def start_cumulating_counts(
     time: str = "proc_time",
     step: timedelta = 5 * SECOND,
     size: timedelta = 15 * SECOND,
-    delay: timedelta | None = None,
+    delay: timedelta | None = ARRIVAL_DELAY,
 ) -> RunningJob:
     """Count a period's views so far at every ``step``, starting again after ``size``."""
     counts = count_views(job.source.stream(shop.PAGEVIEWS), cumulate(step, size), time, "cnt_url", delay)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present
-from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, interval, last_moment, period_no
+from millrace.functions.times import HOUR, MINUTE, SECOND, interval, last_moment, period_no
 from millrace.operators.keyed import top_per_group, with_keys
 from millrace.operators.windows import tumble
-from millrace.plans.pageviews import WATERMARK_DELAY
+from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
 from millrace.streaming.event_time import EVENT_TIME, Advance, EventTime, in_event_order
@@ -92,7 +92,9 @@ def pageview_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_spike_alerts(Job.once(spark, data_dir)).finish()
 
 
-def start_heavy_pages(job: Job, size: timedelta = HOUR, share: float = 0.01, delay: timedelta = DAY) -> RunningJob:
+def start_heavy_pages(
+    job: Job, size: timedelta = HOUR, share: float = 0.01, delay: timedelta = ARRIVAL_DELAY
+) -> RunningJob:
     """Keep the pages with at least ``share`` of each processing-time window's views.
 
     A window's state is one frequent-items sketch, whose size depends on ``share`` alone. Its counts

@@ -39,7 +39,7 @@ class Topics(Protocol):
         """Whether a backlog may be delivered in several micro-batches."""
 
     def read(self, topic: Topic) -> DataFrame:
-        """All messages now in the topic, with the columns of ``MESSAGES``."""
+        """The messages that a new stream would find waiting, with the columns of ``MESSAGES``."""
 
     def stream(self, topic: Topic) -> DataFrame:
         """The topic's messages as a stream."""
@@ -111,7 +111,7 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on Kafka brokers, through Spark's ``spark-sql-kafka`` package.
 
-    ``start`` is where a stream without a checkpoint begins: ``earliest``, ``latest`` or Spark's JSON
+    ``start`` is where reading begins without a checkpoint: ``earliest``, ``latest`` or Spark's JSON
     of offsets. ``options`` go to the connector unchanged, for example ``kafka.security.protocol``.
     Spark writes to Kafka at least once, so a retried batch may repeat messages.
     """
@@ -126,7 +126,7 @@ class KafkaTopics:
         return any(name.lower() == "maxoffsetspertrigger" for name in self.options)
 
     def read(self, topic: Topic) -> DataFrame:
-        return self._load(self.spark.read, topic, "earliest")
+        return MESSAGES.empty(self.spark) if self.start == "latest" else self._load(self.spark.read, topic, self.start)
 
     def stream(self, topic: Topic) -> DataFrame:
         return self._load(self.spark.readStream, topic, self.start)

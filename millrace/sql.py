@@ -53,7 +53,7 @@ def insert_into_table(
     table = replace(Table.like(RESULT_TABLE, rows), key=tuple(key))
     if key:
         return job.upsert(rows, table, F.expr(delete_where) if delete_where else None, changelog=changelog)
-    return job.each_batch(rows, lambda tables, batch: tables.append(table, batch), table)
+    return job.extend(rows, table)
 
 
 def insert_into_topic(job: Job, statement: str, topic: Topic, codec: Codec = DECLARED_AVRO) -> RunningJob | DataFrame:

@@ -168,6 +168,17 @@ class Job:
             writer = writer.partitionBy(*partition_by)
         return self._start(writer, lambda: self.spark.read.schema(table.ddl).parquet(str(folder)), closes_windows)
 
+    def extend(
+        self, rows: DataFrame, table: Table, view: str | None = None, backfill: DataFrame | None = None
+    ) -> RunningJob:
+        """Like :meth:`append`, but to one of the job's committed tables, which allows a ``view`` and a ``backfill``."""
+
+        def add(tables: Transaction, batch: DataFrame) -> None:
+            tables.append(table, batch)
+
+        earlier = None if backfill is None else table.conform(backfill)
+        return self.each_batch(table.conform(rows), add, table, view, backfill=earlier)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -193,14 +204,18 @@ class Job:
 
         return self.each_batch(rows, apply, table, view, "update")
 
-    def publish(self, rows: DataFrame, topic: Topic, codec: Codec) -> RunningJob:
+    def publish(self, rows: DataFrame, topic: Topic, codec: Codec, backfill: DataFrame | None = None) -> RunningJob:
         """Append a stream to a topic as keyed messages. The result is the topic's messages."""
 
+        def encode(part: DataFrame) -> DataFrame:
+            return codec.encode(topic.conform(part), topic)
+
         def send(tables: Transaction, messages: DataFrame) -> None:
             if not self.topics.publish(topic, messages, delivery=self.delivery(tables)):
                 _replay_into_state(messages)
 
-        return self.each_batch(codec.encode(topic.conform(rows), topic), send, lambda: self.topics.read(topic))
+        earlier = None if backfill is None else encode(backfill)
+        return self.each_batch(encode(rows), send, lambda: self.topics.read(topic), backfill=earlier)
 
     def delivery(self, tables: Transaction) -> Delivery:
         """The identity of the micro-batch that ``tables`` belongs to."""
@@ -208,12 +223,19 @@ class Job:
         return Delivery(query_id, tables.marks["batch_id"])
 
     def each_batch(
-        self, rows: DataFrame, step: Step, result: Table | Result, view: str | None = None, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        step: Step,
+        result: Table | Result,
+        view: str | None = None,
+        output_mode: str = "append",
+        backfill: DataFrame | None = None,
     ) -> RunningJob:
         """Run ``step`` on every micro-batch and commit what it writes as a whole, exactly once.
 
         ``result`` is the output table or a function that reads the output. If ``view`` is given, a
-        temporary view of that name shows the output table as of the latest batch.
+        temporary view of that name shows the output table as of the latest batch. ``backfill``
+        holds batch rows that are added to the job's very first micro-batch.
         """
         read = (lambda: self.store.read(result)) if isinstance(result, Table) else result
         committed = self.store.snapshot().marks.get("batch_id", -1)
@@ -228,6 +250,8 @@ class Job:
             if batch_id <= committed:
                 _replay_into_state(batch)
                 return
+            if backfill is not None and batch_id == 0:
+                batch = backfill.unionByName(batch)
             with self.store.transaction() as tables:
                 tables.marks["batch_id"] = batch_id
                 step(tables, batch)
