@@ -59,7 +59,7 @@ def _build_parser() -> ArgumentParser:
 
     query = commands.add_parser("sql", help="query the tables or, given a target, their streams")
     query.add_argument("statement")
-    query.add_argument("--key", nargs="+", default=(), metavar="COLUMN", help="the groups of an aggregate")
+    query.add_argument("--key", type=_names, default=(), metavar="A,B", help="the columns that an aggregate groups by")
     query.add_argument("--delete-where", metavar="CONDITION", help="when a group leaves the result")
     query.add_argument("--changelog", action="store_true", help="also log the aggregate's changes")
     query.add_argument("--into", choices=TOPICS, metavar="TOPIC", help="publish the result to this topic")
@@ -100,6 +100,10 @@ def _add_job_arguments(parser: ArgumentParser) -> None:
     running.add_argument("--rows", type=int, default=20, help="how many result rows to print at the end")
 
 
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 def _list_jobs(_: Namespace) -> None:
     for name, entry in CATALOG.items():
         print(f"{name:30}{entry.kind:8}{entry.purpose}")

@@ -7,8 +7,9 @@ balance: any cut points give consecutive slices and therefore the same results.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from operator import le, lt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,28 +52,46 @@ class Cuts:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never falls along a group's order and is null in uncut groups."""
-        last_slice = self._points_before(rows, or_equal=True)
         repeated = [point.row_hash for point, count in Counter(self.points).items() if count > 1]
         if not repeated:
-            return rows.withColumn(SLICE, last_slice)
+            return self._count_points(rows, SLICE, le)
         tied = self.applies & _hash_is_among([*self.by, *self.order], repeated)
-        single = rows.where(~tied).withColumns({SLICE: last_slice, "_copies": F.lit(1)})
-        dealt = _deal_copies(rows.where(tied), self._points_before(rows, or_equal=False), last_slice)
-        return _repeat(single.unionByName(dealt).repartition(shuffle_tasks(rows.sparkSession), *self.by, SLICE))
+        single = self._count_points(rows.where(~tied), SLICE, le).withColumn("_copies", F.lit(1))
+        shares = single.unionByName(self._deal_copies(rows.where(tied)))
+        return _repeat(shares.repartition(shuffle_tasks(rows.sparkSession), *self.by, SLICE))
 
-    def _points_before(self, rows: DataFrame, or_equal: bool) -> Column:
-        """Count the cut points before a row of a hot group, by binary search."""
+    def _count_points(self, rows: DataFrame, name: str, compare: Callable[[Column, Column], Column]) -> DataFrame:
+        """Add as ``name`` the number of points for which ``compare(point, row)`` holds, for the rows of cut groups.
+
+        It is a binary search with one projection per step, since a loop would not be compiled.
+        """
         columns = [*self.by, *self.order]
         schema = ArrayType(rows.select(*columns).schema).simpleString()
-        points = F.from_json(F.lit(f"[{','.join(point.json for point in self.points)}]"), schema, _JSON_OPTIONS)
-        row = F.struct(*columns)
-
-        def advance(passed: Column, stride: Column) -> Column:
-            point = F.get(points, passed + stride - 1)
-            return F.when(point <= row if or_equal else point < row, passed + stride).otherwise(passed)
-
-        strides = [2**power for power in reversed(range(len(self.points).bit_length()))]
-        return F.when(self.applies, F.aggregate(F.lit(strides), F.lit(0), advance))
+        rows = rows.withColumns({"_row": F.struct(*columns), name: F.when(self.applies, 0)})
+        for step in reversed(range(len(self.points).bit_length())):
+            middles = ",".join(point.json for point in self.points[2**step - 1 :: 2 ** (step + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), schema, _JSON_OPTIONS), F.col(name))
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(compare(middle, F.col("_row")), 1).otherwise(0))
+        return rows.drop("_row")
+
+    def _deal_copies(self, tied: DataFrame) -> DataFrame:
+        """Deal rows out evenly to all the slices that border on their place, each as a number of ``_copies``.
+
+        Equal rows cannot be told apart, so they are counted and the count is divided. Unlike a random
+        salt, this gives each slice the same rows whenever a task is run again.
+        """
+        counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("_count"))
+        dealt = (
+            self._count_points(self._count_points(counted, "_first", lt), "_last", le)
+            .withColumn("_spread", F.expr("_last - _first + 1"))
+            .withColumn("_hand", F.expr("explode(sequence(0, least(_count, _spread) - 1))"))
+        )
+        place = F.pmod(F.hash(*tied.columns) + F.col("_hand"), F.col("_spread"))
+        return dealt.select(
+            *tied.columns,
+            (F.col("_first") + place).cast("int").alias(SLICE),
+            F.expr("(_count + _spread - 1 - _hand) div _spread AS _copies"),
+        )
 
 
 def largest_uncut_group(spark: SparkSession, total_rows: int) -> float:
@@ -121,23 +140,6 @@ def _hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_sql(columns)} IN ({', '.join(map(str, hashes))})")
 
 
-def _deal_copies(tied: DataFrame, first_slice: Column, last_slice: Column) -> DataFrame:
-    """Deal rows out evenly to the slices from ``first_slice`` to ``last_slice``, each as a number of ``_copies``.
-
-    Equal rows cannot be told apart, so they are counted and the count is divided. Unlike a random
-    salt, this gives each slice the same rows whenever a task is run again.
-    """
-    counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("_count"))
-    dealt = counted.withColumns({"_first": first_slice, "_spread": last_slice - first_slice + 1}).withColumn(
-        "_hand", F.expr("explode(sequence(0, least(_count, _spread) - 1))")
-    )
-    return dealt.select(
-        *tied.columns,
-        (F.col("_first") + F.pmod(F.hash(*tied.columns) + F.col("_hand"), F.col("_spread"))).cast("int").alias(SLICE),
-        F.expr("(_count + _spread - 1 - _hand) div _spread AS _copies"),
-    )
-
-
 def _repeat(rows: DataFrame) -> DataFrame:
     """Turn each row into ``_copies`` rows, in two steps so that no array gets long."""
     return (

@@ -39,7 +39,7 @@ def delta_changes(deltas: DataFrame, progress: DataFrame | None = None) -> DataF
     steps = deltas.withColumn("deltas", F.lit(1))
     if progress is not None:
         steps = union_all([steps, progress.withColumnRenamed("balance", "delta")])
-    ordered = OrderedRows.of(steps, LINE, DELTA_ORDER, sized_by=deltas)
+    ordered = OrderedRows.of(steps, LINE, DELTA_ORDER, sized_by=None if progress is None else deltas)
     replayed = ordered.scan(delta_no=running_sum("deltas"), balance=running_sum("delta")).where("proc_time IS NOT NULL")
 
     def shown(balance: Column) -> Column:
@@ -60,7 +60,8 @@ def start_cart_changelog(job: Job, wait_for_order: bool = True) -> RunningJob:
         tables, settled = advance.tables, advance.passed("proc_time") if wait_for_order else F.lit(True)
         deltas = advance.rows.where(settled)
         steps = deltas.groupBy(*LINE).agg(F.count("*").alias("deltas"), F.sum("delta").alias("balance"))
-        tables.append(CART_CHANGES, delta_changes(deltas, tables.lookup(LINE_PROGRESS, steps)))
+        progress = tables.lookup(LINE_PROGRESS, steps) if tables.holds(LINE_PROGRESS) else None
+        tables.append(CART_CHANGES, delta_changes(deltas, progress))
         advance.hold(advance.rows.where(~settled))
         if not advance.ended:
             add_to_totals(tables, LINE_PROGRESS, steps)

@@ -120,6 +120,7 @@ class KafkaTopics:
     servers: str
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     @property
     def paced(self) -> bool:
@@ -135,17 +136,17 @@ class KafkaTopics:
         self, topic: Topic, messages: DataFrame, partition: int | None = None, delivery: Delivery | None = None
     ) -> bool:
         _check_partition(topic, partition)
-        options = self.connector_options(topic=topic.name)
-        to_kafka_records(messages, partition).write.format("kafka").options(**options).save()
+        options = self._connector_options(topic=topic.name)
+        to_kafka_records(messages, partition).write.format(self.connector).options(**options).mode("append").save()
         return True
 
-    def connector_options(self, **options: str) -> dict[str, str]:
+    def _connector_options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: Topic, start: str) -> DataFrame:
-        options = self.connector_options(subscribe=topic.name, startingOffsets=start, includeHeaders="true")
+        options = self._connector_options(subscribe=topic.name, startingOffsets=start, includeHeaders="true")
         try:
-            return from_kafka_records(reader.format("kafka").options(**options).load())
+            return from_kafka_records(reader.format(self.connector).options(**options).load())
         except AnalysisException as error:
             if "Failed to find data source" not in str(error):
                 raise

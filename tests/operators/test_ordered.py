@@ -14,7 +14,7 @@ from millrace.operators.ordered import (
     running_min,
     running_sum,
 )
-from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE
+from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, Cuts, Point
 from tests.support.session import plan_of, settings
 from tests.support.tables import assert_same_rows, frame
 
@@ -77,6 +77,13 @@ def test_a_third_of_all_rows_is_cut_to_less_than_a_fair_share(spark, step):
     assert largest < total / 8
 
 
+def test_thousands_of_slices_stay_consecutive(spark):
+    rows = spark.range(10_000).selectExpr("0L AS key", "id AS step")
+    [(group_hash,)] = rows.selectExpr("xxhash64(0, key)").distinct().collect()
+    points = [Point(f'{{"key":0,"step":{step}}}', group_hash, step) for step in range(2, 10_000, 2)]
+    assert Cuts(["key"], ["step"], points).apply(rows).agg(F.expr(f"bool_and({SLICE} = step div 2)")).first()[0]
+
+
 def test_without_a_hot_group_chained_scans_need_one_shuffle_and_no_join(spark):
     ordered = OrderedRows.of(spark.range(10_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"])
     plan = plan_of(ordered.scan(total=running_sum("id")).scan(peak=running_max("total")).rows)

@@ -1,20 +1,13 @@
-from datetime import UTC
+import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.json_codec import JsonCodec
-from millrace.sources.topics import (
-    MESSAGES,
-    Delivery,
-    FolderTopics,
-    KafkaTopics,
-    TopicTables,
-    from_kafka_records,
-    to_kafka_records,
-)
+from millrace.sources.topics import MESSAGES, Delivery, FolderTopics, KafkaTopics, TopicTables
+from tests.support.kafka import register_stand_in
 from tests.support.tables import assert_same_rows, at, frame, rows_of
 
 TOPIC = shop.BRANDS_TOPIC
@@ -68,24 +61,27 @@ def test_a_table_is_put_back_together_from_its_topic(spark, topics):
     assert_same_rows(table.select("id", "name"), [(0, "a"), (1, "a"), (None, None)])
 
 
-def test_messages_map_to_kafka_records_and_back(spark):
+def test_kafka_gets_and_gives_the_same_messages_as_a_folder(spark, tmp_path):
+    connector = register_stand_in(spark, tmp_path)
+    kafka = KafkaTopics(spark, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"}, connector=connector)
     sent = [(b"k", b"v", 41), (None, None, None)]
-    records = to_kafka_records(frame(spark, "msg_key binary, msg_value binary, origin_id bigint", sent), partition=1)
-    assert records.dtypes[:3] == [("key", "binary"), ("value", "binary"), ("partition", "int")]
+    kafka.publish(TOPIC, frame(spark, "msg_key binary, msg_value binary, origin_id bigint", sent).coalesce(1), 1)
 
-    added_by_broker = {"topic": F.lit("brands"), "offset": F.lit(7), "timestamp": F.lit(at(0).replace(tzinfo=UTC))}
-    received = MESSAGES.conform(from_kafka_records(records.withColumns(added_by_broker)))
-    assert rows_of(received) == [("brands", 1, 7, at(0), b"k", b"v", 41), ("brands", 1, 7, at(0), None, None, None)]
-
-
-def test_kafka_options_reach_the_connector(spark):
-    kafka = KafkaTopics(spark, "broker.invalid:9092", options={"maxOffsetsPerTrigger": "10"})
-    assert kafka.paced
-    assert kafka.connector_options(subscribe="brands") == {
+    received = rows_of(MESSAGES.conform(kafka.read(TOPIC)))
+    assert received == [("brands", 1, offset, at(0), *message) for offset, message in enumerate(sent)]
+    assert json.loads((tmp_path / "options.json").read_text()) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "brands",
-        "maxOffsetsPerTrigger": "10",
+        "startingoffsets": "earliest",
+        "includeheaders": "true",
     }
+    assert replace(kafka, start="latest").read(TOPIC).isEmpty()
+
+
+def test_a_limit_per_trigger_makes_kafka_a_paced_source(spark):
+    assert not KafkaTopics(spark, "broker.invalid:9092").paced
+    assert KafkaTopics(spark, "broker.invalid:9092", options={"maxOffsetsPerTrigger": "10"}).paced
 
 
 def test_a_missing_kafka_connector_is_explained(spark):

@@ -63,6 +63,14 @@ def test_inserted_values_are_read_by_jobs_and_queries(spark, run, tmp_path):
     assert "4711" in run(f"sql 'SELECT max(item_id) FROM item_added' {topics}")
 
 
+def test_a_statement_with_a_target_runs_on_the_streams(run, feed):
+    feed.add(shop.ITEM_ADDED, (7, 1, at(0)), (7, 1, at(1)))
+    statement = "SELECT cart_id, item_id, count(*) AS units FROM item_added GROUP BY ALL"
+    run(f"sql --input {feed.inputs} --target {feed.target} --changelog --key cart_id,item_id '{statement}'")
+    assert rows_of(feed.job().store.read("result")) == [(7, 1, 2)]
+    assert rows_of(feed.job().store.read("result_changes")) == [("+I", 7, 1, 2, 0)]
+
+
 def test_a_signal_stops_a_continuous_job_cleanly(spark, run, feed):
     usual_handler = signal.getsignal(signal.SIGTERM)
 
