@@ -12,6 +12,10 @@ from millrace.functions.columns import present
 from millrace.functions.times import SECOND, floor_div, interval, micros, micros_in
 from millrace.operators.salting import SALT, Salting
 
+# Spark does not count the copies when it decides to broadcast a table, so they are kept few.
+# Adaptive execution splits whatever is still too large.
+_MAX_TABLE_SALTS = 8
+
 
 def interval_join(
     left: DataFrame,
@@ -44,6 +48,8 @@ def interval_join(
     offers = right.where(present(*on)).withColumn("_bucket", F.explode(buckets))
     key = [*on, "_bucket"]
     if salting:
+        if not (left.isStreaming and right.isStreaming):
+            salting = salting.at_most(_MAX_TABLE_SALTS)
         probes, offers, key = salting.spread(probes), salting.copy(offers), [*key, SALT]
     renamed = {column: f"_right_{column}" for column in key}
     in_range = F.col(right_time).between(F.col(left_time) - interval(before), F.col(left_time) + interval(after))

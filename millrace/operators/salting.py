@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ class Salting:
     ways: Mapping[int, int]
     default: int = 1
 
+    def at_most(self, salts: int) -> Salting:
+        ways = {value: min(count, salts) for value, count in self.ways.items()}
+        return replace(self, ways=ways, default=min(self.default, salts))
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of the large side one of its key's salts. A null key matches nothing, so any salt will do."""
         number = F.hash(self.by)

@@ -12,7 +12,7 @@ from millrace.functions.columns import union_all
 from millrace.functions.times import HOUR, from_micros, micros, period_no
 from millrace.operators.changelog import change_rows
 from millrace.operators.ordered import OrderedRows, running_sum
-from millrace.plans.carts.deltas import ARRIVAL_TIME, DELTA_ORDER, LINE, book_deltas, cart_deltas, delta_streams
+from millrace.plans.carts.deltas import ARRIVAL_TIME, DELTA_ORDER, LINE, book_balances, cart_deltas, delta_streams
 from millrace.plans.carts.state import CART_STATE
 from millrace.schemas import Table
 from millrace.storage.scratch import materialize
@@ -85,14 +85,14 @@ def merge_cart_batches(job: Job, length: timedelta = HOUR) -> DataFrame:
     deltas = cart_deltas(job.source.read)
     if applied_until is not None:
         deltas = deltas.where(F.col("proc_time") >= from_micros(applied_until))
-    nets = deltas.groupBy(*LINE, period_no("proc_time", length).alias("period")).agg(F.sum("delta").alias("delta"))
+    nets = deltas.groupBy(*LINE, period_no("proc_time", length).alias("period")).agg(F.sum("delta").alias("balance"))
     nets = materialize(nets, partition_by="period")
     periods = sorted(row.period for row in nets.select("period").distinct().collect())
     change_kind = F.expr("CASE WHEN old_quantity = 0 THEN 'insert' WHEN quantity = 0 THEN 'delete' ELSE 'update' END")
 
     for period in periods if job.mode is Mode.FINAL else periods[:-1]:
         with job.store.transaction() as tables:
-            changed = book_deltas(tables, nets.where(F.col("period") == period))
+            changed = book_balances(tables, nets.where(F.col("period") == period))
             tables.upsert(CART_STATE, changed, delete_where=F.col("quantity") == 0)
             report = {
                 "batch_start": from_micros(period * micros(length)),

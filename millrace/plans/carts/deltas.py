@@ -53,9 +53,12 @@ def held_lines(deltas: DataFrame) -> DataFrame:
     return line_balances(deltas).where("balance > 0").withColumnRenamed("balance", "quantity")
 
 
-def book_deltas(tables: Transaction, deltas: DataFrame) -> DataFrame:
-    """Add deltas to the stored balances. Returns the lines whose ``quantity`` differs from their ``old_quantity``."""
-    booked = add_to_totals(tables, BALANCES, line_balances(deltas))
+def book_balances(tables: Transaction, changes: DataFrame) -> DataFrame:
+    """Add a batch's :func:`line_balances` to the stored ones.
+
+    Returns the lines whose ``quantity`` differs from their ``old_quantity``.
+    """
+    booked = add_to_totals(tables, BALANCES, changes)
     shown = booked.selectExpr(*LINE, "greatest(old_balance, 0) AS old_quantity", "greatest(balance, 0) AS quantity")
     return shown.where("quantity != old_quantity")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import MINUTE
 from millrace.operators.keyed import with_keys
 from millrace.operators.windows import tumble
-from millrace.plans.carts.deltas import LINE, book_deltas, cart_deltas, with_holding_changes
+from millrace.plans.carts.deltas import LINE, book_balances, cart_deltas, line_balances, with_holding_changes
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
@@ -37,7 +37,7 @@ def start_item_demand(job: Job, view: str = "item_demand") -> RunningJob:
 
 def _update_demand(tables: Transaction, deltas: DataFrame) -> None:
     shifts = (
-        book_deltas(tables, deltas)
+        book_balances(tables, line_balances(deltas))
         .selectExpr("item_id", "stack(2, old_quantity, -1, quantity, 1) AS (level, carts)")
         .where("level > 0")
         .groupBy("item_id", F.col("level").alias("quantity"))

@@ -19,7 +19,7 @@ from millrace.operators.keyed import lookup_join
 from millrace.plans.carts.deltas import LINE, cart_deltas
 from millrace.schemas import Table
 from millrace.sources.literals import literal_rows
-from millrace.storage.scratch import materialize_observing
+from millrace.storage.scratch import materialize, materialize_observing
 from millrace.storage.store import Snapshot
 from millrace.streaming.job import Job
 
@@ -67,13 +67,12 @@ def fit_coefficients(training: DataFrame, history: DataFrame, base_rate: float)
         F.col("removed") - F.sum(F.col("weight") * F.col("was_removed").cast("int")).over(own_fold),
         base_rate,
     )
-    merged = (
+    merged = materialize(
         lookup_join(cells, history, ["item_id"])
         .withColumn("features", F.array(*(F.round(feature, 2) for feature in features.values())))
         .groupBy("features", F.col("was_removed").cast("double").alias("label"))
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("features", array_to_vector(F.col("features")))
-    )
+    ).withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(merged)
     return {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace import shop
 from millrace.functions.columns import union_all
 from millrace.plans.carts.actions import DELTA_TOPICS, ITEMS_PER_CART, as_actions, count_adds, decode_deltas
-from millrace.plans.carts.deltas import LINE, book_deltas, cart_deltas, line_balances
+from millrace.plans.carts.deltas import LINE, book_balances, cart_deltas, line_balances
 from millrace.plans.messages import registered_avro, stream_topics
 from millrace.schemas import Table
 from millrace.storage.store import Snapshot, Transaction
@@ -44,7 +44,7 @@ def cart_state_one(spark: SparkSession, data_dir: str, cart_id: int = 1234) -> D
 
 
 def _update_state(tables: Transaction, deltas: DataFrame) -> None:
-    tables.upsert(CART_STATE, book_deltas(tables, deltas), delete_where=F.col("quantity") == 0)
+    tables.upsert(CART_STATE, book_balances(tables, line_balances(deltas)), delete_where=F.col("quantity") == 0)
 
 
 def start_cart_state_from_messages(job: Job) -> RunningJob:

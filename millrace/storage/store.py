@@ -186,9 +186,13 @@ class Transaction(Snapshot):
         cleanup.callback(self._staging.remove)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Persist rows that several writes need, until the transaction ends."""
+        """Persist rows that several writes need, until the transaction ends.
+
+        They are computed at once, so that the writes do not race to do it and joins know their true size.
+        """
         self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+        rows.persist().select().write.format("noop").mode("append").save()
+        return rows
 
     def append(self, table: Table, rows: DataFrame, files_by: str | None = None) -> None:
         """Add rows to an append-only table, optionally in a subfolder for each value of the column ``files_by``."""

@@ -26,6 +26,8 @@ def first_deliveries(tables: Transaction, messages: DataFrame) -> DataFrame:
     key = list(SEEN_OFFSETS.key)
     located = messages.withColumn("block", F.shiftright("msg_offset", 6))
     seen_now = located.groupBy(*key).agg(F.bit_or(F.expr(_OWN_BIT)).alias("seen"))
+    if tables.holds(SEEN_OFFSETS):
+        seen_now = tables.cache(seen_now)
     seen_before = tables.lookup(SEEN_OFFSETS, seen_now)
     tables.upsert(SEEN_OFFSETS, seen_now.unionByName(seen_before).groupBy(*key).agg(F.bit_or("seen").alias("seen")))
     fresh = located.distinct().join(seen_before, key, "left").where(f"coalesce(seen, 0) & {_OWN_BIT} = 0")

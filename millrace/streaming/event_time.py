@@ -102,6 +102,9 @@ def in_event_order(
     def advance(tables: Transaction, batch: DataFrame, ended: bool) -> None:
         if tables.marks.get("ended"):
             raise RuntimeError(f"input arrived after {job.target} was finished by a final run")
+        if job.mode is Mode.CONTINUOUS:
+            # A step reads its batch several times. Only a stored backlog is cheaper to read again than to cache.
+            batch = tables.cache(batch)
         old = tables.marks.get("watermark")
         newest = tables.marks.setdefault("newest_times", [None] * len(streams))
         late = F.lit(False) if admit_late else _before(settled_at, old)

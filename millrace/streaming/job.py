@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import Enum
+from functools import partial
 from threading import Event, Lock
 from typing import Any
 
@@ -29,6 +30,7 @@ from millrace.storage.store import Store, Transaction
 Step = Callable[[Transaction, DataFrame], None]
 Result = Callable[[], DataFrame]
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Settings for a streaming query, each used only if the session leaves it open.
 _COMMON_SETTINGS = {
     # Sketches are kept for hundreds of windows at once; beyond this many Spark would sort the input instead.
@@ -36,10 +38,10 @@ _COMMON_SETTINGS = {
 }
 CLUSTER_SETTINGS = {
     # State is kept off the heap and may be larger than memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps one database per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _LOCAL_SETTINGS = {
     # On a local disk the default manager starts several processes for every checkpoint file.
@@ -73,11 +75,14 @@ class RunningJob:
     query: StreamingQuery
     result: Result
     wait: Callable[[], object]
+    in_batch: Lock
     stopped: Event = field(default_factory=Event)
 
-    def stop(self) -> None:
-        """Stop now. Starting the job again on the same target resumes it."""
+    def stop(self, grace: timedelta = 30 * SECOND) -> None:
+        """Stop after the current batch, or abandon it after ``grace``. A new start on the same target resumes."""
         self.stopped.set()
+        if self.in_batch.acquire(timeout=grace.total_seconds()):
+            self.in_batch.release()
         self.query.stop()
 
     def finish(self) -> DataFrame:
@@ -166,7 +171,8 @@ class Job:
         writer = table.conform(rows).writeStream.format("parquet").option("path", str(folder))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return self._start(writer, lambda: self.spark.read.schema(table.ddl).parquet(str(folder)), closes_windows)
+        read = partial(self.spark.read.schema(table.ddl).parquet, str(folder))
+        return self._start(writer, read, Lock(), closes_windows)
 
     def extend(
         self, rows: DataFrame, table: Table, view: str | None = None, backfill: DataFrame | None = None
@@ -241,6 +247,7 @@ class Job:
         committed = self.store.snapshot().marks.get("batch_id", -1)
         if committed >= 0 and not self._checkpoint.exists():
             raise RuntimeError(f"{self.target} holds output but no checkpoint; use a new target")
+        in_batch = Lock()
 
         def refresh_view() -> None:
             if view:
@@ -252,22 +259,25 @@ class Job:
                 return
             if backfill is not None and batch_id == 0:
                 batch = backfill.unionByName(batch)
-            with self.store.transaction() as tables:
-                tables.marks["batch_id"] = batch_id
-                step(tables, batch)
-            refresh_view()
+            with in_batch:
+                with self.store.transaction() as tables:
+                    tables.marks["batch_id"] = batch_id
+                    step(tables, batch)
+                refresh_view()
 
         refresh_view()
-        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(run_batch), read)
+        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(run_batch), read, in_batch)
 
-    def _start(self, writer: DataStreamWriter, result: Result, closes_windows: bool = False) -> RunningJob:
+    def _start(
+        self, writer: DataStreamWriter, result: Result, in_batch: Lock, closes_windows: bool = False
+    ) -> RunningJob:
         if self.mode is Mode.CONTINUOUS:
             writer = writer.trigger(processingTime=f"{self.trigger_every // MILLISECOND} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
         with _starting, _unless_set(self.spark, self._default_settings(closes_windows)):
             query = writer.queryName(self.name).option("checkpointLocation", str(self._checkpoint)).start()
-        return RunningJob(query, result, query.awaitTermination)
+        return RunningJob(query, result, query.awaitTermination, in_batch)
 
     def _default_settings(self, closes_windows: bool) -> dict[str, str]:
         settings = dict(_COMMON_SETTINGS)
@@ -276,7 +286,9 @@ class Job:
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         # Adaptive execution does not resize state, so its number of partitions is fixed here for good.
         settings["spark.sql.shuffle.partitions"] = str(shuffle_tasks(self.spark))
-        return settings | (_LOCAL_SETTINGS if is_local(self.spark) else CLUSTER_SETTINGS)
+        if is_local(self.spark):
+            return settings | _LOCAL_SETTINGS
+        return settings if self.spark.conf.get(_STATE_PROVIDER, None) else settings | CLUSTER_SETTINGS
 
 
 def _replay_into_state(batch: DataFrame) -> None:

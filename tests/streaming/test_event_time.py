@@ -15,6 +15,8 @@ from millrace.plans.items.ordered_windows import start_ordered_windows
 from millrace.plans.pageviews.browsers import start_browser_switches
 from millrace.plans.pageviews.sessions import start_sessions
 from millrace.streaming.event_time import HELD_ROWS, LATE_ROWS
+from millrace.streaming.job import CLUSTER_SETTINGS
+from tests.support.session import eventually, settings
 from tests.support.tables import assert_same_rows, at, rows_of
 
 
@@ -34,6 +36,18 @@ def test_a_window_is_delivered_once_both_streams_have_passed_it(feed):
     assert rows_of(start_cart_activity(feed.job()).finish()) == [(7, at(0), 1, 2, -1)]
 
 
+def test_a_continuous_job_delivers_as_the_watermark_moves(feed):
+    running = start_browser_switches(feed.job(Mode.CONTINUOUS))
+    try:
+        feed.add(shop.PAGEVIEWS, view(0, "chrome"), view(0.5))
+        running.query.processAllAvailable()
+        assert running.result().isEmpty()
+        feed.add(shop.PAGEVIEWS, view(6))
+        eventually(lambda: running.result().count() == 1)
+    finally:
+        running.stop()
+
+
 def test_an_idle_stream_need_not_hold_up_the_others(feed):
     feed.add(shop.ITEM_ADDED, (7, 1, at(1)), (7, 1, at(31)), (7, 1, at(60)))
     assert rows_of(start_cart_activity(feed.job(idle_after=30 * SECOND)).finish()) == [(7, at(0), 1, 0, 1)]
@@ -79,14 +93,15 @@ def test_an_unmatched_item_appears_once_its_minute_has_passed(feed):
     assert_same_rows(at_the_end.select("id", "outcome"), [(1, "no_tax"), (2, "neither")])
 
 
-@pytest.mark.parametrize("start", [start_brand_join, start_enriched_view])
-def test_a_stream_join_keeps_rows_only_while_they_can_match(feed, start):
+@pytest.mark.parametrize(("start", "state"), [(start_brand_join, {}), (start_enriched_view, CLUSTER_SETTINGS)])
+def test_a_stream_join_keeps_rows_only_while_they_can_match(spark, feed, start, state):
     rows_in_state = []
     for hour in range(4):
         feed.add(shop.UNENRICHED_ITEMS, item(hour, 3600 * hour))
         feed.add(shop.BRANDS, (hour, 1, "Breeze", at(3600 * hour)))
         feed.add(shop.TAX_STATUS, (hour, 1, None, None, at(3600 * hour)))
-        running = start(feed.job())
+        with settings(spark, state):
+            running = start(feed.job())
         assert running.finish().count() == hour + 1
         rows_in_state.append([join.numRowsTotal for join in running.query.lastProgress.stateOperators])
     assert rows_in_state[-1] == rows_in_state[-2]

@@ -1,3 +1,5 @@
+from threading import Event
+
 import pytest
 
 from millrace import Job, Mode, shop
@@ -8,8 +10,7 @@ from millrace.plans.items.topic_views import start_json_items_view
 from millrace.plans.pageviews.counts import start_event_time_counts, start_floor_counts
 from millrace.plans.pageviews.wall_clock import start_wall_clock_counts
 from millrace.sources.generator import GeneratedPageviews
-from millrace.streaming.job import CLUSTER_SETTINGS
-from tests.support.session import eventually, settings
+from tests.support.session import eventually
 from tests.support.tables import assert_same_rows, at, rows_of
 
 OFTEN = 100 * MILLISECOND
@@ -35,6 +36,20 @@ def test_a_named_job_keeps_its_view_current_until_stopped_and_then_resumes(spark
     assert_same_rows(start_cart_state(feed.job(), cart_id=7).finish(), [(7, 1, 2), (7, 2, 1)])
 
 
+def test_stopping_lets_the_current_batch_commit(feed):
+    job, began = feed.job(Mode.CONTINUOUS), Event()
+
+    def copy(tables, batch) -> None:
+        began.set()
+        tables.append(shop.ITEM_ADDED, batch)
+
+    feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
+    running = job.each_batch(job.source.stream(shop.ITEM_ADDED), copy, shop.ITEM_ADDED)
+    began.wait(timeout=90)
+    running.stop()
+    assert rows_of(running.finish()) == [(7, 1, at(0))]
+
+
 def test_an_aggregate_can_log_the_net_changes_of_each_batch(feed):
     for table, units in ((shop.ITEM_ADDED, 3), (shop.ITEM_REMOVED, 1), (shop.ITEM_REMOVED, 3), (shop.ITEM_ADDED, 1)):
         feed.add(table, *[(None, 1, at(0))] * units)
@@ -96,12 +111,12 @@ def test_generated_pageviews_can_drive_a_job(spark, tmp_path):
         running.stop()
 
 
-def test_state_survives_a_restart_with_the_settings_for_clusters(spark, feed):
-    with settings(spark, CLUSTER_SETTINGS):
-        for _ in range(2):
-            feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
-            running = start_items_per_cart(feed.job())
-            counts = running.finish()
+def test_on_a_cluster_state_is_kept_in_rocksdb(feed, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.job.is_local", lambda _: False)
+    for _ in range(2):
+        feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
+        running = start_items_per_cart(feed.job())
+        counts = running.finish()
     assert rows_of(counts) == [(7, 2)]
     assert "rocksdbPutCount" in running.query.lastProgress.stateOperators[0].customMetrics
 

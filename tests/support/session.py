@@ -6,12 +6,21 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return _printed(lambda: rows.explain("formatted"))
+
+
+def last_batch_plan(query: StreamingQuery) -> str:
+    return _printed(query.explain)
+
+
+def _printed(action: Callable[[], None]) -> str:
+    with redirect_stdout(StringIO()) as output:
+        action()
+    return output.getvalue()
 
 
 @contextmanager
