@@ -43,6 +43,11 @@ class Entry(NamedTuple):
     query: Query
     job: Callable[..., RunningJob | DataFrame] | None = None
 
+    @property
+    def entry_point(self) -> Callable[..., RunningJob | DataFrame]:
+        """The function that the command line runs. Its keyword parameters are the job's options."""
+        return self.job or self.query
+
     @property
     def purpose(self) -> str:
         return self.query.__doc__.splitlines()[0]
@@ -58,7 +63,7 @@ class Entry(NamedTuple):
 _ENTRIES = (
     Entry(csv_loads.items_csv_load, csv_loads.start_csv_load),
     Entry(csv_loads.items_csv_strict_load, csv_loads.start_strict_csv_load),
-    Entry(history.items_changelog, history.extend_item_changelog),
+    Entry(history.items_changelog, history.start_item_changelog),
     Entry(history.item_price_history, history.rebuild_price_history),
     Entry(ordered_windows.items_window_by_id, ordered_windows.start_ordered_windows),
     Entry(ordered_windows.items_window_by_price),
@@ -99,7 +104,7 @@ _ENTRIES = (
     Entry(removals.cart_hold_times),
     Entry(removals.cart_quick_undo, removals.start_quick_undos),
     Entry(state.cart_state, state.start_cart_state),
-    Entry(state.cart_state_one, state.start_cart_state),
+    Entry(state.cart_state_one, state.start_one_cart_state),
     Entry(state.cart_state_from_messages, state.start_cart_state_from_messages),
     Entry(state.cart_multi_sink, state.start_cart_tables),
     Entry(audience.active_users_hop, audience.start_active_users),
@@ -134,8 +139,8 @@ _ENTRIES = (
     Entry(sessions.pageview_sessions, sessions.start_sessions),
     Entry(wall_clock.pageviews_wall_clock_windows, wall_clock.start_wall_clock_counts),
     Entry(frames.frame_census),
-    Entry(frames.avro_dead_letters, frames.quarantine_bad_frames),
-    Entry(frames.avro_to_json_transcode, frames.transcode_to_json),
+    Entry(frames.avro_dead_letters, frames.start_dead_letters),
+    Entry(frames.avro_to_json_transcode, frames.start_transcoding),
     Entry(offsets.topic_resume, offsets.resume_groups),
     Entry(offsets.reader_group_lag),
     Entry(offsets.topic_offset_audit),

@@ -25,6 +25,8 @@ from millrace.sources.topics import FolderTopics, KafkaTopics, Topics, TopicTabl
 from millrace.storage.store import Store
 from millrace.streaming.job import Job, Mode, RunningJob
 
+logger = logging.getLogger(__name__)
+
 
 class UsageError(Exception):
     """The arguments do not fit together."""
@@ -114,14 +116,14 @@ def _describe_job(args: Namespace) -> None:
     print(f"{args.job} ({entry.kind}): {entry.purpose}")
     if entry.job:
         print(f"\n{inspect.getdoc(entry.job)}\n")
-        for name, default in default_options(entry.job).items():
-            print(f"  --set {name}={default}")
+    for name, default in default_options(entry.entry_point).items():
+        print(f"  --set {name}={default}")
 
 
 def _run_job(args: Namespace) -> None:
     entry = CATALOG[args.job]
     try:
-        options = parse_options(entry.job or entry.query, args.set)
+        options = parse_options(entry.entry_point, args.set)
     except ValueError as error:
         raise UsageError(str(error)) from error
     if entry.job and not args.target:
@@ -135,7 +137,7 @@ def _run_job(args: Namespace) -> None:
             options.setdefault("codec", _codec(spark, args))
         result = entry.job(_job(spark, args), **options)
     else:
-        result = entry.query(spark, args.input)
+        result = entry.query(spark, args.input, **options)
         if args.target:
             result = _job(spark, args).save(Table.like(args.job, result), result)
     _finish(result, args.rows)
@@ -199,8 +201,11 @@ def _codec(spark: SparkSession, args: Namespace) -> Codec:
 
 def _finish(result: RunningJob | DataFrame, rows: int) -> None:
     if isinstance(result, RunningJob):
-        with _stopped_by_signals(result):
-            result = result.finish()
+        running = result
+        with _stopped_by_signals(running):
+            result = running.finish()
+        if dropped := running.recently_dropped():
+            logger.warning("%s: at least %d rows came behind the watermark", running.query.name, dropped)
     if rows:
         result.show(rows, truncate=60)
 

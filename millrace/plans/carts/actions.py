@@ -12,7 +12,7 @@ from millrace.formats.codec import Codec, topic_rows
 from millrace.functions.times import SECOND, last_moment
 from millrace.operators.windows import tumble
 from millrace.plans.carts.deltas import ARRIVAL_TIME, LINE, cart_deltas, delta_streams
-from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics, registered_avro, stream_topics
+from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables, registered_avro, stream_topics
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
 from millrace.streaming.deliveries import first_deliveries
@@ -42,8 +42,7 @@ def decode_deltas(tables: Transaction, messages: DataFrame, codec: Codec) -> Dat
 
 def publish_cart_deltas(job: Job, codec: Codec = DECLARED_AVRO) -> DataFrame:
     """Insert all adds and removals into their two topics, keyed by cart."""
-    tables = (shop.ITEM_ADDED, shop.ITEM_REMOVED)
-    return insert_into_topics(job, {shop.TOPIC_OF_TABLE[table]: job.source.read(table) for table in tables}, codec)
+    return publish_tables(job, [shop.ITEM_ADDED, shop.ITEM_REMOVED], codec)
 
 
 def cart_deltas_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,10 @@ def merged_cart_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_merged_messages(job: Job) -> RunningJob:
     """Merge the raw Avro add and remove topics into the Avro topic of actions, with schemas from the registry."""
-    codec, topic = registered_avro(job.source), shop.CART_ACTIONS_TOPIC
+    topic = shop.CART_ACTIONS_TOPIC
 
     def merge(tables: Transaction, batch: DataFrame) -> None:
+        codec = registered_avro(job.source)
         messages = codec.encode(as_actions(decode_deltas(tables, batch, codec)), topic)
         job.topics.publish(topic, messages, delivery=job.delivery(tables))
 

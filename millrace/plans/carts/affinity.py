@@ -34,7 +34,7 @@ def cart_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_lifts(held_lines(cart_deltas(ParquetTables(spark, data_dir).read, identified=True)))
 
 
-def affinity_groups(added: DataFrame, one_cart_in: int = 10) -> DataFrame:
+def affinity_groups(added: DataFrame, one_cart_in: int) -> DataFrame:
     """Each item's group, named by its least item, with the group's size and the item's number of links.
 
     Two items are linked if at least two carts added both, and at least one in ``one_cart_in`` of the
@@ -65,6 +65,6 @@ def affinity_groups(added: DataFrame, one_cart_in: int = 10) -> DataFrame:
     return lookup_join(items, groups, ["component"]).select("item_id", "group_id", "group_size", "link_count")
 
 
-def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_affinity_groups(spark: SparkSession, data_dir: str, *, one_cart_in: int = 10) -> DataFrame:
     """Groups of items that are linked, directly or through others, by often being added to the same carts."""
-    return affinity_groups(read_table(spark, data_dir, shop.ITEM_ADDED))
+    return affinity_groups(read_table(spark, data_dir, shop.ITEM_ADDED), one_cart_in)

@@ -81,6 +81,6 @@ def demand_per_window(deltas: DataFrame, size: timedelta) -> DataFrame:
     )
 
 
-def item_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_demand_history(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:
     """How many carts held each item at the end of each 10-minute window."""
-    return demand_per_window(cart_deltas(ParquetTables(spark, data_dir).read, identified=True), 10 * MINUTE)
+    return demand_per_window(cart_deltas(ParquetTables(spark, data_dir).read, identified=True), size)

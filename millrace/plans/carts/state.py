@@ -38,9 +38,16 @@ def cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_cart_state(Job.once(spark, data_dir)).finish()
 
 
-def cart_state_one(spark: SparkSession, data_dir: str, cart_id: int = 1234) -> DataFrame:
+def start_one_cart_state(
+    job: Job, cart_id: int = 1234, view: str = "one_cart_state", changelog: bool = False
+) -> RunningJob:
+    """Keep a table and a view of what the cart ``cart_id`` holds. Other carts' deltas are skipped at the source."""
+    return start_cart_state(job, cart_id, view, changelog)
+
+
+def cart_state_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and quantities in one cart."""
-    return start_cart_state(Job.once(spark, data_dir), cart_id, view="one_cart_state").finish()
+    return start_one_cart_state(Job.once(spark, data_dir)).finish()
 
 
 def _update_state(tables: Transaction, deltas: DataFrame) -> None:
@@ -49,10 +56,9 @@ def _update_state(tables: Transaction, deltas: DataFrame) -> None:
 
 def start_cart_state_from_messages(job: Job) -> RunningJob:
     """Keep the table of cart contents straight from the raw Avro topics, counting a redelivered message once."""
-    codec = registered_avro(job.source)
 
     def update(tables: Transaction, batch: DataFrame) -> None:
-        _update_state(tables, decode_deltas(tables, batch, codec))
+        _update_state(tables, decode_deltas(tables, batch, registered_avro(job.source)))
 
     return job.each_batch(stream_topics(job.source, shop.AVRO_MESSAGES, *DELTA_TOPICS), update, CART_STATE)
 

@@ -13,7 +13,7 @@ from millrace.plans.enrichment.sides import Sides
 from millrace.sources.tables import ParquetTables
 
 
-def bound_sweep(sides: Sides, bound_seconds: Sequence[int] = (10, 30, 60, 120, 300)) -> DataFrame:
+def bound_sweep(sides: Sides, bound_seconds: Sequence[int]) -> DataFrame:
     """For each bound, how many items would give no, one or several rows, and how many rows in all.
 
     Matches are counted for all bounds in one pass and without running a single join.
@@ -41,6 +41,8 @@ def bound_sweep(sides: Sides, bound_seconds: Sequence[int] = (10, 30, 60, 120, 3
     return counted.agg(F.array(*map(figures, bound_seconds)).alias("sweep")).select(F.inline("sweep"))
 
 
-def enrichment_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_bound_sweep(
+    spark: SparkSession, data_dir: str, *, bound_seconds: Sequence[int] = (10, 30, 60, 120, 300)
+) -> DataFrame:
     """How many items the enrichment loses or multiplies under bounds from 10 seconds to 5 minutes."""
-    return bound_sweep(Sides.open(ParquetTables(spark, data_dir).read))
+    return bound_sweep(Sides.open(ParquetTables(spark, data_dir).read), bound_seconds)

@@ -16,7 +16,7 @@ from millrace.sources.tables import ParquetTables
 from millrace.storage.scratch import materialize
 
 
-def status_lapses(sides: Sides, bound: timedelta = MATCH_BOUND) -> DataFrame:
+def status_lapses(sides: Sides, bound: timedelta) -> DataFrame:
     """Each pause of more than twice ``bound`` between two messages of a status, and the items that it cost.
 
     An item is lost if it is more than ``bound`` away from both messages. ``lost_value`` adds up their prices.
@@ -44,6 +44,6 @@ def status_lapses(sides: Sides, bound: timedelta = MATCH_BOUND) -> DataFrame:
     )
 
 
-def tax_status_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_status_lapses(spark: SparkSession, data_dir: str, *, bound: timedelta = MATCH_BOUND) -> DataFrame:
     """The silences of each tax status that were too long for the one-minute enrichment, with the items lost."""
-    return status_lapses(Sides.open(ParquetTables(spark, data_dir).read))
+    return status_lapses(Sides.open(ParquetTables(spark, data_dir).read), bound)

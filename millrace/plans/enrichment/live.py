@@ -20,7 +20,7 @@ from millrace import shop
 from millrace.formats.codec import Codec
 from millrace.functions.times import MINUTE, from_instant, from_micros, interval, micros, to_micros
 from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Saltings, Sides, salt_items
-from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics
+from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables
 from millrace.schemas import Table
 from millrace.streaming.event_time import EventTime
 from millrace.streaming.job import Job, RunningJob
@@ -40,8 +40,7 @@ BRANDED_ITEMS = Table(
 
 def publish_split_streams(job: Job, codec: Codec = DECLARED_AVRO) -> DataFrame:
     """Insert brands, tax statuses and unenriched items into their three topics."""
-    tables = (shop.BRANDS, shop.TAX_STATUS, shop.UNENRICHED_ITEMS)
-    return insert_into_topics(job, {shop.TOPIC_OF_TABLE[table]: job.source.read(table) for table in tables}, codec)
+    return publish_tables(job, [shop.BRANDS, shop.TAX_STATUS, shop.UNENRICHED_ITEMS], codec)
 
 
 def split_streams_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace import shop
 from millrace.formats.codec import topic_rows
 from millrace.formats.json_codec import JsonCodec
-from millrace.functions.times import MICROSECOND, MINUTE, interval, last_moment
+from millrace.functions.times import MICROSECOND, MINUTE, interval, last_moment, micros
 from millrace.operators.as_of import as_of_join, totals_within
 from millrace.operators.windows import tumble
 from millrace.plans.enrichment.live import ARRIVAL_SLACK
@@ -64,7 +65,9 @@ def _start_on_settled_items(
         advance.tables.append(table, transform(Sides.of(*parts)))
 
     tagged = [rows.withColumn("topic", F.lit(topic.name)) for topic, rows in streams.items()]
-    return in_event_order(job, tagged, EventTime("proc_time", slack), step, table)
+    # Items are released only at ``bound`` after the end of a window.
+    every = math.gcd(micros(window), micros(bound)) * MICROSECOND
+    return in_event_order(job, tagged, EventTime("proc_time", slack), step, table, every=every)
 
 
 def _outcome() -> Column:

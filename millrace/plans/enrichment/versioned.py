@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.upserts import upsert_batch
 
 CURRENT_ENRICHED = Table("enriched_items", shop.ENRICHED_COLUMNS, key=("id",))
 _CURRENT_ROWS = {table: Table(f"current_{table.name}", table.ddl, key=("id",)) for table in SIDE_TABLES}
@@ -46,18 +49,19 @@ def enriched_items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_as_of(Sides.open(ParquetTables(spark, data_dir).read))
 
 
-def start_current_enrichment(job: Job) -> RunningJob:
+def start_current_enrichment(job: Job, changelog: bool = False) -> RunningJob:
     """Keep one row per item with its current brand and rates, following the revisions of all three streams.
 
-    An item is deleted when its current brand or status is unknown.
+    An item is deleted when its current brand or status is unknown. With ``changelog``, each batch's
+    net changes also go to the table ``enriched_items_changes``.
     """
     revisions = union_all(
         job.source.stream(table).where(present("id")).withColumn("stream", F.lit(table.name)) for table in _CURRENT_ROWS
     )
-    return job.each_batch(revisions, _apply_revisions, CURRENT_ENRICHED)
+    return job.each_batch(revisions, partial(_apply_revisions, changelog=changelog), CURRENT_ENRICHED)
 
 
-def _apply_revisions(tables: Transaction, revisions: DataFrame) -> None:
+def _apply_revisions(tables: Transaction, revisions: DataFrame, changelog: bool) -> None:
     is_first_batch = not tables.holds(CURRENT_ENRICHED)
     newest = tables.cache(latest(revisions, ["stream", "id"], shop.REVISION_ORDER))
     arrived = {table: table.conform(newest.where(F.col("stream") == table.name)) for table in _CURRENT_ROWS}
@@ -70,7 +74,8 @@ def _apply_revisions(tables: Transaction, revisions: DataFrame) -> None:
     items = current.items if is_first_batch else _affected_items(current.items, revised)
     branded = lookup_join(items, current.brands, ["brand_id"], "left")
     enriched = lookup_join(branded, current.statuses, ["tax_status_id"], "left")
-    tables.upsert(CURRENT_ENRICHED, enriched, delete_where=~present("brand_msg_id", "tax_msg_id"))
+    unmatched = ~present("brand_msg_id", "tax_msg_id")
+    upsert_batch(tables, CURRENT_ENRICHED, enriched, delete_where=unmatched, changelog=changelog)
 
 
 def _affected_items(items: DataFrame, revised: Sides) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.columns import present
+from millrace.functions.columns import present, union_all
 from millrace.operators.changelog import change_rows
+from millrace.operators.keyed import latest, lookup_join
 from millrace.operators.ordered import OrderedRows, following, position, previous
 from millrace.schemas import Table
-from millrace.streaming.job import Job
+from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.streaming.job import Job, RunningJob
 
-ITEM_CHANGES = Table(
-    "item_changes", f"msg_id bigint, op string, {shop.ITEM_COLUMNS}, proc_time timestamp_ntz", key=("msg_id", "op")
-)
+ITEM_CHANGES = Table("item_changes", f"msg_id bigint, op string, {shop.ITEM_COLUMNS}, proc_time timestamp_ntz")
+LAST_REVISIONS = Table("last_revisions", shop.ALL_ITEMS.ddl, key=("id",))
 PRICE_HISTORY = Table(
     "price_history",
     "id bigint, version_no bigint, price decimal(10,2), valid_from timestamp_ntz, valid_to timestamp_ntz",
@@ -22,22 +23,47 @@ PRICE_HISTORY = Table(
 
 
 def item_changes(items: DataFrame) -> DataFrame:
-    """An insert for each item's first row and an update for each later one that differs from the one before."""
+    """An insert for each item's first row and an update for each later one that differs from the one before.
+
+    A row without a time and a ``msg_id`` sorts first. It gives what the item was before, and no change of its own.
+    """
     content = list(shop.ITEMS_TOPIC.value_types)
-    revisions = OrderedRows.of(items.where(present("id")), ["id"], shop.REVISION_ORDER).scan(before=previous(*content))
-    return change_rows(revisions.rows, ["msg_id", "id", "proc_time"], F.col("before"), F.struct(*content))
+    revisions = OrderedRows.of(items, ["id"], shop.REVISION_ORDER).scan(before=previous(*content))
+    messages = revisions.rows.where(present("msg_id"))
+    return change_rows(messages, ["msg_id", "id", "proc_time"], F.col("before"), F.struct(*content))
+
+
+def _newer_than(known: DataFrame, revisions: DataFrame) -> DataFrame:
+    place = F.struct(*shop.REVISION_ORDER)
+    compared = lookup_join(revisions, known.select("id", place.alias("reached")), ["id"], "left")
+    return compared.where(F.col("reached").isNull() | (place > F.col("reached"))).drop("reached")
+
+
+def start_item_changelog(job: Job) -> RunningJob:
+    """Append each revision's changes once the stream has passed its time, which fixes its place in the order.
+
+    A revision that comes even later counts only if it is its item's newest, so the log adds up to the current items.
+    """
 
+    def log_changes(advance: Advance) -> None:
+        tables, settled = advance.tables, advance.passed("proc_time")
+        revisions = advance.rows.where(settled)
+        known = tables.lookup(LAST_REVISIONS, revisions.select("id").distinct())
+        if tables.holds(LAST_REVISIONS):
+            known = tables.cache(known)
+            revisions = tables.cache(_newer_than(known, revisions))
+        tables.append(ITEM_CHANGES, item_changes(union_all([revisions, known.drop(*shop.REVISION_ORDER)])))
+        advance.hold(advance.rows.where(~settled))
+        if not advance.ended:
+            tables.upsert(LAST_REVISIONS, latest(revisions, ["id"], shop.REVISION_ORDER))
 
-def extend_item_changelog(job: Job) -> DataFrame:
-    """Append the changes that the stored changelog does not have yet, and return all of it."""
-    with job.store.transaction() as tables:
-        tables.append_missing(ITEM_CHANGES, item_changes(job.source.read(shop.ALL_ITEMS)))
-    return job.store.read(ITEM_CHANGES)
+    items = job.source.stream(shop.ALL_ITEMS).where(present("id"))
+    return in_event_order(job, [items], EventTime("proc_time"), log_changes, ITEM_CHANGES, admit_late=True)
 
 
 def items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only items stream as inserts and before-and-after updates, without resends."""
-    return extend_item_changelog(Job.once(spark, data_dir))
+    return start_item_changelog(Job.once(spark, data_dir)).finish()
 
 
 def price_versions(items: DataFrame) -> DataFrame:

@@ -58,6 +58,6 @@ def in_total_order(items: DataFrame, size: timedelta, sort_by: str) -> DataFrame
     return ORDERED_ITEMS.conform(numbered.withColumn("sort_no", F.expr("items_before + sort_no"))).orderBy("sort_no")
 
 
-def items_window_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_window_by_price(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:
     """All items in one total order of 10-minute window and price."""
-    return in_total_order(read_table(spark, data_dir, shop.ALL_ITEMS), 10 * MINUTE, "price")
+    return in_total_order(read_table(spark, data_dir, shop.ALL_ITEMS), size, "price")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from millrace import shop
 from millrace.formats.codec import Codec
 from millrace.formats.json_codec import JsonCodec
-from millrace.plans.messages import DECLARED_AVRO, in_hex, insert_into_topics
+from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables
+from millrace.schemas import Table
 from millrace.streaming.job import Job, RunningJob
 
+_NUMBERED_ITEMS = Table("items", f"msg_id bigint, {shop.ITEM_COLUMNS}")
+
 
 def publish_items(job: Job, codec: Codec = DECLARED_AVRO) -> DataFrame:
     """Insert every ``all_items`` row into the items topic, keyed by id."""
-    return insert_into_topics(job, {shop.ITEMS_TOPIC: job.source.read(shop.ALL_ITEMS)}, codec)
+    return publish_tables(job, [shop.ALL_ITEMS], codec)
 
 
 def items_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,8 @@ def publish_items_as_json(job: Job, partition: int | None = None) -> DataFrame:
 
     Messages are spread over the partitions by key, unless ``partition`` fixes one for all.
     """
-    items = job.source.read(shop.ALL_ITEMS).withColumnRenamed("msg_id", "origin_id")
+    stored = job.source.read_as_stored(shop.ALL_ITEMS)
+    items = _NUMBERED_ITEMS.conform(stored).withColumnRenamed("msg_id", "origin_id")
     job.topics.publish(shop.ITEMS_TOPIC, JsonCodec().encode(items, shop.ITEMS_TOPIC), partition)
     return job.topics.read(shop.ITEMS_TOPIC)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,9 @@ DECODED_ITEMS = Table("items", f"partition_no bigint, msg_offset bigint, {shop.I
 CURRENT_ITEMS = Table("current_items", f"{shop.ITEM_COLUMNS}, msg_time timestamp_ntz", key=("id",))
 
 
-def _start_decoding(job: Job, messages: Table, codec: Codec, view: str) -> RunningJob:
+def _start_decoding(job: Job, messages: Table, current_codec: Callable[[], Codec], view: str) -> RunningJob:
     def decode(tables: Transaction, batch: DataFrame) -> None:
-        decoded = codec.decode(first_deliveries(tables, batch), shop.ITEMS_TOPIC)
+        decoded = current_codec().decode(first_deliveries(tables, batch), shop.ITEMS_TOPIC)
         tables.append(DECODED_ITEMS, topic_rows(decoded, shop.ITEMS_TOPIC, "partition_no", "msg_offset"))
 
     return job.each_batch(stream_topics(job.source, messages, shop.ITEMS_TOPIC), decode, DECODED_ITEMS, view)
@@ -28,7 +31,7 @@ def _start_decoding(job: Job, messages: Table, codec: Codec, view: str) -> Runni
 
 def start_avro_items_view(job: Job, view: str = "all_items_view") -> RunningJob:
     """Show the Avro items topic as a view, one row per readable message, whichever schema version wrote it."""
-    return _start_decoding(job, shop.AVRO_MESSAGES, registered_avro(job.source), view)
+    return _start_decoding(job, shop.AVRO_MESSAGES, partial(registered_avro, job.source), view)
 
 
 def all_items_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def all_items_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_json_items_view(job: Job, view: str = "json_items_view") -> RunningJob:
     """Show the JSON items topic as a view, one row per readable message."""
-    return _start_decoding(job, shop.JSON_MESSAGES, JsonCodec(), view)
+    return _start_decoding(job, shop.JSON_MESSAGES, JsonCodec, view)
 
 
 def items_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +49,11 @@ def items_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_json_items_view(Job.once(spark, data_dir)).finish()
 
 
-def start_items_table(job: Job) -> RunningJob:
+def start_items_table(job: Job, changelog: bool = False) -> RunningJob:
     """Keep a table of each item's latest JSON message; a tombstone deletes the item.
 
     Tombstones stay in the job's state, so an older message that is read later cannot bring an item back.
+    With ``changelog``, each batch's net changes also go to the table ``current_items_changes``.
     """
     decoded = JsonCodec().decode(stream_topics(job.source, shop.JSON_MESSAGES, shop.ITEMS_TOPIC), shop.ITEMS_TOPIC)
     newest = (
@@ -58,7 +62,7 @@ def start_items_table(job: Job) -> RunningJob:
         .agg(F.max(F.struct("msg_time", "partition_no", "msg_offset", "value")).alias("newest"))
         .select("id", "newest.value.*", "newest.msg_time", F.col("newest.value").isNull().alias("is_tombstone"))
     )
-    return job.upsert(newest, CURRENT_ITEMS, delete_where=F.col("is_tombstone"))
+    return job.upsert(newest, CURRENT_ITEMS, delete_where=F.col("is_tombstone"), changelog=changelog)
 
 
 def items_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ DECLARED_AVRO = AvroCodec(Registry.declared_by(shop.TOPICS))
 
 
 def registered_avro(source: Source) -> AvroCodec:
-    """A codec for all the schemas in the source's registry table."""
+    """A codec for all the schemas that the source's registry table holds now.
+
+    Streaming jobs call this in every batch, so a schema that is registered while they run needs no restart.
+    """
     return AvroCodec(Registry.load(source.read(shop.REGISTRY_SCHEMAS)))
 
 
@@ -44,6 +47,12 @@ def insert_into_topics(job: Job, inserts: Mapping[Topic, DataFrame], codec: Code
     return union_all(job.topics.read(topic) for topic in inserts)
 
 
+def publish_tables(job: Job, tables: Iterable[Table], codec: Codec) -> DataFrame:
+    """Insert some of the source's tables into their topics. A missing or ill-typed column fails the whole job."""
+    inserts = {shop.TOPIC_OF_TABLE[table]: job.source.read_as_stored(table) for table in tables}
+    return insert_into_topics(job, inserts, codec)
+
+
 def in_hex(messages: DataFrame, *keep: str) -> DataFrame:
     """Messages in printable form: the ``keep`` columns, ``key_hex`` and ``value_hex``."""
     return messages.select(*keep, F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))

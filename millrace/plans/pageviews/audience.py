@@ -81,9 +81,11 @@ def users_so_far(views: DataFrame, step: timedelta, size: timedelta) -> DataFram
     return totals.select("window_start", "window_end", "cnt_url", "user_count")
 
 
-def active_users_cumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users_cumulate(
+    spark: SparkSession, data_dir: str, *, step: timedelta = MINUTE, size: timedelta = HOUR
+) -> DataFrame:
     """Views and exact distinct users so far in each hour, at every minute mark."""
-    return users_so_far(read_table(spark, data_dir, shop.PAGEVIEWS), MINUTE, HOUR)
+    return users_so_far(read_table(spark, data_dir, shop.PAGEVIEWS), step, size)
 
 
 def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
@@ -129,9 +131,9 @@ def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
     )
 
 
-def user_rolling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rolling_rate(spark: SparkSession, data_dir: str, *, reach: timedelta = 10 * SECOND) -> DataFrame:
     """Each user's views and browsers in the 10 seconds up to each view, to spot bots and shared accounts."""
-    return rolling_rates(read_table(spark, data_dir, shop.PAGEVIEWS), 10 * SECOND)
+    return rolling_rates(read_table(spark, data_dir, shop.PAGEVIEWS), reach)
 
 
 def start_user_sketches(job: Job, delay: timedelta = WATERMARK_DELAY) -> RunningJob:

@@ -52,19 +52,19 @@ def browser_switch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_browser_switches(Job.once(spark, data_dir)).finish()
 
 
-def replay_switches(views: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+def replay_switches(views: DataFrame, delay: timedelta) -> DataFrame:
     """The switches that a live job would have found, after its watermark had dropped the late views."""
     views = views.where(present("ts")).drop("url")
     on_time = mark_late_rows(views, "ts", "proc_time", delay).where("watermark_ts IS NULL")
     return _as_switches(switch_pattern().matches(on_time, sized_by=views))
 
 
-def browser_switch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def browser_switch_replay(spark: SparkSession, data_dir: str, *, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """The browser switches among the stored views that were not behind the 5-second watermark."""
-    return replay_switches(read_table(spark, data_dir, shop.PAGEVIEWS))
+    return replay_switches(read_table(spark, data_dir, shop.PAGEVIEWS), delay)
 
 
-def switch_rates(views: DataFrame, size: timedelta = MINUTE) -> DataFrame:
+def switch_rates(views: DataFrame, size: timedelta) -> DataFrame:
     """Switches and switching users per pair of browsers and window of the second view."""
     switches = _as_switches(switch_pattern().matches(views.where(present("user_id", "ts"))))
     rates = tumble(size).aggregate(
@@ -77,9 +77,9 @@ def switch_rates(views: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     return rates.select("window_start", "browser1", "browser2", "match_count", "user_count")
 
 
-def browser_switch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def browser_switch_rates(spark: SparkSession, data_dir: str, *, size: timedelta = MINUTE) -> DataFrame:
     """Browser switches and affected users per minute and pair of browsers."""
-    return switch_rates(read_table(spark, data_dir, shop.PAGEVIEWS))
+    return switch_rates(read_table(spark, data_dir, shop.PAGEVIEWS), size)
 
 
 def runs_by_browser(views: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def pageviews_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_closed_windows(Job.once(spark, data_dir))
 
 
-def delay_sweep(views: DataFrame, delay_seconds: Sequence[int] = (0, 1, 2, 5, 10, 30, 60, 300)) -> DataFrame:
+def delay_sweep(views: DataFrame, delay_seconds: Sequence[int]) -> DataFrame:
     """For each watermark delay, the number and share of views that would be late. One replay serves all delays."""
     shortest = min(delay_seconds)
     marked = mark_late_rows(views.select("ts", "proc_time"), "ts", "proc_time", shortest * SECOND)
@@ -93,9 +93,11 @@ def delay_sweep(views: DataFrame, delay_seconds: Sequence[int] = (0, 1, 2, 5, 10
     return behind.agg(F.array(*map(figures, delay_seconds)).alias("sweep")).select(F.inline("sweep"))
 
 
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_sweep(
+    spark: SparkSession, data_dir: str, *, delay_seconds: Sequence[int] = (0, 1, 2, 5, 10, 30, 60, 300)
+) -> DataFrame:
     """How many pageviews would be late under watermark delays from 0 seconds to 5 minutes."""
-    return delay_sweep(read_table(spark, data_dir, shop.PAGEVIEWS))
+    return delay_sweep(read_table(spark, data_dir, shop.PAGEVIEWS), delay_seconds)
 
 
 def _counts_by_punctuality(job: Job, size: timedelta, grace: timedelta, on_time: bool) -> DataFrame:
@@ -152,9 +154,9 @@ def compare_time_domains(views: DataFrame, size: timedelta) -> DataFrame:
     return OrderedRows.time_series(windows, "window_start").scan(backlog=running_sum("growth")).rows.drop("growth")
 
 
-def pageviews_time_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageviews_time_domains(spark: SparkSession, data_dir: str, *, size: timedelta = 5 * SECOND) -> DataFrame:
     """5-second counts by event time beside those by processing time, which reveals stalls and backlogs."""
-    return compare_time_domains(read_table(spark, data_dir, shop.PAGEVIEWS), 5 * SECOND)
+    return compare_time_domains(read_table(spark, data_dir, shop.PAGEVIEWS), size)
 
 
 def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000) -> DataFrame:
@@ -174,6 +176,6 @@ def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000) ->
     return figures.selectExpr("window_start", "row_count", *quantiles, "max_ms")
 
 
-def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lag_quantiles(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:
     """The median and tail of the arrival delay in each 10 minutes."""
-    return lag_quantiles(read_table(spark, data_dir, shop.PAGEVIEWS), 10 * MINUTE)
+    return lag_quantiles(read_table(spark, data_dir, shop.PAGEVIEWS), size)

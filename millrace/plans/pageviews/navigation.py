@@ -51,7 +51,7 @@ def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_next_page_model(Job.once(spark, data_dir))
 
 
-def score_pages(views: DataFrame, gap: timedelta = MOVE_GAP) -> DataFrame:
+def score_pages(views: DataFrame, gap: timedelta) -> DataFrame:
     """Each page's moves in and out, and its PageRank over the observed moves."""
     moves = count_moves(views, gap)
     ends = moves.selectExpr(
@@ -66,6 +66,6 @@ def score_pages(views: DataFrame, gap: timedelta = MOVE_GAP) -> DataFrame:
     return pages.join(page_rank(pages, transitions), "node").withColumnRenamed("node", "url")
 
 
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_importance(spark: SparkSession, data_dir: str, *, gap: timedelta = MOVE_GAP) -> DataFrame:
     """Pages scored by where a visitor who follows the observed moves ends up in the long run."""
-    return score_pages(read_table(spark, data_dir, shop.PAGEVIEWS))
+    return score_pages(read_table(spark, data_dir, shop.PAGEVIEWS), gap)

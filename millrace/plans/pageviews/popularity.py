@@ -70,7 +70,7 @@ def start_spike_alerts(
 ) -> RunningJob:
     """Append an alert for each closed window with over ``factor`` times a page's average of the windows before.
 
-    Views are held only as counts per page and window, and only while a later window can look back at them.
+    A closed window is held only as counts per page, and only while a later one can look back at it.
     """
 
     def raise_alerts(advance: Advance) -> None:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.formats.avro_codec import frame_schema_id, header_fault
+from millrace.formats.avro_codec import AvroCodec, frame_schema_id, header_fault
 from millrace.functions.columns import with_computed_once
-from millrace.operators.keyed import without_keys
 from millrace.plans.messages import registered_avro
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
-from millrace.streaming.job import Job
+from millrace.storage.store import Transaction
+from millrace.streaming.deliveries import first_deliveries
+from millrace.streaming.job import Job, RunningJob
 
 DEAD_LETTERS = Table(
     "dead_letters", f"{shop.MESSAGE_COLUMNS}, side string, reason string", key=(*shop.MESSAGE_ID, "side")
@@ -56,42 +57,50 @@ def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_frames(source.read(shop.AVRO_MESSAGES), source.read(shop.REGISTRY_SCHEMAS))
 
 
-def quarantine_bad_frames(job: Job) -> DataFrame:
-    """Validate every non-null key and value in full, and store each failure with the message's original bytes."""
-    codec = registered_avro(job.source)
-    frames = job.source.read(shop.AVRO_MESSAGES).selectExpr("*", _BOTH_SIDES).where("frame IS NOT NULL")
-    failures = frames.where(~codec.is_readable("frame")).withColumn("reason", codec.fault_of_unreadable("frame"))
-    with job.store.transaction() as tables:
+def start_dead_letters(job: Job) -> RunningJob:
+    """Validate every non-null key and value in full, and store each failure with the message's original bytes.
+
+    Only the failures are checked for redelivered copies, so sound messages are never shuffled.
+    """
+
+    def quarantine(tables: Transaction, messages: DataFrame) -> None:
+        codec = registered_avro(job.source)
+        frames = messages.selectExpr("*", _BOTH_SIDES).where("frame IS NOT NULL")
+        failures = frames.where(~codec.is_readable("frame")).withColumn("reason", codec.fault_of_unreadable("frame"))
         tables.append_missing(DEAD_LETTERS, DEAD_LETTERS.conform(failures).distinct())
-    return job.store.read(DEAD_LETTERS)
+
+    return job.each_batch(job.source.stream(shop.AVRO_MESSAGES), quarantine, DEAD_LETTERS)
 
 
 def avro_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Avro key or value that cannot be read, with the reason and its bytes."""
+    letters = start_dead_letters(Job.once(spark, data_dir)).finish()
     frame_hex = "hex(IF(side = 'key', msg_key, msg_value)) AS frame_hex"
-    return quarantine_bad_frames(Job.once(spark, data_dir)).selectExpr(*shop.MESSAGE_ID, "side", "reason", frame_hex)
+    return letters.selectExpr(*shop.MESSAGE_ID, "side", "reason", frame_hex)
+
+
+def with_json(messages: DataFrame, codec: AvroCodec) -> DataFrame:
+    """Add ``key_json`` and ``value_json``, and the ``reason`` why a message cannot be read, if it cannot."""
+    bad_key, bad_value = (F.expr(f"msg_{side} IS NOT NULL AND {side}_json IS NULL") for side in ("key", "value"))
+    key_fault, value_fault = map(codec.fault_of_unreadable, ("msg_key", "msg_value"))
+    converted = with_computed_once(messages, key_json=codec.as_json("msg_key"), value_json=codec.as_json("msg_value"))
+    return converted.withColumn("reason", F.when(bad_key, key_fault).when(bad_value, value_fault))
 
 
-def transcode_to_json(job: Job) -> DataFrame:
-    """Convert the Avro messages that are not yet converted to JSON, in files by topic, and quarantine the unreadable.
+def start_transcoding(job: Job) -> RunningJob:
+    """Convert each Avro message once to JSON, in files by topic, and quarantine the unreadable ones.
 
     The registry alone drives the conversion, so a newly registered schema needs no change here.
     """
-    codec = registered_avro(job.source)
-    bad_key, bad_value = (F.expr(f"msg_{side} IS NOT NULL AND {side}_json IS NULL") for side in ("key", "value"))
-    key_fault, value_fault = map(codec.fault_of_unreadable, ("msg_key", "msg_value"))
-    reason = F.when(bad_key, key_fault).when(bad_value, value_fault)
-    as_json = {f"{side}_json": codec.as_json(f"msg_{side}") for side in ("key", "value")}
-    with job.store.transaction() as tables:
-        messages = job.source.read(shop.AVRO_MESSAGES).distinct()
-        for done in (TRANSCODED, UNTRANSCODED):
-            messages = without_keys(messages, tables.read(done), shop.MESSAGE_ID)
-        converted = tables.cache(with_computed_once(messages, **as_json).withColumn("reason", reason))
+
+    def transcode(tables: Transaction, messages: DataFrame) -> None:
+        converted = tables.cache(with_json(first_deliveries(tables, messages), registered_avro(job.source)))
         tables.append(TRANSCODED, converted.where("reason IS NULL"), files_by="topic")
         tables.append(UNTRANSCODED, converted.where("reason IS NOT NULL"))
-    return job.store.read(TRANSCODED)
+
+    return job.each_batch(job.source.stream(shop.AVRO_MESSAGES), transcode, TRANSCODED)
 
 
 def avro_to_json_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable Avro messages as JSON, each with the fields that its writer gave it."""
-    return transcode_to_json(Job.once(spark, data_dir)).drop("msg_time")
+    return start_transcoding(Job.once(spark, data_dir)).finish().drop("msg_time")

@@ -42,6 +42,17 @@ def start_positions(messages: DataFrame, commits: DataFrame, start: str) -> Data
     )
 
 
+def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each message once for every group that starts at or before it, with that group's position.
+
+    What all groups have read is left out first, so only the unread part of a topic is searched for copies.
+    """
+    starts = positions.selectExpr("topic AS start_topic", "partition_no AS start_partition", "start_offset")
+    is_ahead = F.expr("topic = start_topic AND partition_no = start_partition AND msg_offset >= start_offset")
+    needed = messages.join(starts, is_ahead, "left_semi")
+    return needed.distinct().join(positions, _PARTITION).where("msg_offset >= start_offset")
+
+
 def resume_groups(job: Job, start: str = "group-offsets") -> DataFrame:
     """Deliver to each reader group the messages that it has not read, and return all deliveries so far.
 
@@ -51,7 +62,7 @@ def resume_groups(job: Job, start: str = "group-offsets") -> DataFrame:
     with job.store.transaction() as tables:
         commits = job.source.read(shop.OFFSET_COMMITS).unionByName(tables.read(shop.OFFSET_COMMITS))
         positions = materialize(start_positions(messages, commits, start))
-        tables.append(DELIVERIES, messages.distinct().join(positions, _PARTITION).where("msg_offset >= start_offset"))
+        tables.append(DELIVERIES, unread_messages(messages, positions))
         commit_time = F.greatest(clock_time(), F.col("commit_time") + interval(MICROSECOND))
         reached = positions.withColumns({"next_offset": F.col("end_offset"), "commit_time": commit_time})
         tables.append(shop.OFFSET_COMMITS, reached)
@@ -72,9 +83,7 @@ def group_lags(messages: DataFrame, commits: DataFrame) -> DataFrame:
     envelopes = messages.select(*shop.MESSAGE_ID, "msg_time")
     positions = materialize(start_positions(envelopes, commits, "group-offsets"))
     unread = (
-        envelopes.distinct()
-        .join(positions, _PARTITION)
-        .where("msg_offset >= start_offset")
+        unread_messages(envelopes, positions)
         .groupBy("group_name", *_PARTITION)
         .agg(F.count("*").alias("unread"), millis_between(F.min("msg_time"), F.max("msg_time")).alias("lag_ms"))
     )

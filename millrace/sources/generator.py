@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from millrace.functions.times import MILLISECOND, from_instant, interval
 from millrace.schemas import Table
 from millrace.shop import PAGEVIEWS
+from millrace.sources.tables import Source
 
 BROWSERS = ("chrome", "firefox", "safari")
 
 
 @dataclass(frozen=True)
-class GeneratedPageviews:
+class GeneratedPageviews(Source):
     """A source whose ``pageviews`` arrive at ``rows_per_second``, each 1 to 5 seconds after it happened.
 
     As a stream it follows the clock and never ends. As a table it covers ``seconds`` from ``start``.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import clock_time
@@ -24,12 +25,16 @@ class Source(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's present content."""
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """The same with the columns that it really has, so that they can be checked. ``read`` fills gaps with null."""
+        return self.read(table)
+
     def stream(self, table: Table) -> DataFrame:
         """The table from its start, and whatever is added to it."""
 
 
 @dataclass(frozen=True)
-class ParquetTables:
+class ParquetTables(Source):
     """Tables stored as ``<folder>/<name>.parquet``, each one file or a folder that files are added to."""
 
     spark: SparkSession
@@ -43,6 +48,14 @@ class ParquetTables:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self._path(table).pattern)
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self._path(table).pattern, mergeSchema=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return table.empty(self.spark)
+
     def stream(self, table: Table) -> DataFrame:
         path = self._path(table)
         if not path.exists():
@@ -58,7 +71,7 @@ class ParquetTables:
 
 
 @dataclass(frozen=True)
-class ClockStamped:
+class ClockStamped(Source):
     """Another source with true processing time: ``proc_time`` is when the job reads a row, not when it was recorded.
 
     Spark reads the clock once per micro-batch, so the trigger interval should not be longer than a window.
@@ -77,6 +90,9 @@ class ClockStamped:
     def read(self, table: Table) -> DataFrame:
         return _stamp(self.source.read(table))
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        return _stamp(self.source.read_as_stored(table))
+
     def stream(self, table: Table) -> DataFrame:
         return _stamp(self.source.stream(table))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,6 +21,7 @@ from millrace.storage.store import Store
 
 # ``origin_id`` is an optional header that names the row a message was made from.
 MESSAGES = Table("messages", f"{shop.MESSAGE_COLUMNS}, origin_id bigint")
+_MAX_PUBLISHING_TASKS = 2**21
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,20 @@ def _check_partition(topic: Topic, partition: int | None) -> None:
         raise ValueError(f"{topic.name} has no partition {partition}")
 
 
+def _interleave(position: Column, lane: Column, lanes: int, complaint: str) -> Column:
+    """A unique number for each ``position`` in each of several lanes. A lane beyond these fails the job."""
+    return F.when(lane < lanes, position * lanes + lane).otherwise(F.raise_error(complaint))
+
+
+def _interleaved_row_no() -> Column:
+    """Number rows without a shuffle.
+
+    Spark's own row ids skip 2^33 numbers per task, so a wide cluster would run out of offsets within hours.
+    """
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    return _interleave(place_in_task, F.spark_partition_id(), _MAX_PUBLISHING_TASKS, "a publish has too many tasks")
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics kept as Parquet below ``folder``. A publish is all or nothing, and a repeated delivery is ignored.
@@ -94,7 +109,7 @@ class FolderTopics:
             envelope = {
                 "topic": F.lit(topic.name),
                 "partition_no": by_key if partition is None else F.lit(partition),
-                "msg_offset": F.monotonically_increasing_id() + log.marks.get("next_offset", 0),
+                "msg_offset": _interleaved_row_no() + log.marks.get("next_offset", 0),
                 "msg_time": clock_time(),
             }
             log.append(MESSAGES, _with_origin(messages).withColumns(envelope))
@@ -180,7 +195,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TopicTables:
+class TopicTables(Source):
     """The shop's tables decoded straight from their topics. Tables without a topic come from ``others``.
 
     A row's ``proc_time`` is its message's timestamp, so that a replay gives the same results.
@@ -209,8 +224,9 @@ class TopicTables:
         messages_of = self.topics.stream if streaming else self.topics.read
         if topic := shop.TOPIC_OF_TABLE.get(table):
             decoded = self.codec.decode(messages_of(topic), topic)
+            undeclared = f"{topic.name} has more than its {topic.partitions} declared partitions"
             computed = {
-                "msg_id": F.col("msg_offset") * topic.partitions + F.col("partition_no"),
+                "msg_id": _interleave(F.col("msg_offset"), F.col("partition_no"), topic.partitions, undeclared),
                 "proc_time": F.col("msg_time"),
             }
             rows = topic_rows(decoded, topic, "partition_no", "msg_offset", "msg_time")

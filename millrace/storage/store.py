@@ -155,11 +155,10 @@ class Snapshot:
 
     def _newest_rows(self, table: Table, segments: list[int]) -> DataFrame:
         """Each key's newest row. The oldest segment holds most rows and is only filtered, not sorted."""
-        oldest = self._read_segments(table, segments[:1])
-        if len(segments) == 1:
-            return oldest
-        changes = self._read_segments(table, segments[1:])
-        return without_keys(oldest, changes, table.key).unionByName(latest(changes, table.key, ["_commit_no"]))
+        if len(segments) == 1 or not table.key:
+            return self._read_segments(table, segments)
+        oldest, changes = self._read_segments(table, segments[:1]), self._read_segments(table, segments[1:])
+        return without_keys(oldest, changes, table.key).unionByName(_last_written(table, changes))
 
     def _read_segments(self, table: Table, segments: list[int]) -> DataFrame:
         paths = [self._segment_folder(table, number).pattern for number in segments]
@@ -212,12 +211,15 @@ class Transaction(Snapshot):
         self._add_segment(table, self._as_segment(table, rows, F.lit(False)), kept=[])
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or overwrite one row per key. The keys of rows that meet ``delete_where`` are deleted."""
+        """Insert or overwrite one row per key. The keys of rows that meet ``delete_where`` are deleted.
+
+        A table without a key only gains rows. Unlike appended ones, they can be replaced later.
+        """
         segments = self.manifest.segments.get(table.name, [])
         kept = self._segments_to_keep(table, segments)
         changes = self._as_segment(table, rows, F.lit(False) if delete_where is None else delete_where)
         if folded := segments[len(kept) :]:
-            changes = latest(changes.unionByName(self._read_segments(table, folded)), table.key, ["_commit_no"])
+            changes = _last_written(table, changes.unionByName(self._read_segments(table, folded)))
         self._add_segment(table, changes if kept else changes.where("NOT _deleted"), kept)
 
     def written(self, table: Table) -> DataFrame:
@@ -268,3 +270,7 @@ class Transaction(Snapshot):
             return super()._segment_folder(table, commit_no)
         self._writes[table.name].result()
         return self._staging / table.name
+
+
+def _last_written(table: Table, changes: DataFrame) -> DataFrame:
+    return latest(changes, table.key, ["_commit_no"]) if table.key else changes

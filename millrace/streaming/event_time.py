@@ -8,6 +8,7 @@ Only rows near the watermark are ever stored, so a backlog goes through at the s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -25,6 +26,8 @@ EVENT_TIME = "event_time"
 HELD_ROWS = "held_rows"
 LATE_ROWS = "late_rows"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EventTime:
@@ -80,15 +83,19 @@ def in_event_order(
     step: Callable[[Advance], None],
     result: Table | Result,
     window: timedelta | None = None,
+    every: timedelta | None = None,
     admit_late: bool = False,
     view: str | None = None,
 ) -> RunningJob:
-    """Call ``step`` for every micro-batch of the united ``streams``, with the watermark of the slowest.
+    """Call ``step`` on the micro-batches of the united ``streams``, with the watermark of the slowest.
 
     A row is late if the watermark had already passed its time or, given ``window``, the whole
     tumbling window around it. Late rows go to the job's ``late_rows`` table, or with ``admit_late``
     to the step like any other. Rows without a time are left out.
 
+    Given ``every``, which defaults to ``window``, the step is called only when the watermark enters a
+    new period of that length. Batches in between are added to the held rows without rewriting them.
+
     The watermark is declared to Spark, which shows it in the query's progress but does not hand it to
     ``foreachBatch``. The step's copy is therefore taken from the batch and committed with the output.
     """
@@ -98,6 +105,7 @@ def in_event_order(
     united = union_all(numbered).drop(EVENT_TIME)
     held = Table.like(HELD_ROWS, united.drop("_stream_no"))
     settled_at = time.column if window is None else last_moment(time.column, window)
+    every = every or window
 
     def advance(tables: Transaction, batch: DataFrame, ended: bool) -> None:
         if tables.marks.get("ended"):
@@ -111,6 +119,7 @@ def in_event_order(
 
         def look_at_batch() -> int | None:
             if _note_newest_times(newest, batch, time.column, late):
+                logger.warning("%s: rows came behind the watermark; see the table %s", job.name, LATE_ROWS)
                 tables.append(replace(held, name=LATE_ROWS), batch.where(late))
             return _greatest(*newest)
 
@@ -118,8 +127,12 @@ def in_event_order(
         newest_time = None if ended else look_at_batch()
         new = _greatest(old, _watermark(newest, time.delay, job.idle_after))
         tables.marks.update(watermark=new, ended=ended)
-        rows = held.conform(batch.where(~late)).unionByName(tables.read(held))
-        step(Advance(tables, rows, old, new, ended, look_at_batch if ended else lambda: newest_time))
+        arrived = held.conform(batch.where(~late))
+        if ended or every is None or _period(new, every) != _period(old, every):
+            rows = arrived.unionByName(tables.read(held))
+            step(Advance(tables, rows, old, new, ended, look_at_batch if ended else lambda: newest_time))
+        else:
+            tables.upsert(held, arrived)
 
     one_batch = job.takes_one_batch()
     running = job.each_batch(united, lambda tables, batch: advance(tables, batch, ended=one_batch), result, view)
@@ -152,6 +165,10 @@ def _watermark(newest: Sequence[int | None], delay: timedelta, idle_after: timed
     return None if reached is None else reached - micros(delay)
 
 
+def _period(watermark: int | None, length: timedelta) -> int | None:
+    return None if watermark is None else watermark // micros(length)
+
+
 def _greatest(*times: int | None) -> int | None:
     return max((time for time in times if time is not None), default=None)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,12 +15,10 @@ from threading import Event, Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.formats.codec import Codec
 from millrace.functions.times import MILLISECOND, SECOND
-from millrace.operators.changelog import upsert_changes
 from millrace.schemas import Table, Topic
 from millrace.session import is_local, shuffle_tasks
 from millrace.sources.tables import ParquetTables, Source
@@ -26,6 +26,7 @@ from millrace.sources.topics import Delivery, FolderTopics, Topics
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.store import Store, Transaction
+from millrace.streaming.upserts import upsert_batch
 
 Step = Callable[[Transaction, DataFrame], None]
 Result = Callable[[], DataFrame]
@@ -52,6 +53,8 @@ _LOCAL_SETTINGS = {
 }
 _starting = Lock()
 
+logger = logging.getLogger(__name__)
+
 
 class Mode(Enum):
     CONTINUOUS = "continuous"
@@ -90,6 +93,11 @@ class RunningJob:
         self.wait()
         return self.result()
 
+    def recently_dropped(self) -> int:
+        """How many rows Spark's own watermarks dropped in the latest batches. An aggregate counts them in groups."""
+        operators = (operator for progress in self.query.recentProgress for operator in progress.stateOperators)
+        return sum(operator.numRowsDroppedByWatermark for operator in operators)
+
 
 class Job:
     """Where one job reads and writes.
@@ -201,12 +209,7 @@ class Job:
         """
 
         def apply(tables: Transaction, changed: DataFrame) -> None:
-            if changelog:
-                changed = tables.cache(changed)
-                changes = upsert_changes(tables.lookup(table, changed), changed, table, delete_where)
-                changes = changes.withColumn("batch_id", F.lit(tables.marks["batch_id"]).cast("bigint"))
-                tables.append(Table.like(f"{table.name}_changes", changes), changes)
-            tables.upsert(table, changed, delete_where)
+            upsert_batch(tables, table, changed, delete_where, changelog)
 
         return self.each_batch(rows, apply, table, view, "update")
 
@@ -259,11 +262,13 @@ class Job:
                 return
             if backfill is not None and batch_id == 0:
                 batch = backfill.unionByName(batch)
+            began = time.monotonic()
             with in_batch:
                 with self.store.transaction() as tables:
                     tables.marks["batch_id"] = batch_id
                     step(tables, batch)
                 refresh_view()
+            logger.info("%s: committed batch %d in %.1f s", self.name, batch_id, time.monotonic() - began)
 
         refresh_view()
         return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(run_batch), read, in_batch)

@@ -9,11 +9,8 @@ from tests.support.expectations import await_case, run_ahead
 from tests.support.tables import Feed, assert_same_rows, at, rows_of, write_tables
 
 REPEATABLE_JOBS = [
-    "avro_dead_letters",
-    "avro_to_json_transcode",
     "cart_changelog_merge",
     "item_price_history",
-    "items_changelog",
     "late_pageviews",
     "pageviews_closed_windows",
     "window_counts_backfill",

@@ -33,6 +33,18 @@ def test_a_key_keeps_its_partition_and_later_messages_get_higher_offsets(spark,
     assert set({key: value for *_, key, value in sorted(messages)}.values()) == {b'{"name":"second"}'}
 
 
+def test_more_tasks_do_not_use_up_more_offsets(spark, topics):
+    one_row_per_task = spark.range(16, numPartitions=16).selectExpr("id", "'a' AS name")
+    topics.publish(TOPIC, JsonCodec().encode(one_row_per_task, TOPIC))
+    assert_same_rows(topics.read(TOPIC).select("msg_offset"), [(offset,) for offset in range(16)])
+
+
+def test_an_undeclared_partition_is_an_error_and_does_not_repeat_message_ids(spark, topics):
+    topics.publish(replace(TOPIC, partitions=4), brands(spark, "'a'"), partition=3)
+    with pytest.raises(SparkRuntimeException, match="more than its 3 declared partitions"):
+        TopicTables(topics, JsonCodec()).read(shop.BRANDS).collect()
+
+
 def test_all_messages_can_go_to_one_fixed_partition(spark, topics):
     topics.publish(TOPIC, brands(spark, "'a'"), partition=2)
     assert set(rows_of(topics.read(TOPIC).select("partition_no"))) == {(2,)}

@@ -38,6 +38,14 @@ def test_upserts_and_deletes_hold_while_old_segments_are_folded_and_removed(spar
     assert len(list(tmp_path.glob("*/commits/*/stock"))) <= 4
 
 
+def test_a_table_without_a_key_keeps_equal_rows_when_its_segments_are_folded(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 2)
+    for _ in range(4):
+        with store.transaction() as tables:
+            tables.upsert(LOG, frame(spark, LOG.ddl, [(1, 1)]))
+    assert_same_rows(store.read(LOG), [(1, 1)] * 4)
+
+
 def test_a_failed_transaction_changes_no_table_and_leaves_no_files(spark, store, tmp_path):
     append(store, (1, 1))
     with pytest.raises(RuntimeError), store.transaction() as tables:

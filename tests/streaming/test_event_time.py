@@ -11,6 +11,7 @@ from millrace.plans.carts.actions import start_cart_activity
 from millrace.plans.carts.changelog import start_cart_changelog
 from millrace.plans.enrichment.live import start_brand_join, start_enriched_view
 from millrace.plans.enrichment.settled import start_outer_enrichment
+from millrace.plans.items.history import start_item_changelog
 from millrace.plans.items.ordered_windows import start_ordered_windows
 from millrace.plans.pageviews.browsers import start_browser_switches
 from millrace.plans.pageviews.sessions import start_sessions
@@ -114,6 +115,27 @@ def test_a_closed_window_is_written_in_order(spark, feed):
     assert [row.id for path in files for row in spark.read.parquet(str(path)).collect()] == list(range(100))
 
 
+def test_the_rows_of_an_open_window_are_written_only_once_while_they_wait(spark, feed):
+    for number in range(4):
+        feed.add(shop.ALL_ITEMS, item(number, number))
+        start_ordered_windows(feed.job()).wait()
+    assert spark.read.parquet(f"{feed.target}/commits/*/{HELD_ROWS}").count() == 4
+    feed.add(shop.ALL_ITEMS, item(4, 600))
+    delivered = start_ordered_windows(feed.job()).finish()
+    assert_same_rows(delivered.select("id", "sort_no"), [(0, 1), (1, 2), (2, 3), (3, 4)])
+
+
+def test_a_late_revision_is_logged_only_if_it_is_the_newest_of_its_item(feed):
+    def revision(msg_id: int, item_id: int, name: str, second: int) -> tuple:
+        return msg_id, item_id, None, name, None, None, None, at(second)
+
+    feed.add(shop.ALL_ITEMS, revision(1, 1, "kite", 10), revision(2, 2, "mug", 30), revision(3, 3, "pen", 60))
+    start_item_changelog(feed.job()).wait()
+    feed.add(shop.ALL_ITEMS, revision(4, 1, "box kite", 20), revision(5, 2, "cup", 20))
+    changes = start_item_changelog(feed.job()).finish().select("op", "name")
+    assert_same_rows(changes, [("+I", "kite"), ("+I", "mug"), ("-U", "kite"), ("+U", "box kite")])
+
+
 def test_a_finished_job_cannot_be_resumed(feed):
     feed.add(shop.PAGEVIEWS, view(0))
     start_sessions(feed.job(Mode.FINAL)).wait()

@@ -6,6 +6,7 @@ from millrace import Job, Mode, shop
 from millrace.functions.times import MILLISECOND
 from millrace.plans.carts.actions import start_items_per_cart, start_merged_actions
 from millrace.plans.carts.state import start_cart_state
+from millrace.plans.enrichment.versioned import start_current_enrichment
 from millrace.plans.items.topic_views import start_json_items_view
 from millrace.plans.pageviews.counts import start_event_time_counts, start_floor_counts
 from millrace.plans.pageviews.wall_clock import start_wall_clock_counts
@@ -58,6 +59,20 @@ def test_an_aggregate_can_log_the_net_changes_of_each_batch(feed):
     assert_same_rows(changes, [(0, "+I", 3), (1, "-U", 3), (1, "+U", 2), (2, "-D", 2)])
 
 
+def test_a_join_retracts_its_rows_when_a_brand_is_renamed_or_lost(feed):
+    feed.add(shop.TAX_STATUS, (1, 1, None, None, at(0)))
+    feed.add(shop.UNENRICHED_ITEMS, (1, 5, None, "kite", None, 1, 1, at(0)))
+    for table, row in (
+        (shop.BRANDS, (1, 1, "Breeze", at(1))),
+        (shop.BRANDS, (2, 1, "Gale", at(2))),
+        (shop.UNENRICHED_ITEMS, (2, 5, None, "kite", None, 9, 1, at(3))),
+    ):
+        feed.add(table, row)
+        start_current_enrichment(feed.job(), changelog=True).wait()
+    changes = feed.job().store.read("enriched_items_changes").select("batch_id", "op", "brand_name")
+    assert_same_rows(changes, [(0, "+I", "Breeze"), (1, "-U", "Breeze"), (1, "+U", "Gale"), (2, "-D", "Gale")])
+
+
 def test_the_view_of_an_appended_table_grows_with_it(spark, feed):
     running = start_json_items_view(feed.job(Mode.CONTINUOUS, trigger_every=OFTEN), view="growing_items")
     try:
@@ -91,7 +106,7 @@ def test_a_watermark_drops_what_plain_grouping_still_counts(feed, tmp_path):
 
     assert_same_rows(plain, [(at(0), 2), (at(15), 1), (at(20), 3)])
     assert_same_rows(watermarked.finish(), [(at(0), 1), (at(15), 1), (at(20), 3)])
-    assert watermarked.query.lastProgress.stateOperators[0].numRowsDroppedByWatermark == 1
+    assert watermarked.recently_dropped() == 1
 
 
 def test_a_clock_window_closes_although_no_more_input_comes(feed):

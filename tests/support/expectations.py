@@ -8,11 +8,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from millrace import shop
 from millrace.catalog import CATALOG
 from millrace.plans import plain_sql
+from millrace.plans.messages import in_hex
+from millrace.plans.pageviews.audience import estimate_users
+from millrace.plans.pageviews.intake import summarize_archive
 from tests.support import brute_force, promises
 from tests.support.tables import assert_same_rows, read_tables, rows_of, run_sql
 
+# The last step of the queries that do not return their job's output as it is.
+PRESENTED_BY = {
+    "avro_dead_letters": lambda letters: letters.selectExpr(
+        *shop.MESSAGE_ID, "side", "reason", "hex(IF(side = 'key', msg_key, msg_value))"
+    ),
+    "avro_to_json_transcode": lambda messages: messages.drop("msg_time"),
+    "distinct_users_approx": estimate_users,
+    "enriched_items_publish": in_hex,
+    "merged_cart_messages": in_hex,
+    "pageviews_archive": summarize_archive,
+}
+
 
 def check_result(name: str, result: DataFrame, folder: Path) -> None:
     """Assert that ``result`` is what the query ``name`` should give for the tables in ``folder``."""
@@ -26,6 +42,11 @@ def check_result(name: str, result: DataFrame, folder: Path) -> None:
         getattr(promises, name)(rows_of(result), read_tables(folder))
 
 
+def check_job_result(name: str, output: DataFrame, folder: Path) -> None:
+    """Like :func:`check_result`, for the output of the query's resumable job."""
+    check_result(name, PRESENTED_BY[name](output) if name in PRESENTED_BY else output, folder)
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, scenario: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
     """Start ``scenario`` for the parameters of every selected test that uses the requesting fixture.

@@ -35,10 +35,10 @@ def test_every_job_is_listed_described_and_in_the_readme(run):
 
 
 def test_every_default_can_be_written_as_an_option():
-    for job in (entry.job for entry in CATALOG.values() if entry.job):
+    for job in (entry.entry_point for entry in CATALOG.values()):
         parsed = parse_options(job, [f"{name}={text}" for name, text in default_options(job).items()])
-        _, *options = inspect.signature(job).parameters.values()
-        assert parsed == {option.name: option.default for option in options}
+        parameters = inspect.signature(job).parameters
+        assert parsed == {name: parameters[name].default for name in parameters.keys() - {"job", "spark", "data_dir"}}
 
 
 def test_a_job_takes_options_and_its_tables_can_be_shown(run, feed):
@@ -55,6 +55,12 @@ def test_a_report_can_be_stored(run, feed):
     assert rows_of(feed.job().store.read("cart_unbacked_removals")) == [(7, 1, 1, at(0), 0, -1)]
 
 
+def test_a_report_takes_options(run, feed):
+    feed.add(shop.PAGEVIEWS, ("/a", "u", "safari", at(10), at(10)), ("/a", "u", "safari", at(6), at(11)))
+    run(f"run watermark_delay_sweep --input {feed.inputs} --target {feed.target} --set delay_seconds=3,4")
+    assert_same_rows(feed.job().store.read("watermark_delay_sweep"), [(3, 2, 1, 0.5), (4, 2, 0, 0.0)])
+
+
 def test_inserted_values_are_read_by_jobs_and_queries(spark, run, tmp_path):
     topics = f"--topics {tmp_path}/topics --format json"
     run(f"sql 'VALUES (7, 4711), (7, 2) AS t(cart_id, item_id)' --into item_added {topics} --target {tmp_path}/insert")
