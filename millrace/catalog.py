@@ -20,7 +20,7 @@ from millrace.plans.carts import (
     removals,
     state,
 )
-from millrace.plans.enrichment import bounds, lapses, live, settled, versioned
+from millrace.plans.enrichment import bounds, lapses, links, live, settled, versioned
 from millrace.plans.items import csv_loads, history, ordered_windows, publishing, topic_views
 from millrace.plans.pageviews import (
     audience,
@@ -33,7 +33,7 @@ from millrace.plans.pageviews import (
     sessions,
     wall_clock,
 )
-from millrace.plans.topics import frames, offsets, placement, router
+from millrace.plans.topics import fields, frames, offsets, placement, router, stalls
 from millrace.streaming.job import RunningJob
 
 
@@ -75,6 +75,7 @@ _ENTRIES = (
     Entry(topic_views.items_table_upsert, topic_views.start_items_table),
     Entry(bounds.enrichment_bound_sweep),
     Entry(lapses.tax_status_lapses),
+    Entry(links.dangling_ids),
     Entry(live.split_streams_publish, live.publish_split_streams),
     Entry(live.items_brand_interval_join, live.start_brand_join),
     Entry(live.enriched_items_view, live.start_enriched_view),
@@ -94,10 +95,12 @@ _ENTRIES = (
     Entry(affinity.item_affinity_groups),
     Entry(changelog.cart_changelog, changelog.start_cart_changelog),
     Entry(changelog.cart_changelog_merge, changelog.merge_cart_batches),
+    Entry(changelog.items_per_cart_changelog, changelog.start_count_changelog),
     Entry(demand.item_demand, demand.start_item_demand),
     Entry(demand.item_demand_history),
     Entry(pricing.cart_totals),
     Entry(pricing.cart_adds_priced),
+    Entry(pricing.price_change_exposure),
     Entry(recommendations.cart_recommendations, recommendations.train_recommender),
     Entry(removal_model.cart_removal_model, removal_model.train_removal_model),
     Entry(removals.cart_unbacked_removals),
@@ -133,6 +136,7 @@ _ENTRIES = (
     Entry(lateness.arrival_lag_quantiles),
     Entry(navigation.next_page_model, navigation.train_next_page_model),
     Entry(navigation.page_importance),
+    Entry(navigation.page_bounce_rates),
     Entry(popularity.top_urls_per_window, popularity.start_top_pages),
     Entry(popularity.pageview_spikes, popularity.start_spike_alerts),
     Entry(popularity.heavy_urls, popularity.start_heavy_pages),
@@ -141,11 +145,13 @@ _ENTRIES = (
     Entry(frames.frame_census),
     Entry(frames.avro_dead_letters, frames.start_dead_letters),
     Entry(frames.avro_to_json_transcode, frames.start_transcoding),
+    Entry(fields.json_field_audit),
     Entry(offsets.topic_resume, offsets.resume_groups),
     Entry(offsets.reader_group_lag),
     Entry(offsets.topic_offset_audit),
     Entry(placement.key_placement_audit),
     Entry(router.topic_router, router.start_router),
+    Entry(stalls.stream_stalls),
 )
 
 CATALOG = {entry.query.__name__: entry for entry in _ENTRIES}

@@ -33,6 +33,11 @@ class JsonCodec:
         return _with_record(keyed, "value", merged_types(topic.value_types for topic in topics))
 
 
+def sent_fields(payload: Column) -> Column:
+    """All top-level fields of a readable payload, declared or not, as a map to their text. A JSON null is null."""
+    return F.from_json(payload.cast("string"), "map<string,string>")
+
+
 def _written(record: Column | str, with_nulls: bool) -> Column:
     return F.to_json(record, {"ignoreNullFields": str(not with_nulls)}).cast("binary")
 

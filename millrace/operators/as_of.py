@@ -54,6 +54,14 @@ def version_in_force(
     return Timeline(events, key, values)
 
 
+def totals_so_far(rows: DataFrame, key: str, time: str, **totals: str) -> Timeline:
+    """Sums over the key's rows at or before a moment, each named with the column to sum; null without rows."""
+    events = rows.where(present(key, time)).select(
+        key, F.col(time).alias("_time"), F.lit(0).alias("_rank"), *totals.values()
+    )
+    return Timeline(events, key, {name: running_sum(column) for name, column in totals.items()})
+
+
 def totals_within(
     rows: DataFrame, key: str, time: str, totals: Mapping[timedelta, Mapping[str, Column]]
 ) -> Timeline:

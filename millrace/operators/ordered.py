@@ -156,9 +156,9 @@ class OrderedRows:
         return cls(cuts.apply(rows), by, order, cuts.applies, costly=sized_by is not None)
 
     @classmethod
-    def time_series(cls, rows: DataFrame, time: str) -> OrderedRows:
-        """Order a single series with one row per time window. Each day is a slice, so no sample is needed."""
-        return cls(rows.withColumn(SLICE, F.col(time).cast("date")), [], [time], is_cut=F.lit(True))
+    def time_series(cls, rows: DataFrame, time: str, by: Sequence[str] = ()) -> OrderedRows:
+        """Order one or a fixed few series with a row per time window. Each day is a slice, so no sample is needed."""
+        return cls(rows.withColumn(SLICE, F.col(time).cast("date")), by, [time], is_cut=F.lit(True))
 
     @property
     def rows(self) -> DataFrame:

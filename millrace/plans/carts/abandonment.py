@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import union_all
 from millrace.functions.times import MINUTE, interval, period_no, to_micros
 from millrace.operators.keyed import with_keys
-from millrace.plans.carts.deltas import ARRIVAL_TIME, BALANCES, LINE, delta_streams, line_balances, with_holding_changes
+from millrace.plans.carts.deltas import (
+    ARRIVAL_TIME,
+    BALANCES,
+    LINE,
+    delta_streams,
+    line_balances,
+    with_holding_changes,
+    with_period_balances,
+)
 from millrace.schemas import Table
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
@@ -32,7 +40,7 @@ def activity_spells(deltas: DataFrame, earlier_balances: DataFrame, idle: timede
     # Earlier balances have no period, so they sort first.
     steps = union_all([steps, earlier_balances.withColumnRenamed("balance", "net")])
     changes = (
-        with_holding_changes(steps, "period")
+        with_holding_changes(with_period_balances(steps, "period"))
         .groupBy("cart_id", "period")
         .agg(
             F.sum("lines_change").alias("lines_change"),

@@ -1,7 +1,8 @@
-"""How cart contents changed: delta by delta, or as the net effect of each hour."""
+"""How carts changed: delta by delta, or as the net effect of each hour."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,62 +13,77 @@ from millrace.functions.columns import union_all
 from millrace.functions.times import HOUR, from_micros, micros, period_no
 from millrace.operators.changelog import change_rows
 from millrace.operators.ordered import OrderedRows, running_sum
-from millrace.plans.carts.deltas import ARRIVAL_TIME, DELTA_ORDER, LINE, book_balances, cart_deltas, delta_streams
+from millrace.plans.carts.deltas import (
+    ARRIVAL_TIME,
+    BALANCES,
+    DELTA_ORDER,
+    LINE,
+    cart_deltas,
+    delta_streams,
+    with_period_balances,
+)
 from millrace.plans.carts.state import CART_STATE
 from millrace.schemas import Table
 from millrace.storage.scratch import materialize
+from millrace.storage.store import Snapshot
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, Mode, RunningJob
 from millrace.streaming.totals import add_to_totals
 
-CART_CHANGES = Table(
-    "cart_changes", f"{shop.LINE_COLUMNS}, delta_no bigint, op string, quantity bigint, proc_time timestamp_ntz"
-)
+_CHANGE_COLUMNS = "delta_no bigint, op string, quantity bigint, proc_time timestamp_ntz"
+
+CART_CHANGES = Table("cart_changes", f"{shop.LINE_COLUMNS}, {_CHANGE_COLUMNS}")
 LINE_PROGRESS = Table("line_progress", f"{shop.LINE_COLUMNS}, deltas bigint, balance bigint", key=LINE)
+COUNT_CHANGES = Table("count_changes", f"cart_id bigint, {_CHANGE_COLUMNS}")
+CART_PROGRESS = Table("cart_progress", "cart_id bigint, deltas bigint, balance bigint", key=("cart_id",))
 NET_CHANGES = Table(
     "net_changes",
     f"batch_start timestamp_ntz, {shop.LINE_COLUMNS}, change_kind string, old_quantity bigint, new_quantity bigint",
 )
 
 
-def delta_changes(deltas: DataFrame, progress: DataFrame | None = None) -> DataFrame:
-    """The changelog operations that each delta causes in the table of held lines.
+def delta_changes(deltas: DataFrame, key: Sequence[str], progress: DataFrame | None = None) -> DataFrame:
+    """The changelog operations that each delta causes in a table of the positive sums per ``key``.
 
-    ``progress`` gives the number of ``deltas`` and the ``balance`` that lines had reached before.
-    Such a row has no time, so it sorts first and seeds the line's running sums.
+    ``progress`` gives the number of ``deltas`` and the ``balance`` that keys had reached before.
+    Such a row has no time, so it sorts first and seeds the key's running sums.
     """
     steps = deltas.withColumn("deltas", F.lit(1))
     if progress is not None:
         steps = union_all([steps, progress.withColumnRenamed("balance", "delta")])
-    ordered = OrderedRows.of(steps, LINE, DELTA_ORDER, sized_by=None if progress is None else deltas)
+    ordered = OrderedRows.of(steps, key, DELTA_ORDER, sized_by=None if progress is None else deltas)
     replayed = ordered.scan(delta_no=running_sum("deltas"), balance=running_sum("delta")).where("proc_time IS NOT NULL")
 
     def shown(balance: Column) -> Column:
         return F.when(balance > 0, F.struct(balance.alias("quantity")))
 
     before, after = shown(F.col("balance") - F.col("delta")), shown(F.col("balance"))
-    return change_rows(replayed.rows, [*LINE, "delta_no", "proc_time"], before, after)
-
-
-def start_cart_changelog(job: Job, wait_for_order: bool = True) -> RunningJob:
-    """Append each delta's changes as soon as both streams have passed its time, which fixes its place in the order.
+    return change_rows(replayed.rows, [*key, "delta_no", "proc_time"], before, after)
 
-    A delta that comes even later is applied when it arrives, so the changelog always adds up to the cart state.
-    Without ``wait_for_order`` every delta is, and only the deltas of one micro-batch are put in order.
-    """
 
+def _start_changelog(
+    job: Job, streams: Sequence[DataFrame], log: Table, progress: Table, wait_for_order: bool
+) -> RunningJob:
     def log_changes(advance: Advance) -> None:
         tables, settled = advance.tables, advance.passed("proc_time") if wait_for_order else F.lit(True)
         deltas = advance.rows.where(settled)
-        steps = deltas.groupBy(*LINE).agg(F.count("*").alias("deltas"), F.sum("delta").alias("balance"))
-        progress = tables.lookup(LINE_PROGRESS, steps) if tables.holds(LINE_PROGRESS) else None
-        tables.append(CART_CHANGES, delta_changes(deltas, progress))
+        steps = deltas.groupBy(*progress.key).agg(F.count("*").alias("deltas"), F.sum("delta").alias("balance"))
+        reached = tables.lookup(progress, steps) if tables.holds(progress) else None
+        tables.append(log, delta_changes(deltas, progress.key, reached))
         advance.hold(advance.rows.where(~settled))
         if not advance.ended:
-            add_to_totals(tables, LINE_PROGRESS, steps)
+            add_to_totals(tables, progress, steps)
+
+    return in_event_order(job, streams, ARRIVAL_TIME, log_changes, log, admit_late=True)
+
+
+def start_cart_changelog(job: Job, wait_for_order: bool = True) -> RunningJob:
+    """Append each delta's changes as soon as both streams have passed its time, which fixes its place in the order.
 
-    streams = delta_streams(job.source.stream)
-    return in_event_order(job, streams, ARRIVAL_TIME, log_changes, CART_CHANGES, admit_late=True)
+    A delta that comes even later is applied when it arrives, so the changelog always adds up to the cart state.
+    Without ``wait_for_order`` every delta is, and only the deltas of one micro-batch are put in order.
+    """
+    return _start_changelog(job, delta_streams(job.source.stream), CART_CHANGES, LINE_PROGRESS, wait_for_order)
 
 
 def cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +91,58 @@ def cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_cart_changelog(Job.once(spark, data_dir)).finish()
 
 
+def start_count_changelog(job: Job) -> RunningJob:
+    """Append at once how each add changes its cart's number of adds, which is logged as ``quantity``.
+
+    A cart's first add is an insert. Each later one retracts the old number and asserts the new.
+    """
+    adds, _ = delta_streams(job.source.stream)
+    return _start_changelog(job, [adds.drop("item_id")], COUNT_CHANGES, CART_PROGRESS, wait_for_order=False)
+
+
+def items_per_cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running number of adds per cart as inserts and updates with retractions, one change per add."""
+    return start_count_changelog(Job.once(spark, data_dir)).finish()
+
+
+def balances_per_period(deltas: DataFrame, stored: Snapshot, length: timedelta) -> DataFrame:
+    """For each line and ``period`` with a delta: its ``balance`` and ``quantity`` at the end, and its ``old_quantity``.
+
+    All periods are worked out in one pass, so the ``stored`` balances are read once however long the backlog is.
+    """
+    nets = deltas.groupBy(*LINE, period_no("proc_time", length).alias("period")).agg(F.sum("delta").alias("net"))
+    # Earlier balances have no period, so they sort first.
+    earlier = stored.lookup(BALANCES, nets).withColumnRenamed("balance", "net")
+    steps = with_period_balances(union_all([nets, earlier]), "period").where("period IS NOT NULL")
+    return steps.selectExpr(
+        *LINE, "period", "balance", "greatest(balance, 0) AS quantity", "greatest(balance - net, 0) AS old_quantity"
+    )
+
+
 def merge_cart_batches(job: Job, length: timedelta = HOUR) -> DataFrame:
     """Merge the deltas into the stored cart state one period at a time, and return all periods' net changes.
 
     Each period is one commit, and a run starts behind the last committed one. The newest period may
     still grow, so only a final run applies it.
     """
-    applied_until = job.store.snapshot().marks.get("applied_until")
-    deltas = cart_deltas(job.source.read)
-    if applied_until is not None:
-        deltas = deltas.where(F.col("proc_time") >= from_micros(applied_until))
-    nets = deltas.groupBy(*LINE, period_no("proc_time", length).alias("period")).agg(F.sum("delta").alias("balance"))
-    nets = materialize(nets, partition_by="period")
-    periods = sorted(row.period for row in nets.select("period").distinct().collect())
+    stored, deltas = job.store.snapshot(), cart_deltas(job.source.read)
+    if "applied_until" in stored.marks:
+        deltas = deltas.where(F.col("proc_time") >= from_micros(stored.marks["applied_until"]))
+    balances = materialize(balances_per_period(deltas, stored, length), partition_by="period")
+    periods = sorted(row.period for row in balances.select("period").distinct().collect())
     change_kind = F.expr("CASE WHEN old_quantity = 0 THEN 'insert' WHEN quantity = 0 THEN 'delete' ELSE 'update' END")
 
     for period in periods if job.mode is Mode.FINAL else periods[:-1]:
+        batch = balances.where(F.col("period") == period)
+        changed = batch.where("quantity != old_quantity")
+        report = {
+            "batch_start": from_micros(period * micros(length)),
+            "change_kind": change_kind,
+            "new_quantity": F.col("quantity"),
+        }
         with job.store.transaction() as tables:
-            changed = book_balances(tables, nets.where(F.col("period") == period))
+            tables.upsert(BALANCES, batch, delete_where=F.col("balance") == 0)
             tables.upsert(CART_STATE, changed, delete_where=F.col("quantity") == 0)
-            report = {
-                "batch_start": from_micros(period * micros(length)),
-                "change_kind": change_kind,
-                "new_quantity": F.col("quantity"),
-            }
             tables.append(NET_CHANGES, changed.withColumns(report))
             tables.marks["applied_until"] = (period + 1) * micros(length)
     return job.store.read(NET_CHANGES)

@@ -63,15 +63,21 @@ def book_balances(tables: Transaction, changes: DataFrame) -> DataFrame:
     return shown.where("quantity != old_quantity")
 
 
-def with_holding_changes(steps: DataFrame, period: str) -> DataFrame:
-    """Given one row per line and ``period`` with its ``net`` delta, add how the period changed what is held.
+def with_holding_changes(steps: DataFrame) -> DataFrame:
+    """Given steps of lines, each with its ``net`` delta and the ``balance`` after it, add how they change what is held.
 
-    ``lines_change`` is 1 if the line appeared and -1 if it vanished; ``units_change`` is the change in
-    its quantity. A line has one row per period however busy it is, so a plain window is safe.
+    ``lines_change`` is 1 if the line appeared and -1 if it vanished; ``units_change`` is the change in its quantity.
     """
-    balance = F.sum("net").over(Window.partitionBy(*LINE).orderBy(period))
-    return steps.withColumn("balance", balance).selectExpr(
+    return steps.selectExpr(
         "*",
         "int(balance > 0) - int(balance - net > 0) AS lines_change",
         "greatest(balance, 0) - greatest(balance - net, 0) AS units_change",
     )
+
+
+def with_period_balances(steps: DataFrame, period: str) -> DataFrame:
+    """Given one row per line and ``period`` with its ``net`` delta, add the ``balance`` at the period's end.
+
+    A line has one row per period however busy it is, so a plain window is safe.
+    """
+    return steps.withColumn("balance", F.sum("net").over(Window.partitionBy(*LINE).orderBy(period)))

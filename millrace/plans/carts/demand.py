@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from millrace.functions.times import MINUTE
 from millrace.operators.keyed import with_keys
 from millrace.operators.windows import tumble
-from millrace.plans.carts.deltas import LINE, book_balances, cart_deltas, line_balances, with_holding_changes
+from millrace.plans.carts.deltas import (
+    LINE,
+    book_balances,
+    cart_deltas,
+    line_balances,
+    with_holding_changes,
+    with_period_balances,
+)
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
@@ -68,7 +75,7 @@ def demand_per_window(deltas: DataFrame, size: timedelta) -> DataFrame:
     """
     steps = tumble(size).aggregate(deltas, "proc_time", F.sum("delta").alias("net"), by=LINE)
     changes = (
-        with_holding_changes(steps, "window_end")
+        with_holding_changes(with_period_balances(steps, "window_end"))
         .groupBy("item_id", "window_end")
         .agg(F.sum("lines_change").alias("carts"), F.sum("units_change").alias("units"))
     )

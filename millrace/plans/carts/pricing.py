@@ -1,4 +1,4 @@
-"""What carts are worth, at today's prices or at those of the moment of adding."""
+"""What carts are worth, today or at the moment of adding, and what a change of price does to them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.operators.as_of import as_of_join, version_in_force
+from millrace.operators.as_of import as_of_join, totals_so_far, version_in_force
 from millrace.operators.keyed import latest, lookup_join
-from millrace.plans.carts.deltas import cart_deltas, held_lines
+from millrace.operators.ordered import OrderedRows, running_sum
+from millrace.plans.carts.deltas import DELTA_ORDER, LINE, cart_deltas, held_lines, with_holding_changes
+from millrace.plans.items.history import price_versions
 from millrace.sources.tables import ParquetTables
+from millrace.storage.scratch import materialize
 
 
 def value_carts(lines: DataFrame, items: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -54,3 +57,29 @@ def cart_adds_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart addition with the item's price then and now."""
     source = ParquetTables(spark, data_dir)
     return price_adds(source.read(shop.ITEM_ADDED), source.read(shop.ALL_ITEMS))
+
+
+def exposure_at_price_changes(items: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Each change of an item's price, with the carts that held the item at that moment and the change in their value.
+
+    A change is never paired with its carts: it reads the running totals of what all carts hold of the item.
+    ``value_change`` is null if either price is.
+    """
+    versions = price_versions(items).where("version_no > 1")
+    changes = versions.selectExpr("id AS item_id", "valid_from AS changed_at", "old_price", "price AS new_price")
+    replayed = OrderedRows.of(deltas, LINE, DELTA_ORDER).scan(balance=running_sum("delta")).rows
+    steps = with_holding_changes(replayed.withColumnRenamed("delta", "net")).where("units_change != 0")
+    shifts = materialize(steps.select("item_id", "proc_time", "lines_change", "units_change"))
+    holdings = totals_so_far(shifts, "item_id", "proc_time", carts="lines_change", units="units_change")
+    return as_of_join(materialize(changes), "changed_at", holdings).selectExpr(
+        *changes.columns,
+        "coalesce(carts, 0) AS carts_holding",
+        "coalesce(units, 0) AS units_held",
+        "CAST(coalesce(units, 0) * (new_price - old_price) AS decimal(38,2)) AS value_change",
+    )
+
+
+def price_change_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change with the carts that it caught holding the item, and what honouring the old price costs."""
+    source = ParquetTables(spark, data_dir)
+    return exposure_at_price_changes(source.read(shop.ALL_ITEMS), cart_deltas(source.read, identified=True))

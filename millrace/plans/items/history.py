@@ -81,7 +81,12 @@ def price_versions(items: DataFrame) -> DataFrame:
         .scan(version_no=position(), next_version=following("proc_time"))
     )
     return versions.rows.selectExpr(
-        "id", "version_no", "price", "proc_time AS valid_from", "next_version.proc_time AS valid_to"
+        "id",
+        "version_no",
+        "price",
+        "row_before.price AS old_price",
+        "proc_time AS valid_from",
+        "next_version.proc_time AS valid_to",
     )
 
 

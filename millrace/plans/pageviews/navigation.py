@@ -1,4 +1,4 @@
-"""How visitors move from page to page: where they go next, and where they end up in the long run."""
+"""How visitors move from page to page: where they come and go, what they see next, and where they end up."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from millrace.functions.columns import present
 from millrace.functions.times import MINUTE, interval
 from millrace.operators.graph import page_rank
 from millrace.operators.keyed import lookup_join, top_per_group
-from millrace.operators.ordered import OrderedRows, following
+from millrace.operators.ordered import OrderedRows, following, previous
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
 from millrace.storage.scratch import materialize
@@ -22,13 +22,40 @@ NEXT_PAGES = Table("next_pages", "url string, rank_no int, next_url string, move
 MOVE_GAP = 10 * MINUTE
 
 
+def _trails(views: DataFrame) -> OrderedRows:
+    """Each user's views of known pages, in the order in which they happened."""
+    complete = views.where(present("user_id", "url", "ts")).select("user_id", "ts", "proc_time", "url")
+    return OrderedRows.of(complete, ["user_id"], ["ts", "proc_time", "url"])
+
+
+def entries_and_exits(views: DataFrame, gap: timedelta) -> DataFrame:
+    """Per page, the visits that began there, ended there, or *bounced* by doing both with a single view.
+
+    A visit ends with a pause of more than ``gap``, or with the input.
+    """
+    placed = _trails(views).scan(before=previous("ts"), next=following("ts")).rows
+    enters = F.coalesce(F.col("ts") - F.col("before.ts") > interval(gap), F.lit(True))
+    leaves = F.coalesce(F.col("next.ts") - F.col("ts") > interval(gap), F.lit(True))
+    pages = placed.groupBy("url").agg(
+        F.count("*").alias("view_count"),
+        F.count_if(enters).alias("entries"),
+        F.count_if(leaves).alias("exits"),
+        F.count_if(enters & leaves).alias("bounces"),
+    )
+    return pages.withColumn("bounce_rate", F.try_divide("bounces", "entries"))
+
+
+def page_bounce_rates(spark: SparkSession, data_dir: str, *, gap: timedelta = MOVE_GAP) -> DataFrame:
+    """How many visits begin and end on each page, and the share of its landings that go no further."""
+    return entries_and_exits(read_table(spark, data_dir, shop.PAGEVIEWS), gap)
+
+
 def count_moves(views: DataFrame, gap: timedelta) -> DataFrame:
     """How often a user's view of ``url`` was directly followed by one of ``next_url`` at most ``gap`` later.
 
     Views that nothing follows in time are counted under a null ``next_url``, so every page occurs.
     """
-    complete = views.where(present("user_id", "url", "ts")).select("user_id", "ts", "proc_time", "url")
-    paired = OrderedRows.of(complete, ["user_id"], ["ts", "proc_time", "url"]).scan(next=following("ts", "url")).rows
+    paired = _trails(views).scan(next=following("ts", "url")).rows
     next_url = F.when(F.col("next.ts") - F.col("ts") <= interval(gap), F.col("next.url"))
     return materialize(paired.groupBy("url", next_url.alias("next_url")).agg(F.count("*").alias("move_count")))
 

@@ -138,6 +138,24 @@ def topic_router(tables: Tables) -> Iterable[tuple]:
             yield *place, "bad_value" if isinstance(read_json_object(value), str) else "routed"
 
 
+def json_field_audit(tables: Tables) -> Iterable[tuple]:
+    def status(record: dict, field: str, kind: str | None) -> str:
+        if kind is None:
+            return "undeclared"
+        if record.get(field) is None:
+            return "null" if field in record else "missing"
+        return "unfit" if as_declared(record[field], kind) is None else "ok"
+
+    topics, times = {topic.name: topic for topic in shop.SOURCE_TOPICS}, defaultdict(list)
+    for name, _, _, time, key, value in set(tables[shop.JSON_MESSAGES]):
+        if topic := topics.get(name):
+            for side, payload, types in (("key", key, topic.key_types), ("value", value, topic.value_types)):
+                if isinstance(record := read_json_object(payload or b""), dict):
+                    for field in record.keys() | types.keys():
+                        times[name, side, field, status(record, field, types.get(field))].append(time)
+    return ((*group, len(seen), min(seen), max(seen)) for group, seen in times.items())
+
+
 def cart_hold_times(tables: Tables) -> Iterable[tuple]:
     deltas = [
         (time, is_removal, cart, item)
