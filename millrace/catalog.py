@@ -83,7 +83,7 @@ _ENTRIES = (
     Entry(settled.enriched_items_outer, settled.start_outer_enrichment),
     Entry(settled.brand_window_prices, settled.start_brand_prices),
     Entry(settled.enriched_items_from_messages, settled.start_enrichment_from_messages),
-    Entry(versioned.enriched_items_as_of),
+    Entry(versioned.enriched_items_as_of, versioned.start_as_of_enrichment),
     Entry(versioned.enriched_items_current, versioned.start_current_enrichment),
     Entry(abandonment.abandoned_carts, abandonment.start_abandoned_carts),
     Entry(actions.cart_deltas_publish, actions.publish_cart_deltas),
@@ -111,12 +111,12 @@ _ENTRIES = (
     Entry(state.cart_state_from_messages, state.start_cart_state_from_messages),
     Entry(state.cart_multi_sink, state.start_cart_tables),
     Entry(audience.active_users_hop, audience.start_active_users),
-    Entry(audience.active_users_cumulate),
-    Entry(audience.user_rolling_rate),
+    Entry(audience.active_users_cumulate, audience.start_users_so_far),
+    Entry(audience.user_rolling_rate, audience.start_rolling_rates),
     Entry(audience.distinct_users_approx, audience.start_user_sketches),
     Entry(browsers.browser_switch_stream, browsers.start_browser_switches),
     Entry(browsers.browser_switch_replay),
-    Entry(browsers.browser_switch_rates),
+    Entry(browsers.browser_switch_rates, browsers.start_switch_rates),
     Entry(browsers.browser_runs),
     Entry(counts.pageviews_event_tumble, counts.start_event_time_counts),
     Entry(counts.pageviews_floor_count, counts.start_floor_counts),
@@ -133,7 +133,7 @@ _ENTRIES = (
     Entry(lateness.watermark_delay_sweep),
     Entry(lateness.window_counts_backfill, lateness.backfill_page_counts),
     Entry(lateness.pageviews_time_domains),
-    Entry(lateness.arrival_lag_quantiles),
+    Entry(lateness.arrival_lag_quantiles, lateness.start_lag_quantiles),
     Entry(navigation.next_page_model, navigation.train_next_page_model),
     Entry(navigation.page_importance),
     Entry(navigation.page_bounce_rates),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,18 @@ from millrace import shop
 from millrace.functions.columns import present, union_all
 from millrace.operators.as_of import as_of_join, version_in_force
 from millrace.operators.keyed import latest, lookup_join, with_keys
+from millrace.plans.enrichment.live import ARRIVAL_SLACK
 from millrace.plans.enrichment.sides import SIDE_TABLES, Sides
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
+from millrace.streaming.event_time import Advance, EventTime, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.upserts import upsert_batch
 
+ENRICHED_AS_OF = Table(
+    "enriched_as_of", f"msg_id bigint, {shop.ENRICHED_COLUMNS}, brand_msg_id bigint, tax_msg_id bigint"
+)
 CURRENT_ENRICHED = Table("enriched_items", shop.ENRICHED_COLUMNS, key=("id",))
 _CURRENT_ROWS = {table: Table(f"current_{table.name}", table.ddl, key=("id",)) for table in SIDE_TABLES}
 
@@ -44,6 +50,34 @@ def enrich_as_of(sides: Sides) -> DataFrame:
     )
 
 
+def start_as_of_enrichment(job: Job, slack: timedelta = ARRIVAL_SLACK) -> RunningJob:
+    """Append each item message with the brand and rates in force at its arrival, once all streams have passed that.
+
+    Of the versions behind the watermark only each key's latest is kept, since no later item can need another.
+    """
+
+    def enrich(advance: Advance) -> None:
+        tables, passed = advance.tables, advance.passed("proc_time")
+        items, brands, statuses = (
+            table.conform(advance.rows.where(passed & (F.col("stream") == table.name))) for table in SIDE_TABLES
+        )
+        brands = _carry_versions(tables, shop.BRANDS, brands, items.selectExpr("brand_id AS id"))
+        statuses = _carry_versions(tables, shop.TAX_STATUS, statuses, items.selectExpr("tax_status_id AS id"))
+        tables.append(ENRICHED_AS_OF, enrich_as_of(Sides.of(items, brands, statuses)))
+        advance.hold(advance.rows.where(~passed))
+
+    streams = [job.source.stream(table).withColumn("stream", F.lit(table.name)) for table in SIDE_TABLES]
+    return in_event_order(job, streams, EventTime("proc_time", slack), enrich, ENRICHED_AS_OF)
+
+
+def _carry_versions(tables: Transaction, table: Table, settled: DataFrame, needed: DataFrame) -> DataFrame:
+    """Store the latest ``settled`` versions. Returns all of those, and the versions before them of the ``needed`` ids."""
+    stored = _CURRENT_ROWS[table]
+    earlier = tables.cache(tables.lookup(stored, needed.distinct()))
+    tables.upsert(stored, latest(settled.where(present("id")), ["id"], shop.REVISION_ORDER))
+    return earlier.unionByName(settled)
+
+
 def enriched_items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item message with the brand name and tax rates in force at its arrival."""
     return enrich_as_of(Sides.open(ParquetTables(spark, data_dir).read))

@@ -30,6 +30,10 @@ from millrace.streaming.event_time import EVENT_TIME, Advance, EventTime, in_eve
 from millrace.streaming.job import Job, RunningJob
 
 ACTIVE_USERS = Table("active_users", "window_start timestamp_ntz, browser string, view_count bigint, user_count bigint")
+USERS_SO_FAR = Table(
+    "users_so_far", "window_start timestamp_ntz, window_end timestamp_ntz, cnt_url bigint, user_count bigint"
+)
+ROLLING_RATES = Table("rolling_rates", "user_id string, ts timestamp_ntz, view_count bigint, browser_count bigint")
 USER_SKETCHES = Table(
     "user_sketches", "window_start timestamp_ntz, view_count bigint, users binary", key=("window_start",)
 )
@@ -63,29 +67,57 @@ def active_users_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_active_users(Job.once(spark, data_dir)).finish()
 
 
-def users_so_far(views: DataFrame, step: timedelta, size: timedelta) -> DataFrame:
+def as_sightings(views: DataFrame) -> DataFrame:
+    """Each view as a *sighting*: a user who was there at ``ts``, with a number of ``views`` that had a url."""
+    return views.select("user_id", "ts", present("url").cast("bigint").alias("views"))
+
+
+def users_so_far(sightings: DataFrame, step: timedelta, size: timedelta) -> DataFrame:
     """Views with a url and exact distinct users in each cumulating window.
 
     A user counts from the step of their first view in the period. So views and newcomers are counted
     per step, and only those few figures are spread over the windows.
     """
-    first_views = tumble(size).aggregate(views.where(present("user_id")), "ts", F.min("ts").alias("ts"), by=["user_id"])
-    events = union_all([views.select("ts", "url"), first_views.select("ts", "user_id")])
-    steps = tumble(step).aggregate(events, "ts", F.count("url").alias("views"), F.count("user_id").alias("newcomers"))
+    known = sightings.where(present("user_id"))
+    first_views = tumble(size).aggregate(known, "ts", F.min("ts").alias("ts"), by=["user_id"])
+    events = union_all([sightings.select("ts", "views"), first_views.selectExpr("ts", "0L AS views", "user_id")])
+    steps = tumble(step).aggregate(events, "ts", F.sum("views").alias("views"), F.count("user_id").alias("newcomers"))
     totals = cumulate(step, size).aggregate(
         steps.selectExpr("window_start AS ts", "views", "newcomers"),
         "ts",
         F.sum("views").alias("cnt_url"),
         F.sum("newcomers").alias("user_count"),
     )
-    return totals.select("window_start", "window_end", "cnt_url", "user_count")
+    return totals.select(*USERS_SO_FAR.columns)
+
+
+def start_users_so_far(
+    job: Job, step: timedelta = MINUTE, size: timedelta = HOUR, delay: timedelta = WATERMARK_DELAY
+) -> RunningJob:
+    """Append a period's views and exact distinct users so far, at every ``step`` that the watermark passes.
+
+    Views behind the watermark count in all of the period's later windows alike, so they are held as one row per user.
+    """
+
+    def close_windows(advance: Advance) -> None:
+        just_closed = advance.just_passed(F.col("window_end") - interval(MICROSECOND))
+        advance.tables.append(USERS_SO_FAR, users_so_far(advance.rows, step, size).where(just_closed))
+        in_open_period = advance.rows.where(~advance.passed(last_moment("ts", size)))
+        behind = advance.passed("ts")
+        per_user = tumble(size).aggregate(
+            in_open_period.where(behind), "ts", F.min("ts").alias("ts"), F.sum("views").alias("views"), by=["user_id"]
+        )
+        advance.hold(union_all([in_open_period.where(~behind), per_user]))
+
+    sightings = as_sightings(job.source.stream(shop.PAGEVIEWS))
+    return in_event_order(job, [sightings], EventTime("ts", delay), close_windows, USERS_SO_FAR, size, every=step)
 
 
 def active_users_cumulate(
     spark: SparkSession, data_dir: str, *, step: timedelta = MINUTE, size: timedelta = HOUR
 ) -> DataFrame:
     """Views and exact distinct users so far in each hour, at every minute mark."""
-    return users_so_far(read_table(spark, data_dir, shop.PAGEVIEWS), step, size)
+    return users_so_far(as_sightings(read_table(spark, data_dir, shop.PAGEVIEWS)), step, size)
 
 
 def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
@@ -131,6 +163,18 @@ def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
     )
 
 
+def start_rolling_rates(job: Job, reach: timedelta = 10 * SECOND, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
+    """Append each view's rolling figures once the watermark has passed it. A view is held for ``reach`` longer."""
+
+    def rate_views(advance: Advance) -> None:
+        rates = rolling_rates(advance.rows.where(advance.passed("ts")), reach)
+        advance.tables.append(ROLLING_RATES, rates.where(advance.just_passed("ts")))
+        advance.hold(advance.rows.where(~advance.passed(F.col("ts") + interval(reach))))
+
+    views = job.source.stream(shop.PAGEVIEWS).where(present("user_id")).select("user_id", "browser", "ts")
+    return in_event_order(job, [views], EventTime("ts", delay), rate_views, ROLLING_RATES)
+
+
 def user_rolling_rate(spark: SparkSession, data_dir: str, *, reach: timedelta = 10 * SECOND) -> DataFrame:
     """Each user's views and browsers in the 10 seconds up to each view, to spot bots and shared accounts."""
     return rolling_rates(read_table(spark, data_dir, shop.PAGEVIEWS), reach)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present
-from millrace.functions.times import MINUTE, SECOND
+from millrace.functions.times import MINUTE, SECOND, last_moment
 from millrace.operators.lateness import mark_late_rows
 from millrace.operators.patterns import PairPattern, runs_of
 from millrace.operators.windows import tumble
@@ -23,6 +23,11 @@ from millrace.streaming.pair_matches import settled_matches
 SWITCHES = Table(
     "browser_switches", "user_id string, browser1 string, browser2 string, ts1 timestamp_ntz, ts2 timestamp_ntz"
 )
+UNCOUNTED_SWITCHES = Table("uncounted_switches", SWITCHES.ddl)
+SWITCH_RATES = Table(
+    "switch_rates",
+    "window_start timestamp_ntz, browser1 string, browser2 string, match_count bigint, user_count bigint",
+)
 
 
 def switch_pattern(within: timedelta = SECOND) -> PairPattern:
@@ -64,9 +69,8 @@ def browser_switch_replay(spark: SparkSession, data_dir: str, *, delay: timedelt
     return replay_switches(read_table(spark, data_dir, shop.PAGEVIEWS), delay)
 
 
-def switch_rates(views: DataFrame, size: timedelta) -> DataFrame:
+def switch_rates(switches: DataFrame, size: timedelta) -> DataFrame:
     """Switches and switching users per pair of browsers and window of the second view."""
-    switches = _as_switches(switch_pattern().matches(views.where(present("user_id", "ts"))))
     rates = tumble(size).aggregate(
         switches,
         "ts2",
@@ -74,12 +78,30 @@ def switch_rates(views: DataFrame, size: timedelta) -> DataFrame:
         F.count_distinct("user_id").alias("user_count"),
         by=["browser1", "browser2"],
     )
-    return rates.select("window_start", "browser1", "browser2", "match_count", "user_count")
+    return rates.select(*SWITCH_RATES.columns)
+
+
+def start_switch_rates(
+    job: Job, size: timedelta = MINUTE, within: timedelta = SECOND, delay: timedelta = WATERMARK_DELAY
+) -> RunningJob:
+    """Feed the browser switches into tumbling windows, and append each window's figures once it has closed."""
+    pattern = switch_pattern(within)
+
+    def close_windows(advance: Advance) -> None:
+        tables = advance.tables
+        switches = _as_switches(settled_matches(advance, pattern)).unionByName(tables.read(UNCOUNTED_SWITCHES))
+        closed = advance.passed(last_moment("ts2", size))
+        tables.append(SWITCH_RATES, switch_rates(switches.where(closed), size))
+        tables.replace(UNCOUNTED_SWITCHES, switches.where(~closed))
+
+    views = job.source.stream(shop.PAGEVIEWS).where(present("user_id")).drop("url")
+    return in_event_order(job, [views], EventTime("ts", delay), close_windows, SWITCH_RATES, every=size)
 
 
 def browser_switch_rates(spark: SparkSession, data_dir: str, *, size: timedelta = MINUTE) -> DataFrame:
     """Browser switches and affected users per minute and pair of browsers."""
-    return switch_rates(read_table(spark, data_dir, shop.PAGEVIEWS), size)
+    views = read_table(spark, data_dir, shop.PAGEVIEWS).where(present("user_id", "ts"))
+    return switch_rates(_as_switches(switch_pattern().matches(views)), size)
 
 
 def runs_by_browser(views: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from millrace.operators.keyed import join_by_key
 from millrace.operators.lateness import mark_late_rows
 from millrace.operators.ordered import OrderedRows, running_sum
 from millrace.operators.windows import tumble
-from millrace.plans.pageviews import WATERMARK_DELAY
+from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
-from millrace.streaming.job import Job, Mode
+from millrace.streaming.event_time import EVENT_TIME, EventTime
+from millrace.streaming.job import Job, Mode, RunningJob
 
 LATE_VIEWS = Table("late_pageviews", f"{shop.PAGEVIEWS.ddl}, watermark_ts timestamp_ntz, behind_ms bigint")
 CLOSED_WINDOWS = Table(
@@ -31,6 +32,11 @@ PAGE_COUNTS = Table(
     "window_start timestamp_ntz, url string, published_cnt bigint, cnt bigint, change_kind string",
     key=("window_start", "url"),
 )
+LAG_QUANTILES = Table(
+    "lag_quantiles",
+    "window_start timestamp_ntz, row_count bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint, max_ms bigint",
+    key=("window_start",),
+)
 
 
 def late_views(views: DataFrame, delay: timedelta) -> DataFrame:
@@ -159,15 +165,15 @@ def pageviews_time_domains(spark: SparkSession, data_dir: str, *, size: timedelt
     return compare_time_domains(read_table(spark, data_dir, shop.PAGEVIEWS), size)
 
 
-def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000) -> DataFrame:
-    """Median, tail and maximum of the delay from event to arrival, per window of arrival.
+def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000, time: str = "proc_time") -> DataFrame:
+    """Median, tail and maximum of the delay from event to arrival, per window of ``time``.
 
     The quantiles come from mergeable summaries and are off by at most ``1 / accuracy`` in rank.
     """
     lags = views.where(present("ts")).withColumn("lag_ms", millis_between("ts", "proc_time"))
     figures = tumble(size).aggregate(
         lags,
-        "proc_time",
+        time,
         F.count("*").alias("row_count"),
         F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy).alias("quantiles"),
         F.max("lag_ms").alias("max_ms"),
@@ -176,6 +182,12 @@ def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000) ->
     return figures.selectExpr("window_start", "row_count", *quantiles, "max_ms")
 
 
+def start_lag_quantiles(job: Job, size: timedelta = 10 * MINUTE, delay: timedelta = ARRIVAL_DELAY) -> RunningJob:
+    """Keep the delay figures of each window of arrival current. A window's state is one quantile summary."""
+    views = EventTime("proc_time", delay).declare(job.source.stream(shop.PAGEVIEWS))
+    return job.upsert(lag_quantiles(views, size, time=EVENT_TIME), LAG_QUANTILES)
+
+
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:
     """The median and tail of the arrival delay in each 10 minutes."""
     return lag_quantiles(read_table(spark, data_dir, shop.PAGEVIEWS), size)
