@@ -38,10 +38,20 @@ from millrace.streaming.job import RunningJob
 
 
 class Entry(NamedTuple):
-    """``query`` runs once over a folder of tables. ``job`` is the resumable form; a plain report has none."""
+    """``query`` runs once over a folder of tables. ``job`` is the resumable form; a plain report has none.
+
+    A report may instead have a ``live`` form: a stream that keeps the same result current.
+    """
 
     query: Query
     job: Callable[..., RunningJob | DataFrame] | None = None
+    live: Callable[..., RunningJob] | None = None
+
+    def as_stream(self) -> Entry | None:
+        """This entry as a streaming job, if it is one or has a live form."""
+        if self.live:
+            return Entry(self.query, self.live)
+        return self if self.kind == "stream" else None
 
     @property
     def entry_point(self) -> Callable[..., RunningJob | DataFrame]:
@@ -83,7 +93,7 @@ _ENTRIES = (
     Entry(settled.enriched_items_outer, settled.start_outer_enrichment),
     Entry(settled.brand_window_prices, settled.start_brand_prices),
     Entry(settled.enriched_items_from_messages, settled.start_enrichment_from_messages),
-    Entry(versioned.enriched_items_as_of, versioned.start_as_of_enrichment),
+    Entry(versioned.enriched_items_as_of, live=versioned.start_as_of_enrichment),
     Entry(versioned.enriched_items_current, versioned.start_current_enrichment),
     Entry(abandonment.abandoned_carts, abandonment.start_abandoned_carts),
     Entry(actions.cart_deltas_publish, actions.publish_cart_deltas),
@@ -97,13 +107,13 @@ _ENTRIES = (
     Entry(changelog.cart_changelog_merge, changelog.merge_cart_batches),
     Entry(changelog.items_per_cart_changelog, changelog.start_count_changelog),
     Entry(demand.item_demand, demand.start_item_demand),
-    Entry(demand.item_demand_history),
+    Entry(demand.item_demand_history, live=demand.start_demand_history),
     Entry(pricing.cart_totals),
     Entry(pricing.cart_adds_priced),
     Entry(pricing.price_change_exposure),
     Entry(recommendations.cart_recommendations, recommendations.train_recommender),
     Entry(removal_model.cart_removal_model, removal_model.train_removal_model),
-    Entry(removals.cart_unbacked_removals),
+    Entry(removals.cart_unbacked_removals, live=removals.start_unbacked_removals),
     Entry(removals.cart_hold_times),
     Entry(removals.cart_quick_undo, removals.start_quick_undos),
     Entry(state.cart_state, state.start_cart_state),
@@ -111,13 +121,13 @@ _ENTRIES = (
     Entry(state.cart_state_from_messages, state.start_cart_state_from_messages),
     Entry(state.cart_multi_sink, state.start_cart_tables),
     Entry(audience.active_users_hop, audience.start_active_users),
-    Entry(audience.active_users_cumulate, audience.start_users_so_far),
-    Entry(audience.user_rolling_rate, audience.start_rolling_rates),
+    Entry(audience.active_users_cumulate, live=audience.start_users_so_far),
+    Entry(audience.user_rolling_rate, live=audience.start_rolling_rates),
     Entry(audience.distinct_users_approx, audience.start_user_sketches),
     Entry(browsers.browser_switch_stream, browsers.start_browser_switches),
     Entry(browsers.browser_switch_replay),
-    Entry(browsers.browser_switch_rates, browsers.start_switch_rates),
-    Entry(browsers.browser_runs),
+    Entry(browsers.browser_switch_rates, live=browsers.start_switch_rates),
+    Entry(browsers.browser_runs, live=browsers.start_browser_runs),
     Entry(counts.pageviews_event_tumble, counts.start_event_time_counts),
     Entry(counts.pageviews_floor_count, counts.start_floor_counts),
     Entry(counts.pageviews_proc_tumble, counts.start_tumbling_counts),
@@ -133,7 +143,7 @@ _ENTRIES = (
     Entry(lateness.watermark_delay_sweep),
     Entry(lateness.window_counts_backfill, lateness.backfill_page_counts),
     Entry(lateness.pageviews_time_domains),
-    Entry(lateness.arrival_lag_quantiles, lateness.start_lag_quantiles),
+    Entry(lateness.arrival_lag_quantiles, live=lateness.start_lag_quantiles),
     Entry(navigation.next_page_model, navigation.train_next_page_model),
     Entry(navigation.page_importance),
     Entry(navigation.page_bounce_rates),

@@ -13,7 +13,7 @@ from threading import Thread
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import sql
-from millrace.catalog import CATALOG
+from millrace.catalog import CATALOG, Entry
 from millrace.formats.codec import Codec
 from millrace.options import CODECS, TOPICS, default_options, duration, parse_options
 from millrace.plans.messages import registered_avro
@@ -56,6 +56,7 @@ def _build_parser() -> ArgumentParser:
     run = commands.add_parser("run", help="run a job, or resume it if its target has been used before")
     run.add_argument("job", choices=CATALOG, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
+    run.add_argument("--live", action="store_true", help="keep a report current as a stream")
     _add_job_arguments(run)
     run.set_defaults(command=_run_job)
 
@@ -116,12 +117,21 @@ def _describe_job(args: Namespace) -> None:
     print(f"{args.job} ({entry.kind}): {entry.purpose}")
     if entry.job:
         print(f"\n{inspect.getdoc(entry.job)}\n")
+    _print_options(entry)
+    if entry.live:
+        print(f"\nWith --live: {inspect.getdoc(entry.live)}\n")
+        _print_options(entry.as_stream())
+
+
+def _print_options(entry: Entry) -> None:
     for name, default in default_options(entry.entry_point).items():
         print(f"  --set {name}={default}")
 
 
 def _run_job(args: Namespace) -> None:
-    entry = CATALOG[args.job]
+    entry = CATALOG[args.job].as_stream() if args.live else CATALOG[args.job]
+    if entry is None:
+        raise UsageError(f"{args.job} has no live form")
     try:
         options = parse_options(entry.entry_point, args.set)
     except ValueError as error:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import union_all
 from millrace.operators.keyed import lookup_join
 from millrace.storage.scratch import materialize, materialize_observing
 
@@ -76,14 +77,42 @@ def page_rank(nodes: DataFrame, transitions: DataFrame, damping: float = 0.85, t
 
     With probability ``damping`` the walk follows ``transitions`` (``node``, ``target``, ``probability``).
     Otherwise, and always from a node without transitions, it jumps to any of the ``nodes``.
+
+    The iteration shuffles 8-byte numbers in place of the nodes, however long their names are. It counts
+    a stay of several steps on one node as one arrival and weights that by the stay's mean length at
+    the end, because nodes that lead back to themselves would converge slowest.
+    """
+    loops = transitions.where("node = target").select("node", "probability")
+    mean_stay = 1 / (1 - damping * F.coalesce(F.sum("probability"), F.lit(0.0)))
+    stays = union_all([nodes.select("node"), loops]).groupBy("node").agg(mean_stay.alias("stay"))
+    # The numbers are stored before anything uses them, so a repeated task cannot change them.
+    numbered, figures = materialize_observing(
+        stays.withColumn("number", F.monotonically_increasing_id()), count=F.count("*")
+    )
+    if not figures["count"]:
+        return nodes.select("node", F.lit(1.0).alias("score"))
+    leaving = lookup_join(transitions.where("node != target"), numbered, ["node"])
+    arcs = lookup_join(leaving, numbered.selectExpr("node AS target", "number AS target_number"), ["target"])
+    arrivals = _settle_walk(
+        numbered.selectExpr("number AS node"),
+        arcs.selectExpr("number AS node", "target_number AS target", "probability * stay AS probability"),
+        figures["count"],
+        damping,
+        tolerance,
+    )
+    weighted = numbered.join(arrivals.withColumnRenamed("node", "number"), "number")
+    scores, figures = materialize_observing(weighted.selectExpr("node", "score * stay AS score"), total=F.sum("score"))
+    return scores.withColumn("score", F.col("score") / figures["total"])
+
+
+def _settle_walk(nodes: DataFrame, transitions: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
+    """Solve ``score = jump + damping * inflow(score)`` for some positive jump, within half of ``tolerance``.
+
+    There are ``count`` nodes, and each one's probabilities add up to at most 1.
     """
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("probability"))
-    arcs, figures = materialize_observing(stays.unionByName(transitions), count=F.count_if(F.col("probability") == 0))
-    count = figures["count"]
-    # Unnormalised scores solve  score = jump + damping * inflow(score)  for any positive ``jump``.
+    own_arcs = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("probability"))
+    arcs = materialize(own_arcs.unionByName(transitions))
     scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
-    if not count:
-        return scores
     # A relative change in one step can grow to at most this multiple over all the steps to come.
     amplification = math.log(count / (1 - damping), 1 / damping) + 1 / (1 - damping) + 1
     while True:
@@ -99,9 +128,10 @@ def page_rank(nodes: DataFrame, transitions: DataFrame, damping: float = 0.85, t
         # Either bounds every score's relative error, which normalising can double.
         error = min(figures["change"] / jump, figures["relative_change"] * amplification)
         if 2 * error <= tolerance:
-            return scores.select("node", (F.col("score") / figures["total"]).alias("score"))
-        # Let the jumps make up exactly for what a step loses; otherwise the total converges slowest of all.
-        jump += (figures["previous_total"] - figures["total"]) / count
+            return scores.select("node", "score")
+        # Let the jumps make up for what the next step would lose; otherwise the total converges slowest of all.
+        passed_on = (figures["total"] - jump * count) / figures["previous_total"]
+        jump += passed_on * (figures["previous_total"] - figures["total"]) / count
 
 
 def _walk_one_step(scores: DataFrame, arcs: DataFrame, damping: float, jump: float) -> DataFrame:

@@ -7,13 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE
+from millrace.functions.columns import present, union_all
+from millrace.functions.times import MINUTE, last_moment
 from millrace.operators.keyed import with_keys
 from millrace.operators.windows import tumble
 from millrace.plans.carts.deltas import (
+    ARRIVAL_TIME,
+    BALANCES,
     LINE,
     book_balances,
     cart_deltas,
+    delta_streams,
     line_balances,
     with_holding_changes,
     with_period_balances,
@@ -21,6 +25,7 @@ from millrace.plans.carts.deltas import (
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.totals import add_to_totals
 
@@ -30,6 +35,10 @@ ITEM_DEMAND = Table(
 CARTS_BY_QUANTITY = Table(
     "carts_by_quantity", "item_id bigint, quantity bigint, carts bigint", key=("item_id", "quantity")
 )
+DEMAND_HISTORY = Table(
+    "demand_history", "item_id bigint, window_end timestamp_ntz, carts_holding bigint, units_held bigint"
+)
+DEMAND_SO_FAR = Table("demand_so_far", "item_id bigint, carts_holding bigint, units_held bigint", key=("item_id",))
 
 
 def start_item_demand(job: Job, view: str = "item_demand") -> RunningJob:
@@ -68,26 +77,53 @@ def item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_item_demand(Job.once(spark, data_dir)).finish()
 
 
-def demand_per_window(deltas: DataFrame, size: timedelta) -> DataFrame:
-    """Carts holding an item and their units at the end of each window in which the item has a delta.
+def demand_changes(deltas: DataFrame, balances: DataFrame, size: timedelta) -> DataFrame:
+    """How each window changes the number of carts that hold an item and their units, given the ``balances`` before.
 
-    Summing the changes per window counts idle carts without carrying them through the windows.
+    Those have no window, so they sort first.
     """
-    steps = tumble(size).aggregate(deltas, "proc_time", F.sum("delta").alias("net"), by=LINE)
-    changes = (
-        with_holding_changes(with_period_balances(steps, "window_end"))
+    nets = tumble(size).aggregate(deltas, "proc_time", F.sum("delta").alias("net"), by=LINE)
+    steps = with_period_balances(union_all([nets, balances.withColumnRenamed("balance", "net")]), "window_end")
+    return (
+        with_holding_changes(steps.where(present("window_end")))
         .groupBy("item_id", "window_end")
-        .agg(F.sum("lines_change").alias("carts"), F.sum("units_change").alias("units"))
+        .agg(F.sum("lines_change").alias("carts_holding"), F.sum("units_change").alias("units_held"))
     )
+
+
+def demand_per_window(changes: DataFrame) -> DataFrame:
+    """Carts holding an item and their units at the end of each window in which the item has a delta.
+
+    Summing the changes per window counts idle carts without carrying them through the windows.
+    A change without a window is the item's demand at the start.
+    """
     so_far = Window.partitionBy("item_id").orderBy("window_end")
-    return changes.select(
-        "item_id",
-        "window_end",
-        F.sum("carts").over(so_far).alias("carts_holding"),
-        F.sum("units").over(so_far).alias("units_held"),
-    )
+    totals = {total: F.sum(total).over(so_far) for total in ("carts_holding", "units_held")}
+    return changes.withColumns(totals).where(present("window_end"))
+
+
+def start_demand_history(job: Job, size: timedelta = 10 * MINUTE) -> RunningJob:
+    """Append the demand for the items that a window has touched, once both streams have passed its end."""
+
+    def close_windows(advance: Advance) -> None:
+        tables, closed = advance.tables, advance.passed(last_moment("proc_time", size))
+        deltas = advance.rows.where(closed)
+        before = add_to_totals(tables, BALANCES, line_balances(deltas)).selectExpr(*LINE, "old_balance AS balance")
+        changes = tables.cache(demand_changes(deltas, before, size))
+        overall = changes.groupBy("item_id").agg(
+            F.sum("carts_holding").alias("carts_holding"), F.sum("units_held").alias("units_held")
+        )
+        at_start = add_to_totals(tables, DEMAND_SO_FAR, overall).selectExpr(
+            "item_id", "old_carts_holding AS carts_holding", "old_units_held AS units_held"
+        )
+        tables.append(DEMAND_HISTORY, demand_per_window(union_all([changes, at_start])))
+        advance.hold(advance.rows.where(~closed))
+
+    streams = delta_streams(job.source.stream, identified=True)
+    return in_event_order(job, streams, ARRIVAL_TIME, close_windows, DEMAND_HISTORY, window=size)
 
 
 def item_demand_history(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:
     """How many carts held each item at the end of each 10-minute window."""
-    return demand_per_window(cart_deltas(ParquetTables(spark, data_dir).read, identified=True), size)
+    deltas = cart_deltas(ParquetTables(spark, data_dir).read, identified=True)
+    return demand_per_window(demand_changes(deltas, BALANCES.empty(spark), size))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
+from millrace.functions.columns import union_all
 from millrace.functions.times import MINUTE, millis_between
 from millrace.operators.ordered import OrderedRows, position, running_min, running_sum
 from millrace.operators.patterns import PairPattern
@@ -19,28 +20,54 @@ from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.pair_matches import settled_matches
 
 QUICK_UNDOS = Table("quick_undos", f"{shop.LINE_COLUMNS}, added_at timestamp_ntz, removed_at timestamp_ntz")
+REPLAYED_LINES = Table(
+    "replayed_lines",
+    f"{shop.LINE_COLUMNS}, refused_count bigint, first_refused_at timestamp_ntz, quantity bigint, plain_sum bigint",
+    key=LINE,
+)
 
 
-def unbacked_removals(deltas: DataFrame) -> DataFrame:
-    """The lines where a removal found nothing to remove, and their quantity had such removals been refused.
+def replay_lines(deltas: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each line's removals that found nothing to remove, and its quantity had such removals been refused.
 
     A removal is refused exactly when it takes the plain balance to a new low below 0, so the number
-    refused is the depth of the lowest balance.
+    refused is the depth of the lowest balance. The replay goes on from the lines' ``earlier`` results,
+    which have no time and so sort first.
     """
-    replayed = OrderedRows.of(deltas, LINE, DELTA_ORDER).scan(balance=running_sum("delta")).rows
+    steps = union_all([deltas, earlier.withColumnRenamed("plain_sum", "delta")])
+    replayed = OrderedRows.of(steps, LINE, DELTA_ORDER).scan(balance=running_sum("delta")).rows
     lines = replayed.groupBy(*LINE).agg(
-        (-F.min("balance")).alias("refused_count"),
-        F.expr("min(proc_time) FILTER (WHERE balance < 0) AS first_refused_at"),
+        F.expr("greatest(max(refused_count), -min(balance), 0) AS refused_count"),
+        F.expr("coalesce(min(first_refused_at), min(proc_time) FILTER (WHERE balance < 0)) AS first_refused_at"),
         F.sum("delta").alias("plain_sum"),
     )
-    return lines.where("refused_count > 0").selectExpr(
-        *LINE, "refused_count", "first_refused_at", "plain_sum + refused_count AS quantity", "plain_sum"
-    )
+    return REPLAYED_LINES.conform(lines.withColumn("quantity", F.expr("plain_sum + refused_count")))
+
+
+def start_unbacked_removals(job: Job) -> RunningJob:
+    """Replay each delta once both streams have passed its time. The result is the lines with a refused removal.
+
+    A line that is empty and never refused one is not stored.
+    """
+
+    def replay(advance: Advance) -> None:
+        tables, settled = advance.tables, advance.passed("proc_time")
+        deltas = advance.rows.where(settled)
+        earlier = tables.cache(tables.lookup(REPLAYED_LINES, deltas.select(*LINE).distinct()))
+        is_blank = F.expr("plain_sum = 0 AND refused_count = 0")
+        tables.upsert(REPLAYED_LINES, replay_lines(deltas, earlier), delete_where=is_blank)
+        advance.hold(advance.rows.where(~settled))
+
+    def refusing_lines() -> DataFrame:
+        return job.store.read(REPLAYED_LINES).where("refused_count > 0")
+
+    return in_event_order(job, delta_streams(job.source.stream, identified=True), ARRIVAL_TIME, replay, refusing_lines)
 
 
 def cart_unbacked_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart lines with removals that arrived while the line was empty."""
-    return unbacked_removals(cart_deltas(ParquetTables(spark, data_dir).read, identified=True))
+    deltas = cart_deltas(ParquetTables(spark, data_dir).read, identified=True)
+    return replay_lines(deltas, REPLAYED_LINES.empty(spark)).where("refused_count > 0")
 
 
 def hold_times(deltas: DataFrame) -> DataFrame:

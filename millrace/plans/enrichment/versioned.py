@@ -71,7 +71,7 @@ def start_as_of_enrichment(job: Job, slack: timedelta = ARRIVAL_SLACK) -> Runnin
 
 
 def _carry_versions(tables: Transaction, table: Table, settled: DataFrame, needed: DataFrame) -> DataFrame:
-    """Store the latest ``settled`` versions. Returns all of those, and the versions before them of the ``needed`` ids."""
+    """Store each id's latest ``settled`` version. Returns the settled ones and what ``needed`` ids had before."""
     stored = _CURRENT_ROWS[table]
     earlier = tables.cache(tables.lookup(stored, needed.distinct()))
     tables.upsert(stored, latest(settled.where(present("id")), ["id"], shop.REVISION_ORDER))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.columns import present
+from millrace.functions.columns import present, union_all
 from millrace.functions.times import MINUTE, SECOND, last_moment
+from millrace.operators.keyed import lookup_join
 from millrace.operators.lateness import mark_late_rows
 from millrace.operators.patterns import PairPattern, runs_of
 from millrace.operators.windows import tumble
@@ -28,6 +29,12 @@ SWITCH_RATES = Table(
     "switch_rates",
     "window_start timestamp_ntz, browser1 string, browser2 string, match_count bigint, user_count bigint",
 )
+ENDED_RUNS = Table(
+    "ended_runs",
+    "user_id string, run_no bigint, browser string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
+    "view_count bigint, next_browser string",
+)
+OPEN_RUNS = Table("open_runs", ENDED_RUNS.ddl, key=("user_id",))
 
 
 def switch_pattern(within: timedelta = SECOND) -> PairPattern:
@@ -118,6 +125,48 @@ def runs_by_browser(views: DataFrame) -> DataFrame:
     )
 
 
+def continue_runs(open_runs: DataFrame, later_runs: DataFrame) -> DataFrame:
+    """Put each user's ``later_runs`` behind their open run, which the first of them either extends or ends."""
+    firsts = later_runs.where("run_no = 1").selectExpr("user_id", "browser AS next_browser")
+    met = open_runs.drop("next_browser").join(firsts, "user_id")
+    carried = met.selectExpr(
+        "user_id",
+        "run_no - int(browser = next_browser) AS runs_before",
+        "IF(browser = next_browser, struct(first_ts, view_count), NULL) AS begun",
+    )
+    continued = lookup_join(later_runs, carried, ["user_id"], "left").withColumns(
+        {
+            "run_no": F.expr("run_no + coalesce(runs_before, 0)"),
+            "first_ts": F.expr("coalesce(IF(run_no = 1, begun.first_ts, NULL), first_ts)"),
+            "view_count": F.expr("view_count + coalesce(IF(run_no = 1, begun.view_count, NULL), 0)"),
+        }
+    )
+    return ENDED_RUNS.conform(union_all([met.where("browser != next_browser"), continued]))
+
+
+def start_browser_runs(job: Job, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
+    """Append each run once a view in another browser has ended it, and keep each user's open run.
+
+    The result has both. However long a run gets, its state is one row.
+    """
+
+    def extend(advance: Advance) -> None:
+        tables, settled = advance.tables, advance.passed("ts")
+        runs = tables.cache(runs_by_browser(advance.rows.where(settled)))
+        if tables.holds(OPEN_RUNS):
+            runs = tables.cache(continue_runs(tables.read(OPEN_RUNS), runs))
+        tables.append(ENDED_RUNS, runs.where(present("next_browser")))
+        tables.upsert(OPEN_RUNS, runs.where(~present("next_browser")))
+        advance.hold(advance.rows.where(~settled))
+
+    def all_runs() -> DataFrame:
+        tables = job.store.snapshot()
+        return tables.read(ENDED_RUNS).unionByName(tables.read(OPEN_RUNS))
+
+    views = job.source.stream(shop.PAGEVIEWS).where(present("user_id", "browser")).drop("url")
+    return in_event_order(job, [views], EventTime("ts", delay), extend, all_runs)
+
+
 def browser_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's runs of views in one browser, and the browser that ended each."""
     return runs_by_browser(read_table(spark, data_dir, shop.PAGEVIEWS))

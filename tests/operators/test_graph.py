@@ -27,3 +27,17 @@ def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
     transitions = spark.createDataFrame(moves, "node bigint, target bigint, probability double")
     scores = page_rank(spark.range(6).toDF("node"), transitions, damping=0.6, tolerance=1e-3)
     np.testing.assert_allclose([score for _, score in sorted(rows_of(scores))], limit, rtol=1e-3)
+
+
+def test_page_rank_weights_named_nodes_that_partly_lead_back_to_themselves(spark):
+    draw = np.random.default_rng(0)
+    counts = draw.integers(1, 9, (30, 30)) * (draw.random((30, 30)) < 0.1) + np.diag(draw.integers(0, 20, 30))
+    counts[:, 0] += 5
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    limit = np.linalg.solve(np.eye(30) - 0.85 * shares.T, np.full(30, 0.15 / 30))
+
+    names = [f"/page-{number:02d}" for number in range(30)]
+    moves = [(names[node], names[target], float(shares[node, target])) for node, target in np.argwhere(shares)]
+    transitions = spark.createDataFrame(moves, "node string, target string, probability double")
+    scores = page_rank(transitions.select("node").distinct(), transitions)
+    np.testing.assert_allclose([score for _, score in sorted(rows_of(scores))], limit, rtol=1e-3)

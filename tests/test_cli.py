@@ -35,7 +35,7 @@ def test_every_job_is_listed_described_and_in_the_readme(run):
 
 
 def test_every_default_can_be_written_as_an_option():
-    for job in (entry.entry_point for entry in CATALOG.values()):
+    for job in (job for entry in CATALOG.values() for job in (entry.entry_point, entry.live) if job):
         parsed = parse_options(job, [f"{name}={text}" for name, text in default_options(job).items()])
         parameters = inspect.signature(job).parameters
         assert parsed == {name: parameters[name].default for name in parameters.keys() - {"job", "spark", "data_dir"}}
@@ -55,6 +55,15 @@ def test_a_report_can_be_stored(run, feed):
     assert rows_of(feed.job().store.read("cart_unbacked_removals")) == [(7, 1, 1, at(0), 0, -1)]
 
 
+def test_a_live_report_goes_on_from_its_last_run(run, feed):
+    command = f"run arrival_lag_quantiles --live --input {feed.inputs} --target {feed.target} --set size=1m"
+    for arrival in (1, 3):
+        feed.add(shop.PAGEVIEWS, ("/a", "u", "safari", at(0), at(arrival)))
+        run(command)
+    assert rows_of(feed.job().store.read("lag_quantiles").select("row_count", "max_ms")) == [(2, 3000)]
+    assert "With --live" in run("describe arrival_lag_quantiles")
+
+
 def test_a_report_takes_options(run, feed):
     feed.add(shop.PAGEVIEWS, ("/a", "u", "safari", at(10), at(10)), ("/a", "u", "safari", at(6), at(11)))
     run(f"run watermark_delay_sweep --input {feed.inputs} --target {feed.target} --set delay_seconds=3,4")
@@ -99,6 +108,8 @@ def test_a_signal_stops_a_continuous_job_cleanly(spark, run, feed):
         ("run cart_state --input in", "needs a --target"),
         ("run cart_state --target out", "say where the tables are"),
         ("run cart_totals --topics topics", "needs an --input"),
+        ("run cart_totals --live --input in --target out", "has no live form"),
+        ("run browser_runs --live --input in", "needs a --target"),
         ("run cart_state --input in --target out --set colour=red", "this job takes cart_id, view"),
         ("run pageview_sessions --input in --target out --set gap=long", "not a duration"),
     ],
