@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,10 @@ from millrace.operators.keyed import lookup_join
 from millrace.storage.scratch import materialize, materialize_observing
 
 _STEPS_PER_CHECK = 6
-# A task joins up this many Arrow batches of edges at a time, which is a million edges by default.
-_BATCHES_PER_CHUNK = 100
+_CHUNK_EDGES = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataFrame:
     """For every ``node`` of the undirected ``links`` (``a``, ``b``), a ``component``: one node that stands for it.
 
     Nodes are integers, and ``links`` should be cheap to read twice.
@@ -28,16 +26,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into the first, in a fresh pseudo-random order, of the nodes that it
     is known to be connected with, which include its neighbours. That shrinks any graph by a constant
     factor, long chains included, so the passes are logarithmic in number and ever cheaper
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    (randomised contraction; Bögeholz, Brand and Todor, 2020). A task joins up about ``chunk_edges``
+    edges at a time, so the pass that has no more than these is the last.
     """
     edges, merges = links.selectExpr("bigint(a) AS a", "bigint(b) AS b"), []
+    count = edges.count()
     while True:
-        merge = materialize(_first_reachable(edges, seed=len(merges)))
+        chunks = max(1, math.ceil(count / chunk_edges))
+        merge = materialize(_first_reachable(edges.coalesce(chunks), len(merges), chunk_edges))
         merges.append(merge)
+        if chunks == 1:
+            break
         merged = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
         remaining = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, figures = materialize_observing(remaining, count=F.count("*"))
-        if not figures["count"]:
+        if not (count := figures["count"]):
             break
 
     components = merges.pop()
@@ -46,11 +49,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _first_reachable(edges: DataFrame, seed: int) -> DataFrame:
+def _first_reachable(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """For each ``node``, as its ``component``, the lowest-ranked node that it reaches within any one chunk of edges."""
 
+    def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield chunk
+                chunk = []
+        if chunk:
+            yield chunk
+
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        for chunk in chunks_of(batches):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             ranks, places, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
             nodes, ends, roots = np.concatenate([a, b])[places], ends.reshape(2, -1), np.arange(len(ranks))

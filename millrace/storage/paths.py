@@ -30,6 +30,11 @@ class SharedPath:
         """The path for Spark's readers, which would take brackets and stars in it for a glob."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     @cached_property
     def _path(self):
         return self._java_class("org.apache.hadoop.fs.Path")(self._text)
