@@ -21,14 +21,13 @@ class SubsequenceKernel:
     """Two words are alike if they share subsequences of ``length`` letters, the ends of a word counting as letters.
 
     An occurrence may skip up to ``max_gaps`` letters, and each costs it a factor ``decay``. That is what lets a
-    word with letters put in or left out stay close to the original. The kernel is normalised and raised to
-    ``power``, so that the many slight likenesses between unrelated words count for little.
+    word with letters put in or left out stay close to the original. The kernel is normalised and squared,
+    so that the many slight likenesses between unrelated words count for little.
     """
 
     length: int = 3
     max_gaps: int = 2
     decay: float = 0.7
-    power: int = 3
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors in sparse form: for each entry its word, its subsequence's hash and its weight."""
@@ -87,9 +86,4 @@ class Landmarks:
         postings = ranges(self._starts[places[shared]], counts)
         cells = np.repeat(owners[shared] * width, counts) + self._owners[postings]
         products = np.repeat(weights[shared], counts) * self._weights[postings]
-        cosines = np.bincount(cells, products, minlength=len(words) * width).reshape(len(words), width)
-        # Multiplying is several times faster than a general power.
-        result = cosines.astype(np.float64)
-        for _ in range(self.kernel.power - 1):
-            result *= cosines
-        return result
+        return np.square(np.bincount(cells, products, minlength=len(words) * width).reshape(len(words), width))

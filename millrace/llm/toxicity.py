@@ -47,8 +47,8 @@ class Training:
     texts: int = 10_000
     sentences: int = 2_000
     mining_passes: int = 2
-    landmarks: int = 384
-    penalty: float = 1.0
+    landmarks: int = 256
+    penalty: float = 0.5
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -100,9 +100,9 @@ def fit_toxicity(
     """Train on the ``docs`` that ``labels`` (``key``, ``label``) marks as toxic, with 1, or as clean, with 0.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text, only
-    the sentence with the word that best tells the classes apart is labelled toxic, and it is shown a second time
-    with a letter put into that word. The commonest such words are half of the landmarks. Each mining pass then
-    adds the clean sentences that the machine gets most wrong, and their most misleading words as landmarks.
+    the sentence with the word that best tells the classes apart is labelled toxic. The commonest such words are
+    the first landmarks, and those that recur are also shown with a letter put in. Each mining pass then adds the
+    clean sentences that the machine gets most wrong, and their most misleading words as landmarks.
 
     Other labels, null ids and labels without a document are ignored, and of conflicting labels toxic wins. Copies
     of a text count once. Without a toxic example the model finds nothing toxic.
@@ -111,9 +111,10 @@ def fit_toxicity(
     witnesses = _witnesses(sentences, training.sentences)
     if not witnesses:
         return ToxicityModel(Landmarks([], training.kernel), np.zeros(0), -1.0)
-    words = _commonest([word for word, _ in witnesses], training.landmarks // 2)
-    draw = Random(0)
-    toxic = [sentence for _, sentence in witnesses] + [_disguise(*witness, draw) for witness in witnesses]
+    votes = Counter(word for word, _ in witnesses)
+    words = _commonest(votes, training.landmarks * 3 // 4)
+    toxic = [sentence for _, sentence in witnesses]
+    toxic += [[spelling] for word in words if votes[word] > 1 for spelling in _disguises(word)]
 
     unmarked = sentences.where("label = 0").select("words")
     clean = [row.words for row in bounded_sample(unmarked, ["words"], unmarked.count(), training.sentences).collect()]
@@ -123,7 +124,7 @@ def fit_toxicity(
         hard = [row.words for row in scored.orderBy(F.desc("margin"), "words").limit(training.sentences).collect()]
         unused = [rest for sentence in hard if (rest := sorted(set(sentence).difference(words)))]
         model.weigh(sorted(set(chain.from_iterable(unused))))
-        misleading = [rest[model.weigh(rest).argmax()] for rest in unused]
+        misleading = Counter(rest[model.weigh(rest).argmax()] for rest in unused)
         words += _commonest(misleading, (training.landmarks - len(words)) // remaining)
         clean += hard
         model = _solve(Landmarks(words, training.kernel), toxic, clean, training.penalty)
@@ -184,14 +185,17 @@ def _witnesses(sentences: DataFrame, limit: int) -> list[tuple[str, Sentence]]:
     return [(word, sentence) for _, word, sentence in sorted(found.collect())]
 
 
-def _disguise(word: str, sentence: Sentence, draw: Random) -> Sentence:
-    place = draw.randrange(1, max(len(word), 2))
-    disguised = word[:place] + draw.choice([word[place - 1], draw.choice(ascii_lowercase)]) + word[place:]
-    return [disguised if other == word else other for other in sentence]
+def _disguises(word: str) -> Iterator[str]:
+    """The word itself, and at each place inside it once with a doubled letter and once with an arbitrary one."""
+    yield word
+    draw = Random(word)
+    for place in range(1, len(word)):
+        for letter in (word[place - 1], draw.choice(ascii_lowercase)):
+            yield word[:place] + letter + word[place:]
 
 
-def _commonest(words: Sequence[str], count: int) -> list[str]:
-    return [word for word, _ in Counter(words).most_common(count)]
+def _commonest(words: Counter[str], count: int) -> list[str]:
+    return [word for word, _ in words.most_common(count)]
 
 
 def _solve(landmarks: Landmarks, toxic: Sequence[Sentence], clean: Sequence[Sentence], penalty: float) -> ToxicityModel:
