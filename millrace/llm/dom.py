@@ -94,17 +94,30 @@ def parse(html: str) -> Node:
 
 
 def match(left: Node, right: Node) -> list[tuple[Node, Node]]:
-    """The most pairs of equally labelled nodes that keep parents and order: simple tree matching (Yang, 1991)."""
+    """The most pairs of equally labelled nodes that keep parents and order: simple tree matching (Yang, 1991).
+
+    Leading children of the same shape are in a best matching anyway, so pages of one layout take linear time.
+    """
     if left.label != right.label:
         return []
-    below = [[match(one, other) for other in right.children] for one in left.children]
-    best = [[0] * (len(right.children) + 1)]
+    pairs, alike = [(left, right)], 0
+    for one, other in zip(left.children, right.children):
+        if one.shape != other.shape:
+            break
+        pairs += zip(one.walk(), other.walk())
+        alike += 1
+    return pairs + _match_in_order(left.children[alike:], right.children[alike:])
+
+
+def _match_in_order(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
+    below = [[match(one, other) for other in right] for one in left]
+    best = [[0] * (len(right) + 1)]
     for row in below:
         above, line = best[-1], [0]
         for column, pairs in enumerate(row):
             line.append(max(line[column], above[column + 1], above[column] + len(pairs)))
         best.append(line)
-    pairs, row, column = [(left, right)], len(left.children), len(right.children)
+    pairs, row, column = [], len(left), len(right)
     while row and column:
         if best[row][column] == best[row - 1][column]:
             row -= 1

@@ -46,7 +46,7 @@ def scan_licenses(
     make no difference. Any other change does, so an edited licence is never taken for the original.
 
     There is one row per document: ``doc_id``, ``canonical_sha256``, ``text_license`` (the licence that the entire
-    text is, or null) and ``licenses`` (sorted; that one, and those that a line of the text gives notice of).
+    text is, or null) and ``licenses`` (that one, or else those that lines of the text give notice of, sorted).
     If several licences share a canonical text, the first id in alphabetical order stands for it.
 
     A null, empty or wordless text matches nothing. Rows with the same id, null included, and the same canonical
@@ -62,9 +62,10 @@ def scan_licenses(
     line_digests = F.transform(F.split("lines", "\n"), lambda line: digest_of(F.trim(line)))
     units = hashed.select("doc_id", "own", F.posexplode(F.concat(F.array("own"), line_digests)).alias("line", "digest"))
     found = units.join(digests, "digest", "left").where("line = 0 OR id IS NOT NULL")
+    entire = F.min(F.when(F.col("line") == 0, F.col("id")))
     return found.groupBy("doc_id", F.lower(F.hex("own")).alias("canonical_sha256")).agg(
-        F.min(F.when(F.col("line") == 0, F.col("id"))).alias("text_license"),
-        F.array_sort(F.collect_set("id")).alias("licenses"),
+        entire.alias("text_license"),
+        F.when(entire.isNull(), F.array_sort(F.collect_set("id"))).otherwise(F.array(entire)).alias("licenses"),
     )
 
 

@@ -11,7 +11,7 @@ Pages are never grouped: a host of any size contributes only counts, and its wra
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import Any, NamedTuple
 
@@ -193,8 +193,8 @@ def _each(function: Callable[[Any], str], values: pa.Array) -> pa.Array:
 
 
 def _tree_of(shape: Shape) -> Node:
-    label, children = shape
-    return Node("", label, children=[_tree_of(child) for child in children])
+    label, children = shape[0], [_tree_of(child) for child in shape[1]]
+    return Node("", label, children=children, shape=(label, tuple(child.shape for child in children)))
 
 
 def _layout_of(root: Node) -> str:
@@ -212,16 +212,18 @@ def _layout_of(root: Node) -> str:
 
 def _align_all(layouts: Sequence[str]) -> str:
     """Grow the first tree by the nodes of the others that do not match, each after its matched left sibling."""
-    seed, *others = (_tree_of(json.loads(layout)) for layout in layouts)
-    for tree in others:
-        slots: Mapping[Node, Node] = dict(match(tree, seed))
+    layout, *others = layouts
+    for other in others:
+        seed = _tree_of(json.loads(layout))
+        slots = dict(match(_tree_of(json.loads(other)), seed))
         for node, slot in slots.items():
             place = 0
             for child in node.children:
                 if child not in slots:
                     slot.children.insert(place, child)
                 place = slot.children.index(slots.get(child, child)) + 1
-    return _layout_of(seed)
+        layout = _layout_of(seed)
+    return layout
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
