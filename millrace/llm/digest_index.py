@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import digest_of, keep_once, text_of
@@ -59,8 +59,11 @@ class DigestIndex:
         Texts are compared whole and unchanged, and null counts as empty. A null id is smaller than any other.
         Rows equal in id and text all count and share their verdict. Other columns are ignored.
         """
-        digests = materialize(docs.select(F.col(key).cast("long").alias("doc_id"), digest_of(text_of(text)).alias("digest")))
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        digests = materialize(docs.select(*_identity(key, text)))
+        # Unless the groups are stored, Catalyst moves the anti-join below them and all copies of a text meet in a task.
+        groups = materialize(
+            digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        )
         with self._table() as table:
             self.unseen(groups.select("digest", "keep_id")).write.insertInto(table)
         sizes = groups.select("digest", "group_size").repartition(self.buckets, "digest")
@@ -71,8 +74,7 @@ class DigestIndex:
     def drop_copies(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """:meth:`add` the documents and return those that stay, with all their columns. Of repeated rows, one stays."""
         kept = self.add(docs, key, text).where("kept").select(F.struct("doc_id", "digest"))
-        identity = F.struct(F.col(key).cast("long").alias("doc_id"), digest_of(text_of(text)).alias("digest"))
-        return keep_once(docs, identity, kept, preference=F.isnull(text))
+        return keep_once(docs, F.struct(*_identity(key, text)), kept, preference=F.isnull(text))
 
     @contextmanager
     def _table(self) -> Iterator[str]:
@@ -87,3 +89,7 @@ class DigestIndex:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE {name}")
+
+
+def _identity(key: str, text: str) -> list[Column]:
+    return [F.col(key).cast("long").alias("doc_id"), digest_of(text_of(text)).alias("digest")]
