@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _PORTION_ELEMENTS = 1 << 21
 
@@ -54,7 +55,7 @@ def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch[run]
 
 
-def map_portions(column: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_portions(column: Column, function: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
     """Apply ``function``, which returns one value per row, to the :func:`portions` of a column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

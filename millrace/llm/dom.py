@@ -5,14 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Element names by their part in a page, as the HTML standard defines them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_INVISIBLE = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split())
@@ -35,6 +33,16 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')?|[^>=]++)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A reference beyond all characters. Python refuses to convert a very long one to a number at all.
+_LONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements nested deeper add their text to the one at this depth.
@@ -85,9 +93,16 @@ class Node:
 
 def parse(html: str) -> Node:
     """The folded tree of a page's visible text. Any string is accepted."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder, position = _TreeBuilder(), 0
+    for markup in _MARKUP.finditer(html):
+        if markup.start() > position:
+            builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            builder.end_element(markup["tag"].lower())
+        elif markup["tag"]:
+            builder.start_element(markup["tag"].lower(), markup["attributes"])
+    builder.add_text(html[position:])
     builder.end_block()
     builder.root.fold()
     return builder.root
@@ -139,39 +154,33 @@ class _Open(NamedTuple):
     in_article: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.root = Node("body", "body")
         self._open = [_Open("", self.root)]
         self._parts: list[str] = []
         self._linked = self._places = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_block()
             while tag in _ENDED_BY.get(self._open[-1].node.tag, ()):
-                self.handle_endtag(self._open[-1].node.tag)
-        outer = self._open[-1]
-        too_deep = len(self._open) > _MAX_DEPTH and (outer.muted or tag not in _INVISIBLE)
-        if tag in _VOID or tag in ("html", "head", "body") or too_deep:
+                self.end_element(self._open[-1].node.tag)
+        _, node, muted, in_link, in_article = self._open[-1]
+        too_deep = len(self._open) > _MAX_DEPTH and (muted or tag not in _INVISIBLE)
+        if tag in _VOID or tag in ("html", "head", "body") or too_deep or tag == "svg" and attributes.endswith("/"):
             return
-        attributes = {name: value or "" for name, value in attrs}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
-        marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE.intersection([tag])
+        words, hidden, links = _read_attributes(attributes) if attributes else ((), False, False)
+        marks = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE)
         # An article's own header holds its headline.
-        furniture = bool(marks - {"header"} if outer.in_article else marks)
-        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        node = outer.node
+        furniture = bool(marks - {"header"} if in_article else marks)
         if tag in _BLOCKS:
-            node = Node(tag, ".".join([tag, *words[:2]])[:40] + "!" * furniture, furniture)
-            outer.node.children.append(node)
-        muted = outer.muted or hidden or furniture and tag not in _BLOCKS
-        in_article = outer.in_article or tag in ("article", "main")
-        self._open.append(_Open(tag, node, muted, outer.in_link or tag == "a" and "href" in attributes, in_article))
+            node.children.append(Node(tag, ".".join([tag, *words[:2]])[:40] + "!" * furniture, furniture))
+            node = node.children[-1]
+        muted = muted or hidden or tag in _INVISIBLE or furniture and tag not in _BLOCKS
+        self._open.append(_Open(tag, node, muted, in_link or links, in_article or tag in ("article", "main")))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         for depth in range(len(self._open) - 1, 0, -1):
@@ -182,17 +191,23 @@ class _TreeBuilder(HTMLParser):
             if self._open[depth].tag in _BLOCKS and tag in ("b", "em", "font", "i", "strong", "u"):
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._open[-1].muted:
-            self._parts.append(data)
-            self._linked += len(data) if self._open[-1].in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the standard parser may raise."""
-        return self.parse_bogus_comment(i)
+            self._parts.append(unescape(_LONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
+            self._linked += len(text) if self._open[-1].in_link else 0
 
     def end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             self._open[-1].node.blocks.append(Block(self._places, text, min(self._linked, len(text))))
             self._places += 1
         self._parts, self._linked = [], 0
+
+
+def _read_attributes(text: str) -> tuple[list[str], bool, bool]:
+    """The words that name an element, whether it is hidden, and whether it is a link."""
+    attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(text)}
+    names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+    hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+    return [word.lower() for name in names for word in _NAME_WORD.findall(name)], hidden, "href" in attributes

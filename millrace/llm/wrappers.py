@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from millrace.llm.arrays import bounded_runs, map_portions
 from millrace.llm.dom import CONTAINERS, PROSE, Node, Shape, match, parse
@@ -34,6 +35,9 @@ _LEAST_PAGES = 3
 _PAGES_PER_CONSTANT = 10
 _PORTION_BYTES = 1 << 21
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+# A page without its text: its shape, and a hash and the weight of each node's text, parents first.
+_OUTLINE = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.int64()), "weights": pa.list_(pa.int32())})
+_FILLED_SLOT = pa.struct({"host": pa.string(), "slot": pa.int32(), "text": pa.int64(), "weight": pa.int32()})
 
 
 class SlotUse(NamedTuple):
@@ -51,15 +55,17 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     null or names no host belong to no wrapper.
     """
     hosted = pages.select(_host_of(url).alias("host"), readable_text_of(html).alias("html")).where("host IS NOT NULL")
-    shape = map_portions(F.col("html"), partial(_each, lambda page: _layout_of(parse(page))), "string")
-    shapes = hosted.select("host", shape.alias("shape")).groupBy("host", "shape").count()
+    outline = map_portions(F.col("html"), partial(_each, _outline, _OUTLINE), from_arrow_type(_OUTLINE))
+    outlines = materialize(hosted.select("host", outline.alias("outline")).select("host", "outline.*").distinct())
+    shapes = outlines.groupBy("host", "shape").count()
     common = top_per_group(shapes, ["host"], [F.desc("count"), F.col("shape")], _SHAPES_PER_HOST)
-    listed = common.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("rank_no", "shape")))["shape"].alias("shapes"))
-    layout = map_portions(F.col("shapes"), partial(_each, _align_all), "string")
+    commonest_first = F.array_sort(F.collect_list(F.struct("rank_no", "shape")))["shape"]
+    listed = common.groupBy("host").agg(commonest_first.alias("shapes"))
+    layout = map_portions(F.col("shapes"), partial(_each, _align_all, pa.string()), "string")
     layouts = materialize(listed.select("host", layout.alias("layout")))
 
-    filled = hosted.join(layouts, "host").mapInArrow(_fill_slots, "host string, slot int, page long, text long, weight int")
-    texts = filled.distinct().groupBy("host", "slot", "text").agg(F.count("*").alias("pages"), F.sum("weight").alias("mass"))
+    filled = outlines.join(layouts, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_SLOT))
+    texts = filled.groupBy("host", "slot", "text").agg(F.count("*").alias("pages"), F.sum("weight").alias("mass"))
     uses = texts.groupBy("host", "slot").agg(
         F.array("slot", F.sum("pages"), F.count("*"), F.sum("mass") / F.sum("pages")).alias("use")
     )
@@ -70,7 +76,7 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
 def extract_main_text(
     pages: DataFrame, wrappers: DataFrame | None = None, key: str = "page_id", url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """Every row's ``page_id``, ``url`` and main ``text``, by the given ``wrappers`` or else ones induced from ``pages``.
+    """Every row's ``page_id``, ``url`` and main ``text``, by the ``wrappers`` given or induced from ``pages``.
 
     The text is the article with its headline, without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments. Character references are decoded, white space inside a block becomes one space,
@@ -100,9 +106,11 @@ class Wrapper:
         self._uses = {slot: counted.get(number, SlotUse(0, 0, 0.0)) for slot, number in self._numbers.items()}
         self._template = {slot for parent in self._uses for slot in parent.children if self._is_constant(slot, parent)}
 
-    def fill(self, page: Node) -> Iterator[tuple[int, Node]]:
-        """The page's nodes that match a slot, after the slot's number."""
-        return ((self._numbers[slot], node) for node, slot in match(page, self._root))
+    def align(self, shape: str) -> list[tuple[int, int]]:
+        """The numbers of the nodes of a page ``shape`` that match a slot, each with the slot's number."""
+        page = _tree_of(json.loads(shape))
+        slots = dict(match(page, self._root))
+        return [(number, self._numbers[slots[node]]) for number, node in enumerate(page.walk()) if node in slots]
 
     def extract(self, page: Node) -> str:
         slots = dict(match(page, self._root))
@@ -156,9 +164,11 @@ def _prune_furniture(node: Node, page_length: int) -> None:
     """Take out what the markup calls furniture, unless it is a frame around the whole page such as ``has-sidebar``."""
 
     def is_frame(child: Node) -> bool:
+        if child.tag not in CONTAINERS:
+            return False
         return _holds(child, "main") or _holds(child, "h1") and 2 * _total(child, _length) > page_length
 
-    node.children = [child for child in node.children if not child.furniture or child.tag in CONTAINERS and is_frame(child)]
+    node.children = [child for child in node.children if not child.furniture or is_frame(child)]
     for child in node.children:
         _prune_furniture(child, page_length)
 
@@ -188,8 +198,8 @@ def _host_of(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(readable_text_of(url), _HOST, 1)), F.lit(""))
 
 
-def _each(function: Callable[[Any], str], values: pa.Array) -> pa.Array:
-    return pa.array(map(function, values.to_pylist()), pa.string())
+def _each(function: Callable[[Any], Any], result_type: pa.DataType, values: pa.Array) -> pa.Array:
+    return pa.array(map(function, values.to_pylist()), result_type)
 
 
 def _tree_of(shape: Shape) -> Node:
@@ -197,12 +207,24 @@ def _tree_of(shape: Shape) -> Node:
     return Node("", label, children=children, shape=(label, tuple(child.shape for child in children)))
 
 
-def _layout_of(root: Node) -> str:
-    """A tree's labels as JSON. Of a huge tree, the nodes nearest the root are kept."""
+def _upper_nodes(root: Node) -> set[Node]:
+    """All nodes of a tree or, of a huge one, as many as a wrapper has slots, nearest the root first."""
     kept = [root]
     for node in kept:
         kept += node.children[: _MAX_SLOTS - len(kept)]
-    slots = set(kept)
+    return set(kept)
+
+
+def _outline(html: str) -> tuple[str, list[int], list[int]]:
+    page = parse(html)
+    nodes = list(filter(_upper_nodes(page).__contains__, page.walk()))
+    texts = ("\n".join(block.text for block in node.blocks).encode() for node in nodes)
+    return _layout_of(page), [xxhash.xxh64_intdigest(text) >> 1 for text in texts], list(map(_weight, nodes))
+
+
+def _layout_of(root: Node) -> str:
+    """The labels of a tree's :func:`_upper_nodes` as JSON."""
+    slots = _upper_nodes(root)
 
     def shape(node: Node) -> Shape:
         return node.label, tuple(shape(child) for child in node.children if child in slots)
@@ -227,24 +249,16 @@ def _align_all(layouts: Sequence[str]) -> str:
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and slot, hashes of the page's whole text and of the slot's, and the weight of the latter."""
-    wrapper_of = lru_cache(maxsize=256)(Wrapper)
-    row_type = pa.struct(
-        {"host": pa.string(), "slot": pa.int32(), "page": pa.int64(), "text": pa.int64(), "weight": pa.int32()}
-    )
+    """One row for each outline and slot of its host's layout that it fills."""
+    align = lru_cache(maxsize=1024)(lambda layout, shape: Wrapper(layout).align(shape))
     for batch in batches:
-        for run in bounded_runs(pc.binary_length(batch["html"]).to_numpy(), _PORTION_BYTES):
-            rows = []
-            for row in batch[run].to_pylist():
-                page = parse(row["html"])
-                whole = _hash_text(*page.walk())
-                filled = wrapper_of(row["layout"]).fill(page)
-                rows += [(row["host"], slot, whole, _hash_text(node), _weight(node)) for slot, node in filled]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-
-def _hash_text(*nodes: Node) -> int:
-    return xxhash.xxh64_intdigest("\n".join(block.text for node in nodes for block in node.blocks).encode()) >> 1
+        for run in bounded_runs(pc.binary_length(batch["layout"]).to_numpy(), _PORTION_BYTES):
+            rows = [
+                (page["host"], slot, page["texts"][node], page["weights"][node])
+                for page in batch[run].to_pylist()
+                for node, slot in align(page["layout"], page["shape"])
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILLED_SLOT))
 
 
 def _extract_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

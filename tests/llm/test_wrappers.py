@@ -54,6 +54,8 @@ def test_tree_matching_keeps_order_and_parents():
         ("<article><table><tr><td>a<td>b<tr><td>c</table><blockquote><p>d</blockquote></article>", "a\nb\nc\nd"),
         ("<section><h2>a</h2><p>b</section><section><p>the longer part</section>", "a\nb\nthe longer part"),
         ("<![bad[ x ]]></div></p>a < b", "a < b"),
+        ("<P title='a > b' CLASS = \"x\">one<SCRIPT>no</Script ><svg/> two</P><p class=AD>no</p><!-- open", "one two"),
+        pytest.param("&#" + "9" * 5000 + ';<p title="open', "\ufffd", id="endless"),
     ],
 )
 def test_a_page_on_its_own_is_read_by_its_markup(html, text):
@@ -78,7 +80,7 @@ def test_odd_pages_each_get_their_row(spark):
         (3, "http://a.example/", "", ""),
         (None, "::not a url", "<p>no id", "no id"),
         *[(4, "http://b.example/", "<article><p>repeated</article>", "repeated")] * 4,
-        *[(5, "http://c.example/", f"<nav>{number}</nav><h1>One</h1><p>article", "One\narticle") for number in range(4)],
+        *[(5, "http://c.example/", f"<nav>{menu}</nav><h1>One</h1><p>article", "One\narticle") for menu in range(4)],
         (6, "http://d.example/", "<div>" * 5000 + "deep<script>x</script>", "deep"),
         (7, "http://e.example/", "".join(f"<div>{block}</div>" for block in long_text), "\n".join(long_text)),
     ]
