@@ -12,18 +12,39 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType, StructField, StructType
-
-from millrace.formats import avro_records
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from millrace.formats import avro_records, avro_values
 from millrace.formats.avro_records import HEADER_BYTES, Field
 from millrace.formats.avro_writer import with_frames
 from millrace.formats.codec import merged_types
 from millrace.formats.registry import Registry
 from millrace.functions.columns import with_computed_once
+from millrace.functions.times import from_micros
 from millrace.schemas import Topic
 
 # The reader travels with the tasks, so executors need no installation of this library.
 cloudpickle.register_pickle_by_value(avro_records)
+cloudpickle.register_pickle_by_value(avro_values)
+
+_READ_TYPES = {
+    "binary": BinaryType(),
+    "boolean": BooleanType(),
+    "double": DoubleType(),
+    "float": FloatType(),
+    "string": StringType(),
+}
 
 
 def header_fault(frame: str) -> Column:
@@ -45,7 +66,7 @@ class AvroCodec:
 
     def __init__(self, registry: Registry) -> None:
         self._registry = registry
-        self._fields = {schema.schema_id: schema.fields for schema in registry.schemas}
+        self._fields = {schema.schema_id: schema.fields for schema in registry.schemas if schema.fields is not None}
 
     def encode(self, rows: DataFrame, topic: Topic) -> DataFrame:
         key = self._registry.writer_schema(f"{topic.name}-key", topic.key_types)
@@ -71,7 +92,7 @@ class AvroCodec:
 
     def fault_of_unreadable(self, frame: str) -> Column:
         """Why a frame that is known to be unreadable is so: a header fault, ``'unknown_schema'`` or ``'bad_body'``."""
-        registered = frame_schema_id(frame).isin(list(self._fields))
+        registered = frame_schema_id(frame).isin([schema.schema_id for schema in self._registry.schemas])
         return F.coalesce(header_fault(frame), F.when(registered, "bad_body"), F.lit("unknown_schema"))
 
     def _fields_readable_as(self, types: Mapping[str, str]) -> list[Field]:
@@ -99,20 +120,27 @@ class AvroCodec:
 
 
 def _family(kind: str) -> str:
-    return "bigint" if kind == "int" else kind.split("(")[0]
+    return {"int": "bigint", "float": "double"}.get(kind, kind.split("(")[0])
 
 
 def _read_type(field: Field) -> DataType:
     if _family(field.kind) == "decimal":
         return DecimalType(38, field.scale)
-    return StringType() if field.kind == "string" else LongType()
+    return _READ_TYPES.get(field.kind, LongType())
+
+
+def _as_declared(value: Column, field: Field, kind: str) -> Column:
+    """Dates and times arrive as counts. A value that its type cannot hold is null."""
+    if kind == "timestamp_ntz":
+        return from_micros(F.try_multiply(value, F.lit(field.tick_micros)))
+    return F.date_from_unix_date(value.try_cast("int")) if kind == "date" else value.try_cast(kind)
 
 
 def _resolve(record: Column, written: list[Field], types: Mapping[str, str]) -> Column:
     """The declared columns, each from whichever of its written forms the record has."""
 
     def column(name: str, kind: str) -> Column:
-        forms = (record[f"f{number}"] for number, field in enumerate(written) if field.name == name)
-        return F.coalesce(*(form.try_cast(kind) for form in forms)).alias(name)
+        forms = ((record[f"f{number}"], field) for number, field in enumerate(written) if field.name == name)
+        return F.coalesce(*(_as_declared(*form, kind) for form in forms)).alias(name)
 
     return F.when(record.isNotNull(), F.struct(*(column(name, kind) for name, kind in types.items())))

@@ -1,11 +1,12 @@
-"""Reading flat Avro records from a batch of frames, one field at a time for all rows.
+"""Reading Avro records from a batch of frames, one field at a time for all rows.
 
 Spark's ``from_avro`` needs a package that is not part of PySpark and takes a single writer schema,
-while a topic mixes several. This module runs inside tasks and imports nothing else from the library.
+while a topic mixes several. This module runs inside tasks, and so does the only one that it imports.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,18 +14,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from millrace.formats.avro_values import JSON_ESCAPES, ValueReader, json_of
+
 HEADER_BYTES = 5
-# What JSON requires to be escaped in a string, in the order of replacement.
-_JSON_ESCAPES = {"\\": "\\\\", '"': '\\"', "\b": "\\b", "\t": "\\t", "\n": "\\n", "\f": "\\f", "\r": "\\r"}
-_JSON_ESCAPES |= {chr(code): f"\\u{code:04X}" for code in range(0x20) if chr(code) not in _JSON_ESCAPES}
+# The kind of a field that no column can hold, such as an array. It is read as JSON text.
+NESTED = "nested"
+_FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 
 class Field(NamedTuple):
-    """A record field. ``kind`` is a Spark type; ``null_branch`` is null's place in its union, if it has one."""
+    """A record field. ``kind`` is a Spark type; ``null_branch`` is null's place in its union, if it has one.
+
+    A timestamp is counted in steps of ``tick_micros``. A nested field has its type and its schema's named types as
+    JSON in ``definition``.
+    """
 
     name: str
     kind: str
     null_branch: int | None = 0
+    tick_micros: int = 1
+    definition: str | None = None
 
     @property
     def scale(self) -> int:
@@ -50,6 +59,12 @@ class _Cursor:
             filled = self.whole & (branch != field.null_branch)
         if field.kind == "string":
             return self._strings(filled)
+        if field.kind == "binary":
+            return self._binaries(filled)
+        if field.kind in _FIXED_WIDTH:
+            return self._fixed_width(filled, field.kind)
+        if field.kind == NESTED:
+            return self._nested(filled, field.definition)
         if field.kind.startswith("decimal"):
             return self._decimals(filled, field.scale)
         return pa.array(self._longs(filled), mask=~filled)
@@ -77,17 +92,41 @@ class _Cursor:
         self._at += lengths
         return self._at - lengths, lengths
 
-    def _strings(self, wanted: np.ndarray) -> pa.Array:
+    def _binaries(self, wanted: np.ndarray) -> pa.Array:
         starts, lengths = self._spans(wanted)
-        # View the buffer as strings alternating with the gaps between them, and take every other one.
+        # View the buffer as values alternating with the gaps between them, and take every other one.
         edges = pa.py_buffer(np.column_stack([starts, starts + lengths]).ravel())
         pieces = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts) - 1, [None, edges, self._buffer])
-        places = np.arange(0, 2 * len(starts), 2)
+        return pieces.take(pa.array(np.arange(0, 2 * len(starts), 2), mask=~wanted)).cast(pa.binary())
+
+    def _strings(self, wanted: np.ndarray) -> pa.Array:
+        contents = self._binaries(wanted)
         try:
-            return pieces.take(pa.array(places, mask=~wanted)).cast(pa.string())
+            return contents.cast(pa.string())
         except pa.ArrowInvalid:
-            self.whole &= [text.decode(errors="ignore").encode() == text for text in pieces.take(places).to_pylist()]
-            return pieces.take(pa.array(places, mask=~(wanted & self.whole))).cast(pa.string())
+            texts = contents.fill_null(b"").to_pylist()
+            self.whole &= [text.decode(errors="ignore").encode() == text for text in texts]
+            return pc.if_else(self.whole, contents, None).cast(pa.string())
+
+    def _fixed_width(self, wanted: np.ndarray, kind: str) -> pa.Array:
+        width = _FIXED_WIDTH[kind].itemsize
+        places = np.minimum(self._at[:, None] + np.arange(width), len(self._bytes) - 1)
+        values = self._bytes[places].view(_FIXED_WIDTH[kind]).ravel()
+        self.whole &= ~wanted | (self._at + width <= self._end) & ((values <= 1) | (kind != "boolean"))
+        self._at += width * (wanted & self.whole)
+        return pa.array(values == 1 if kind == "boolean" else values, mask=~wanted)
+
+    def _nested(self, wanted: np.ndarray, definition: str) -> pa.Array:
+        avro_type, named_types = json.loads(definition)
+        texts = [None] * len(wanted)
+        for row in np.flatnonzero(wanted):
+            reader = ValueReader(self._bytes[self._at[row] : self._end[row]].data, named_types)
+            try:
+                texts[row] = reader.json(avro_type)
+            except (ValueError, RecursionError):
+                self.whole[row] = False
+            self._at[row] += reader.at
+        return pa.array(texts, pa.string())
 
     def _decimals(self, wanted: np.ndarray, scale: int) -> pa.Array:
         """Big-endian two's complement, sign-extended to Arrow's 16 little-endian bytes. Longer ones are null."""
@@ -144,8 +183,7 @@ def read_as_json(schema_ids: pa.Array, frames: pa.Array, schemas: Mapping[int, S
     for places, columns in _records(schema_ids, frames, schemas):
         pieces = [pa.repeat("{", len(places))]
         for number, (field, column) in enumerate(columns.items()):
-            text = _json_strings(column) if field.kind == "string" else column.cast(pa.string())
-            pieces += [f'{"," if number else ""}"{field.name}":', text.fill_null("null")]
+            pieces += [f'{"," if number else ""}"{field.name}":', _json_values(column, field.kind).fill_null("null")]
         parts.append((places, pc.binary_join_element_wise(*pieces, "}", "")))
     return _scatter(parts, len(frames), pa.string())
 
@@ -158,9 +196,15 @@ def are_whole(schema_ids: pa.Array, frames: pa.Array, schemas: Mapping[int, Sequ
     return pa.array(whole)
 
 
+def _json_values(column: pa.Array, kind: str) -> pa.Array:
+    if kind in ("binary", "float", "double"):
+        return pa.array([None if value is None else json_of(value) for value in column.to_pylist()], pa.string())
+    return _json_strings(column) if kind == "string" else column.cast(pa.string())
+
+
 def _json_strings(texts: pa.Array) -> pa.Array:
     special = pc.match_substring_regex(texts, r'["\\\x00-\x1f]').fill_null(False)
     escaped = texts.filter(special)
-    for character, escape in _JSON_ESCAPES.items():
+    for character, escape in JSON_ESCAPES.items():
         escaped = pc.replace_substring(escaped, character, escape)
     return pc.binary_join_element_wise('"', pc.replace_with_mask(texts, special, escaped), '"', "")

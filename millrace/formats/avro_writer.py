@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,23 @@ from millrace.formats.avro_records import Field
 from millrace.formats.registry import Schema
 
 
+class _Floating(NamedTuple):
+    """A floating-point type's width, and the Java method for its bits, since SQL has no function for them."""
+
+    bits: int
+    method: str
+
+
+_FLOATING = {
+    "float": _Floating(32, "'java.lang.Float', 'floatToRawIntBits'"),
+    "double": _Floating(64, "'java.lang.Double', 'doubleToRawLongBits'"),
+}
+_COUNTS = {
+    "date": "unix_date({})",
+    "timestamp_ntz": "({} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND",
+}
+
+
 def with_frames(rows: DataFrame, **schemas: Schema) -> DataFrame:
     """Add a binary column per schema: byte 0, the schema's id, then the row's columns as a record of that schema."""
     fields = [field for schema in schemas.values() for field in schema.fields]
@@ -23,13 +42,16 @@ def _number_column(field: Field) -> str:
 
 
 def _number_sql(field: Field) -> str:
-    """A decimal's unscaled value, or else the zigzag form of an integer or of a string's length."""
+    """A decimal's unscaled value, a floating-point number's bits, or else the zigzag form of a count or a length."""
     column = f"`{field.name}`"
     if field.kind.startswith("decimal"):
         return f"bigint({column} * {10**field.scale})"
-    if field.kind == "string":
+    if field.kind in ("string", "binary"):
         return f"2L * octet_length({column})"
-    return f"shiftleft(bigint({column}), 1) ^ shiftright(bigint({column}), 63)"
+    if field.kind in _FLOATING:
+        return f"bigint(reflect({_FLOATING[field.kind].method}, coalesce({column}, {field.kind}(0))))"
+    count = _COUNTS.get(field.kind, "{}").format(column)
+    return f"shiftleft(bigint({count}), 1) ^ shiftright(bigint({count}), 63)"
 
 
 def _frame_sql(schema: Schema) -> str:
@@ -41,8 +63,13 @@ def _field_sql(field: Field) -> str:
     column, number = f"`{field.name}`", f"`{_number_column(field)}`"
     if field.kind.startswith("decimal"):
         body = _twos_complement_sql(number)
-    elif field.kind == "string":
+    elif field.kind in ("string", "binary"):
         body = f"{_short_varint_sql(number)}, binary({column})"
+    elif field.kind in _FLOATING:
+        lowest_first = range(0, _FLOATING[field.kind].bits, 8)
+        body = ", ".join(f"unhex(hex(shiftright({number}, {bit}) & 255))" for bit in lowest_first)
+    elif field.kind == "boolean":
+        body = f"IF({column}, X'01', X'00')"
     else:
         body = _varint_sql(number)
     if field.null_branch is None:

@@ -18,6 +18,7 @@ _PARSER_OPTIONS = {
 }
 # Spark is strict about these types itself. Others are read as variants, which keep their JSON type.
 _INTEGERS = ("int", "bigint")
+_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class JsonCodec:
@@ -39,7 +40,7 @@ def sent_fields(payload: Column) -> Column:
 
 
 def _written(record: Column | str, with_nulls: bool) -> Column:
-    return F.to_json(record, {"ignoreNullFields": str(not with_nulls)}).cast("binary")
+    return F.to_json(record, {"ignoreNullFields": str(not with_nulls), **_TIME_FORMAT}).cast("binary")
 
 
 def _with_record(messages: DataFrame, side: str, types: Mapping[str, str]) -> DataFrame:
@@ -92,9 +93,13 @@ def _typed_field(field: str, kind: str) -> str:
     """SQL for a parsed field as ``kind``; null if its JSON type is another or its value is out of range."""
     if kind in _INTEGERS:
         return field
-    if kind == "string":
-        fits = "= 'STRING'"
-    elif kind.startswith("decimal"):
+    if kind == "binary":
+        return f"try_to_binary({_typed_field(field, 'string')}, 'base64')"
+    if kind in ("date", "timestamp_ntz"):
+        return f"try_cast({_typed_field(field, 'string')} AS {kind})"
+    if kind in ("string", "boolean"):
+        fits = f"= '{kind.upper()}'"
+    elif kind.startswith("decimal") or kind in ("float", "double"):
         fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     else:
         raise ValueError(f"JSON messages cannot carry a column of type {kind}")

@@ -4,26 +4,41 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from millrace.formats.avro_records import Field
+from millrace.formats.avro_records import NESTED, Field
 from millrace.schemas import SchemaError, Topic
 
 # Every task gets the whole registry, so its size is checked.
 MAX_SCHEMAS = 100_000
-_SPARK_TYPES = {"long": "bigint", "int": "int", "string": "string"}
+_AVRO_TYPES = {
+    "bigint": "long",
+    "binary": "bytes",
+    "boolean": "boolean",
+    "date": {"type": "int", "logicalType": "date"},
+    "double": "double",
+    "float": "float",
+    "int": "int",
+    "string": "string",
+    "timestamp_ntz": {"type": "long", "logicalType": "local-timestamp-micros"},
+}
+_SPARK_TYPES = {avro: kind for kind, avro in _AVRO_TYPES.items() if isinstance(avro, str)}
+_TICK_MICROS = {"timestamp-millis": 1000, "timestamp-micros": 1}
 
 logger = logging.getLogger(__name__)
 
 
 class Schema(NamedTuple):
+    """``fields`` is ``None`` if what was registered is no valid schema of a record."""
+
     schema_id: int
     subject: str
     version_no: int
-    fields: tuple[Field, ...]
+    fields: tuple[Field, ...] | None
 
 
 class Registry:
@@ -34,8 +49,8 @@ class Registry:
     def load(cls, table: DataFrame) -> Registry:
         """Read a table of ``schema_id``, ``subject``, ``version_no`` and ``schema_json``.
 
-        A schema that is not a flat record of numbers and text is left out with a warning, so that
-        its frames count as unknown and other topics are not held up.
+        Records of all Avro types are read. A malformed schema gives a warning and holds up no other; its
+        id is still known, but no frame fits it.
         """
         rows = table.limit(MAX_SCHEMAS + 1).collect()
         if len(rows) > MAX_SCHEMAS:
@@ -43,9 +58,11 @@ class Registry:
         schemas = []
         for row in rows:
             try:
-                schemas.append(Schema(row.schema_id, row.subject, row.version_no, parse_fields(row.schema_json)))
+                fields = parse_fields(row.schema_json)
             except SchemaError as error:
-                logger.warning("leaving out schema %s of %s: %s", row.schema_id, row.subject, error)
+                logger.warning("schema %s of %s cannot be used: %s", row.schema_id, row.subject, error)
+                fields = None
+            schemas.append(Schema(row.schema_id, row.subject, row.version_no, fields))
         return cls(schemas)
 
     @classmethod
@@ -57,12 +74,16 @@ class Registry:
             for schema_id, side, types in zip(topic.schema_ids, ("key", "value"), (topic.key_types, topic.value_types))
         )
 
+    def rows(self) -> list[tuple[int, str, int, str]]:
+        """Declared schemas as rows for the table that :meth:`load` reads."""
+        return [(*schema[:3], _schema_json(schema)) for schema in self.schemas]
+
     def writer_schema(self, subject: str, types: Mapping[str, str]) -> Schema:
         """The subject's newest version that has exactly these columns."""
         fitting = [
             schema
             for schema in self.schemas
-            if schema.subject == subject and {field.name: field.kind for field in schema.fields} == types
+            if schema.subject == subject and {field.name: field.kind for field in schema.fields or ()} == types
         ]
         if not fitting:
             raise SchemaError(f"no registered version of {subject} has the columns {dict(types)}")
@@ -70,21 +91,67 @@ class Registry:
 
 
 def parse_fields(schema_json: str) -> tuple[Field, ...]:
-    """The fields of a flat Avro record schema."""
-    record = json.loads(schema_json)
+    """The fields of an Avro record schema."""
+    try:
+        record, named_types = json.loads(schema_json), {}
+    except ValueError as error:
+        raise SchemaError(f"not JSON: {error}") from error
     if not isinstance(record, dict) or record.get("type") != "record":
         raise SchemaError("not a record")
-    return tuple(_parse_field(field["name"], field["type"]) for field in record["fields"])
+    _check_type(record, named_types)
+    return tuple(_parse_field(field["name"], field["type"], named_types) for field in record["fields"])
 
 
-def _parse_field(name: str, avro_type: str | list | dict) -> Field:
+def _check_type(avro_type: Any, named_types: dict[str, Any]) -> None:
+    """Raise unless the type is well formed, and note the types that it names."""
+    if isinstance(avro_type, dict) and isinstance(avro_type.get("name"), str):
+        named_types[avro_type["name"].rpartition(".")[2]] = avro_type
+    match avro_type:
+        case list(parts):
+            pass
+        case {"type": "record" | "error", "fields": list(fields)} if all(map(_is_field, fields)):
+            parts = [field["type"] for field in fields]
+        case {"type": "enum", "symbols": list()} | {"type": "fixed", "size": int()} | "null":
+            parts = []
+        case {"type": "array", "items": part} | {"type": "map", "values": part} | {"type": part}:
+            parts = [part]
+        case str(name) if name in _SPARK_TYPES or name.rpartition(".")[2] in named_types:
+            parts = []
+        case _:
+            raise SchemaError(f"{avro_type} is no type")
+    for part in parts:
+        _check_type(part, named_types)
+
+
+def _is_field(field: Any) -> bool:
+    return isinstance(field, dict) and isinstance(field.get("name"), str) and "type" in field
+
+
+def _parse_field(name: str, avro_type: Any, named_types: Mapping[str, Any]) -> Field:
     null_branch = None
     if isinstance(avro_type, list) and len(avro_type) == 2 and "null" in avro_type:
         null_branch = avro_type.index("null")
         avro_type = avro_type[1 - null_branch]
     match avro_type:
-        case {"type": "bytes", "logicalType": "decimal", "precision": precision}:
+        case {"type": "bytes", "logicalType": "decimal", "precision": int(precision)} if precision <= 38:
             return Field(name, f"decimal({precision},{avro_type.get('scale', 0)})", null_branch)
+        case {"type": "int", "logicalType": "date"}:
+            return Field(name, "date", null_branch)
+        case {"type": "long", "logicalType": str(unit)} if tick := _TICK_MICROS.get(unit.removeprefix("local-")):
+            return Field(name, "timestamp_ntz", null_branch, tick)
         case {"type": str(primitive)} | str(primitive) if primitive in _SPARK_TYPES:
             return Field(name, _SPARK_TYPES[primitive], null_branch)
-    raise SchemaError(f"field {name} has the unsupported type {avro_type}")
+    return Field(name, NESTED, null_branch, definition=json.dumps([avro_type, named_types]))
+
+
+def _schema_json(schema: Schema) -> str:
+    def avro_type(field: Field) -> Any:
+        if field.kind.startswith("decimal"):
+            precision = int(field.kind.removeprefix("decimal(").split(",")[0])
+            return {"type": "bytes", "logicalType": "decimal", "precision": precision, "scale": field.scale}
+        if field.kind not in _AVRO_TYPES:
+            raise SchemaError(f"Avro messages cannot carry {field.name} of type {field.kind}")
+        return _AVRO_TYPES[field.kind]
+
+    fields = [{"name": field.name, "type": ["null", avro_type(field)], "default": None} for field in schema.fields]
+    return json.dumps({"type": "record", "name": re.sub(r"\W", "_", schema.subject), "fields": fields})

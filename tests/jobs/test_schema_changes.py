@@ -1,5 +1,8 @@
 """What jobs do when their input does not have the schema that they started with."""
 
+import json
+import struct
+
 import pytest
 
 from millrace import Mode, shop
@@ -7,8 +10,8 @@ from millrace.catalog import CATALOG
 from millrace.functions.times import MILLISECOND
 from millrace.schemas import SchemaError
 from tests.support.expectations import check_job_result
-from tests.support.tables import at, frame
-from tests.support.wire import avro_frame, avro_schema
+from tests.support.tables import at, frame, rows_of
+from tests.support.wire import avro_frame, avro_long, avro_schema
 
 
 @pytest.mark.parametrize(
@@ -35,6 +38,37 @@ def test_a_running_job_reads_a_newly_registered_schema(feed, awkward, name):
     check_job_result(name, running.result(), feed.inputs)
 
 
+def test_fields_of_every_avro_type_are_skipped_by_the_view_and_kept_by_the_transcode(spark, feed):
+    node = {"type": "record", "name": "node", "fields": [{"name": "next", "type": ["null", "shop.node"]}]}
+    # Each field's type, its bytes and its JSON.
+    fields = {
+        "new": (["null", "boolean"], b"\2\1", "true"),
+        "weight": ("double", struct.pack("<d", 1.5), "1.5"),
+        "ratio": ("float", struct.pack("<f", float("nan")), '"NaN"'),
+        "photo": (["bytes", "null"], b"\0\4\xff\0", '"/wA="'),
+        "seen": ({"type": "long", "logicalType": "timestamp-millis"}, avro_long(1234), "1234"),
+        "tags": ({"type": "array", "items": "string"}, b"\2\2a\1\4\2b\0", '["a","b"]'),
+        "stock": ({"type": "map", "values": ["int", "string", "null"]}, b"\2\2k\0\6\0", '{"k":3}'),
+        "size": ({"type": "enum", "name": "size", "symbols": ["S", "L"]}, b"\2", '"L"'),
+        "code": ({"type": "fixed", "name": "code", "size": 3}, b"abc", '"YWJj"'),
+        "chain": (node, b"\2\0", '{"next":{"next":null}}'),
+        "name": ("string", b"\10kite", '"kite"'),
+    }
+    schema = {"type": "record", "fields": [{"name": name, "type": kind} for name, (kind, _, _) in fields.items()]}
+    feed.add(shop.REGISTRY_SCHEMAS, (900, "items-value", 1, json.dumps(schema)), (901, "items-value", 2, "{cut off"))
+    whole = avro_frame(900, []) + b"".join(content for _, content, _ in fields.values())
+    values = [whole, avro_frame(901, []), *(whole[:length] for length in range(5, len(whole)))]
+    feed.add(shop.AVRO_MESSAGES, *(("items", 0, offset, at(0), None, value) for offset, value in enumerate(values)))
+
+    def run(name: str, *columns: str) -> list[tuple]:
+        return rows_of(CATALOG[name].query(spark, str(feed.inputs)).select(*columns))
+
+    assert run("all_items_view", "msg_offset", "name") == [(0, "kite")]
+    as_json = "{" + ",".join(f'"{name}":{text}' for name, (_, _, text) in fields.items()) + "}"
+    assert run("avro_to_json_transcode", "value_json") == [(as_json,)]
+    assert run("avro_dead_letters", "reason") == [("bad_body",)] * (len(values) - 1)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
