@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_ARRAY = 65_536
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
@@ -24,6 +26,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def numbered_copies(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Turn each row into ``count`` rows, with a ``number`` from 1 in its place. Two steps keep the arrays short."""
+    tops = rows.withColumn("_top", F.expr(f"explode(sequence({count}, 1, -{_COPIES_PER_ARRAY}))"))
+    below_top = F.expr(f"explode(sequence(greatest(_top - {_COPIES_PER_ARRAY} + 1, 1), _top))")
+    return tops.withColumn(number, below_top).drop(count, "_top")
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -183,8 +183,8 @@ class OrderedRows:
         slice_key = [*self.by, SLICE]
         one_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
         within = frame.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-        # There is one carry row per slice, and the number of slices has a fixed upper bound.
-        joined = join_by_key(within, F.broadcast(self._carries(frame, scans)), slice_key, "left")
+        # Stored carries have a measured size, so Spark broadcasts them if and only if they are small.
+        joined = join_by_key(within, materialize(self._carries(frame, scans)), slice_key, "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         return replace(self, frame=joined.withColumns(merged).select(*within.columns), costly=True)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millrace.functions.columns import numbered_copies
 from millrace.session import shuffle_tasks
 
 SLICE = "_slice"
@@ -25,7 +26,6 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
-_COPIES_PER_ARRAY = 65_536
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -58,7 +58,8 @@ class Cuts:
         tied = self.applies & _hash_is_among([*self.by, *self.order], repeated)
         single = self._count_points(rows.where(~tied), SLICE, le).withColumn("_copies", F.lit(1))
         shares = single.unionByName(self._deal_copies(rows.where(tied)))
-        return _repeat(shares.repartition(shuffle_tasks(rows.sparkSession), *self.by, SLICE))
+        spread = shares.repartition(shuffle_tasks(rows.sparkSession), *self.by, SLICE)
+        return numbered_copies(spread, "_copies", "_copy").drop("_copy")
 
     def _count_points(self, rows: DataFrame, name: str, compare: Callable[[Column, Column], Column]) -> DataFrame:
         """Add as ``name`` the number of points for which ``compare(point, row)`` holds, for the rows of cut groups.
@@ -138,12 +139,3 @@ def _hash_sql(columns: Sequence[str]) -> str:
 
 def _hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_sql(columns)} IN ({', '.join(map(str, hashes))})")
-
-
-def _repeat(rows: DataFrame) -> DataFrame:
-    """Turn each row into ``_copies`` rows, in two steps so that no array gets long."""
-    return (
-        rows.withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_PER_ARRAY}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_ARRAY})))"))
-        .drop("_copies", "_left", "_copy")
-    )

@@ -7,19 +7,19 @@ Candidates that no rule reaches come after those, by popularity, with scores fro
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.columns import present
+from millrace.functions.columns import present, union_all
 from millrace.operators.cooccurrence import recurring_pairs
 from millrace.operators.keyed import join_by_key, lookup_join, top_per_group
 from millrace.operators.ordered import OrderedRows, position
 from millrace.plans.carts.deltas import LINE
 from millrace.schemas import Table
-from millrace.session import shuffle_tasks
 from millrace.storage.scratch import materialize
 from millrace.streaming.job import Job
 
@@ -30,6 +30,8 @@ HIT_RATE = Table("hit_rate", "hidden_items bigint, hits bigint, hit_rate double"
 
 MIN_ITEMS_TO_HIDE_ONE = 3
 _PLACES_PER_PAGE = 16
+# This many of the most popular items are handed to every cart without a join.
+_BEST_SELLERS = 256
 
 logger = logging.getLogger(__name__)
 
@@ -65,19 +67,25 @@ def suggest(lines: DataFrame, rules: DataFrame, count: int) -> DataFrame:
 
     A cart's own items can knock out at most as many rules as it has items. So an item's rules beyond
     that many plus ``count`` places cannot reach the cart's top, and reading only these gives the exact result.
+    Nearly all carts need only the head of the popularity ranking, which would be one hot key in the join.
     """
     carts = lines.select("cart_id", "visible_items").distinct()
-    triggers = lines.select(*LINE, "visible_items").unionByName(carts, allowMissingColumns=True)
+    head = rules.where(f"item_id IS NULL AND place <= {_BEST_SELLERS}").select("place", "suggestion", "score").collect()
+    ranking = json.dumps([{"item_id": item, "score": score} for _, item, score in sorted(head)])
+    best_sellers = F.from_json(F.lit(ranking), "array<struct<item_id: bigint, score: double>>")
+    popular = carts.select("cart_id", F.inline(F.slice(best_sellers, 1, F.col("visible_items").cast("int") + count)))
+
+    giants = carts.where(F.col("visible_items") + count > _BEST_SELLERS)
+    triggers = union_all([lines.select(*LINE, "visible_items"), giants])
     lengths = rules.groupBy("item_id").agg(F.max("place").alias("places"))
     pages = (
         join_by_key(triggers, lengths, ["item_id"], "inner")
         .selectExpr("cart_id", "item_id AS trigger", f"least(visible_items + {count}, places) AS last_place")
         .withColumn("page", F.expr(f"explode(sequence(0, last_place div {_PLACES_PER_PAGE}))"))
-        .repartition(shuffle_tasks(lines.sparkSession), "cart_id", "trigger", "page")
     )
     on_page = f"trigger <=> item_id AND page = place div {_PLACES_PER_PAGE} AND place <= last_place"
-    reached = pages.join(rules, F.expr(on_page))
-    offers = reached.selectExpr("cart_id", "suggestion AS item_id", "score", "false AS owned")
+    reached = pages.join(rules, F.expr(on_page)).selectExpr("cart_id", "suggestion AS item_id", "score")
+    offers = reached.unionByName(popular).withColumn("owned", F.lit(False))
     candidates = (
         offers.unionByName(lines.selectExpr(*LINE, "true AS owned"), allowMissingColumns=True)
         .groupBy(*LINE)

@@ -15,6 +15,7 @@ from millrace.formats.codec import merged_types
 from millrace.formats.json_codec import JsonCodec, sent_fields
 from millrace.schemas import Topic
 from millrace.sources.tables import read_table
+from millrace.streaming.deliveries import without_copies
 
 _STATUS = """CASE WHEN NOT array_contains(declared, field) THEN 'undeclared'
                   WHEN NOT array_contains(sent, field) THEN 'missing'
@@ -42,7 +43,7 @@ def audit_fields(messages: DataFrame, topics: Sequence[Topic] = shop.SOURCE_TOPI
     A declared field is ``ok``, ``null``, ``missing``, or ``unfit`` for its type. Any other is ``undeclared``.
     Messages are first counted by their shape, so only those few counts are taken apart into fields.
     """
-    known = messages.where(F.col("topic").isin([topic.name for topic in topics])).distinct()
+    known = without_copies(messages.where(F.col("topic").isin([topic.name for topic in topics])))
     sides = F.array(
         _payload("key", {topic.name: topic.key_types for topic in topics}),
         _payload("value", {topic.name: topic.value_types for topic in topics}),

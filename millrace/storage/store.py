@@ -10,6 +10,8 @@ its tables into one staging folder, and a single rename commits it::
 A table that is appended to is simply ``commits/*/<table>``, which any Parquet reader or file stream
 can follow. A table that is upserted into gets one *segment* of changed rows per commit, so a batch
 writes only what it changes; the manifest names the live segments and readers take each key's newest row.
+Keys are hashed into *parts*, and a segment's files are clustered by part, so that looking up a small batch
+reads only the row groups and pages of the parts that it touches.
 """
 
 from __future__ import annotations
@@ -35,7 +37,10 @@ MAX_SEGMENTS = 8
 # A superseded segment stays for this many commits, so that queries already running on it can finish.
 GRACE_COMMITS = 100
 _PARALLEL_WRITES = 8
-_SEGMENT_COLUMNS = "_deleted boolean, _commit_no bigint"
+_PARTS = 65_536
+# A lookup that touches more parts than this reads them all.
+_MAX_LISTED_PARTS = 128
+_SEGMENT_COLUMNS = "_deleted boolean, _commit_no bigint, _part int"
 
 
 @dataclass
@@ -150,8 +155,15 @@ class Snapshot:
         return spark.read.schema(table.ddl).parquet(*earlier, newest, recursiveFileLookup=True)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The table's rows whose key occurs in ``keys``."""
-        return with_keys(self.read(table), keys, table.key) if self.holds(table) else self.read(table)
+        """The rows of an upserted table whose key occurs in ``keys``."""
+        if not self.holds(table):
+            return self.read(table)
+        rows = self._newest_rows(table, self.manifest.segments[table.name]).where("NOT _deleted")
+        parts = [part for part, in keys.select(_part_of(table)).distinct().limit(_MAX_LISTED_PARTS + 1).collect()]
+        if len(parts) <= _MAX_LISTED_PARTS:
+            # Parquet skips pages for single values, but for an IN list only by its least and greatest.
+            rows = rows.where(" OR ".join(["_part IS NULL", *(f"_part = {part}" for part in parts)]))
+        return with_keys(rows.select(*table.columns), keys, table.key)
 
     def _newest_rows(self, table: Table, segments: list[int]) -> DataFrame:
         """Each key's newest row. The oldest segment holds most rows and is only filtered, not sorted."""
@@ -210,17 +222,23 @@ class Transaction(Snapshot):
         """Make ``rows`` the table's whole content."""
         self._add_segment(table, self._as_segment(table, rows, F.lit(False)), kept=[])
 
-    def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, delete_where: Column | None = None, looked_up: bool = True
+    ) -> None:
         """Insert or overwrite one row per key. The keys of rows that meet ``delete_where`` are deleted.
 
         A table without a key only gains rows. Unlike appended ones, they can be replaced later.
+        A table that is never ``looked_up`` is spared the shuffle that clusters its parts.
         """
         segments = self.manifest.segments.get(table.name, [])
         kept = self._segments_to_keep(table, segments)
         changes = self._as_segment(table, rows, F.lit(False) if delete_where is None else delete_where)
         if folded := segments[len(kept) :]:
             changes = _last_written(table, changes.unionByName(self._read_segments(table, folded)))
-        self._add_segment(table, changes if kept else changes.where("NOT _deleted"), kept)
+        segment = changes if kept else changes.where("NOT _deleted")
+        if table.key and looked_up:
+            segment = segment.repartition("_part").sortWithinPartitions("_part")
+        self._add_segment(table, segment, kept)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction appended to ``table``, read back instead of computed again."""
@@ -250,7 +268,8 @@ class Transaction(Snapshot):
 
     def _as_segment(self, table: Table, rows: DataFrame, deleted: Column) -> DataFrame:
         flags = {"_deleted": F.coalesce(deleted, F.lit(False)), "_commit_no": F.lit(self.manifest.commit_no)}
-        return Table(table.name, f"{table.ddl}, {_SEGMENT_COLUMNS}").conform(rows.withColumns(flags))
+        flagged = rows.withColumns({**flags, "_part": _part_of(table)})
+        return Table(table.name, f"{table.ddl}, {_SEGMENT_COLUMNS}").conform(flagged)
 
     def _add_segment(self, table: Table, segment: DataFrame, kept: list[int]) -> None:
         self._write(table, segment)
@@ -272,5 +291,10 @@ class Transaction(Snapshot):
         return self._staging / table.name
 
 
+def _part_of(table: Table) -> Column:
+    key = (f"CAST(`{column}` AS {table.types[column]})" for column in table.key)
+    return F.expr(f"pmod(hash({', '.join(['0', *key])}), {_PARTS})")
+
+
 def _last_written(table: Table, changes: DataFrame) -> DataFrame:
     return latest(changes, table.key, ["_commit_no"]) if table.key else changes

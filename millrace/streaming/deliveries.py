@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace import shop
 from millrace.schemas import Table
+from millrace.storage.scratch import materialize
 from millrace.storage.store import Transaction
 
 # One bit per message: bit ``n`` of ``seen`` stands for offset ``64 * block + n``.
@@ -17,6 +19,14 @@ SEEN_OFFSETS = Table(
 _OWN_BIT = "shiftleft(1L, int(msg_offset & 63))"
 
 
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One copy of each message. Repeats are found from the ids alone, and only their payloads are grouped."""
+    ids = list(shop.MESSAGE_ID)
+    repeated = materialize(messages.groupBy(*ids).count().where("count > 1").select(*ids))
+    once = messages.join(repeated, ids, "left_anti").unionByName(messages.join(repeated, ids, "left_semi").distinct())
+    return once.select(*messages.columns)
+
+
 def first_deliveries(tables: Transaction, messages: DataFrame) -> DataFrame:
     """One copy of each message of this batch that no earlier batch had. Records them as seen.
 
@@ -24,11 +34,11 @@ def first_deliveries(tables: Transaction, messages: DataFrame) -> DataFrame:
     message to one task. Here copies collapse before the shuffle, and a message costs one bit.
     """
     key = list(SEEN_OFFSETS.key)
-    located = messages.withColumn("block", F.shiftright("msg_offset", 6))
-    seen_now = located.groupBy(*key).agg(F.bit_or(F.expr(_OWN_BIT)).alias("seen"))
+    block = F.shiftright("msg_offset", 6)
+    seen_now = messages.withColumn("block", block).groupBy(*key).agg(F.bit_or(F.expr(_OWN_BIT)).alias("seen"))
     if tables.holds(SEEN_OFFSETS):
         seen_now = tables.cache(seen_now)
     seen_before = tables.lookup(SEEN_OFFSETS, seen_now)
     tables.upsert(SEEN_OFFSETS, seen_now.unionByName(seen_before).groupBy(*key).agg(F.bit_or("seen").alias("seen")))
-    fresh = located.distinct().join(seen_before, key, "left").where(f"coalesce(seen, 0) & {_OWN_BIT} = 0")
-    return fresh.select(*messages.columns)
+    compared = without_copies(messages).withColumn("block", block).join(seen_before, key, "left")
+    return compared.where(f"coalesce(seen, 0) & {_OWN_BIT} = 0").select(*messages.columns)

@@ -22,4 +22,4 @@ def upsert_batch(
         changes = upsert_changes(tables.lookup(table, rows), rows, table, delete_where)
         changes = changes.withColumn("batch_id", F.lit(tables.marks["batch_id"]).cast("bigint"))
         tables.append(Table.like(f"{table.name}_changes", changes), changes)
-    tables.upsert(table, rows, delete_where)
+    tables.upsert(table, rows, delete_where, looked_up=changelog)

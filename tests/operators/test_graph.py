@@ -10,7 +10,7 @@ def test_long_chains_and_stars_are_joined_up_across_chunks(spark):
     chains = spark.range(3000).where("id % 1000 != 999").selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(3001, 4000).selectExpr("3000L AS a", "id AS b")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        components = connected_components(chains.unionByName(star).repartition(4, "b"))
+        components = connected_components(chains.unionByName(star).repartition(4, "b"), chunk_edges=300)
     extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_same_rows(extents, [(start, start + 999, 1000) for start in range(0, 4000, 1000)])
 

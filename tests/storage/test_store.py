@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.schemas import SchemaError, Table
 from millrace.storage import store as store_module
 from millrace.storage.store import Store
+from tests.support.session import rows_scanned, settings
 from tests.support.tables import assert_same_rows, frame
 
 STOCK = Table("stock", "id bigint, units bigint", key=("id",))
@@ -38,6 +39,17 @@ def test_upserts_and_deletes_hold_while_old_segments_are_folded_and_removed(spar
     assert len(list(tmp_path.glob("*/commits/*/stock"))) <= 4
 
 
+def test_a_small_lookup_reads_a_small_share_of_a_large_table(spark, store):
+    small_pages = {"parquet.page.row.count.limit": "200"}
+    with settings(spark, small_pages), store.transaction() as tables:
+        tables.upsert(STOCK, spark.range(100_000).selectExpr("id", "1 AS units"))
+    with store.transaction() as tables:
+        tables.upsert(STOCK, frame(spark, STOCK.ddl, [(0, 0), (1, 5), (None, 7)]), delete_where=F.col("units") == 0)
+    found = store.snapshot().lookup(STOCK, frame(spark, "id int", [(None,), *((key,) for key in range(9))]))
+    assert_same_rows(found.collect(), [(None, 7), (1, 5), *((key, 1) for key in range(2, 9))])
+    assert rows_scanned(found) < 5000
+
+
 def test_a_table_without_a_key_keeps_equal_rows_when_its_segments_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_SEGMENTS", 2)
     for _ in range(4):

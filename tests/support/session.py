@@ -17,6 +17,21 @@ def last_batch_plan(query: StreamingQuery) -> str:
     return _printed(query.explain)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans gave while ``collected`` was computed."""
+    pending, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def _printed(action: Callable[[], None]) -> str:
     with redirect_stdout(StringIO()) as output:
         action()
