@@ -19,6 +19,7 @@ from millrace.plans.carts import (
     removal_model,
     removals,
     state,
+    takeover,
 )
 from millrace.plans.enrichment import bounds, lapses, links, live, settled, versioned
 from millrace.plans.items import csv_loads, history, ordered_windows, publishing, topic_views
@@ -33,7 +34,7 @@ from millrace.plans.pageviews import (
     sessions,
     wall_clock,
 )
-from millrace.plans.topics import fields, frames, offsets, placement, router, stalls
+from millrace.plans.topics import fields, frames, offsets, own_tables, placement, repartitioning, router, stalls
 from millrace.streaming.job import RunningJob
 
 
@@ -77,6 +78,7 @@ _ENTRIES = (
     Entry(history.item_price_history, history.rebuild_price_history),
     Entry(ordered_windows.items_window_by_id, ordered_windows.start_ordered_windows),
     Entry(ordered_windows.items_window_by_price),
+    Entry(ordered_windows.items_wall_clock_view, ordered_windows.start_wall_clock_view),
     Entry(publishing.items_topic_publish, publishing.publish_items),
     Entry(publishing.items_json_publish, publishing.publish_items_as_json),
     Entry(publishing.items_filtered_copy, publishing.start_filtered_copy),
@@ -90,9 +92,10 @@ _ENTRIES = (
     Entry(live.items_brand_interval_join, live.start_brand_join),
     Entry(live.enriched_items_view, live.start_enriched_view),
     Entry(live.enriched_items_publish, live.start_enriched_topic),
-    Entry(settled.enriched_items_outer, settled.start_outer_enrichment),
+    Entry(live.enriched_items_outer, live.start_outer_enrichment),
     Entry(settled.brand_window_prices, settled.start_brand_prices),
-    Entry(settled.enriched_items_from_messages, settled.start_enrichment_from_messages),
+    Entry(live.enriched_items_from_messages, live.start_enrichment_from_messages),
+    Entry(live.enriched_topic_readback, live.start_enriched_readback),
     Entry(versioned.enriched_items_as_of, live=versioned.start_as_of_enrichment),
     Entry(versioned.enriched_items_current, versioned.start_current_enrichment),
     Entry(abandonment.abandoned_carts, abandonment.start_abandoned_carts),
@@ -120,6 +123,7 @@ _ENTRIES = (
     Entry(state.cart_state_one, state.start_one_cart_state),
     Entry(state.cart_state_from_messages, state.start_cart_state_from_messages),
     Entry(state.cart_multi_sink, state.start_cart_tables),
+    Entry(takeover.cart_group_takeover, takeover.start_cart_takeover),
     Entry(audience.active_users_hop, audience.start_active_users),
     Entry(audience.active_users_cumulate, live=audience.start_users_so_far),
     Entry(audience.user_rolling_rate, live=audience.start_rolling_rates),
@@ -161,6 +165,8 @@ _ENTRIES = (
     Entry(offsets.topic_offset_audit),
     Entry(placement.key_placement_audit),
     Entry(router.topic_router, router.start_router),
+    Entry(repartitioning.topic_repartition, repartitioning.repartition_topics),
+    Entry(own_tables.own_table_topic, own_tables.start_own_topic),
     Entry(stalls.stream_stalls),
 )
 

@@ -3,6 +3,9 @@
 Tables hold ``TIMESTAMP_NTZ`` in UTC. Spark's watermarks accept only ``TIMESTAMP``, called an
 *instant* here. A plain cast between the two goes through the session zone and shifts rows around
 daylight-saving changes, so conversions go through microseconds since 1970 instead.
+
+A watermark starts at 1970 and would drop earlier rows, so :func:`shifted_instant` also moves a time
+2,000 years ahead. The column's metadata records that, and :func:`micros_in` takes it back.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Five cycles of the calendar, so that a shifted time keeps its month and day.
+_SHIFT = 5 * 146_097 * DAY
+_SHIFT_KEY = "millrace.shiftMicros"
 
 
 def micros(duration: timedelta) -> int:
@@ -44,9 +50,19 @@ def from_micros(count: Column | int) -> Column:
     return F.expr(_EPOCH) + interval(MICROSECOND) * count
 
 
-def to_instant(time: Column | str) -> Column:
-    """A zoneless UTC time as an instant."""
-    return F.timestamp_micros(to_micros(time))
+def to_instant(time: Column | str, ahead: timedelta = timedelta(0)) -> Column:
+    """A zoneless UTC time as an instant, or the instant that is ``ahead`` of it."""
+    return F.timestamp_micros(to_micros(time) + micros(ahead))
+
+
+def shifted_instant(time: Column | str, name: str) -> Column:
+    """A zoneless UTC time as a column ``name`` that can carry a watermark, whatever its year."""
+    return to_instant(time, _SHIFT).alias(name, metadata={_SHIFT_KEY: micros(_SHIFT)})
+
+
+def shift_of(rows: DataFrame, column: str) -> int:
+    """By how many microseconds a column of ``rows`` is ahead of the time that it stands for."""
+    return rows.schema[column].metadata.get(_SHIFT_KEY, 0)
 
 
 def from_instant(instant: Column | str) -> Column:
@@ -60,7 +76,7 @@ def is_instant(rows: DataFrame, column: str) -> bool:
 
 def micros_in(rows: DataFrame, column: str) -> Column:
     """Microseconds since 1970 of a column of ``rows``, whichever timestamp type it has."""
-    return F.unix_micros(column) if is_instant(rows, column) else to_micros(column)
+    return F.unix_micros(column) - shift_of(rows, column) if is_instant(rows, column) else to_micros(column)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -16,14 +16,16 @@ from millrace.functions.times import (
     MILLISECOND,
     floor_div,
     floor_time,
-    from_instant,
+    from_micros,
     interval,
     is_instant,
     micros,
     micros_in,
+    shift_of,
 )
 
 WINDOW_COLUMNS = "window_start timestamp_ntz, window_end timestamp_ntz, window_time timestamp_ntz"
+_WINDOW_KEY = ("_period", "_steps_early")
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Windows:
 
         ``window_time`` is the window's last millisecond, by which it can be ordered or windowed again.
         """
-        bounded = self._with_bounds(self._assign(rows, time), is_instant(rows, time))
+        bounded = self._with_bounds(self._assign(rows, time), rows, time)
         return bounded.withColumn("window_time", F.col("window_end") - interval(MILLISECOND))
 
     def aggregate(self, rows: DataFrame, time: str, *values: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -53,23 +55,33 @@ class Windows:
 
         If ``time`` carries a watermark, Spark closes a period's windows once the watermark passes its end.
         """
-        grouped = self._assign(rows, time).groupBy(*by, "_period", "_steps_early").agg(*values)
-        return self._with_bounds(grouped, is_instant(rows, time))
+        return self._with_bounds(self._assign(rows, time).groupBy(*by, *_WINDOW_KEY).agg(*values), rows, time)
+
+    def count_distinct(self, rows: DataFrame, time: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`aggregate`, with the exact numbers of ``rows`` and of ``distinct`` non-null values of ``column``.
+
+        Streams have no distinct aggregates, so two are chained, and the first keeps a row of state per value.
+        """
+        per_value = self._assign(rows, time).groupBy(*by, *_WINDOW_KEY, column).count()
+        figures = F.sum("count").alias("rows"), F.count(column).alias("distinct")
+        return self._with_bounds(per_value.groupBy(*by, *_WINDOW_KEY).agg(*figures), rows, time)
 
     def _assign(self, rows: DataFrame, time: str) -> DataFrame:
-        size, step = micros(self.size), micros(self.step)
-        period = F.window(time, f"{size} microseconds", f"{micros(self.slide)} microseconds")
+        size, slide, step = micros(self.size), micros(self.slide), micros(self.step)
+        period = F.window(time, *(f"{length} microseconds" for length in (size, slide, shift_of(rows, time) % slide)))
         steps_early = F.lit(0)
         if step < size:
             steps_left = floor_div(size - 1 - F.pmod(micros_in(rows, time), F.lit(size)), step)
             steps_early = F.explode(F.sequence(F.lit(0), steps_left))
         return rows.withColumn("_period", period).withColumn("_steps_early", steps_early)
 
-    def _with_bounds(self, rows: DataFrame, instants: bool) -> DataFrame:
-        bound = from_instant if instants else F.col
+    def _with_bounds(self, windowed: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+        def bound(name: str) -> Column:
+            return from_micros(F.unix_micros(name) - shift_of(rows, time)) if is_instant(rows, time) else F.col(name)
+
         window_end = bound("_period.end") - interval(self.step) * F.col("_steps_early")
-        bounded = rows.withColumns({"window_start": bound("_period.start"), "window_end": window_end})
-        return bounded.drop("_period", "_steps_early")
+        bounded = windowed.withColumns({"window_start": bound("_period.start"), "window_end": window_end})
+        return bounded.drop(*_WINDOW_KEY)
 
 
 def tumble(size: timedelta) -> Windows:

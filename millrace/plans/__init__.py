@@ -18,5 +18,5 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def plain_sql(query: Query) -> str | None:
     """The DuckDB SQL that states what ``query`` returns, if SQL can."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = files(query.__module__.rpartition(".")[0] or query.__module__) / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None

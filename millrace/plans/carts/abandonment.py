@@ -11,7 +11,6 @@ from millrace.functions.columns import union_all
 from millrace.functions.times import MINUTE, interval, period_no, to_micros
 from millrace.operators.keyed import with_keys
 from millrace.plans.carts.deltas import (
-    ARRIVAL_TIME,
     BALANCES,
     LINE,
     delta_streams,
@@ -23,6 +22,7 @@ from millrace.schemas import Table
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.totals import add_to_totals
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 ALERTS = Table("alerts", "cart_id bigint, idle_since timestamp_ntz, line_count bigint, units bigint")
 WAITING = Table("waiting_carts", f"{ALERTS.ddl}, first_action timestamp_ntz")
@@ -54,10 +54,11 @@ def activity_spells(deltas: DataFrame, earlier_balances: DataFrame, idle: timede
     return WAITING.conform(changes.withColumns(content).where("period IS NOT NULL"))
 
 
-def start_abandoned_carts(job: Job, idle: timedelta = 30 * MINUTE) -> RunningJob:
+@backlog_first
+def start_abandoned_carts(job: Job, idle: timedelta = 30 * MINUTE, slack: timedelta = NO_SLACK) -> RunningJob:
     """Append an alert whenever a non-empty cart has had no action for ``idle``.
 
-    A cart's latest spell waits in a table until the watermark, which other carts' rows move on,
+    A cart's latest spell waits in a table until the watermark, which any row of either stream moves on,
     passes its deadline. Deadlines beyond the end of the input raise no alert.
     """
 
@@ -78,7 +79,7 @@ def start_abandoned_carts(job: Job, idle: timedelta = 30 * MINUTE) -> RunningJob
             add_to_totals(tables, BALANCES, line_balances(deltas))
 
     streams = delta_streams(job.source.stream, identified=True)
-    return in_event_order(job, streams, ARRIVAL_TIME, raise_alerts, ALERTS, admit_late=True)
+    return in_event_order(job, streams, EventTime("proc_time", slack), raise_alerts, ALERTS, admit_late=True)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

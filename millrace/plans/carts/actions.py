@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.codec import Codec, topic_rows
+from millrace.functions.columns import union_all
 from millrace.functions.times import SECOND, last_moment
 from millrace.operators.windows import tumble
-from millrace.plans.carts.deltas import ARRIVAL_TIME, LINE, cart_deltas, delta_streams
+from millrace.plans.carts.deltas import LINE, cart_deltas, delta_streams
 from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables, registered_avro, stream_topics
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
 from millrace.streaming.deliveries import first_deliveries
-from millrace.streaming.event_time import Advance, in_event_order
-from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.job import Job, RunningJob, appending
+from millrace.streaming.watermarks import EVENT_TIME, NO_SLACK, EventTime, backlog_first, keeping_late_rows
 
 DELTA_TOPICS = (shop.ITEM_ADDED_TOPIC, shop.ITEM_REMOVED_TOPIC)
 
@@ -98,11 +99,11 @@ def items_per_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_items_per_cart(Job.once(spark, data_dir)).finish()
 
 
-def activity_per_window(deltas: DataFrame, size: timedelta) -> DataFrame:
+def activity_per_window(deltas: DataFrame, size: timedelta, time: str = "proc_time") -> DataFrame:
     """Each cart's adds, removals and net change per tumbling window."""
     return tumble(size).aggregate(
         deltas,
-        "proc_time",
+        time,
         F.count_if(~F.col("is_removal")).alias("added_count"),
         F.count_if("is_removal").alias("removed_count"),
         F.sum("delta").alias("net_change"),
@@ -110,16 +111,18 @@ def activity_per_window(deltas: DataFrame, size: timedelta) -> DataFrame:
     )
 
 
-def start_cart_activity(job: Job, size: timedelta = 5 * SECOND) -> RunningJob:
-    """Append each window's activity per cart once both streams have passed the window's end."""
+@backlog_first
+def start_cart_activity(job: Job, size: timedelta = 5 * SECOND, slack: timedelta = NO_SLACK) -> RunningJob:
+    """Append each window's activity per cart once both streams are ``slack`` past the window's end.
 
-    def close_windows(advance: Advance) -> None:
-        closed = advance.passed(last_moment("proc_time", size))
-        advance.tables.append(CART_ACTIVITY, activity_per_window(advance.rows.where(closed), size))
-        advance.hold(advance.rows.where(~closed))
-
-    streams = [rows.drop("item_id") for rows in delta_streams(job.source.stream)]
-    return in_event_order(job, streams, ARRIVAL_TIME, close_windows, CART_ACTIVITY, window=size)
+    A delta for a window that was already delivered goes to the table ``late_rows``.
+    """
+    streams = delta_streams(job.source.stream)
+    timed = union_all(EventTime("proc_time", slack).declare_with_end(job, rows) for rows in streams)
+    activity = CART_ACTIVITY.conform(activity_per_window(timed, size, EVENT_TIME))
+    closing = last_moment("proc_time", size)
+    rows, step = keeping_late_rows(job, activity, appending(CART_ACTIVITY), union_all(streams), closing)
+    return job.each_batch(rows, step, CART_ACTIVITY, closes_windows=True)
 
 
 def cart_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,7 @@ from millrace.functions.columns import union_all
 from millrace.functions.times import HOUR, from_micros, micros, period_no
 from millrace.operators.changelog import change_rows
 from millrace.operators.ordered import OrderedRows, running_sum
-from millrace.plans.carts.deltas import (
-    ARRIVAL_TIME,
-    BALANCES,
-    DELTA_ORDER,
-    LINE,
-    cart_deltas,
-    delta_streams,
-    with_period_balances,
-)
+from millrace.plans.carts.deltas import BALANCES, DELTA_ORDER, LINE, cart_deltas, delta_streams, with_period_balances
 from millrace.plans.carts.state import CART_STATE
 from millrace.schemas import Table
 from millrace.storage.scratch import materialize
@@ -29,6 +21,7 @@ from millrace.storage.store import Snapshot
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, Mode, RunningJob
 from millrace.streaming.totals import add_to_totals
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 _CHANGE_COLUMNS = "delta_no bigint, op string, quantity bigint, proc_time timestamp_ntz"
 
@@ -62,7 +55,7 @@ def delta_changes(deltas: DataFrame, key: Sequence[str], progress: DataFrame | N
 
 
 def _start_changelog(
-    job: Job, streams: Sequence[DataFrame], log: Table, progress: Table, wait_for_order: bool
+    job: Job, streams: Sequence[DataFrame], log: Table, progress: Table, wait_for_order: bool, slack: timedelta
 ) -> RunningJob:
     def log_changes(advance: Advance) -> None:
         tables, settled = advance.tables, advance.passed("proc_time") if wait_for_order else F.lit(True)
@@ -74,16 +67,17 @@ def _start_changelog(
         if not advance.ended:
             add_to_totals(tables, progress, steps)
 
-    return in_event_order(job, streams, ARRIVAL_TIME, log_changes, log, admit_late=True)
+    return in_event_order(job, streams, EventTime("proc_time", slack), log_changes, log, admit_late=True)
 
 
-def start_cart_changelog(job: Job, wait_for_order: bool = True) -> RunningJob:
-    """Append each delta's changes as soon as both streams have passed its time, which fixes its place in the order.
+@backlog_first
+def start_cart_changelog(job: Job, wait_for_order: bool = False, slack: timedelta = NO_SLACK) -> RunningJob:
+    """Append each delta's changes as it arrives. Deltas that arrive together, or were stored, are put in order.
 
-    A delta that comes even later is applied when it arrives, so the changelog always adds up to the cart state.
-    Without ``wait_for_order`` every delta is, and only the deltas of one micro-batch are put in order.
+    With ``wait_for_order`` a delta waits until either stream is ``slack`` past its time, so that earlier ones
+    can still get in front of it. Either way the changelog adds up to the cart state.
     """
-    return _start_changelog(job, delta_streams(job.source.stream), CART_CHANGES, LINE_PROGRESS, wait_for_order)
+    return _start_changelog(job, delta_streams(job.source.stream), CART_CHANGES, LINE_PROGRESS, wait_for_order, slack)
 
 
 def cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +85,14 @@ def cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_cart_changelog(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_count_changelog(job: Job) -> RunningJob:
     """Append at once how each add changes its cart's number of adds, which is logged as ``quantity``.
 
     A cart's first add is an insert. Each later one retracts the old number and asserts the new.
     """
     adds, _ = delta_streams(job.source.stream)
-    return _start_changelog(job, [adds.drop("item_id")], COUNT_CHANGES, CART_PROGRESS, wait_for_order=False)
+    return _start_changelog(job, [adds.drop("item_id")], COUNT_CHANGES, CART_PROGRESS, False, NO_SLACK)
 
 
 def items_per_cart_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,11 @@ from millrace import shop
 from millrace.functions.columns import present, union_all
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
-from millrace.streaming.event_time import EventTime
 from millrace.streaming.totals import add_to_totals
 
 LINE = ("cart_id", "item_id")
 # Deltas are replayed by arrival, and adds come first within one instant.
 DELTA_ORDER = ("proc_time", "is_removal")
-ARRIVAL_TIME = EventTime("proc_time")
 
 BALANCES = Table("balances", f"{shop.LINE_COLUMNS}, balance bigint", key=LINE)
 

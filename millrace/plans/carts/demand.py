@@ -12,7 +12,6 @@ from millrace.functions.times import MINUTE, last_moment
 from millrace.operators.keyed import with_keys
 from millrace.operators.windows import tumble
 from millrace.plans.carts.deltas import (
-    ARRIVAL_TIME,
     BALANCES,
     LINE,
     book_balances,
@@ -28,6 +27,7 @@ from millrace.storage.store import Transaction
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.totals import add_to_totals
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 ITEM_DEMAND = Table(
     "item_demand", "item_id bigint, carts_holding bigint, units_held bigint, max_quantity bigint", key=("item_id",)
@@ -102,7 +102,8 @@ def demand_per_window(changes: DataFrame) -> DataFrame:
     return changes.withColumns(totals).where(present("window_end"))
 
 
-def start_demand_history(job: Job, size: timedelta = 10 * MINUTE) -> RunningJob:
+@backlog_first
+def start_demand_history(job: Job, size: timedelta = 10 * MINUTE, slack: timedelta = NO_SLACK) -> RunningJob:
     """Append the demand for the items that a window has touched, once both streams have passed its end."""
 
     def close_windows(advance: Advance) -> None:
@@ -120,7 +121,7 @@ def start_demand_history(job: Job, size: timedelta = 10 * MINUTE) -> RunningJob:
         advance.hold(advance.rows.where(~closed))
 
     streams = delta_streams(job.source.stream, identified=True)
-    return in_event_order(job, streams, ARRIVAL_TIME, close_windows, DEMAND_HISTORY, window=size)
+    return in_event_order(job, streams, EventTime("proc_time", slack), close_windows, DEMAND_HISTORY, window=size)
 
 
 def item_demand_history(spark: SparkSession, data_dir: str, *, size: timedelta = 10 * MINUTE) -> DataFrame:

@@ -12,12 +12,13 @@ from millrace.functions.columns import union_all
 from millrace.functions.times import MINUTE, millis_between
 from millrace.operators.ordered import OrderedRows, position, running_min, running_sum
 from millrace.operators.patterns import PairPattern
-from millrace.plans.carts.deltas import ARRIVAL_TIME, DELTA_ORDER, LINE, cart_deltas, delta_streams
+from millrace.plans.carts.deltas import DELTA_ORDER, LINE, cart_deltas, delta_streams
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.pair_matches import settled_matches
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 QUICK_UNDOS = Table("quick_undos", f"{shop.LINE_COLUMNS}, added_at timestamp_ntz, removed_at timestamp_ntz")
 REPLAYED_LINES = Table(
@@ -44,7 +45,8 @@ def replay_lines(deltas: DataFrame, earlier: DataFrame) -> DataFrame:
     return REPLAYED_LINES.conform(lines.withColumn("quantity", F.expr("plain_sum + refused_count")))
 
 
-def start_unbacked_removals(job: Job) -> RunningJob:
+@backlog_first
+def start_unbacked_removals(job: Job, slack: timedelta = NO_SLACK) -> RunningJob:
     """Replay each delta once both streams have passed its time. The result is the lines with a refused removal.
 
     A line that is empty and never refused one is not stored.
@@ -61,7 +63,8 @@ def start_unbacked_removals(job: Job) -> RunningJob:
     def refusing_lines() -> DataFrame:
         return job.store.read(REPLAYED_LINES).where("refused_count > 0")
 
-    return in_event_order(job, delta_streams(job.source.stream, identified=True), ARRIVAL_TIME, replay, refusing_lines)
+    streams = delta_streams(job.source.stream, identified=True)
+    return in_event_order(job, streams, EventTime("proc_time", slack), replay, refusing_lines)
 
 
 def cart_unbacked_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def _undoes(add: Column, removal: Column) -> Column:
     return ~add["is_removal"] & removal["is_removal"] & (add["item_id"] == removal["item_id"])
 
 
-def start_quick_undos(job: Job, within: timedelta = MINUTE) -> RunningJob:
+@backlog_first
+def start_quick_undos(job: Job, within: timedelta = MINUTE, slack: timedelta = NO_SLACK) -> RunningJob:
     """Append each add whose cart's very next action removes the same item less than ``within`` later."""
     pattern = PairPattern(["cart_id"], "proc_time", ["is_removal", "item_id"], within, _undoes, can_chain=False)
 
@@ -111,7 +115,7 @@ def start_quick_undos(job: Job, within: timedelta = MINUTE) -> RunningJob:
         advance.tables.append(QUICK_UNDOS, undos)
 
     streams = [rows.drop("delta") for rows in delta_streams(job.source.stream, identified=True)]
-    return in_event_order(job, streams, ARRIVAL_TIME, match, QUICK_UNDOS)
+    return in_event_order(job, streams, EventTime("proc_time", slack), match, QUICK_UNDOS)
 
 
 def cart_quick_undo(spark: SparkSession, data_dir: str) -> DataFrame:

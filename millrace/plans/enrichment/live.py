@@ -1,41 +1,33 @@
-"""The enrichment as stream-stream joins, which emit a row as soon as its last partner arrives.
-
-Spark puts every row of a micro-batch into the join's state, also those too old to match anything
-that is still to come. So a job that starts on a large backlog joins the items before a *cutoff* as
-tables, and leaves only the later ones to the streams.
-
-The cutoff and the hot keys are measured when a job first starts. For a job that starts before its
-input, ``salts`` instead spreads every brand and status over that many tasks.
-"""
+"""Enriching the item stream with the brand and tax messages that were sent around the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.codec import Codec
-from millrace.functions.times import MINUTE, from_instant, from_micros, interval, micros, to_micros
-from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Saltings, Sides, salt_items
-from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables
+from millrace.formats.json_codec import JsonCodec
+from millrace.functions.times import from_micros, micros_in
+from millrace.plans.enrichment.joins import ARRIVAL_SLACK, BRAND_SALTS, MESSAGE_DISORDER, JoinInput
+from millrace.plans.enrichment.sides import MATCH_BOUND
+from millrace.plans.messages import DECLARED_AVRO, in_hex, publish_tables, read_back, registered_avro
 from millrace.schemas import Table
-from millrace.streaming.event_time import EventTime
 from millrace.streaming.job import Job, RunningJob
-
-# How far a row's recorded arrival may lie behind the newest one read from the slowest stream.
-ARRIVAL_SLACK = MINUTE
-# A backlog of up to this many items goes through the streams as a whole.
-MAX_STREAMED_BACKLOG_SETTING = "spark.millrace.maxStreamedBacklog"
-_DEFAULT_MAX_STREAMED_BACKLOG = 250_000
+from millrace.streaming.watermarks import backlog_first
 
 BRANDED_ITEMS = Table(
     "branded_items",
     "item_msg_id bigint, brand_msg_id bigint, id bigint, brand_id bigint, brand_name string, "
     "item_time timestamp_ntz, brand_time timestamp_ntz",
 )
+ENRICHMENT_OUTCOMES = Table(
+    "enrichment_outcomes",
+    "item_msg_id bigint, brand_msg_id bigint, tax_msg_id bigint, id bigint, price decimal(10,2), "
+    f"brand_name string, {shop.RATE_COLUMNS}, outcome string",
+)
 
 
 def publish_split_streams(job: Job, codec: Codec = DECLARED_AVRO) -> DataFrame:
@@ -48,17 +40,15 @@ def split_streams_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(publish_split_streams(Job.once(spark, data_dir)), "topic")
 
 
+@backlog_first
 def start_brand_join(
-    job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, salts: int | None = None
+    job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, brand_salts: int = BRAND_SALTS
 ) -> RunningJob:
     """Append every pair of an item and a message of its brand that are at most ``bound`` apart."""
-
-    def pair_up(sides: Sides, bound: timedelta, salting: Saltings) -> DataFrame:
-        times = {time: from_instant(time) for time in ("item_time", "brand_time")}
-        return sides.branded(bound, salting).withColumns(times)
-
-    pairs, backfill = _stream_and_backfill(job, pair_up, bound, slack, salts, (shop.UNENRICHED_ITEMS, shop.BRANDS))
-    return job.extend(pairs, BRANDED_ITEMS, backfill=backfill)
+    source = JoinInput.of_tables(job, slack, brand_salts, (shop.UNENRICHED_ITEMS, shop.BRANDS))
+    pairs = source.streams.branded(bound, source.salting)
+    times = {time: from_micros(micros_in(pairs, time)) for time in ("item_time", "brand_time")}
+    return source.append(pairs.withColumns(times), BRANDED_ITEMS)
 
 
 def items_brand_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +56,17 @@ def items_brand_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_brand_join(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_enriched_view(
     job: Job,
     bound: timedelta = MATCH_BOUND,
     slack: timedelta = ARRIVAL_SLACK,
-    salts: int | None = None,
+    brand_salts: int = BRAND_SALTS,
     view: str = "enriched_items",
 ) -> RunningJob:
     """Keep a view of the items with their brand name and tax rates. Every match counts, not only the latest."""
-    enriched, backfill = _stream_and_backfill(job, Sides.enriched, bound, slack, salts)
-    return job.extend(enriched, shop.ENRICHED_ITEMS_TOPIC, view, backfill)
+    source = JoinInput.of_tables(job, slack, brand_salts)
+    return source.append(source.streams.enriched(bound, source.salting), shop.ENRICHED_ITEMS_TOPIC, view)
 
 
 def enriched_items_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +74,17 @@ def enriched_items_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_enriched_view(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_enriched_topic(
     job: Job,
     bound: timedelta = MATCH_BOUND,
     slack: timedelta = ARRIVAL_SLACK,
-    salts: int | None = None,
+    brand_salts: int = BRAND_SALTS,
     codec: Codec = DECLARED_AVRO,
 ) -> RunningJob:
     """Publish the enriched items to the ``enriched_items`` topic, keyed by item id."""
-    enriched, backfill = _stream_and_backfill(job, Sides.enriched, bound, slack, salts)
-    return job.publish(enriched, shop.ENRICHED_ITEMS_TOPIC, codec, backfill)
+    source = JoinInput.of_tables(job, slack, brand_salts)
+    return source.publish(source.streams.enriched(bound, source.salting), codec)
 
 
 def enriched_items_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,45 +92,63 @@ def enriched_items_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(start_enriched_topic(Job.once(spark, data_dir)).finish())
 
 
-def _stream_and_backfill(
+def _outcome() -> Column:
+    has_brand, has_tax = F.col("brand_msg_id").isNotNull(), F.col("tax_msg_id").isNotNull()
+    return (
+        F.when(has_brand & has_tax, "matched").when(has_tax, "no_brand").when(has_brand, "no_tax").otherwise("neither")
+    )
+
+
+@backlog_first
+def start_outer_enrichment(
+    job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK, brand_salts: int = BRAND_SALTS
+) -> RunningJob:
+    """Enrich every item. A side without a message in time is null, and ``outcome`` says which.
+
+    Such an item is appended once the watermark rules out a partner, or by a final run.
+    """
+    source = JoinInput.of_tables(job, slack, brand_salts, emits_unmatched=True)
+    enriched = source.streams.enriched(bound, source.salting, "left")
+    return source.append(enriched.withColumn("outcome", _outcome()), ENRICHMENT_OUTCOMES)
+
+
+def enriched_items_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute enrichment without losing the items whose brand or tax message did not come."""
+    return start_outer_enrichment(Job.once(spark, data_dir)).finish()
+
+
+@backlog_first
+def start_enrichment_from_messages(
+    job: Job, bound: timedelta = MATCH_BOUND, disorder: timedelta = MESSAGE_DISORDER, brand_salts: int = BRAND_SALTS
+) -> RunningJob:
+    """Enrich straight from the three JSON topics, by message time, which may be ``disorder`` out of order."""
+    source = JoinInput.of_messages(job, shop.JSON_MESSAGES, JsonCodec(), disorder, brand_salts)
+    return source.append(source.streams.enriched(bound, source.salting), shop.ENRICHED_ITEMS_TOPIC)
+
+
+def enriched_items_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute enrichment of the raw JSON topics."""
+    return start_enrichment_from_messages(Job.once(spark, data_dir)).finish()
+
+
+@backlog_first
+def start_enriched_readback(
     job: Job,
-    join: Callable[[Sides, timedelta, Saltings], DataFrame],
-    bound: timedelta,
-    slack: timedelta,
-    salts: int | None,
-    tables: Sequence[Table] = SIDE_TABLES,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Apply ``join`` to the streams and, if there is a cutoff, to the stored items before it.
-
-    The join's state is filed under the salts and holds nothing before the cutoff, so both stay as first chosen.
+    bound: timedelta = MATCH_BOUND,
+    disorder: timedelta = MESSAGE_DISORDER,
+    brand_salts: int = BRAND_SALTS,
+    view: str = "enriched_items_topic",
+) -> RunningJob:
+    """Enrich from the three Avro topics into the ``enriched_items`` topic, and follow that topic as a typed view.
+
+    The registry is read at the start, so restart the job before producers use a newly registered schema.
     """
+    codec = registered_avro(job.source)
+    source = JoinInput.of_messages(job, shop.AVRO_MESSAGES, codec, disorder, brand_salts)
+    writer = source.publish(source.streams.enriched(bound, source.salting), DECLARED_AVRO)
+    return read_back(job, writer, shop.ENRICHED_ITEMS_TOPIC, DECLARED_AVRO, view)
+
 
-    def choose() -> dict:
-        stored = Sides.open(job.source.read, tables)
-        hot_keys = {} if salts else stored.hot_keys()
-        return {"hot_keys": hot_keys, "salts": salts or 1, "cutoff": _cutoff(stored, bound + slack)}
-
-    chosen = job.remember("join", choose)
-    salting = salt_items(chosen["hot_keys"], chosen["salts"])
-    streams, backfill = Sides.open(job.source.stream, tables), None
-    if chosen["cutoff"] is not None:
-        cutoff, stored = from_micros(chosen["cutoff"]), Sides.open(job.source.read, tables)
-        settled = stored._replace(items=stored.items.where(F.col("item_time") < cutoff))
-        backfill = join(_with_watermarks(settled, slack), bound, salting)
-        recent = Sides(*(rows.where(F.col(time) >= cutoff - interval(bound)) for rows, time in streams.with_times()))
-        streams = recent._replace(items=recent.items.where(F.col("item_time") >= cutoff))
-    return join(_with_watermarks(streams, slack), bound, salting), backfill
-
-
-def _cutoff(stored: Sides, reach: timedelta) -> int | None:
-    """If the backlog is large, the time in microseconds before which its items have all their partners."""
-    limit = stored.items.sparkSession.conf.get(MAX_STREAMED_BACKLOG_SETTING, str(_DEFAULT_MAX_STREAMED_BACKLOG))
-    if stored.items.count() <= int(limit):
-        return None
-    newest = [rows.agg(to_micros(F.max(time))).first()[0] for rows, time in stored.with_times()]
-    return None if None in newest else min(newest) - micros(reach)
-
-
-def _with_watermarks(sides: Sides, slack: timedelta) -> Sides:
-    """From the watermarks Spark knows when a streamed row can no longer match. On tables they have no effect."""
-    return Sides(*(EventTime(time, slack).declare(rows, name=time) for rows, time in sides.with_times()))
+def enriched_topic_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the enrichment from Avro topics to an Avro topic, and read that back as typed rows."""
+    return start_enriched_readback(Job.once(spark, data_dir)).finish()

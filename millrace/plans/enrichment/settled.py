@@ -1,96 +1,43 @@
-"""Enrichments that wait until all of an item's partners must have arrived, and then deal with it once."""
+"""Figures of the enriched items, worked out once all of a window's partners must have arrived."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.formats.codec import topic_rows
-from millrace.formats.json_codec import JsonCodec
 from millrace.functions.times import MICROSECOND, MINUTE, interval, last_moment, micros
 from millrace.operators.as_of import as_of_join, totals_within
 from millrace.operators.windows import tumble
-from millrace.plans.enrichment.live import ARRIVAL_SLACK
-from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Sides, salt_items
-from millrace.plans.messages import stream_topics
+from millrace.plans.enrichment.joins import ARRIVAL_SLACK
+from millrace.plans.enrichment.sides import MATCH_BOUND, SIDE_TABLES, Sides
 from millrace.schemas import Table
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import EventTime, backlog_first
 
-ENRICHMENT_OUTCOMES = Table(
-    "enrichment_outcomes",
-    "item_msg_id bigint, brand_msg_id bigint, tax_msg_id bigint, id bigint, price decimal(10,2), "
-    f"brand_name string, {shop.RATE_COLUMNS}, outcome string",
-)
 BRAND_PRICES = Table(
     "brand_prices",
     "window_start timestamp_ntz, brand_id bigint, enriched_rows bigint, "
     "min_price decimal(10,2), max_price decimal(10,2), gross_total decimal(38,4)",
 )
-_TOPICS = tuple(shop.TOPIC_OF_TABLE[table] for table in SIDE_TABLES)
 
 
-def _release_items(advance: Advance, time: str, bound: timedelta, window: timedelta = MICROSECOND) -> DataFrame:
+def _release_items(advance: Advance, bound: timedelta, window: timedelta) -> DataFrame:
     """The items whose whole ``window`` has all its partners, with the brand and status rows at hand.
 
     The other items are held, and with them the partners that they or items yet to come could need.
     """
-    is_item = F.col("topic") == shop.UNENRICHED_ITEMS_TOPIC.name
-    last_item_served = F.when(is_item, F.col(time)).otherwise(F.col(time) + interval(bound))
+    is_item, time = F.col("stream") == shop.UNENRICHED_ITEMS.name, F.col("proc_time")
+    last_item_served = F.when(is_item, time).otherwise(time + interval(bound))
     done = advance.passed(last_moment(last_item_served, window) + interval(bound))
     advance.hold(advance.rows.where(~done))
     return advance.rows.where(done | ~is_item)
 
 
-def _start_on_settled_items(
-    job: Job,
-    transform: Callable[[Sides], DataFrame],
-    table: Table,
-    bound: timedelta,
-    slack: timedelta,
-    window: timedelta = MICROSECOND,
-) -> RunningJob:
-    items, brands, statuses = map(job.source.stream, SIDE_TABLES)
-    streams = dict(zip(_TOPICS, (items.drop("name", "description"), brands, statuses)))
-
-    def step(advance: Advance) -> None:
-        rows = advance.tables.cache(_release_items(advance, "proc_time", bound, window))
-        parts = (rows.where(F.col("topic") == topic.name).select(*part.columns) for topic, part in streams.items())
-        advance.tables.append(table, transform(Sides.of(*parts)))
-
-    tagged = [rows.withColumn("topic", F.lit(topic.name)) for topic, rows in streams.items()]
-    # Items are released only at ``bound`` after the end of a window.
-    every = math.gcd(micros(window), micros(bound)) * MICROSECOND
-    return in_event_order(job, tagged, EventTime("proc_time", slack), step, table, every=every)
-
-
-def _outcome() -> Column:
-    has_brand, has_tax = F.col("brand_msg_id").isNotNull(), F.col("tax_msg_id").isNotNull()
-    return (
-        F.when(has_brand & has_tax, "matched").when(has_tax, "no_brand").when(has_brand, "no_tax").otherwise("neither")
-    )
-
-
-def start_outer_enrichment(job: Job, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK) -> RunningJob:
-    """Enrich every item. A side without a message in time is null, and ``outcome`` says which."""
-
-    def enrich(sides: Sides) -> DataFrame:
-        return sides.enriched(bound, salt_items(sides.hot_keys()), "left").withColumn("outcome", _outcome())
-
-    return _start_on_settled_items(job, enrich, ENRICHMENT_OUTCOMES, bound, slack)
-
-
-def enriched_items_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute enrichment without losing the items whose brand or tax message did not come."""
-    return start_outer_enrichment(Job.once(spark, data_dir)).finish()
-
-
 def brand_prices(sides: Sides, bound: timedelta, size: timedelta) -> DataFrame:
     """Number, price range and gross total of the enriched rows per brand and window.
 
@@ -116,40 +63,25 @@ def brand_prices(sides: Sides, bound: timedelta, size: timedelta) -> DataFrame:
     )
 
 
+@backlog_first
 def start_brand_prices(
     job: Job, size: timedelta = 10 * MINUTE, bound: timedelta = MATCH_BOUND, slack: timedelta = ARRIVAL_SLACK
 ) -> RunningJob:
     """Append each window's price figures per brand, once no message can change them."""
-    figures = partial(brand_prices, bound=bound, size=size)
-    return _start_on_settled_items(job, figures, BRAND_PRICES, bound, slack, size)
+    items, brands, statuses = map(job.source.stream, SIDE_TABLES)
+    streams = dict(zip(SIDE_TABLES, (items.drop("name", "description"), brands, statuses)))
+
+    def close_windows(advance: Advance) -> None:
+        rows = advance.tables.cache(_release_items(advance, bound, size))
+        parts = (rows.where(F.col("stream") == table.name).select(*part.columns) for table, part in streams.items())
+        advance.tables.append(BRAND_PRICES, brand_prices(Sides.of(*parts), bound, size))
+
+    tagged = [rows.withColumn("stream", F.lit(table.name)) for table, rows in streams.items()]
+    # Items are released only at ``bound`` after the end of a window.
+    every = math.gcd(micros(size), micros(bound)) * MICROSECOND
+    return in_event_order(job, tagged, EventTime("proc_time", slack), close_windows, BRAND_PRICES, every=every)
 
 
 def brand_window_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price figures of the enriched items per brand and 10-minute window."""
     return start_brand_prices(Job.once(spark, data_dir)).finish()
-
-
-def start_enrichment_from_messages(
-    job: Job, bound: timedelta = MATCH_BOUND, disorder: timedelta = 10 * MINUTE
-) -> RunningJob:
-    """Enrich straight from the three JSON topics, by message time, which may be ``disorder`` out of order.
-
-    A redelivered message either finds its first copy still held, or is behind the watermark.
-    """
-
-    def step(advance: Advance) -> None:
-        messages = _release_items(advance, "msg_time", bound).distinct()
-        decoded = advance.tables.cache(JsonCodec().decode(messages, *_TOPICS).drop("msg_value"))
-        rows = decoded.withColumnsRenamed({"msg_time": "proc_time", "msg_offset": "msg_id"})
-        sides = Sides.of(
-            *(topic_rows(rows.where(F.col("topic") == topic.name), topic, "proc_time", "msg_id") for topic in _TOPICS)
-        )
-        advance.tables.append(shop.ENRICHED_ITEMS_TOPIC, sides.enriched(bound, salt_items(sides.hot_keys())))
-
-    streams = [stream_topics(job.source, shop.JSON_MESSAGES, topic) for topic in _TOPICS]
-    return in_event_order(job, streams, EventTime("msg_time", disorder), step, shop.ENRICHED_ITEMS_TOPIC)
-
-
-def enriched_items_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute enrichment of the raw JSON topics."""
-    return start_enrichment_from_messages(Job.once(spark, data_dir)).finish()

@@ -64,9 +64,12 @@ class Sides(NamedTuple):
         return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, salting, how)
 
 
-def salt_items(hot_keys: Mapping[str, Iterable[tuple[int, int]]], default: int = 1) -> Saltings:
-    """Spread the items of the ``hot_keys`` as measured, and those of any other key over ``default`` tasks."""
-    return {key: Salting(key, "item_msg_id", dict(hot_keys.get(key, ())), default) for key in _JOIN_KEYS}
+def salt_items(hot_keys: Mapping[str, Iterable[tuple[int, int]]], least: Mapping[str, int]) -> Saltings:
+    """Spread the items of every value of a join key over the ``least`` tasks, and those of ``hot_keys`` as measured."""
+    return {
+        key: Salting(key, "item_msg_id", {value: max(ways, salts) for value, ways in hot_keys[key]}, salts)
+        for key, salts in least.items()
+    }
 
 
 def _with_partners(

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from millrace import shop
 from millrace.functions.columns import present, union_all
 from millrace.operators.as_of import as_of_join, version_in_force
-from millrace.operators.keyed import latest, lookup_join, with_keys
-from millrace.plans.enrichment.live import ARRIVAL_SLACK
+from millrace.operators.keyed import latest, lookup_join, with_keys, without_keys
+from millrace.plans.enrichment.joins import ARRIVAL_SLACK
 from millrace.plans.enrichment.sides import SIDE_TABLES, Sides
 from millrace.schemas import Table
 from millrace.sources.tables import ParquetTables
 from millrace.storage.store import Transaction
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.upserts import upsert_batch
+from millrace.streaming.watermarks import EventTime, backlog_first
 
 ENRICHED_AS_OF = Table(
     "enriched_as_of", f"msg_id bigint, {shop.ENRICHED_COLUMNS}, brand_msg_id bigint, tax_msg_id bigint"
@@ -50,6 +51,7 @@ def enrich_as_of(sides: Sides) -> DataFrame:
     )
 
 
+@backlog_first
 def start_as_of_enrichment(job: Job, slack: timedelta = ARRIVAL_SLACK) -> RunningJob:
     """Append each item message with the brand and rates in force at its arrival, once all streams have passed that.
 
@@ -99,11 +101,7 @@ def _apply_revisions(tables: Transaction, revisions: DataFrame, changelog: bool)
     is_first_batch = not tables.holds(CURRENT_ENRICHED)
     newest = tables.cache(latest(revisions, ["stream", "id"], shop.REVISION_ORDER))
     arrived = {table: table.conform(newest.where(F.col("stream") == table.name)) for table in _CURRENT_ROWS}
-    for table, stored in _CURRENT_ROWS.items():
-        rivals = arrived[table].unionByName(tables.lookup(stored, arrived[table]))
-        tables.upsert(stored, rivals if is_first_batch else latest(rivals, ["id"], shop.REVISION_ORDER))
-
-    revised = Sides.of(*arrived.values())
+    revised = Sides.of(*(_store_current(tables, stored, arrived[table]) for table, stored in _CURRENT_ROWS.items()))
     current = revised if is_first_batch else Sides.of(*map(tables.read, _CURRENT_ROWS.values()))
     items = current.items if is_first_batch else _affected_items(current.items, revised)
     branded = lookup_join(items, current.brands, ["brand_id"], "left")
@@ -112,6 +110,17 @@ def _apply_revisions(tables: Transaction, revisions: DataFrame, changelog: bool)
     upsert_batch(tables, CURRENT_ENRICHED, enriched, delete_where=unmatched, changelog=changelog)
 
 
+def _store_current(tables: Transaction, stored: Table, arrived: DataFrame) -> DataFrame:
+    """Store each id's latest revision, and return those that change a value. A mere resend affects no item."""
+    if not tables.holds(stored):
+        tables.upsert(stored, arrived)
+        return arrived
+    before = tables.cache(tables.lookup(stored, arrived))
+    current = latest(arrived.unionByName(before), ["id"], shop.REVISION_ORDER)
+    tables.upsert(stored, current)
+    return without_keys(current, before, before.drop(*shop.REVISION_ORDER).columns)
+
+
 def _affected_items(items: DataFrame, revised: Sides) -> DataFrame:
     """The items that were revised themselves, or whose brand or status was."""
     causes = zip(revised, ("id", "brand_id", "tax_status_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from millrace.operators.changelog import change_rows
 from millrace.operators.keyed import latest, lookup_join
 from millrace.operators.ordered import OrderedRows, following, position, previous
 from millrace.schemas import Table
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 ITEM_CHANGES = Table("item_changes", f"msg_id bigint, op string, {shop.ITEM_COLUMNS}, proc_time timestamp_ntz")
 LAST_REVISIONS = Table("last_revisions", shop.ALL_ITEMS.ddl, key=("id",))
@@ -39,7 +42,8 @@ def _newer_than(known: DataFrame, revisions: DataFrame) -> DataFrame:
     return compared.where(F.col("reached").isNull() | (place > F.col("reached"))).drop("reached")
 
 
-def start_item_changelog(job: Job) -> RunningJob:
+@backlog_first
+def start_item_changelog(job: Job, slack: timedelta = NO_SLACK) -> RunningJob:
     """Append each revision's changes once the stream has passed its time, which fixes its place in the order.
 
     A revision that comes even later counts only if it is its item's newest, so the log adds up to the current items.
@@ -58,7 +62,7 @@ def start_item_changelog(job: Job) -> RunningJob:
             tables.upsert(LAST_REVISIONS, latest(revisions, ["id"], shop.REVISION_ORDER))
 
     items = job.source.stream(shop.ALL_ITEMS).where(present("id"))
-    return in_event_order(job, [items], EventTime("proc_time"), log_changes, ITEM_CHANGES, admit_late=True)
+    return in_event_order(job, [items], EventTime("proc_time", slack), log_changes, ITEM_CHANGES, admit_late=True)
 
 
 def items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from millrace.operators.keyed import lookup_join
 from millrace.operators.ordered import OrderedRows, position, running_sum
 from millrace.operators.windows import WINDOW_COLUMNS, tumble
 from millrace.schemas import Table
-from millrace.sources.tables import read_table
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.sources.tables import ClockStamped, read_table
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import NO_SLACK, EventTime, backlog_first
 
 ORDERED_ITEMS = Table("ordered_items", f"{shop.ALL_ITEMS.ddl}, {WINDOW_COLUMNS}, sort_no bigint")
 
@@ -26,8 +27,13 @@ def number_within_windows(items: DataFrame, size: timedelta, sort_by: str) -> Da
     return OrderedRows.of(windowed, ["window_start"], [sort_by, "msg_id"]).scan(sort_no=position()).rows
 
 
+@backlog_first
 def start_ordered_windows(
-    job: Job, size: timedelta = 10 * MINUTE, sort_by: str = "id", view: str = "items_by_window"
+    job: Job,
+    size: timedelta = 10 * MINUTE,
+    sort_by: str = "id",
+    view: str = "items_by_window",
+    slack: timedelta = NO_SLACK,
 ) -> RunningJob:
     """Deliver each window's items in order once the window has closed, since only then is the order known."""
 
@@ -38,7 +44,7 @@ def start_ordered_windows(
         advance.hold(advance.rows.where(~closed))
 
     items = job.source.stream(shop.ALL_ITEMS)
-    return in_event_order(job, [items], EventTime("proc_time"), deliver, ORDERED_ITEMS, window=size, view=view)
+    return in_event_order(job, [items], EventTime("proc_time", slack), deliver, ORDERED_ITEMS, window=size, view=view)
 
 
 def items_window_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +52,21 @@ def items_window_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_ordered_windows(Job.once(spark, data_dir)).finish()
 
 
+def start_wall_clock_view(
+    job: Job, size: timedelta = 10 * MINUTE, sort_by: str = "id", view: str = "items_by_clock_window"
+) -> RunningJob:
+    """Stamp items with the time at which they are read, and deliver each window in order when the clock has passed it.
+
+    No further item needs to arrive for that. A final run delivers its last window without waiting.
+    """
+    return start_ordered_windows(job.reading(ClockStamped(job.source)), size, sort_by, view)
+
+
+def items_wall_clock_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All items in the 10-minute window in which they were read, numbered by id within each window."""
+    return start_wall_clock_view(Job.once(spark, data_dir)).finish()
+
+
 def in_total_order(items: DataFrame, size: timedelta, sort_by: str) -> DataFrame:
     """Sort items by window and ``sort_by``, and number them from 1 across all windows.
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.avro_codec import AvroCodec
-from millrace.formats.codec import Codec
+from millrace.formats.codec import Codec, topic_rows
 from millrace.formats.registry import Registry
 from millrace.functions.columns import union_all
 from millrace.schemas import Table, Topic
 from millrace.sources.tables import Source
 from millrace.sources.topics import Delivery
-from millrace.streaming.job import Job
+from millrace.streaming.job import Job, Mode, RunningJob
 
 # Reads and writes the first schema version of every topic without consulting a registry table.
 DECLARED_AVRO = AvroCodec(Registry.declared_by(shop.TOPICS))
@@ -53,6 +54,27 @@ def publish_tables(job: Job, tables: Iterable[Table], codec: Codec) -> DataFrame
     return insert_into_topics(job, inserts, codec)
 
 
+def read_back(job: Job, writer: RunningJob, topic: Topic, codec: Codec, view: str, *envelope: str) -> RunningJob:
+    """Follow the topic that ``writer`` fills as typed rows, from its stored messages alone, and offer them as ``view``.
+
+    The reader is a job of its own in ``<target>/reader``. It runs beside a continuous writer and after any other.
+    ``envelope`` names the message columns to keep beside the topic's own.
+    """
+    if job.mode is not Mode.CONTINUOUS:
+        writer.wait()
+    rows = topic_rows(codec.decode(job.topics.stream(topic), topic), topic, *envelope).select(*topic.columns, *envelope)
+    target, name = str(job.target / "reader"), f"{job.name}-reader"
+    follower = Job(job.source, target, job.mode, name, job.topics, job.trigger_every)
+    reader = follower.extend(rows, Table.like(topic.name, rows), view)
+
+    def wait_for_both() -> None:
+        while not reader.query.awaitTermination(timeout=1):
+            if failure := writer.query.exception():
+                raise failure
+
+    return replace(reader, wait=wait_for_both, upstream=(writer,))
+
+
 def in_hex(messages: DataFrame, *keep: str) -> DataFrame:
     """Messages in printable form: the ``keep`` columns, ``key_hex`` and ``value_hex``."""
     return messages.select(*keep, F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))

@@ -4,5 +4,5 @@ from millrace.functions.times import DAY, SECOND
 
 # How far a view's event time may lie behind the newest one before the view counts as late.
 WATERMARK_DELAY = 5 * SECOND
-# The same for arrival times, which are out of order only when stored files are read in another order.
+# The same for arrival times, which are out of order only when files are delivered long after they were recorded.
 ARRIVAL_DELAY = DAY

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import shop
@@ -22,12 +22,15 @@ from millrace.functions.times import (
     micros,
     to_micros,
 )
+from millrace.operators.ordered import OrderedRows, running_sum
 from millrace.operators.windows import cumulate, hop, in_coarser_windows, tumble
 from millrace.plans.pageviews import WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
-from millrace.streaming.event_time import EVENT_TIME, Advance, EventTime, in_event_order
+from millrace.storage.scratch import materialize
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, backlog_first
 
 ACTIVE_USERS = Table("active_users", "window_start timestamp_ntz, browser string, view_count bigint, user_count bigint")
 USERS_SO_FAR = Table(
@@ -41,25 +44,16 @@ USER_SKETCHES = Table(
 SKETCH_BITS = 14
 
 
+@backlog_first
 def start_active_users(
     job: Job, slide: timedelta = 5 * SECOND, size: timedelta = 10 * SECOND, delay: timedelta = WATERMARK_DELAY
 ) -> RunningJob:
     """Append the views and exact distinct users per browser of each hopping window, once it has closed."""
-
-    def close_windows(advance: Advance) -> None:
-        counts = hop(slide, size).aggregate(
-            advance.rows,
-            "ts",
-            F.count("*").alias("view_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            by=["browser"],
-        )
-        just_closed = advance.just_passed(F.col("window_end") - interval(MICROSECOND))
-        advance.tables.append(ACTIVE_USERS, counts.where(just_closed))
-        advance.hold(advance.rows.where(~advance.passed(last_moment("ts", slide) + interval(size - slide))))
-
     views = job.source.stream(shop.PAGEVIEWS).select("user_id", "browser", "ts")
-    return in_event_order(job, [views], EventTime("ts", delay), close_windows, ACTIVE_USERS, window=slide)
+    timed = EventTime("ts", delay).declare_with_end(job, views)
+    counts = hop(slide, size).count_distinct(timed, EVENT_TIME, "user_id", by=["browser"])
+    named = counts.withColumnsRenamed({"rows": "view_count", "distinct": "user_count"})
+    return job.append(named, ACTIVE_USERS, closes_windows=True)
 
 
 def active_users_hop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +85,7 @@ def users_so_far(sightings: DataFrame, step: timedelta, size: timedelta) -> Data
     return totals.select(*USERS_SO_FAR.columns)
 
 
+@backlog_first
 def start_users_so_far(
     job: Job, step: timedelta = MINUTE, size: timedelta = HOUR, delay: timedelta = WATERMARK_DELAY
 ) -> RunningJob:
@@ -123,46 +118,35 @@ def active_users_cumulate(
 def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
     """For each user and time of a view, the user's views and distinct browsers in the ``reach`` up to it.
 
-    A sliding frame would be added up anew for each row. Both figures are instead a running sum of what
-    has entered the range minus one of what has left it; a browser enters with a view that follows a
-    pause in it and leaves with one that precedes a pause. Each user's time is cut into stretches that
-    are worked on separately, with a copy of the last ``reach`` of the stretch before.
+    A sliding frame would be added up anew for each row. Both figures are instead running sums of what enters and
+    leaves the range, which a busy user's tasks can share however dense the views are. A browser enters with a
+    view that follows a pause in it, and leaves with one that precedes a pause.
     """
-    span = micros(reach)
-    stretch_length = 16 * max(span, 1)
-    moments = (
-        views.where(present("user_id", "ts"))
-        .groupBy("user_id", "browser", to_micros("ts").alias("at"))
-        .agg(F.count("*").alias("views"))
+    stay = micros(reach) + 1
+    moments = views.where(present("user_id", "ts")).select("user_id", "browser", to_micros("ts").alias("at"))
+    # No pause fits inside a period as long as a view's stay, so only each period's first and last view matter.
+    spells = (
+        moments.where(present("browser"))
+        .groupBy("user_id", "browser", floor_div(F.col("at"), stay))
+        .agg(F.min("at").alias("enters"), (F.max("at") + stay).alias("leaves"))
     )
-    own_stretch = floor_div(F.col("at"), stretch_length)
-    stretches = F.explode(F.sequence(own_stretch, floor_div(F.col("at") + span, stretch_length)))
-    spread = moments.withColumn("stretch", stretches).repartition("user_id", "stretch")
-
-    in_browser = Window.partitionBy("user_id", "stretch", "browser").orderBy("at")
-    in_stretch = Window.partitionBy("user_id", "stretch").orderBy("at")
-
-    def beside_pause(neighbour: Column) -> Column:
-        is_far = F.coalesce(F.abs(neighbour.over(in_browser) - F.col("at")) > span, F.lit(True))
-        return (present("browser") & is_far).cast("int")
-
-    def in_range(entering: str, leaving: str) -> Column:
-        entered = F.sum(entering).over(in_stretch.rangeBetween(Window.unboundedPreceding, 0))
-        left = F.sum(leaving).over(in_stretch.rangeBetween(Window.unboundedPreceding, -span - 1))
-        return entered - F.coalesce(left, F.lit(0))
-
-    rated = spread.withColumns({"opens": beside_pause(F.lag("at")), "closes": beside_pause(F.lead("at"))}).withColumns(
-        {
-            "view_count": in_range("views", "views"),
-            "browser_count": in_range("opens", "closes"),
-            "repeats_time": F.lag("at").over(in_stretch).eqNullSafe(F.col("at")),
-        }
+    next_spell = F.lead("enters").over(Window.partitionBy("user_id", "browser").orderBy("enters"))
+    spells = spells.withColumn("leaves", F.least("leaves", next_spell))
+    changes = union_all(
+        [
+            moments.selectExpr("user_id", f"stack(2, at, 1, at + {stay}, -1) AS (at, views)", "0 AS browsers"),
+            spells.selectExpr("user_id", "stack(2, enters, 1, leaves, -1) AS (at, browsers)", "0 AS views"),
+        ]
     )
-    return rated.where((F.col("stretch") == own_stretch) & ~F.col("repeats_time")).select(
-        "user_id", from_micros(F.col("at")).alias("ts"), "view_count", "browser_count"
+    net = changes.groupBy("user_id", "at").agg(
+        F.sum("views").alias("views"), F.sum("browsers").alias("browsers"), (F.max("views") > 0).alias("has_view")
     )
+    ordered = OrderedRows.of(materialize(net), ["user_id"], ["at"])
+    rated = ordered.scan(view_count=running_sum("views"), browser_count=running_sum("browsers")).rows
+    return ROLLING_RATES.conform(rated.where("has_view").withColumn("ts", from_micros(F.col("at"))))
 
 
+@backlog_first
 def start_rolling_rates(job: Job, reach: timedelta = 10 * SECOND, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Append each view's rolling figures once the watermark has passed it. A view is held for ``reach`` longer."""
 
@@ -180,9 +164,10 @@ def user_rolling_rate(spark: SparkSession, data_dir: str, *, reach: timedelta =
     return rolling_rates(read_table(spark, data_dir, shop.PAGEVIEWS), reach)
 
 
+@backlog_first
 def start_user_sketches(job: Job, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Keep one HyperLogLog sketch of the users, and the exact number of views, per minute of event time."""
-    views = EventTime("ts", delay).declare(job.source.stream(shop.PAGEVIEWS).where(present("user_id")))
+    views = EventTime("ts", delay).declare(job, job.source.stream(shop.PAGEVIEWS).where(present("user_id")))
     # The sketch would ignore an empty string, so it is given a hash of the name.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users")
     sketches = tumble(MINUTE).aggregate(views, EVENT_TIME, F.count("*").alias("view_count"), users)

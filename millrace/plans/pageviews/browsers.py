@@ -17,9 +17,10 @@ from millrace.operators.windows import tumble
 from millrace.plans.pageviews import WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
+from millrace.streaming.event_time import Advance, in_event_order
 from millrace.streaming.job import Job, RunningJob
 from millrace.streaming.pair_matches import settled_matches
+from millrace.streaming.watermarks import EventTime, backlog_first
 
 SWITCHES = Table(
     "browser_switches", "user_id string, browser1 string, browser2 string, ts1 timestamp_ntz, ts2 timestamp_ntz"
@@ -48,6 +49,7 @@ def _as_switches(matches: DataFrame) -> DataFrame:
     )
 
 
+@backlog_first
 def start_browser_switches(job: Job, within: timedelta = SECOND, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Append each browser switch once the watermark has passed both of its views."""
     pattern = switch_pattern(within)
@@ -88,6 +90,7 @@ def switch_rates(switches: DataFrame, size: timedelta) -> DataFrame:
     return rates.select(*SWITCH_RATES.columns)
 
 
+@backlog_first
 def start_switch_rates(
     job: Job, size: timedelta = MINUTE, within: timedelta = SECOND, delay: timedelta = WATERMARK_DELAY
 ) -> RunningJob:
@@ -144,6 +147,7 @@ def continue_runs(open_runs: DataFrame, later_runs: DataFrame) -> DataFrame:
     return ENDED_RUNS.conform(union_all([met.where("browser != next_browser"), continued]))
 
 
+@backlog_first
 def start_browser_runs(job: Job, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Append each run once a view in another browser has ended it, and keep each user's open run.
 

@@ -22,8 +22,8 @@ from millrace.operators.windows import Windows, cumulate, hop, in_coarser_window
 from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
-from millrace.streaming.event_time import EVENT_TIME, EventTime
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, backlog_first
 
 WINDOW_COUNTS = Table("window_counts", "window_start timestamp_ntz, cnt bigint", key=("window_start",))
 COUNTS_BY_START = Table("window_counts", "window_start timestamp_ntz, cnt_url bigint", key=("window_start",))
@@ -39,19 +39,21 @@ ROLLUP = Table(
 )
 
 
-def count_views(views: DataFrame, windows: Windows, time: str, name: str, delay: timedelta | None) -> DataFrame:
-    """Count views per window of ``time`` into the column ``name``.
+def count_views(job: Job, windows: Windows, time: str, name: str, delay: timedelta | None) -> DataFrame:
+    """Count the job's stream of views per window of ``time`` into the column ``name``.
 
     With a ``delay``, a watermark closes windows and frees their state. Without, a row counts however late it is.
     """
+    views = job.source.stream(shop.PAGEVIEWS)
     if delay is not None:
-        views, time = EventTime(time, delay).declare(views), EVENT_TIME
+        views, time = EventTime(time, delay).declare(job, views), EVENT_TIME
     return windows.aggregate(views, time, F.count("url").alias(name))
 
 
+@backlog_first
 def start_event_time_counts(job: Job, size: timedelta = SECOND, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Count views per tumbling window of event time; views for a window that the watermark has closed are dropped."""
-    counts = count_views(job.source.stream(shop.PAGEVIEWS), tumble(size), "ts", "cnt", delay)
+    counts = count_views(job, tumble(size), "ts", "cnt", delay)
     return job.upsert(counts, WINDOW_COUNTS)
 
 
@@ -71,15 +73,16 @@ def pageviews_floor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_floor_counts(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_tumbling_counts(
-    job: Job, time: str = "proc_time", window_seconds: Sequence[int] = (1, 5), delay: timedelta = ARRIVAL_DELAY
+    job: Job, time: str = "proc_time", window_seconds: Sequence[int] = (1, 5), delay: timedelta | None = ARRIVAL_DELAY
 ) -> RunningJob:
     """Count views in tumbling windows of several lengths side by side.
 
     The stream is counted once, in windows that divide all lengths, and the result adds those up.
     """
     finest = tumble(math.gcd(*window_seconds) * SECOND)
-    running = job.upsert(count_views(job.source.stream(shop.PAGEVIEWS), finest, time, "cnt", delay), WINDOW_COUNTS)
+    running = job.upsert(count_views(job, finest, time, "cnt", delay), WINDOW_COUNTS)
 
     def by_length() -> DataFrame:
         parts = in_coarser_windows(running.result(), window_seconds, SECOND, "window_seconds")
@@ -93,6 +96,7 @@ def pageviews_proc_tumble(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_tumbling_counts(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_hopping_counts(
     job: Job,
     time: str = "proc_time",
@@ -101,7 +105,7 @@ def start_hopping_counts(
     delay: timedelta | None = ARRIVAL_DELAY,
 ) -> RunningJob:
     """Count the views of the last ``size``, every ``slide``."""
-    counts = count_views(job.source.stream(shop.PAGEVIEWS), hop(slide, size), time, "cnt_url", delay)
+    counts = count_views(job, hop(slide, size), time, "cnt_url", delay)
     return job.upsert(counts, COUNTS_BY_START)
 
 
@@ -110,6 +114,7 @@ def pageviews_hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_hopping_counts(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_cumulating_counts(
     job: Job,
     time: str = "proc_time",
@@ -118,7 +123,7 @@ def start_cumulating_counts(
     delay: timedelta | None = ARRIVAL_DELAY,
 ) -> RunningJob:
     """Count a period's views so far at every ``step``, starting again after ``size``."""
-    counts = count_views(job.source.stream(shop.PAGEVIEWS), cumulate(step, size), time, "cnt_url", delay)
+    counts = count_views(job, cumulate(step, size), time, "cnt_url", delay)
     return job.upsert(counts, COUNTS_BY_BOUNDS)
 
 
@@ -140,6 +145,7 @@ def pageviews_cumulate_by_start(spark: SparkSession, data_dir: str) -> DataFrame
     return start_cumulating_counts_by_start(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_minute_rollup(job: Job, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
     """Chain two windows: keep counts per second of event time, and roll up the minutes in which one has changed."""
     minutes = tumble(MINUTE)
@@ -159,7 +165,7 @@ def start_minute_rollup(job: Job, delay: timedelta = WATERMARK_DELAY) -> Running
         )
         tables.upsert(ROLLUP, rolled)
 
-    per_second = count_views(job.source.stream(shop.PAGEVIEWS), tumble(SECOND), "ts", "cnt", delay)
+    per_second = count_views(job, tumble(SECOND), "ts", "cnt", delay)
     return job.each_batch(per_second, roll_up, ROLLUP, output_mode="update")
 
 

@@ -18,8 +18,8 @@ from millrace.operators.windows import tumble
 from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.sources.tables import read_table
-from millrace.streaming.event_time import EVENT_TIME, EventTime
 from millrace.streaming.job import Job, Mode, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, backlog_first
 
 LATE_VIEWS = Table("late_pageviews", f"{shop.PAGEVIEWS.ddl}, watermark_ts timestamp_ntz, behind_ms bigint")
 CLOSED_WINDOWS = Table(
@@ -182,9 +182,10 @@ def lag_quantiles(views: DataFrame, size: timedelta, accuracy: int = 10_000, tim
     return figures.selectExpr("window_start", "row_count", *quantiles, "max_ms")
 
 
+@backlog_first
 def start_lag_quantiles(job: Job, size: timedelta = 10 * MINUTE, delay: timedelta = ARRIVAL_DELAY) -> RunningJob:
     """Keep the delay figures of each window of arrival current. A window's state is one quantile summary."""
-    views = EventTime("proc_time", delay).declare(job.source.stream(shop.PAGEVIEWS))
+    views = EventTime("proc_time", delay).declare(job, job.source.stream(shop.PAGEVIEWS))
     return job.upsert(lag_quantiles(views, size, time=EVENT_TIME), LAG_QUANTILES)
 
 

@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import shop
-from millrace.functions.columns import present
-from millrace.functions.times import HOUR, MINUTE, SECOND, interval, last_moment, period_no
+from millrace.functions.columns import present, union_all
+from millrace.functions.times import HOUR, MINUTE, SECOND, period_no
 from millrace.operators.keyed import top_per_group, with_keys
 from millrace.operators.windows import tumble
 from millrace.plans.pageviews import ARRIVAL_DELAY, WATERMARK_DELAY
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
-from millrace.streaming.event_time import EVENT_TIME, Advance, EventTime, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, backlog_first
 
 TOP_PAGES = Table(
     "top_pages", "window_start timestamp_ntz, rank_no int, url string, cnt bigint", key=("window_start", "rank_no")
 )
 SPIKES = Table("spikes", "url string, window_start timestamp_ntz, cnt bigint, prior_cnt bigint")
+RECENT_COUNTS = Table("recent_counts", "url string, window_start timestamp_ntz, cnt bigint")
 HEAVY_PAGES = Table(
     "heavy_pages",
     "window_start timestamp_ntz, rank_no int, url string, approx_views bigint, total_views bigint",
@@ -31,6 +32,7 @@ HEAVY_PAGES = Table(
 )
 
 
+@backlog_first
 def start_top_pages(
     job: Job, size: timedelta = MINUTE, places: int = 5, delay: timedelta = WATERMARK_DELAY
 ) -> RunningJob:
@@ -50,7 +52,7 @@ def start_top_pages(
             leaders = rank(rivals.groupBy("window_start", "url").agg(F.max("cnt").alias("cnt")))
         tables.upsert(TOP_PAGES, leaders)
 
-    views = EventTime("ts", delay).declare(job.source.stream(shop.PAGEVIEWS).where(present("url")))
+    views = EventTime("ts", delay).declare(job, job.source.stream(shop.PAGEVIEWS).where(present("url")))
     counts = tumble(size).aggregate(views, EVENT_TIME, F.count("*").alias("cnt"), by=["url"])
     return job.each_batch(counts, rerank, TOP_PAGES, output_mode="update")
 
@@ -60,6 +62,7 @@ def top_urls_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_top_pages(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_spike_alerts(
     job: Job,
     size: timedelta = 5 * SECOND,
@@ -70,21 +73,26 @@ def start_spike_alerts(
 ) -> RunningJob:
     """Append an alert for each closed window with over ``factor`` times a page's average of the windows before.
 
-    A closed window is held only as counts per page, and only while a later one can look back at it.
+    Spark counts and closes the windows. Their counts are then kept only while a later window can look back at them.
     """
-
-    def raise_alerts(advance: Advance) -> None:
-        counts = advance.shared(tumble(size).aggregate(advance.rows, "ts", F.sum("cnt").alias("cnt"), by=["url"]))
-        before = Window.partitionBy("url").orderBy(period_no("window_start", size)).rangeBetween(-prior_windows, -1)
+    number = period_no("window_start", size)
+
+    def raise_alerts(tables: Transaction, closed: DataFrame) -> None:
+        closed = tables.cache(closed)
+        [(newest,)] = closed.agg(F.max(number)).collect()
+        if newest is None:
+            return
+        counts = union_all([closed.withColumn("is_new", F.lit(True)), tables.read(RECENT_COUNTS)])
+        before = Window.partitionBy("url").orderBy(number).rangeBetween(-prior_windows, -1)
         compared = counts.withColumn("prior_cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
         is_spike = (F.col("cnt") >= min_views) & (F.col("cnt") * prior_windows > F.col("prior_cnt") * factor)
-        closing = last_moment("window_start", size)
-        advance.tables.append(SPIKES, compared.where(is_spike & advance.just_passed(closing)))
-        still_needed = ~advance.passed(closing + interval(prior_windows * size))
-        advance.hold(counts.where(still_needed).withColumnRenamed("window_start", "ts"))
+        tables.append(SPIKES, compared.where(is_spike & F.col("is_new")))
+        tables.replace(RECENT_COUNTS, counts.where(number > newest - prior_windows))
 
-    views = job.source.stream(shop.PAGEVIEWS).where(present("url")).selectExpr("url", "ts", "1L AS cnt")
-    return in_event_order(job, [views], EventTime("ts", delay), raise_alerts, SPIKES, window=size)
+    views = job.source.stream(shop.PAGEVIEWS).where(present("url")).select("url", "ts")
+    timed = EventTime("ts", delay).declare_with_end(job, views)
+    windows = tumble(size).aggregate(timed, EVENT_TIME, F.count("*").alias("cnt"), by=["url"])
+    return job.each_batch(RECENT_COUNTS.conform(windows), raise_alerts, SPIKES, closes_windows=True)
 
 
 def pageview_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +100,7 @@ def pageview_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_spike_alerts(Job.once(spark, data_dir)).finish()
 
 
+@backlog_first
 def start_heavy_pages(
     job: Job, size: timedelta = HOUR, share: float = 0.01, delay: timedelta = ARRIVAL_DELAY
 ) -> RunningJob:
@@ -101,7 +110,7 @@ def start_heavy_pages(
     are off by less than a tenth of that share, so pages are listed from nine tenths of it: none is missed.
     """
     tracked, slots = math.ceil(30 / share), math.ceil(1.25 / share)
-    views = EventTime("proc_time", delay).declare(job.source.stream(shop.PAGEVIEWS).where(present("url")))
+    views = EventTime("proc_time", delay).declare(job, job.source.stream(shop.PAGEVIEWS).where(present("url")))
     summaries = tumble(size).aggregate(
         views, EVENT_TIME, F.count("*").alias("total_views"), F.expr(f"approx_top_k(url, {slots}, {tracked}) AS top")
     )

@@ -9,73 +9,35 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present
-from millrace.functions.times import MINUTE, interval, period_no
-from millrace.operators.keyed import lookup_join
-from millrace.operators.ordered import OrderedRows, running_max
+from millrace.functions.times import MILLISECOND, MINUTE, micros
 from millrace.plans.pageviews import WATERMARK_DELAY
 from millrace.schemas import Table
-from millrace.streaming.event_time import Advance, EventTime, in_event_order
 from millrace.streaming.job import Job, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, backlog_first
 
-CLOSED_SESSIONS = Table(
-    "closed_sessions",
+SESSIONS = Table(
+    "sessions",
     "user_id string, session_start timestamp_ntz, last_view timestamp_ntz, view_count bigint, browser_count bigint",
 )
-OPEN_SESSIONS = Table("open_sessions", CLOSED_SESSIONS.ddl)
-
-_SESSION = ["user_id", "session_start"]
-
-
-def as_spans(views: DataFrame) -> DataFrame:
-    """Each view as a *span*: some ``views`` of one user and browser, all in one session, from ``ts`` to ``until``."""
-    return views.where(present("user_id", "ts")).selectExpr("user_id", "browser", "ts", "ts AS until", "1L AS views")
-
-
-def merge_close_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge the spans that start in the same period of length ``gap``. This shrinks a hot user before any shuffle."""
-    merged = spans.groupBy("user_id", "browser", period_no("ts", gap).alias("period")).agg(
-        F.min("ts").alias("ts"), F.max("until").alias("until"), F.sum("views").alias("views")
-    )
-    return merged.drop("period")
-
-
-def views_per_session_and_browser(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Chain spans that are at most ``gap`` apart into sessions, each named by its ``session_start``."""
-    starts_session = F.coalesce(F.col("ts") - F.col("reached") > interval(gap), F.lit(True))
-    chained = (
-        OrderedRows.of(spans, ["user_id"], ["ts", "browser"])
-        .scan(reached=running_max("until", inclusive=False))
-        .scan(session_start=running_max(F.when(starts_session, F.col("ts"))))
-    )
-    return chained.rows.groupBy(*_SESSION, "browser").agg(F.max("until").alias("until"), F.sum("views").alias("views"))
 
 
+@backlog_first
 def start_sessions(job: Job, gap: timedelta = 10 * MINUTE, delay: timedelta = WATERMARK_DELAY) -> RunningJob:
-    """Append each session once no view can extend it, and keep a table of the open ones. The result has both.
+    """Append each session once no view can extend it; a final run also appends the open ones.
 
-    An open session is held as one span per browser, so a view that comes out of order can still bridge two.
+    A view that comes out of order can bridge two sessions. Every task merges its views before the
+    shuffle, so a hot user sends one row per task and session.
     """
-
-    def update(advance: Advance) -> None:
-        tables = advance.tables
-        parts = advance.shared(views_per_session_and_browser(tables.cache(merge_close_spans(advance.rows, gap)), gap))
-        sessions = parts.groupBy(*_SESSION).agg(
-            F.max("until").alias("last_view"),
-            F.sum("views").alias("view_count"),
-            F.count("browser").alias("browser_count"),
-        )
-        closed = advance.passed(F.col("last_view") + interval(gap))
-        tables.append(CLOSED_SESSIONS, sessions.where(closed))
-        tables.replace(OPEN_SESSIONS, sessions.where(~closed))
-        still_open = lookup_join(parts, sessions.where(~closed), _SESSION)
-        advance.hold(still_open.withColumns({"ts": F.col("session_start"), "until": F.col("last_view")}))
-
-    def all_sessions() -> DataFrame:
-        tables = job.store.snapshot()
-        return tables.read(CLOSED_SESSIONS).unionByName(tables.read(OPEN_SESSIONS))
-
-    spans = as_spans(job.source.stream(shop.PAGEVIEWS))
-    return in_event_order(job, [spans], EventTime("ts", delay), update, all_sessions)
+    views = job.source.stream(shop.PAGEVIEWS).where(present("user_id")).select("user_id", "browser", "ts")
+    # Spark closes a session when the watermark reaches its end, where a view would still continue it.
+    timed = EventTime("ts", delay + MILLISECOND).declare_with_end(job, views)
+    sessions = timed.groupBy("user_id", F.session_window(EVENT_TIME, f"{micros(gap)} microseconds")).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("last_view"),
+        F.count("*").alias("view_count"),
+        F.size(F.collect_set("browser")).alias("browser_count"),
+    )
+    return job.append(sessions, SESSIONS, closes_windows=True)
 
 
 def pageview_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

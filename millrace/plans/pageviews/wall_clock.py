@@ -11,6 +11,7 @@ from millrace import shop
 from millrace.functions.times import SECOND
 from millrace.operators.windows import tumble
 from millrace.schemas import Table
+from millrace.sources.tables import ParquetTables
 from millrace.streaming.clock import append_clock_windows
 from millrace.streaming.job import Job, RunningJob
 
@@ -29,6 +30,10 @@ def start_wall_clock_counts(job: Job, size: timedelta = SECOND) -> RunningJob:
     return append_clock_windows(job, views, tumble(size), [F.count("url").alias("cnt")], CLOCK_COUNTS)
 
 
-def pageviews_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pageviews counted in the second in which they were read, so the windows differ from run to run."""
-    return start_wall_clock_counts(Job.once(spark, data_dir)).finish()
+def pageviews_wall_clock_windows(spark: SparkSession, data_dir: str, *, batches: int = 6) -> DataFrame:
+    """All pageviews, replayed in parts and counted in the second in which they were read.
+
+    The windows therefore differ from run to run.
+    """
+    replay = ParquetTables(spark, data_dir).replayed(shop.PAGEVIEWS, batches)
+    return start_wall_clock_counts(Job.once(spark, data_dir).reading(replay)).finish()

@@ -20,8 +20,10 @@ START_MODES = ("group-offsets", "earliest", "latest")
 _PARTITION = ["topic", "partition_no"]
 
 
-def start_positions(messages: DataFrame, commits: DataFrame, start: str) -> DataFrame:
-    """Where each group starts in each partition of the topics that it has ever committed to.
+def start_positions(
+    messages: DataFrame, commits: DataFrame, start: str, subscriptions: DataFrame | None = None
+) -> DataFrame:
+    """Where each group starts in each partition of its ``subscriptions``, by default the topics it has committed to.
 
     With ``group-offsets`` that is its latest commit, also if it is a rewind. Without a commit, or
     with one beyond the partition's end, the group falls back to the earliest message.
@@ -32,7 +34,8 @@ def start_positions(messages: DataFrame, commits: DataFrame, start: str) -> Data
         F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
     )
     committed = latest(commits, ["group_name", *_PARTITION], ["commit_time", "next_offset"])
-    assigned = commits.select("group_name", "topic").distinct().join(extents, "topic")
+    subscribed = commits if subscriptions is None else subscriptions
+    assigned = subscribed.select("group_name", "topic").distinct().join(extents, "topic")
     by_commit = F.expr("IF(next_offset <= end_offset, 'committed', 'earliest')")
     offset = "CASE start_mode WHEN 'committed' THEN next_offset WHEN 'latest' THEN end_offset ELSE first_offset END"
     return (

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -23,6 +24,12 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
 
+    @classmethod
+    def declared(cls, name: str, columns: str) -> Table:
+        """Declare a table from column definitions in any spelling that Spark SQL accepts."""
+        fields = DataType.fromDDL(columns)
+        return cls(name, ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields))
+
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
         """Declare a table with the columns of ``rows``."""

@@ -19,6 +19,8 @@ MESSAGE_COLUMNS = f"{ENVELOPE_COLUMNS}, msg_key binary, msg_value binary"
 
 # The columns that identify a message; one that is delivered twice is an equal row.
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
+# Where and when a message stands in its topic.
+MESSAGE_PLACE = ("partition_no", "msg_offset", "msg_time")
 # The columns that order the revisions of an item, a brand or a tax status.
 REVISION_ORDER = ("proc_time", "msg_id")
 
@@ -41,7 +43,8 @@ SOURCE_TOPICS = (
     TAX_STATUS_TOPIC,
     UNENRICHED_ITEMS_TOPIC,
 )
-TOPICS = (*SOURCE_TOPICS, CART_ACTIONS_TOPIC, ENRICHED_ITEMS_TOPIC)
+SINK_TOPICS = (CART_ACTIONS_TOPIC, ENRICHED_ITEMS_TOPIC)
+TOPICS = (*SOURCE_TOPICS, *SINK_TOPICS)
 
 PAGEVIEWS = Table(
     "pageviews", "url string, user_id string, browser string, ts timestamp_ntz, proc_time timestamp_ntz"

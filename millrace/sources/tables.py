@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import clock_time
 from millrace.schemas import Table
+from millrace.session import shuffle_tasks
 from millrace.storage.paths import SharedPath
+from millrace.storage.scratch import scratch_folder
 
 
 class Source(Protocol):
@@ -22,6 +25,15 @@ class Source(Protocol):
     def paced(self) -> bool:
         """Whether a backlog may be delivered in several micro-batches."""
 
+    @property
+    def clocked(self) -> bool:
+        """Whether ``proc_time`` is read from the clock, and so moves on without input."""
+        return False
+
+    def unpaced(self) -> Source:
+        """The same source, with every micro-batch taking all that is there."""
+        return self
+
     def read(self, table: Table) -> DataFrame:
         """The table's present content."""
 
@@ -45,6 +57,20 @@ class ParquetTables(Source):
     def paced(self) -> bool:
         return self.files_per_batch is not None
 
+    def unpaced(self) -> ParquetTables:
+        return replace(self, files_per_batch=None)
+
+    def replayed(self, table: Table, batches: int) -> ParquetTables:
+        """A source whose stream of ``table`` comes in about ``batches`` parts, as if it were arriving now.
+
+        A table with fewer files than that is first dealt out to more, in the scratch space.
+        """
+        rows, folder = self.read(table), self.folder
+        if (files := len(rows.inputFiles())) < batches:
+            folder, files = str(scratch_folder(self.spark)), batches * shuffle_tasks(self.spark)
+            rows.repartition(files).write.parquet(f"{folder}/{table.name}.parquet")
+        return ParquetTables(self.spark, folder, math.ceil(files / batches))
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self._path(table).pattern)
 
@@ -87,6 +113,13 @@ class ClockStamped(Source):
     def paced(self) -> bool:
         return self.source.paced
 
+    @property
+    def clocked(self) -> bool:
+        return True
+
+    def unpaced(self) -> ClockStamped:
+        return ClockStamped(self.source.unpaced())
+
     def read(self, table: Table) -> DataFrame:
         return _stamp(self.source.read(table))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from millrace import shop
 from millrace.formats.codec import Codec, topic_rows
-from millrace.functions.columns import union_all
+from millrace.functions.columns import numbered_copies, union_all
 from millrace.functions.times import clock_time, from_instant
 from millrace.schemas import Table, Topic
 from millrace.sources.tables import Source
@@ -22,6 +22,9 @@ from millrace.storage.store import Store
 # ``origin_id`` is an optional header that names the row a message was made from.
 MESSAGES = Table("messages", f"{shop.MESSAGE_COLUMNS}, origin_id bigint")
 _MAX_PUBLISHING_TASKS = 2**21
+# Message ids leave room for a topic to grow to this many partitions. A wider one has to be declared as such.
+_PARTITION_ROOM = 1024
+_PACE_OPTION = "maxoffsetspertrigger"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,9 @@ class Topics(Protocol):
     def paced(self) -> bool:
         """Whether a backlog may be delivered in several micro-batches."""
 
+    def unpaced(self) -> Topics:
+        """The same topics, with every micro-batch taking all that is there."""
+
     def read(self, topic: Topic) -> DataFrame:
         """The messages that a new stream would find waiting, with the columns of ``MESSAGES``."""
 
@@ -89,6 +95,9 @@ class FolderTopics:
     folder: str
     paced = False
 
+    def unpaced(self) -> FolderTopics:
+        return self
+
     def read(self, topic: Topic) -> DataFrame:
         return self._store(topic).read(MESSAGES)
 
@@ -128,7 +137,10 @@ class KafkaTopics:
 
     ``start`` is where reading begins without a checkpoint: ``earliest``, ``latest`` or Spark's JSON
     of offsets. ``options`` go to the connector unchanged, for example ``kafka.security.protocol``.
-    Spark writes to Kafka at least once, so a retried batch may repeat messages.
+
+    Spark writes to Kafka at least once. So each message of a delivery gets a header that is the same on a retry,
+    and reading drops the repeats. A stream keeps a row of state for every such header; a reader that can
+    bear repeats saves that with ``drop_repeats=False``.
     """
 
     spark: SparkSession
@@ -136,10 +148,15 @@ class KafkaTopics:
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    drop_repeats: bool = True
 
     @property
     def paced(self) -> bool:
-        return any(name.lower() == "maxoffsetspertrigger" for name in self.options)
+        return any(name.lower() == _PACE_OPTION for name in self.options)
+
+    def unpaced(self) -> KafkaTopics:
+        options = {name: text for name, text in self.options.items() if name.lower() != _PACE_OPTION}
+        return replace(self, options=options)
 
     def read(self, topic: Topic) -> DataFrame:
         return MESSAGES.empty(self.spark) if self.start == "latest" else self._load(self.spark.read, topic, self.start)
@@ -152,7 +169,8 @@ class KafkaTopics:
     ) -> bool:
         _check_partition(topic, partition)
         options = self._connector_options(topic=topic.name)
-        to_kafka_records(messages, partition).write.format(self.connector).options(**options).mode("append").save()
+        records = to_kafka_records(messages, partition, delivery)
+        records.write.format(self.connector).options(**options).mode("append").save()
         return True
 
     def _connector_options(self, **options: str) -> dict[str, str]:
@@ -161,7 +179,7 @@ class KafkaTopics:
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: Topic, start: str) -> DataFrame:
         options = self._connector_options(subscribe=topic.name, startingOffsets=start, includeHeaders="true")
         try:
-            return from_kafka_records(reader.format(self.connector).options(**options).load())
+            return from_kafka_records(reader.format(self.connector).options(**options).load(), self.drop_repeats)
         except AnalysisException as error:
             if "Failed to find data source" not in str(error):
                 raise
@@ -169,20 +187,40 @@ class KafkaTopics:
             raise RuntimeError(f"Kafka topics need the connector: submit with --packages {package}") from error
 
 
-def to_kafka_records(messages: DataFrame, partition: int | None) -> DataFrame:
-    """Messages in the columns that the Kafka sink expects. A null partition leaves the choice to the key."""
-    headers = "filter(array(struct('origin_id' AS key, binary(string(origin_id)) AS value)), h -> h.value IS NOT NULL)"
-    return _with_origin(messages).select(
+def to_kafka_records(messages: DataFrame, partition: int | None, delivery: Delivery | None = None) -> DataFrame:
+    """Messages in the columns that the Kafka sink expects. A null partition leaves the choice to the key.
+
+    A message's ``delivery`` header is made of the batch, its content and its number among equal messages, so it
+    does not depend on which task computes it.
+    """
+    content = ["msg_key", "msg_value", "origin_id"]
+    marked = _with_origin(messages).withColumn("delivery", F.lit(None))
+    if delivery:
+        copies = marked.groupBy(*content).agg(F.count("*").alias("copies"))
+        identity = F.to_json(F.struct(F.lit(delivery.producer), F.lit(delivery.batch_id), "copy_no", *content))
+        marked = numbered_copies(copies, "copies", "copy_no").withColumn("delivery", F.md5(identity))
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("origin_id", "delivery")
+    )
+    return marked.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
         F.lit(partition).cast("int").alias("partition"),
-        F.expr(headers).alias("headers"),
+        F.filter(F.array(*headers), lambda header: header["value"].isNotNull()).alias("headers"),
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _header(name: str) -> Column:
+    return F.get(F.filter("headers", lambda header: header["key"] == name), 0)["value"].cast("string")
+
+
+def from_kafka_records(records: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """The Kafka source's rows in the columns of ``MESSAGES``."""
-    origin_id = "try_cast(string(get(filter(headers, h -> h.key = 'origin_id'), 0).value) AS bigint)"
+    if drop_repeats:
+        marked = records.withColumn("delivery", _header("delivery"))
+        once = marked.where("delivery IS NOT NULL").dropDuplicates(["delivery"])
+        records = marked.where("delivery IS NULL").unionByName(once)
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
@@ -190,7 +228,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         from_instant("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.expr(origin_id).alias("origin_id"),
+        _header("origin_id").try_cast("bigint").alias("origin_id"),
     )
 
 
@@ -199,7 +237,7 @@ class TopicTables(Source):
     """The shop's tables decoded straight from their topics. Tables without a topic come from ``others``.
 
     A row's ``proc_time`` is its message's timestamp, so that a replay gives the same results.
-    Unreadable messages and tombstones give no row.
+    Unreadable messages and tombstones give no row. Any declared :class:`Topic` can be read as a table too.
     """
 
     topics: Topics
@@ -214,6 +252,9 @@ class TopicTables(Source):
     def paced(self) -> bool:
         return self.topics.paced or (self.others is not None and self.others.paced)
 
+    def unpaced(self) -> TopicTables:
+        return replace(self, topics=self.topics.unpaced(), others=self.others and self.others.unpaced())
+
     def read(self, table: Table) -> DataFrame:
         return self._open(table, streaming=False)
 
@@ -222,11 +263,12 @@ class TopicTables(Source):
 
     def _open(self, table: Table, streaming: bool) -> DataFrame:
         messages_of = self.topics.stream if streaming else self.topics.read
-        if topic := shop.TOPIC_OF_TABLE.get(table):
+        if topic := table if isinstance(table, Topic) else shop.TOPIC_OF_TABLE.get(table):
             decoded = self.codec.decode(messages_of(topic), topic)
-            undeclared = f"{topic.name} has more than its {topic.partitions} declared partitions"
+            room = max(topic.partitions, _PARTITION_ROOM)
+            undeclared = f"{topic.name} has more than {room} partitions; declare how many"
             computed = {
-                "msg_id": _interleave(F.col("msg_offset"), F.col("partition_no"), topic.partitions, undeclared),
+                "msg_id": _interleave(F.col("msg_offset"), F.col("partition_no"), room, undeclared),
                 "proc_time": F.col("msg_time"),
             }
             rows = topic_rows(decoded, topic, "partition_no", "msg_offset", "msg_time")

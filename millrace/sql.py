@@ -23,6 +23,7 @@ from millrace.formats.codec import Codec
 from millrace.plans.messages import DECLARED_AVRO, insert_into_topics
 from millrace.schemas import Table, Topic
 from millrace.sources.tables import Source
+from millrace.sources.topics import TopicTables
 from millrace.streaming.job import Job, RunningJob
 
 RESULT_TABLE = "result"
@@ -31,10 +32,13 @@ _MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def select(source: Source, statement: str, streaming: bool = False) -> DataFrame:
-    """Run ``statement`` over the source's tables, which become temporary views of tables or of streams."""
+    """Run ``statement`` over the source's tables, which become temporary views of tables or of streams.
+
+    A source of topics also offers the ones that jobs write, ``enriched_items`` and ``merged_cart_actions``.
+    """
     register_functions(source.spark)
     words = set(re.findall(r"\w+", statement.lower()))
-    for table in shop.INPUT_TABLES:
+    for table in (*shop.INPUT_TABLES, *shop.SINK_TOPICS) if isinstance(source, TopicTables) else shop.INPUT_TABLES:
         if table.name in words:
             (source.stream(table) if streaming else source.read(table)).createOrReplaceTempView(table.name)
     return source.spark.sql(statement)

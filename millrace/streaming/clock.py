@@ -11,7 +11,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import union_all
@@ -21,6 +21,11 @@ from millrace.schemas import Table
 from millrace.streaming.job import Job, Mode, RunningJob
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every micro-batch, which makes a batch run at every trigger."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def append_clock_windows(
     job: Job, rows: DataFrame, windows: Windows, values: Sequence[Column], table: Table
 ) -> RunningJob:
@@ -29,8 +34,8 @@ def append_clock_windows(
     Ticks are null in all columns of ``rows``, so ``values`` must be aggregates that ignore nulls.
     Unless the job is continuous, it ends once the input is exhausted and its last window is written.
     """
-    ticks = job.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    mixed = union_all([rows.withColumn("_is_input", F.lit(True)), ticks.select(F.lit(False).alias("_is_input"))])
+    idle = ticks(job.spark).select(F.lit(False).alias("_is_input"))
+    mixed = union_all([rows.withColumn("_is_input", F.lit(True)), idle])
     stamped = mixed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", "0 seconds")
     totals = windows.aggregate(stamped, "_read_at", F.count_if("_is_input").alias("row_count"), *values)
     closed = totals.where("row_count > 0").withColumn("closed_at", clock_time())

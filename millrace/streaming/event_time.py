@@ -1,14 +1,13 @@
-"""Event time and watermarks, for Spark's own stateful operators and for work that needs rows in order.
+"""Streaming work that needs each key's rows in order, for which Spark has no operator of its own.
 
-Spark's API for custom state hands all rows of a key to one task, which does not survive a hot key,
-and it has no way to say that the input has ended. :func:`in_event_order` instead carries unsettled
-rows over in a table between micro-batches and lets ordinary DataFrame operators work on the rest.
-Only rows near the watermark are ever stored, so a backlog goes through at the speed of a batch job.
+Spark's API for custom state hands all rows of a key to one task, which does not survive a hot key.
+:func:`in_event_order` instead carries unsettled rows over in a table between micro-batches and lets
+ordinary DataFrame operators work on the rest. Windows, sessions and joins do not need it; see
+:mod:`millrace.streaming.watermarks`.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -16,30 +15,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present, union_all
-from millrace.functions.times import last_moment, micros, to_instant, to_micros
+from millrace.functions.columns import union_all
+from millrace.functions.times import clock_time, last_moment, micros, to_micros
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
+from millrace.streaming.clock import ticks
 from millrace.streaming.job import Job, Mode, Result, RunningJob
+from millrace.streaming.watermarks import EVENT_TIME, EventTime, refuse_to_resume_after_the_end, store_late_rows
 
-EVENT_TIME = "event_time"
 HELD_ROWS = "held_rows"
-LATE_ROWS = "late_rows"
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class EventTime:
-    """Declares ``column`` as event time, with a watermark that trails its greatest value by ``delay``."""
-
-    column: str
-    delay: timedelta = timedelta(0)
-
-    def declare(self, rows: DataFrame, name: str = EVENT_TIME) -> DataFrame:
-        """Add the time as a column ``name`` of the type that Spark needs, carrying the watermark."""
-        timed = rows.where(present(self.column)).withColumn(name, to_instant(self.column))
-        return timed.withWatermark(name, f"{micros(self.delay)} microseconds")
+# The stream number of the clock's ticks, which move time on for all streams.
+_CLOCK = -1
 
 
 @dataclass(frozen=True)
@@ -91,7 +77,8 @@ def in_event_order(
 
     A row is late if the watermark had already passed its time or, given ``window``, the whole
     tumbling window around it. Late rows go to the job's ``late_rows`` table, or with ``admit_late``
-    to the step like any other. Rows without a time are left out.
+    to the step like any other; such a job loses nothing by not waiting, so it follows the fastest
+    stream. Rows without a time are left out. A time that is read from the clock moves on without input.
 
     Given ``every``, which defaults to ``window``, the step is called only when the watermark enters a
     new period of that length. Batches in between are added to the held rows without rewriting them.
@@ -99,10 +86,12 @@ def in_event_order(
     The watermark is declared to Spark, which shows it in the query's progress but does not hand it to
     ``foreachBatch``. The step's copy is therefore taken from the batch and committed with the output.
     """
-    if job.store.snapshot().marks.get("ended") and job.mode is not Mode.FINAL:
-        raise RuntimeError(f"{job.target} was finished by a final run and cannot be resumed")
-    numbered = (time.declare(rows).withColumn("_stream_no", F.lit(no)) for no, rows in enumerate(streams))
+    refuse_to_resume_after_the_end(job)
+    numbered = [time.declare(job, rows).withColumn("_stream_no", F.lit(no)) for no, rows in enumerate(streams)]
+    if job.source.clocked and time.column == "proc_time":
+        numbered.append(ticks(job.spark).select(clock_time().alias("proc_time"), F.lit(_CLOCK).alias("_stream_no")))
     united = union_all(numbered).drop(EVENT_TIME)
+    idle_after = timedelta(0) if admit_late and job.idle_after is None else job.idle_after
     held = Table.like(HELD_ROWS, united.drop("_stream_no"))
     settled_at = time.column if window is None else last_moment(time.column, window)
     every = every or window
@@ -119,31 +108,35 @@ def in_event_order(
 
         def look_at_batch() -> int | None:
             if _note_newest_times(newest, batch, time.column, late):
-                logger.warning("%s: rows came behind the watermark; see the table %s", job.name, LATE_ROWS)
-                tables.append(replace(held, name=LATE_ROWS), batch.where(late))
+                store_late_rows(job, tables, held.conform(batch.where(late)))
             return _greatest(*newest)
 
         # The last batch needs no watermark, so its times are looked at only if the step asks for them.
         newest_time = None if ended else look_at_batch()
-        new = _greatest(old, _watermark(newest, time.delay, job.idle_after))
-        tables.marks.update(watermark=new, ended=ended)
-        arrived = held.conform(batch.where(~late))
-        if ended or every is None or _period(new, every) != _period(old, every):
+        new = old if job.reads_backlog else _greatest(old, _watermark(newest, time.delay, idle_after))
+        tables.marks.update(watermark=new, ended=ended, holds_backlog=job.reads_backlog)
+        arrived = held.conform(batch.where(~late & (F.col("_stream_no") != _CLOCK)))
+        if not job.reads_backlog and (ended or every is None or _period(new, every) != _period(old, every)):
             rows = arrived.unionByName(tables.read(held))
             step(Advance(tables, rows, old, new, ended, look_at_batch if ended else lambda: newest_time))
         else:
             tables.upsert(held, arrived)
 
+    def advance_without_input(ended: bool) -> None:
+        with job.store.transaction() as tables:
+            advance(tables, held.empty(job.spark).withColumn("_stream_no", F.lit(0)), ended)
+        if view:
+            job.offer_view(result, view)
+
+    if not job.reads_backlog and job.mode is not Mode.FINAL and job.store.snapshot().marks.get("holds_backlog"):
+        advance_without_input(ended=False)
     one_batch = job.takes_one_batch()
     running = job.each_batch(united, lambda tables, batch: advance(tables, batch, ended=one_batch), result, view)
 
     def settle_the_rest() -> None:
         running.wait()
         if not running.stopped.is_set() and not job.store.snapshot().marks.get("ended"):
-            with job.store.transaction() as tables:
-                advance(tables, held.empty(job.spark).withColumn("_stream_no", F.lit(0)), ended=True)
-            if view:
-                job.offer_view(result, view)
+            advance_without_input(ended=True)
 
     return replace(running, wait=settle_the_rest) if job.mode is Mode.FINAL else running
 
@@ -152,7 +145,8 @@ def _note_newest_times(newest: list[int | None], batch: DataFrame, time: str, la
     """Raise each stream's entry in ``newest`` to its greatest time in the batch. Returns whether any row is late."""
     figures = batch.groupBy("_stream_no").agg(to_micros(F.max(time)), F.bool_or(late)).collect()
     for stream_no, greatest, _ in figures:
-        newest[stream_no] = _greatest(newest[stream_no], greatest)
+        for moved in range(len(newest)) if stream_no == _CLOCK else [stream_no]:
+            newest[moved] = _greatest(newest[moved], greatest)
     return any(has_late_rows for *_, has_late_rows in figures)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import time
@@ -36,6 +37,8 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _COMMON_SETTINGS = {
     # Sketches are kept for hundreds of windows at once; beyond this many Spark would sort the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Sessions are merged before the shuffle, so a hot user's views do not all travel to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 CLUSTER_SETTINGS = {
     # State is kept off the heap and may be larger than memory.
@@ -72,7 +75,7 @@ class RunningJob:
     """A started job.
 
     ``result()`` reads its output as it stands, also while the job runs. ``wait()`` blocks until the
-    job has ended and raises if it failed.
+    job has ended and raises if it failed. The jobs ``upstream`` feed this one and are stopped with it.
     """
 
     query: StreamingQuery
@@ -80,10 +83,13 @@ class RunningJob:
     wait: Callable[[], object]
     in_batch: Lock
     stopped: Event = field(default_factory=Event)
+    upstream: tuple[RunningJob, ...] = ()
 
     def stop(self, grace: timedelta = 30 * SECOND) -> None:
         """Stop after the current batch, or abandon it after ``grace``. A new start on the same target resumes."""
         self.stopped.set()
+        for feeder in self.upstream:
+            feeder.stop(grace)
         if self.in_batch.acquire(timeout=grace.total_seconds()):
             self.in_batch.release()
         self.query.stop()
@@ -128,6 +134,7 @@ class Job:
         self.topics = topics or FolderTopics(self.spark, str(self.target / "topics"))
         self.trigger_every = trigger_every
         self.idle_after = idle_after
+        self.reads_backlog = False
         self.store = Store(self.spark, str(self.target))
         self._checkpoint = self.target / "_checkpoint"
         self._self_updating_views: set[str] = set()
@@ -137,6 +144,18 @@ class Job:
         """A single run over the whole Parquet tables in ``data_dir``, writing to a new scratch folder."""
         return cls(ParquetTables(spark, data_dir), str(scratch_folder(spark)), Mode.FINAL)
 
+    def reading(self, source: Source) -> Job:
+        """The same job on another form of its source."""
+        job = copy.copy(self)
+        job.source = source
+        return job
+
+    def for_backlog(self) -> Job:
+        """The same job as a run that takes in what is stored, in whatever order, and so moves no watermark."""
+        job = copy.copy(self)
+        job.mode, job.reads_backlog = Mode.CATCH_UP, True
+        return job
+
     def takes_one_batch(self) -> bool:
         """Whether, if started now, the first micro-batch holds all the input there will ever be."""
         return self.mode is Mode.FINAL and not self.source.paced and not self._checkpoint.exists()
@@ -182,16 +201,9 @@ class Job:
         read = partial(self.spark.read.schema(table.ddl).parquet, str(folder))
         return self._start(writer, read, Lock(), closes_windows)
 
-    def extend(
-        self, rows: DataFrame, table: Table, view: str | None = None, backfill: DataFrame | None = None
-    ) -> RunningJob:
-        """Like :meth:`append`, but to one of the job's committed tables, which allows a ``view`` and a ``backfill``."""
-
-        def add(tables: Transaction, batch: DataFrame) -> None:
-            tables.append(table, batch)
-
-        earlier = None if backfill is None else table.conform(backfill)
-        return self.each_batch(table.conform(rows), add, table, view, backfill=earlier)
+    def extend(self, rows: DataFrame, table: Table, view: str | None = None) -> RunningJob:
+        """Like :meth:`append`, but to one of the job's committed tables, which allows a ``view``."""
+        return self.each_batch(table.conform(rows), appending(table), table, view)
 
     def upsert(
         self,
@@ -213,18 +225,29 @@ class Job:
 
         return self.each_batch(rows, apply, table, view, "update")
 
-    def publish(self, rows: DataFrame, topic: Topic, codec: Codec, backfill: DataFrame | None = None) -> RunningJob:
+    def publish(self, rows: DataFrame, topic: Topic, codec: Codec) -> RunningJob:
         """Append a stream to a topic as keyed messages. The result is the topic's messages."""
+        messages = codec.encode(topic.conform(rows), topic)
+        return self.each_batch(messages, self.sending(topic), lambda: self.topics.read(topic))
 
-        def encode(part: DataFrame) -> DataFrame:
-            return codec.encode(topic.conform(part), topic)
+    def sending(self, topic: Topic) -> Step:
+        """The step that publishes a batch of messages once, however often the batch is tried."""
 
         def send(tables: Transaction, messages: DataFrame) -> None:
             if not self.topics.publish(topic, messages, delivery=self.delivery(tables)):
                 _replay_into_state(messages)
 
-        earlier = None if backfill is None else encode(backfill)
-        return self.each_batch(encode(rows), send, lambda: self.topics.read(topic), backfill=earlier)
+        return send
+
+    def late_limit(self, tables: Transaction) -> int:
+        """The watermark, in milliseconds, at or behind which Spark's operators drop the rows of this micro-batch.
+
+        Spark does not hand it to ``foreachBatch``, but logs it with the offsets of the batch before.
+        """
+        if not (batch_id := tables.marks["batch_id"]):
+            return 0
+        _, metadata, *_ = (self._checkpoint / f"offsets/{batch_id - 1}").read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
     def delivery(self, tables: Transaction) -> Delivery:
         """The identity of the micro-batch that ``tables`` belongs to."""
@@ -238,13 +261,13 @@ class Job:
         result: Table | Result,
         view: str | None = None,
         output_mode: str = "append",
-        backfill: DataFrame | None = None,
+        closes_windows: bool = False,
     ) -> RunningJob:
         """Run ``step`` on every micro-batch and commit what it writes as a whole, exactly once.
 
         ``result`` is the output table or a function that reads the output. If ``view`` is given, a
-        temporary view of that name shows the output table as of the latest batch. ``backfill``
-        holds batch rows that are added to the job's very first micro-batch.
+        temporary view of that name shows the output table as of the latest batch. For
+        ``closes_windows``, see :meth:`append`.
         """
         read = (lambda: self.store.read(result)) if isinstance(result, Table) else result
         committed = self.store.snapshot().marks.get("batch_id", -1)
@@ -260,8 +283,6 @@ class Job:
             if batch_id <= committed:
                 _replay_into_state(batch)
                 return
-            if backfill is not None and batch_id == 0:
-                batch = backfill.unionByName(batch)
             began = time.monotonic()
             with in_batch:
                 with self.store.transaction() as tables:
@@ -271,7 +292,8 @@ class Job:
             logger.info("%s: committed batch %d in %.1f s", self.name, batch_id, time.monotonic() - began)
 
         refresh_view()
-        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(run_batch), read, in_batch)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_batch)
+        return self._start(writer, read, in_batch, closes_windows)
 
     def _start(
         self, writer: DataStreamWriter, result: Result, in_batch: Lock, closes_windows: bool = False
@@ -296,6 +318,11 @@ class Job:
         return settings if self.spark.conf.get(_STATE_PROVIDER, None) else settings | CLUSTER_SETTINGS
 
 
+def appending(table: Table) -> Step:
+    """The step that appends a batch to ``table``."""
+    return lambda tables, batch: tables.append(table, batch)
+
+
 def _replay_into_state(batch: DataFrame) -> None:
     """Compute a batch whose output was already committed, since Spark's own state still has to see its rows."""
     batch.write.format("noop").mode("append").save()

@@ -4,8 +4,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from millrace import shop
+from millrace import shop, sql
 from millrace.formats.json_codec import JsonCodec
+from millrace.plans.messages import DECLARED_AVRO
 from millrace.sources.topics import MESSAGES, Delivery, FolderTopics, KafkaTopics, TopicTables
 from tests.support.kafka import register_stand_in
 from tests.support.tables import assert_same_rows, at, frame, rows_of
@@ -39,12 +40,32 @@ def test_more_tasks_do_not_use_up_more_offsets(spark, topics):
     assert_same_rows(topics.read(TOPIC).select("msg_offset"), [(offset,) for offset in range(16)])
 
 
-def test_an_undeclared_partition_is_an_error_and_does_not_repeat_message_ids(spark, topics):
-    topics.publish(replace(TOPIC, partitions=4), brands(spark, "'a'"), partition=3)
-    with pytest.raises(SparkRuntimeException, match="more than its 3 declared partitions"):
+def test_a_topic_can_grow_without_repeating_message_ids_and_an_overflow_is_an_error(spark, topics):
+    topics.publish(replace(TOPIC, partitions=12), brands(spark, "'a'"))
+    assert TopicTables(topics, JsonCodec()).read(shop.BRANDS).select("msg_id").distinct().count() == 30
+    topics.publish(replace(TOPIC, partitions=2000), brands(spark, "'a'"), partition=1024)
+    with pytest.raises(SparkRuntimeException, match="more than 1024 partitions"):
         TopicTables(topics, JsonCodec()).read(shop.BRANDS).collect()
 
 
+@pytest.mark.parametrize("topic", shop.SINK_TOPICS, ids=lambda topic: topic.name)
+def test_sql_reads_a_sink_topic_as_typed_rows(spark, topics, topic):
+    row = (7, *[None] * (len(topic.columns) - 1))
+    topics.publish(topic, DECLARED_AVRO.encode(frame(spark, topic.ddl, [row]), topic))
+    assert rows_of(sql.select(TopicTables(topics, DECLARED_AVRO), f"SELECT * FROM {topic.name}")) == [row]
+
+
+def test_a_batch_that_was_sent_to_kafka_twice_is_read_once(spark, tmp_path):
+    kafka = KafkaTopics(spark, "broker.invalid:9092", connector=register_stand_in(spark, tmp_path))
+    sent = [(b"k", b"v"), (b"k", b"v"), (b"k", None), (None, b"k")]
+    messages = frame(spark, "msg_key binary, msg_value binary", sent)
+    kafka.publish(TOPIC, messages.limit(1), delivery=Delivery("job", 0))
+    kafka.publish(TOPIC, messages.repartition(3), delivery=Delivery("job", 0))
+    kafka.publish(TOPIC, messages, delivery=Delivery("job", 1))
+    assert_same_rows(kafka.read(TOPIC).select("msg_key", "msg_value"), sent * 2)
+    assert replace(kafka, drop_repeats=False).read(TOPIC).count() == 9
+
+
 def test_all_messages_can_go_to_one_fixed_partition(spark, topics):
     topics.publish(TOPIC, brands(spark, "'a'"), partition=2)
     assert set(rows_of(topics.read(TOPIC).select("partition_no"))) == {(2,)}

@@ -1,5 +1,6 @@
 """When the jobs that wait for a watermark deliver, and what they keep meanwhile."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -9,14 +10,16 @@ from millrace.functions.times import SECOND
 from millrace.plans.carts.abandonment import start_abandoned_carts
 from millrace.plans.carts.actions import start_cart_activity
 from millrace.plans.carts.changelog import start_cart_changelog
-from millrace.plans.enrichment.live import start_brand_join, start_enriched_view
-from millrace.plans.enrichment.settled import start_outer_enrichment
+from millrace.plans.carts.demand import start_demand_history
+from millrace.plans.enrichment.live import start_brand_join, start_enriched_view, start_outer_enrichment
 from millrace.plans.items.history import start_item_changelog
-from millrace.plans.items.ordered_windows import start_ordered_windows
+from millrace.plans.items.ordered_windows import start_ordered_windows, start_wall_clock_view
 from millrace.plans.pageviews.browsers import start_browser_switches
+from millrace.plans.pageviews.counts import start_event_time_counts
 from millrace.plans.pageviews.sessions import start_sessions
-from millrace.streaming.event_time import HELD_ROWS, LATE_ROWS
+from millrace.streaming.event_time import HELD_ROWS
 from millrace.streaming.job import CLUSTER_SETTINGS
+from millrace.streaming.watermarks import LATE_ROWS
 from tests.support.session import eventually, settings
 from tests.support.tables import assert_same_rows, at, rows_of
 
@@ -32,9 +35,17 @@ def item(msg_id: int, second: float) -> tuple:
 def test_a_window_is_delivered_once_both_streams_have_passed_it(feed):
     feed.add(shop.ITEM_ADDED, (7, 1, at(1)), (7, 1, at(60)))
     feed.add(shop.ITEM_REMOVED, (7, 1, at(2)))
-    assert start_cart_activity(feed.job()).finish().isEmpty()
-    feed.add(shop.ITEM_REMOVED, (7, 1, at(4)), (7, 1, at(5)))
-    assert rows_of(start_cart_activity(feed.job()).finish()) == [(7, at(0), 1, 2, -1)]
+    running = start_cart_activity(feed.job(Mode.CONTINUOUS))
+    try:
+        running.query.processAllAvailable()
+        assert running.result().isEmpty()
+        feed.add(shop.ITEM_REMOVED, (7, 1, at(4)), (7, 1, at(5)))
+        eventually(lambda: rows_of(running.result()) == [(7, at(0), 1, 2, -1)])
+    finally:
+        running.stop()
+    feed.add(shop.ITEM_ADDED, (7, 2, at(4.5)), (7, 3, at(5)))
+    assert start_cart_activity(feed.job(Mode.FINAL)).finish().groupBy().sum("added_count").first()[0] == 3
+    assert rows_of(feed.job().store.read(LATE_ROWS).select("item_id")) == [(2,)]
 
 
 def test_a_continuous_job_delivers_as_the_watermark_moves(feed):
@@ -51,13 +62,49 @@ def test_a_continuous_job_delivers_as_the_watermark_moves(feed):
 
 def test_an_idle_stream_need_not_hold_up_the_others(feed):
     feed.add(shop.ITEM_ADDED, (7, 1, at(1)), (7, 1, at(31)), (7, 1, at(60)))
-    assert rows_of(start_cart_activity(feed.job(idle_after=30 * SECOND)).finish()) == [(7, at(0), 1, 0, 1)]
+    assert rows_of(start_demand_history(feed.job(idle_after=30 * SECOND), 5 * SECOND).finish()) == [(1, at(5), 1, 1)]
 
 
-@pytest.mark.parametrize(("wait_for_order", "changes"), [(True, []), (False, [("+I", 1)])])
-def test_the_changelog_waits_for_the_other_stream_only_on_request(feed, wait_for_order, changes):
+@pytest.mark.parametrize(("options", "changes"), [({"wait_for_order": True}, []), ({}, [("+I", 1)])])
+def test_the_changelog_waits_only_on_request(feed, options, changes):
     feed.add(shop.ITEM_ADDED, (7, 1, at(0)))
-    assert rows_of(start_cart_changelog(feed.job(), wait_for_order).finish().select("op", "quantity")) == changes
+    assert rows_of(start_cart_changelog(feed.job(), **options).finish().select("op", "quantity")) == changes
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_adds_alone_raise_an_alert_in_whatever_order_they_were_stored(feed, files_per_batch):
+    for row in ((8, 1, at(7200)), (7, 1, at(0)), (7, 2, at(60))):
+        feed.add(shop.ITEM_ADDED, row)
+    assert rows_of(start_abandoned_carts(feed.job(files_per_batch=files_per_batch)).finish()) == [(7, at(60), 2, 2)]
+
+
+def test_an_ordered_window_closes_by_the_clock_although_no_more_items_come(spark, feed):
+    feed.add(shop.ALL_ITEMS, item(2, 0), item(1, 1))
+    running = start_wall_clock_view(feed.job(Mode.CONTINUOUS), size=2 * SECOND, view="quiet_items")
+    try:
+        eventually(lambda: sorted(rows_of(spark.table("quiet_items").select("sort_no", "id"))) == [(1, 1), (2, 2)])
+    finally:
+        running.stop()
+
+
+def test_times_before_1970_count_and_windows_of_any_length_align_to_1970(feed):
+    feed.add(shop.PAGEVIEWS, *(("/a", "u", None, datetime(1969, 12, 31, 23, 59, second), at(0)) for second in (52, 53)))
+    counts = start_event_time_counts(feed.job(), size=11 * SECOND).finish()
+    assert rows_of(counts) == [(datetime(1969, 12, 31, 23, 59, 49), 2)]
+
+
+def test_a_join_that_started_empty_spreads_a_hot_brand_and_records_late_rows(feed):
+    start_brand_join(feed.job()).wait()
+    feed.add(shop.UNENRICHED_ITEMS, *(item(number, 1000) for number in range(400)))
+    feed.add(shop.BRANDS, (1, 1, "Breeze", at(1000)))
+    per_task = rows_of(start_brand_join(feed.job()).finish().groupBy("_metadata.file_path").count().select("count"))
+    assert sum(count for count, in per_task) == 400 and max(per_task) < (200,)
+
+    feed.add(shop.BRANDS, (2, 9, "Other", at(1000)))
+    start_brand_join(feed.job()).wait()
+    feed.add(shop.UNENRICHED_ITEMS, item(500, 940), item(501, 941))
+    assert start_brand_join(feed.job()).finish().count() == 401
+    assert rows_of(feed.job().store.read(LATE_ROWS)) == [("unenriched_items", 500, at(940))]
 
 
 def test_a_match_waits_for_rows_out_of_order_and_late_rows_are_set_aside(feed):
@@ -72,8 +119,9 @@ def test_a_match_waits_for_rows_out_of_order_and_late_rows_are_set_aside(feed):
 
 def test_a_view_out_of_order_bridges_two_sessions(feed):
     feed.add(shop.PAGEVIEWS, view(0), view(602, "chrome"))
-    assert start_sessions(feed.job()).finish().count() == 2
-    feed.add(shop.PAGEVIEWS, view(600))
+    running = start_sessions(feed.job())
+    assert running.finish().isEmpty() and running.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    feed.add(shop.PAGEVIEWS, view(600), view(1208, user="other"))
     assert rows_of(start_sessions(feed.job()).finish()) == [("u", at(0), at(602), 3, 2)]
 
 
@@ -85,11 +133,14 @@ def test_other_carts_move_time_on_for_an_abandoned_one(feed):
     assert rows_of(start_abandoned_carts(feed.job()).finish()) == [(7, at(1), 1, 2)]
 
 
-def test_an_unmatched_item_appears_once_its_minute_has_passed(feed):
+@pytest.mark.parametrize("state", [{}, CLUSTER_SETTINGS], ids=["memory", "rocksdb"])
+def test_an_unmatched_item_appears_once_its_minute_has_passed(spark, feed, state):
     feed.add(shop.UNENRICHED_ITEMS, item(1, 0), item(2, 200))
     feed.add(shop.BRANDS, (1, 1, "Breeze", at(30)), (2, 9, "Other", at(200)))
     feed.add(shop.TAX_STATUS, (1, 9, None, None, at(200)))
-    assert rows_of(start_outer_enrichment(feed.job()).finish().select("id", "outcome")) == [(1, "no_tax")]
+    with settings(spark, state):
+        running = start_outer_enrichment(feed.job())
+    assert rows_of(running.finish().select("id", "outcome")) == [(1, "no_tax")]
     at_the_end = start_outer_enrichment(feed.job(Mode.FINAL)).finish()
     assert_same_rows(at_the_end.select("id", "outcome"), [(1, "no_tax"), (2, "neither")])
 
@@ -136,8 +187,9 @@ def test_a_late_revision_is_logged_only_if_it_is_the_newest_of_its_item(feed):
     assert_same_rows(changes, [("+I", "kite"), ("+I", "mug"), ("-U", "kite"), ("+U", "box kite")])
 
 
-def test_a_finished_job_cannot_be_resumed(feed):
+@pytest.mark.parametrize("start", [start_sessions, start_browser_switches])
+def test_a_finished_job_cannot_be_resumed(feed, start):
     feed.add(shop.PAGEVIEWS, view(0))
-    start_sessions(feed.job(Mode.FINAL)).wait()
+    start(feed.job(Mode.FINAL)).wait()
     with pytest.raises(RuntimeError, match="final run"):
-        start_sessions(feed.job())
+        start(feed.job())

@@ -73,6 +73,15 @@ def test_a_join_retracts_its_rows_when_a_brand_is_renamed_or_lost(feed):
     assert_same_rows(changes, [(0, "+I", "Breeze"), (1, "-U", "Breeze"), (1, "+U", "Gale"), (2, "-D", "Gale")])
 
 
+def test_an_unchanged_resend_rewrites_no_item(spark, feed):
+    feed.add(shop.UNENRICHED_ITEMS, (1, 5, None, "kite", None, 1, 1, at(0)))
+    for number in range(2):
+        feed.add(shop.BRANDS, (number, 1, "Breeze", at(number)))
+        feed.add(shop.TAX_STATUS, (number, 1, None, None, at(number)))
+        start_current_enrichment(feed.job()).wait()
+    assert spark.read.parquet(f"{feed.target}/commits/*/enriched_items").count() == 1
+
+
 def test_the_view_of_an_appended_table_grows_with_it(spark, feed):
     running = start_json_items_view(feed.job(Mode.CONTINUOUS, trigger_every=OFTEN), view="growing_items")
     try:

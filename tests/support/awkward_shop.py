@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from millrace import shop
+from millrace.plans.topics.own_tables import EVENTS
 from millrace.schemas import Topic
 from tests.support.tables import Tables, at
 from tests.support.wire import avro_frame, avro_schema, json_text
@@ -62,7 +63,7 @@ def awkward_tables(seed: int) -> Tables:
     draw = random.Random(seed)
     registry = _registry()
     json_messages = _messages(draw, _json_payloads)
-    return {
+    tables = {
         shop.PAGEVIEWS: _pageviews(draw),
         shop.ITEM_ADDED: _deltas(draw, 450) + [(1234, 1, at(600))] * 150,
         shop.ITEM_REMOVED: _deltas(draw, 250) + [(1234, 1, at(600))] * 60,
@@ -78,7 +79,20 @@ def awkward_tables(seed: int) -> Tables:
             for topic, partition, offset, *_ in draw.sample(json_messages, 50)
         ],
         shop.REGISTRY_SCHEMAS: registry,
+        EVENTS: _events(draw),
     }
+    tables[shop.OFFSET_COMMITS] += [("cart_service", *commit[1:]) for commit in tables[shop.OFFSET_COMMITS]]
+    return tables
+
+
+def _events(draw: random.Random) -> list[tuple]:
+    values = [None, 0.0, -0.0, 0.1, 1e-300, 1.7976931348623157e308, float("-inf")]
+    times = [None, datetime(1901, 2, 3, 4, 5, 6, 7), *(_time(draw) for _ in range(9))]
+    events = [
+        (draw.choice(IDS), draw.choice(times), user, draw.choice(TEXTS), draw.choice(values), draw.choice(TEXTS))
+        for user in [*IDS * 9, *range(200)]
+    ]
+    return events + events[:20]
 
 
 def _time(draw: random.Random) -> datetime:

@@ -73,9 +73,24 @@ def enriched_items_publish(tables: Tables) -> Iterable[tuple]:
     return (_frames_in_hex(shop.ENRICHED_ITEMS_TOPIC, row) for row in _enriched(*sides))
 
 
-def enriched_items_from_messages(tables: Tables) -> Iterable[tuple]:
+def enriched_items_from_messages(tables: Tables, messages: Table = shop.JSON_MESSAGES) -> Iterable[tuple]:
     topics = (shop.UNENRICHED_ITEMS_TOPIC, shop.BRANDS_TOPIC, shop.TAX_STATUS_TOPIC)
-    return _enriched(*([row[2:] for row in _decoded(tables, shop.JSON_MESSAGES, topic)] for topic in topics))
+    return _enriched(*([row[2:] for row in _decoded(tables, messages, topic)] for topic in topics))
+
+
+def enriched_topic_readback(tables: Tables) -> Iterable[tuple]:
+    return enriched_items_from_messages(tables, shop.AVRO_MESSAGES)
+
+
+def cart_group_takeover(tables: Tables) -> Iterable[tuple]:
+    commits = sorted(row[::-1] for row in tables[shop.OFFSET_COMMITS] if row[0] == "cart_service")
+    committed = {(topic, partition): offset for _, offset, partition, topic, _ in commits}
+    ends = {row[:2]: row[2] + 1 for row in sorted(tables[shop.JSON_MESSAGES], key=lambda row: row[2])}
+    for topic, action in ((shop.ITEM_ADDED_TOPIC, "ADD"), (shop.ITEM_REMOVED_TOPIC, "REMOVE")):
+        for partition, offset, cart, item, _ in _decoded(tables, shop.JSON_MESSAGES, topic):
+            position = committed.get((topic.name, partition))
+            if position is None or position > ends[topic.name, partition] or offset >= position:
+                yield cart, item, action
 
 
 def all_items_view(tables: Tables) -> Iterable[tuple]:

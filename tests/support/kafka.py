@@ -4,6 +4,7 @@ import json
 import pickle
 from datetime import UTC
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
@@ -17,14 +18,14 @@ _RECORD = (
 
 
 def register_stand_in(spark: SparkSession, folder: Path) -> str:
-    """Register a format that keeps one write per topic, and a reader's options, in ``folder``. Returns its name."""
+    """Register a format that keeps each topic's records, and a reader's options, in ``folder``. Returns its name."""
 
     class Writer(DataSourceWriter):
         def __init__(self, topic: str) -> None:
             self.topic = topic
 
         def write(self, iterator):
-            (folder / self.topic).write_bytes(pickle.dumps(list(iterator)))
+            (folder / f"{self.topic}-{uuid4().hex}").write_bytes(pickle.dumps(list(iterator)))
             return WriterCommitMessage()
 
     class Reader(DataSourceReader):
@@ -32,7 +33,8 @@ def register_stand_in(spark: SparkSession, folder: Path) -> str:
             self.topic = topic
 
         def read(self, partition):
-            for offset, row in enumerate(pickle.loads((folder / self.topic).read_bytes())):
+            writes = (pickle.loads(path.read_bytes()) for path in sorted(folder.glob(f"{self.topic}-*")))
+            for offset, row in enumerate(row for write in writes for row in write):
                 yield row.key, row.value, self.topic, row.partition, offset, START.replace(tzinfo=UTC), row.headers
 
     class Kafka(DataSource):

@@ -3,12 +3,13 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import permutations
 
 import numpy as np
 
 from millrace import shop
+from millrace.plans.topics.own_tables import EVENTS
 from tests.support.brute_force import page_moves
 from tests.support.tables import Tables, assert_same_rows
 from tests.support.wire import json_text
@@ -37,6 +38,44 @@ def pageviews_wall_clock_windows(rows: list[tuple], tables: Tables) -> None:
     assert len({row[0] for row in rows}) == len(rows)
 
 
+def items_wall_clock_view(rows: list[tuple], tables: Tables) -> None:
+    assert_same_rows([row[:7] for row in rows], [row[:7] for row in tables[shop.ALL_ITEMS]])
+    windows = defaultdict(list)
+    for msg_id, item, *_, read_at, start, end, _, sort_no in rows:
+        assert start == _floor(read_at, 10) == end - timedelta(minutes=10)
+        assert abs(datetime.now(UTC).replace(tzinfo=None) - read_at) < timedelta(hours=1)
+        windows[start].append((item is not None, item, msg_id, sort_no))
+    assert all([row[-1] for row in sorted(items)] == list(range(1, len(items) + 1)) for items in windows.values())
+
+
+def _assert_keys_spread_over_twelve_partitions(placements: set[tuple]) -> None:
+    partitions = {partition for _, partition in placements}
+    assert len(placements) == len(dict(placements))
+    assert partitions == set(range(12)) if len(placements) >= 200 else partitions <= set(range(12))
+
+
+def own_table_topic(rows: list[tuple], tables: Tables) -> None:
+    assert Counter(repr(row[:-1]) for row in rows) == Counter(map(repr, tables[EVENTS]))
+    _assert_keys_spread_over_twelve_partitions({(row[2], row[-1]) for row in rows})
+
+
+def topic_repartition(rows: list[tuple], tables: Tables) -> None:
+    def in_hex(payload: bytes | None) -> str | None:
+        return None if payload is None else payload.hex().upper()
+
+    messages = [(*row[:4], *map(in_hex, row[4:])) for row in set(tables[shop.AVRO_MESSAGES])]
+    assert_same_rows([row[:6] for row in rows], messages)
+    log_times, moved, placements = {}, defaultdict(list), defaultdict(set)
+    for topic, partition, offset, time, key, _, new_partition, new_offset in sorted(rows):
+        log_times[topic, partition] = max(time, log_times.get((topic, partition), time))
+        moved[topic, new_partition].append((log_times[topic, partition], partition, offset, new_offset))
+        if key is not None:
+            placements[topic].add((key, new_partition))
+    assert all([row[-1] for row in sorted(part)] == list(range(len(part))) for part in moved.values())
+    for keys in placements.values():
+        _assert_keys_spread_over_twelve_partitions(keys)
+
+
 def distinct_users_approx(rows: list[tuple], tables: Tables) -> None:
     users = defaultdict(list)
     for _, user, _, ts, _ in tables[shop.PAGEVIEWS]:

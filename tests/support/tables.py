@@ -11,11 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import Job, Mode, ParquetTables
+from millrace import Job, Mode, ParquetTables, shop
+from millrace.plans.topics.own_tables import EVENTS
 from millrace.schemas import Table
-from millrace.shop import INPUT_TABLES
 
 Tables = Mapping[Table, list[tuple]]
+INPUT_TABLES = (*shop.INPUT_TABLES, EVENTS)
 
 # One hour before the clocks go forward in New York, the test session's zone.
 START = datetime(2025, 3, 9, 1)
@@ -23,6 +24,10 @@ START = datetime(2025, 3, 9, 1)
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "date": pa.date32(),
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
