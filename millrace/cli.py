@@ -73,6 +73,7 @@ def _build_parser() -> ArgumentParser:
     show.add_argument("target")
     show.add_argument("table", nargs="?")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    show.add_argument("--superseded", action="store_true", help="list the folders that no table uses any more")
     show.set_defaults(command=_show_table)
     return parser
 
@@ -169,9 +170,13 @@ def _run_statement(args: Namespace) -> None:
 
 
 def _show_table(args: Namespace) -> None:
-    snapshot = Store(build_session(), args.target).snapshot()
+    store = Store(build_session(), args.target)
+    snapshot = store.snapshot()
     tables = snapshot.manifest.tables
-    if args.table is None:
+    if args.superseded:
+        for folder in store.superseded():
+            print(folder)
+    elif args.table is None:
         for table in tables.values():
             print(f"{table.name}: {table.ddl}")
     elif args.table in tables:

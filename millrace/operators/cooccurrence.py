@@ -2,60 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.keyed import lookup_join
+from millrace.operators.keyed import lookup_join, top_per_group
 from millrace.session import shuffle_tasks
-from millrace.storage.scratch import materialize_observing
+from millrace.storage.scratch import materialize, materialize_observing
 
 TILE_MEMBERS = 1_000
+# A member takes part in any further giant groups, which costs time but loses no pair.
+_MAX_SAT_OUT = 64
 
 
 def recurring_pairs(
     memberships: DataFrame,
     group: str,
     member: str,
-    viable: Callable[[Column, Column], Column] | None = None,
+    one_group_in: int | None = None,
     tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
     """One row per pair ``member_a < member_b`` with ``together >= 2``, and each one's ``groups_a`` and ``groups_b``.
 
-    ``memberships`` must be distinct and without nulls, and should be cheap to read repeatedly.
-    ``viable`` can rule out a pair from its two members' numbers of groups, before it is counted.
+    ``memberships`` must be distinct and without nulls, and should be cheap to read repeatedly. With
+    ``one_group_in``, a pair must also share one in that many of the groups that hold either member.
 
-    A pair in two groups is bound to meet in a group that is the largest for neither member. So each
-    member sits out its largest group while candidates are formed, and the one shared group that this
-    can hide is checked afterwards. A giant group thereby yields no candidates at all, and several
-    giants only those among members that they share.
+    A pair that shares ``n`` groups is bound to meet in one that is not among the ``n - 1`` largest of either
+    member. So while candidates are formed, each member sits out its largest group, and as many more giant ones
+    as its least possible ``n`` allows. The shared groups that this can hide are checked afterwards. One giant
+    group thereby yields no candidates at all, and several only those that could be similar through giants alone.
     """
     members = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
     sized = lookup_join(members, members.groupBy("group").agg(F.count("*").alias("size")), ["group"])
     profiles = sized.groupBy("member").agg(
-        F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
+        F.count("*").alias("groups"), F.array(F.max(F.struct("size", "group"))).alias("sat_out")
     )
-    taking_part = lookup_join(sized, profiles.where("groups > 1"), ["member"]).where("group != largest.group")
+    taking_part = lookup_join(sized, profiles.where("groups > 1"), ["member"]).where("group != sat_out[0].group")
     entries, figures = materialize_observing(taking_part, crowded=F.bool_or(F.col("size") > tile_members))
-    entries = entries.select("group", F.struct("member", "groups", "largest").alias("entry"))
+    if figures["crowded"] and one_group_in:
+        entries = materialize(_sit_out_more_giants(entries, one_group_in, tile_members))
+    entries = entries.select("group", F.struct("member", "groups", "sat_out").alias("entry"))
 
     met = _tiled_meetings(entries, tile_members) if figures["crowded"] else _meetings(entries)
-    if viable:
-        met = met.where(viable(F.col("a.groups"), F.col("b.groups")))
-    # The larger of two largest groups cannot hold the other member, so only the smaller is in question.
-    a_is_in_question = F.col("a.largest") <= F.col("b.largest")
+    if one_group_in:
+        met = met.where(f"least(a.groups, b.groups) * {one_group_in} >= greatest(a.groups, b.groups)")
+    # Both members took part in every group below the least that either sat out, so only that member's are in question.
+    a_is_in_question = F.expr("a.sat_out[0] <= b.sat_out[0]")
     counted = met.groupBy(
         F.col("a.member").alias("member_a"),
         F.col("b.member").alias("member_b"),
         F.col("a.groups").alias("groups_a"),
         F.col("b.groups").alias("groups_b"),
-        F.when(a_is_in_question, F.col("a.largest.group")).otherwise(F.col("b.largest.group")).alias("group"),
+        F.when(a_is_in_question, F.col("a.sat_out.group")).otherwise(F.col("b.sat_out.group")).alias("in_question"),
         F.when(a_is_in_question, F.col("b.member")).otherwise(F.col("a.member")).alias("member"),
     ).agg(F.count("*").alias("meetings"))
-    checked = counted.join(members.withColumn("hidden", F.lit(1)), ["group", "member"], "left")
-    together = (F.col("meetings") + F.coalesce("hidden", F.lit(0))).alias("together")
-    return checked.select("member_a", "member_b", together, "groups_a", "groups_b").where("together >= 2")
+    asked = counted.withColumn("group", F.explode_outer("in_question"))
+    checked = asked.join(members.withColumn("hidden", F.lit(1)), ["group", "member"], "left")
+    pair = ["member_a", "member_b", "groups_a", "groups_b"]
+    shared_twice = checked.where("meetings > 1 OR hidden = 1")
+    recurring = shared_twice.groupBy(*pair, "meetings").agg(F.count("hidden").alias("found"))
+    pairs = recurring.selectExpr("member_a", "member_b", "meetings + found AS together", "groups_a", "groups_b")
+    return pairs.where(f"together * {one_group_in} >= groups_a + groups_b - together") if one_group_in else pairs
+
+
+def _sit_out_more_giants(entries: DataFrame, one_group_in: int, giant_members: int) -> DataFrame:
+    """Move each member's largest giant groups to its ascending ``sat_out``, but fewer than a pair must share."""
+    giants = top_per_group(
+        entries.where(F.col("size") > giant_members), ["member"], [F.desc("size"), F.desc("group")], _MAX_SAT_OUT
+    )
+    spared = giants.where((F.col("rank_no") + 1) * one_group_in < F.col("groups"))
+    more = spared.groupBy("member").agg(F.array_sort(F.collect_list(F.struct("size", "group"))).alias("more"))
+    extended = lookup_join(entries, more, ["member"], "left")
+    return extended.withColumn("sat_out", F.expr("coalesce(concat(more, sat_out), sat_out)")).where(
+        F.struct("size", "group") < F.col("sat_out")[0]
+    )
 
 
 def _meetings(entries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
@@ -41,13 +41,8 @@ def affinity_groups(added: DataFrame, one_cart_in: int) -> DataFrame:
     carts that added either. A group is everything connected by links.
     """
     lines = materialize(added.where(present(*LINE)).select(*LINE).distinct())
-
-    def comparably_popular(carts_a: Column, carts_b: Column) -> Column:
-        return F.least(carts_a, carts_b) * one_cart_in >= F.greatest(carts_a, carts_b)
-
-    pairs = recurring_pairs(lines, *LINE, viable=comparably_popular)
-    close = F.col("together") * one_cart_in >= F.expr("groups_a + groups_b - together")
-    links = materialize(pairs.where(close).selectExpr("member_a AS a", "member_b AS b"))
+    pairs = recurring_pairs(lines, *LINE, one_group_in=one_cart_in)
+    links = materialize(pairs.selectExpr("member_a AS a", "member_b AS b"))
 
     facts = union_all(
         [

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present
-from millrace.functions.times import SECOND, clock_time, from_micros, to_micros
+from millrace.functions.times import HOUR, SECOND, clock_time, from_micros, period_no, to_micros
 from millrace.operators.keyed import without_keys
 from millrace.operators.windows import WINDOW_COLUMNS, tumble
 from millrace.schemas import Table
@@ -20,6 +22,8 @@ WINDOWED_VIEWS = Table("windowed_pageviews", f"{shop.PAGEVIEWS.ddl}, {WINDOW_COL
 ARCHIVE = Table("archive", f"{shop.PAGEVIEWS.ddl}, archived_at timestamp_ntz, event_date date, event_hour int")
 UNIQUE_VIEWS = Table("pageviews", shop.PAGEVIEWS.ddl, key=("url", "user_id", "browser", "ts"))
 
+_MAX_TIME_RANGES = 32
+
 
 def start_window_rows(job: Job, time: str = "proc_time", size: timedelta = SECOND) -> RunningJob:
     """Append every view with the bounds of its tumbling window, at once and without keeping state."""
@@ -53,18 +57,26 @@ def pageviews_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_archive(start_archive(Job.once(spark, data_dir)).finish())
 
 
+def _around_times_of(views: DataFrame) -> Column:
+    """A few ranges of ``ts`` that hold all the views: one for each hour that they touch, and the last open-ended."""
+    hours = views.groupBy(period_no("ts", HOUR).alias("hour")).agg(to_micros(F.min("ts")), to_micros(F.max("ts")))
+    spans = hours.orderBy("hour").limit(_MAX_TIME_RANGES).collect()
+    ranges = [F.col("ts").between(from_micros(first), from_micros(last)) for _, first, last in spans]
+    rest = F.col("ts") >= from_micros(spans[-1][1]) if len(spans) == _MAX_TIME_RANGES else F.lit(False)
+    return reduce(or_, ranges, rest)
+
+
 def start_dedup(job: Job) -> RunningJob:
     """Append each view once, with its first arrival, however much later a copy of it comes.
 
     The sink itself is the memory, so no state grows without end. A batch is compared only with the
-    stored views from its own earliest event time on, and Parquet's statistics skip the others.
+    stored views around its own event times, and Parquet's statistics skip the others.
     """
 
     def append_unseen(tables: Transaction, batch: DataFrame) -> None:
         views = batch.groupBy(*UNIQUE_VIEWS.key).agg(F.min("proc_time").alias("proc_time"))
         if tables.holds(UNIQUE_VIEWS):
-            [(earliest,)] = batch.agg(to_micros(F.min("ts"))).collect()
-            seen = tables.read(UNIQUE_VIEWS).where(F.col("ts") >= from_micros(F.lit(earliest)))
+            seen = tables.read(UNIQUE_VIEWS).where(_around_times_of(batch))
             views = without_keys(views, seen, UNIQUE_VIEWS.key)
         tables.append(UNIQUE_VIEWS, views)
 

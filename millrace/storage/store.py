@@ -96,6 +96,20 @@ class Store:
             commits = "{" + ",".join(lower) + "}"
         return f"{self.folder.pattern}/commits/{commits}/{table.name}"
 
+    def superseded(self) -> list[str]:
+        """The folders of the segments that are no longer in use.
+
+        A run removes only what it wrote itself, so those of earlier runs are left to whoever looks after the target.
+        """
+        manifest = self._newest_manifest()
+        folders = (
+            self.commit_folder(number) / name
+            for name, live in manifest.segments.items()
+            for number in range(1, manifest.commit_no)
+            if number not in live
+        )
+        return [str(folder) for folder in folders if folder.exists()]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written in the block, or nothing if it raises."""

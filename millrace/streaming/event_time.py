@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import union_all
-from millrace.functions.times import clock_time, last_moment, micros, to_micros
+from millrace.functions.times import MICROSECOND, clock_time, last_moment, micros, to_micros
 from millrace.schemas import Table
 from millrace.storage.store import Transaction
 from millrace.streaming.clock import ticks
@@ -80,8 +80,9 @@ def in_event_order(
     to the step like any other; such a job loses nothing by not waiting, so it follows the fastest
     stream. Rows without a time are left out. A time that is read from the clock moves on without input.
 
-    Given ``every``, which defaults to ``window``, the step is called only when the watermark enters a
-    new period of that length. Batches in between are added to the held rows without rewriting them.
+    The step is called only when the watermark has moved or, given ``every``, which defaults to ``window``,
+    has entered a new period of that length. Batches in between are added to the held rows without rewriting
+    them, so a quiet stream costs nothing but space. A job that admits late rows steps in every batch.
 
     The watermark is declared to Spark, which shows it in the query's progress but does not hand it to
     ``foreachBatch``. The step's copy is therefore taken from the batch and committed with the output.
@@ -94,7 +95,7 @@ def in_event_order(
     idle_after = timedelta(0) if admit_late and job.idle_after is None else job.idle_after
     held = Table.like(HELD_ROWS, united.drop("_stream_no"))
     settled_at = time.column if window is None else last_moment(time.column, window)
-    every = every or window
+    every = every or window or (None if admit_late else MICROSECOND)
 
     def advance(tables: Transaction, batch: DataFrame, ended: bool) -> None:
         if tables.marks.get("ended"):

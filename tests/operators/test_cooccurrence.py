@@ -8,16 +8,21 @@ from millrace.operators.cooccurrence import recurring_pairs
 from tests.support.tables import assert_same_rows, frame
 
 
-@pytest.mark.parametrize("tile_members", [1000, 4])
-def test_pair_counts_are_exact_for_groups_of_any_size(spark, tile_members):
+@pytest.mark.parametrize(("tile_members", "one_group_in"), [(1000, None), (4, None), (3, 2)])
+def test_pair_counts_are_exact_for_groups_of_any_size(spark, tile_members, one_group_in):
     draw = random.Random(tile_members)
     groups = [sorted(draw.sample(range(60), size)) for size in [55, 30, 30, *draw.choices(range(1, 6), k=40)]]
     sizes = Counter(member for members in groups for member in members)
     pairs = Counter(pair for members in groups for pair in combinations(members, 2))
     rows = [(number, member) for number, members in enumerate(groups) for member in members]
 
-    found = recurring_pairs(frame(spark, "cart bigint, item bigint", rows), "cart", "item", tile_members=tile_members)
-    assert_same_rows(found, [(a, b, count, sizes[a], sizes[b]) for (a, b), count in pairs.items() if count >= 2])
+    expected = [
+        (a, b, count, sizes[a], sizes[b])
+        for (a, b), count in pairs.items()
+        if count >= 2 and (not one_group_in or count * one_group_in >= sizes[a] + sizes[b] - count)
+    ]
+    carts = frame(spark, "cart bigint, item bigint", rows)
+    assert_same_rows(recurring_pairs(carts, "cart", "item", one_group_in, tile_members), expected)
 
 
 def test_a_giant_group_counts_without_its_pairs_being_formed(spark):
@@ -25,3 +30,10 @@ def test_a_giant_group_counts_without_its_pairs_being_formed(spark):
     giant = spark.range(100_000).selectExpr("0L AS cart", "id AS item")
     carts = giant.unionByName(frame(spark, "cart bigint, item bigint", [(1, 5), (1, 70_000), (1, -1)]))
     assert_same_rows(recurring_pairs(carts, "cart", "item"), [(5, 70_000, 2, 2, 2)])
+
+
+def test_two_giants_form_no_pairs_of_members_that_they_alone_cannot_make_similar(spark):
+    # Each item is in both giants and in three carts of its own, one of which item 1 shares with item 0.
+    items = spark.range(50_000)
+    carts = items.selectExpr("explode(array(-1, -2, IF(id = 1, 0, 3 * id), 3 * id + 1, 3 * id + 2)) AS cart", "id")
+    assert_same_rows(recurring_pairs(carts.where("cart != 5"), "cart", "id", one_group_in=2), [(0, 1, 3, 5, 4)])

@@ -39,6 +39,14 @@ def test_upserts_and_deletes_hold_while_old_segments_are_folded_and_removed(spar
     assert len(list(tmp_path.glob("*/commits/*/stock"))) <= 4
 
 
+def test_segments_that_earlier_runs_left_behind_are_listed(spark, store):
+    for _ in range(3):
+        with Store(spark, str(store.folder)).transaction() as tables:
+            tables.replace(STOCK, frame(spark, STOCK.ddl, [(1, 1)]))
+            tables.append(LOG, frame(spark, LOG.ddl, [(1, 1)]))
+    assert store.superseded() == [f"{store.commit_folder(number)}/stock" for number in (1, 2)]
+
+
 def test_a_small_lookup_reads_a_small_share_of_a_large_table(spark, store):
     small_pages = {"parquet.page.row.count.limit": "200"}
     with settings(spark, small_pages), store.transaction() as tables:
