@@ -166,11 +166,13 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, key: str, text: str,
     clean = bounded_sample(usable.where("label = 0"), ["id"], counts["clean"], limit)
     toxic = bounded_sample(usable.where("label = 1"), ["id"], counts["toxic"], limit)
     # The sample has at most twice the limit in ids, and broadcasting it keeps all other texts out of the shuffle.
-    sampled = texts.join(F.broadcast(clean.union(toxic)), "id").repartition(shuffle_tasks(docs.sparkSession), "text")
+    sampled = texts.join(F.broadcast(clean.union(toxic)), "id")
     distinct = sampled.groupBy("text").agg(F.max("label").alias("label"))
+    spread = distinct.withColumn("example", F.xxhash64("text")).repartition(shuffle_tasks(docs.sparkSession), "example")
     split = map_portions(_plain_words("text"), _split_sentences, "array<array<string>>")
-    examples = distinct.select(F.xxhash64("text").alias("example"), "label", split.alias("sentences"))
-    return materialize(examples.select("example", "label", F.explode("sentences").alias("words")))
+    # From a plain explode Catalyst infers a filter, and pushes it and the splitting down to all documents.
+    sentences = materialize(spread.select("example", "label", F.explode_outer(split).alias("words")))
+    return sentences.where("words IS NOT NULL")
 
 
 def _witnesses(sentences: DataFrame, limit: int) -> list[tuple[str, Sentence]]:
