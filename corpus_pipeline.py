@@ -23,7 +23,7 @@ from millrace.storage.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that have a toxic sentence. Null and empty texts stay, and repeated rows share their fate."""
+    """Without the documents that have a toxic sentence. Null and empty texts stay; repeated rows fare alike."""
     model = fit_toxicity(docs, TOXIC.training_labels(spark, sf_dir))
     return docs.where(model.score() < THRESHOLD)
 

@@ -136,6 +136,18 @@ TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# The SHA-256 of the canonical form of each long licence's published text, by SPDX id.
+DIGESTS = {
+    "Apache-2.0": "8f51ba8004cece4e9d5f77fc6497659790f5e4ca8bc9b063bfdb39f261c78d01",
+    "CC0-1.0": "de4b88a2c819a4661af54f735069ed878216da8b4992b919b84afa18cfc0e54c",
+    "GFDL-1.3": "b5e307004380d05e7d0e039a9c4d1f3c7c3da7c81fa630832109ba92f6f1a962",
+    "GPL-2.0": "652aa03b0e13f5393ad2f49e9e203ef509d88747d904ab36b7ff23bc92c4a6f6",
+    "GPL-3.0": "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a",
+    "LGPL-2.1": "659bfcbba21e743ae02dd4d5518f6bf275275dfe701b5ff9c9b8d21e24d85589",
+    "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    "MPL-2.0": "0c0e48da106b389986ac108e2ee0ad1c64670b63f2fbe0703edcbaedb049daa8",
+}
+
 # What titles and one-line notices call each licence, apart from its id.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import digest_of, text_of
-from millrace.llm.known_licenses import SPELLINGS, known_texts
+from millrace.llm.known_licenses import DIGESTS, SPELLINGS, known_texts
 from millrace.storage.scratch import materialize
 
 # A line that claims a copyright: a sign or a year must follow the word, so that a line of a licence that happens
@@ -23,24 +23,29 @@ _COPYRIGHT_LINE = (
 _RESERVATION = "all rights reserved"
 
 
-def license_catalog(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
-    """Pairs of ``license_id`` and ``text`` as a table; by default the built-in licences, headers and notices."""
-    rows = json.dumps([{"license_id": name, "text": text} for name, text in (known_texts() if texts is None else texts)])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(rows), "array<struct<license_id: string, text: string>>"))
-    )
+def digest_catalog(texts: DataFrame) -> DataFrame:
+    """A catalog: the ``license_id`` and canonical ``digest`` of every ``text`` that has any words."""
+    canonical = _canonical(texts.select("license_id", "text")).where("entire != ''")
+    return canonical.select("license_id", digest_of(F.col("entire")).alias("digest"))
+
+
+def built_in_catalog(spark: SparkSession) -> DataFrame:
+    """The catalog of the common licences, their standard headers and their one-line notices."""
+    digests = _pairs(spark, DIGESTS.items()).select("license_id", F.unhex("text").alias("digest"))
+    return digest_catalog(_pairs(spark, known_texts())).unionByName(digests)
 
 
-def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A catalog from a folder of text files that are named for their licence, such as the SPDX licence list."""
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog of a folder of text files that are named for their licence, such as the SPDX licence list."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
-    return spark.read.text(path, wholetext=True).select(name.alias("license_id"), F.col("value").alias("text"))
+    files = spark.read.text(path, wholetext=True)
+    return digest_catalog(files.select(name.alias("license_id"), F.col("value").alias("text")))
 
 
 def scan_licenses(
     docs: DataFrame, catalog: DataFrame | None = None, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Look up each document's entire text, and each of its lines, among the digests of the ``catalog``'s texts.
+    """Look up each document's entire text, and each of its lines, among the digests of the ``catalog``.
 
     Both sides are first made canonical: case, punctuation, line wrapping, copyright lines and equivalent spellings
     make no difference. Any other change does, so an edited licence is never taken for the original.
@@ -53,9 +58,8 @@ def scan_licenses(
     text give one row. Other columns are ignored, and an empty table gives no rows. Texts are never shuffled, and
     the catalog's digests are stored first, so that Spark broadcasts them only if their measured size allows.
     """
-    catalog = license_catalog(docs.sparkSession) if catalog is None else catalog
-    known = _canonical(catalog.select("license_id", "text")).where("entire != ''")
-    digests = materialize(known.groupBy(digest_of(F.col("entire")).alias("digest")).agg(F.min("license_id").alias("id")))
+    catalog = built_in_catalog(docs.sparkSession) if catalog is None else catalog
+    digests = materialize(catalog.groupBy("digest").agg(F.min("license_id").alias("id")))
 
     canonical = _canonical(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
     hashed = canonical.select("doc_id", "lines", digest_of(F.col("entire")).alias("own"))
@@ -69,6 +73,12 @@ def scan_licenses(
     )
 
 
+def _pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Rows of ``license_id`` and ``text`` from a literal, which unlike ``createDataFrame`` starts no Python worker."""
+    rows = F.explode(F.from_json(F.lit(json.dumps(list(pairs))), "array<array<string>>"))
+    return spark.range(1, numPartitions=1).select(rows).selectExpr("col[0] AS license_id", "col[1] AS text")
+
+
 def _canonical(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its canonical ``lines``, each between spaces, and by all of them in one as ``entire``."""
     words = F.regexp_replace(F.lower(text_of("text")), r"\r\n?", "\n")

@@ -49,12 +49,15 @@ class MultiIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (2, 0)
         usable = usable.where(F.size("vector") == dimension)
-        sample = to_matrix(bounded_sample(usable, ["vec_id", "vector"], count, sample_rows).toArrow()["vector"], dimension)
+        drawn = bounded_sample(usable, ["vec_id", "vector"], count, sample_rows).toArrow()
+        sample = to_matrix(drawn["vector"], dimension)
         size = min(math.isqrt(count // _CELL_ROWS) + 1, _MAX_CENTROIDS)
         codebooks = Codebooks.fit(sample if len(sample) else np.zeros((1, dimension)), size)
 
-        cell = map_portions(F.col("vector"), lambda rows: pa.array(codebooks.cell_of(to_matrix(rows, dimension))), "int")
-        entries = materialize(usable.withColumn("cell", cell))
+        def quantise(rows: pa.Array) -> pa.Array:
+            return pa.array(codebooks.cell_of(to_matrix(rows, dimension)))
+
+        entries = materialize(usable.withColumn("cell", map_portions(F.col("vector"), quantise, "int")))
         cells, sizes = entries.groupBy("cell").count().toArrow().columns
         cell_sizes = np.zeros(codebooks.cells, np.int64)
         cell_sizes[cells.to_numpy()] = sizes.to_numpy()
@@ -63,11 +66,11 @@ class MultiIndex:
     def search(
         self, queries: DataFrame, k: int = 10, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding"
     ) -> DataFrame:
-        """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
+        """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         A query takes whole cells, nearest first, until they hold the share of all entries that reached ``recall``
         on the sample. A ``recall`` of 1 takes them all and is exact. The entries are reranked by their true distance
-        in double precision, ties going to the smaller id. An entry with the query's own id is never a candidate.
+        in double precision, which is the score. Ties go to the smaller id, and the query's own id is no candidate.
 
         The cells are laid end to end and cut into equal blocks, so a crowded cell spans several. A task reranks
         one block for one tile of the queries that visit it, and passes on ``k`` entries per query.
@@ -105,7 +108,7 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Cell ``c`` takes the places from ``offsets[c]`` up to ``offsets[c + 1]``, and a block is ``block_rows`` places."""
+    """Cell ``c`` takes the places from ``offsets[c]`` up to ``offsets[c + 1]``. A block has ``block_rows``."""
 
     offsets: np.ndarray
     block_rows: int
@@ -152,8 +155,8 @@ def _rerank(entries: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
     """For each visiting query, its ``k`` nearest among one block's entries in the cells that it asks for."""
     dimension = len(visitors["vector"][0])
     entries = entries.sort_by("cell")
-    ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), to_matrix(entries["vector"], dimension)
-    found = []
+    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    vectors, found = to_matrix(entries["vector"], dimension), []
     for query_id, query, wanted in zip(
         visitors["query_id"].to_numpy(), to_matrix(visitors["vector"], dimension), visitors["cells"].to_numpy()
     ):

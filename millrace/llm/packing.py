@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import number_rows, text_of
+from millrace.operators.keyed import join_by_key
 from millrace.storage.scratch import materialize
 
 
@@ -68,6 +69,23 @@ def pack(
     )
 
 
+def fill_batches(layout: DataFrame, docs: DataFrame, ids: Column, pad_id: int, key: str = "doc_id") -> DataFrame:
+    """Turn a ``layout`` from :func:`pack` into one row per batch: ``batch_id``, ``input_ids`` and ``n_tokens``.
+
+    ``ids`` are the token ids whose numbers were packed, and ``key`` must tell the documents apart. ``input_ids``
+    is the batch's matrix, padded with ``pad_id``, and ``n_tokens`` gives each of its rows' true length. The token
+    budget bounds a batch, so no group is large.
+    """
+    tokens = docs.select(F.col(key).alias("doc_id"), F.coalesce(ids, F.array()).alias("ids"))
+    padded = F.concat(
+        F.expr("slice(ids, int(first_token) + 1, n_tokens)"),
+        F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")),
+    )
+    rows = F.sort_array(F.collect_list(F.struct("batch_row", padded.alias("input_ids"), "n_tokens")))
+    batches = join_by_key(layout, tokens, ["doc_id"], "inner").groupBy("batch_id").agg(rows.alias("rows"))
+    return batches.select("batch_id", "rows.input_ids", "rows.n_tokens")
+
+
 def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` ascending lengths such that padding each sequence to the next of them adds the least.
 

@@ -73,7 +73,8 @@ def fit_quality(examples: DataFrame, pooling: float = 0.1, shrinkage: float = 0.
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise ValueError("pooling and shrinkage must lie between 0 and 1")
-    usable = examples.select("statistics", F.col("label").cast("int")).where("statistics IS NOT NULL AND label IN (0, 1)")
+    labelled = examples.select("statistics", F.col("label").cast("int"))
+    usable = labelled.where("statistics IS NOT NULL AND label IN (0, 1)")
     moments = sum_over(usable, _class_moments, (2, _WIDTH + 1, _WIDTH + 1))
     counts = moments[:, -1, -1]
     prior_log_odds = float(np.log((counts[1] + 1) / (counts[0] + 1)))

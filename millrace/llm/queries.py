@@ -25,12 +25,6 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
 THRESHOLD = 0.5
 
-_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
 _ROW_GROUP_BYTES = 32 << 20
 
 
@@ -55,14 +49,14 @@ QUALITY = Target("quality", folds=3, held_fold=1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(_path(spark, data_dir, name).pattern)
+    return spark.read.parquet(_path(spark, data_dir, name).pattern)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for costly work per row. One small file, which a single task would read, is dealt out to all cores."""
     rows, path = read_table(spark, data_dir, name), _path(spark, data_dir, name)
     alone = path.is_file() and path.size() <= _ROW_GROUP_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if alone else rows
+    return materialize(rows.repartition(spark.sparkContext.defaultParallelism)) if alone else rows
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +122,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         digest_of(text).alias("digest"),
     )
     assigned = assign_shards(materialize(measured), F.col("digest"), F.col("size"), SHARDS)
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

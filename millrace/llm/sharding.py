@@ -18,7 +18,7 @@ from millrace.storage.scratch import materialize
 
 
 def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps. Columns of those names are replaced.
+    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps, replacing such columns.
 
     Rows with equal ``group`` stay together. Groups go, largest sum of ``size`` first, to the shard with the least
     load so far, which keeps the fullest shard within 4/3 of the best possible (Graham, 1969).

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 
 def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``statistic`` over all batches of ``rows``. Spark adds up the tasks' sums, and only one is collected."""
+    """The sum of ``statistic`` over all batches of ``rows``. Spark adds up the tasks' sums, and one is collected."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(statistic, batches), np.zeros(shape))

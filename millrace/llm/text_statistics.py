@@ -47,8 +47,8 @@ def text_statistics(texts: pa.Array, kinds: np.ndarray) -> np.ndarray:
     of their level.
     """
     count = len(texts)
-    points = code_points("".join(texts.to_pylist()))
-    cells = np.repeat(np.arange(count) * len(_KINDS), pc.utf8_length(texts).to_numpy()) + kinds.take(points, mode="clip")
+    kind_of_each = kinds.take(code_points("".join(texts.to_pylist())), mode="clip")
+    cells = np.repeat(np.arange(count) * len(_KINDS), pc.utf8_length(texts).to_numpy()) + kind_of_each
     characters = np.bincount(cells, minlength=count * len(_KINDS)).reshape(count, len(_KINDS)).T
     visible = characters.sum(axis=0) - characters[_SPACE]
 

@@ -1,13 +1,18 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from millrace.llm.known_licenses import TEXTS
-from millrace.llm.licenses import license_catalog, read_license_folder, scan_licenses
+from millrace.llm.licenses import built_in_catalog, read_catalog, scan_licenses
 from tests.llm.corpus import ODD_DOCS, documents, with_clashing_columns
 from tests.support.session import plan_of
 from tests.support.tables import rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scan(spark, texts, catalog=None) -> list[tuple]:
     return [row[2:] for row in sorted(rows_of(scan_licenses(documents(spark, enumerate(texts)), catalog)))]
@@ -19,12 +24,20 @@ def test_every_known_text_is_recognised_however_it_is_dressed(spark):
         lambda text: text,
         lambda text: "Copyright (c) 2019-2024 Example Ltd.\r\nAll rights reserved.\r\n" + text.upper(),
         lambda text: textwrap.indent("© 2020 A. N. Other\n\n" + textwrap.fill(text, 41, break_long_words=False), " * "),
-        lambda text: text.replace("icense", "icence").replace('"', "”").replace(" and ", " & ").replace("holder", "owner"),
+        lambda text: text.replace("icense", "icence").replace("holder", "owner"),
+        lambda text: text.replace('"', "”").replace(" and ", " & "),
     ]
     found = scan(spark, [dress(text) for text in TEXTS.values() for dress in dresses])
     assert found == [(name, [name]) for name in TEXTS for _ in dresses]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="the system has no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENSES / name).read_text().replace("[yyyy]", "2024").upper() for name in files.values()]
+    assert scan(spark, texts) == [(name, [name]) for name in files]
+
+
 def test_a_changed_or_extended_licence_is_not_the_original(spark):
     text = TEXTS["MIT"]
     changed = [text.replace("without restriction", "with restriction"), text + "Not for resale.", text[:-40]]
@@ -52,7 +65,7 @@ def test_notices_count_only_as_whole_lines(spark):
 def test_a_folder_of_texts_is_a_catalog_in_which_the_first_of_equal_ones_wins(spark, tmp_path):
     for name, text in {"B-1.0": "Do as you\nplease.", "A-1.0": "DO AS YOU PLEASE", "Blank": "--"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    found = scan(spark, ["do, as you please", "!"], read_license_folder(spark, str(tmp_path)))
+    found = scan(spark, ["do, as you please", "!"], read_catalog(spark, str(tmp_path)))
     assert found == [("A-1.0", ["A-1.0"]), (None, [])]
 
 
@@ -67,4 +80,4 @@ def test_odd_rows_match_nothing_and_no_python_runs(spark):
 
 def test_empty_tables_and_catalogs(spark):
     assert scan(spark, []) == []
-    assert scan(spark, [TEXTS["MIT"]], license_catalog(spark, [])) == [(None, [])]
+    assert scan(spark, [TEXTS["MIT"]], built_in_catalog(spark).limit(0)) == [(None, [])]

@@ -42,7 +42,8 @@ def test_a_full_traversal_is_exact_although_a_third_of_the_vectors_are_equal(spa
 @pytest.mark.parametrize(("spread", "most_visited"), [(0.0, 0.8), (4.0, 0.2)])
 def test_recall_is_reached_without_visiting_everything(spark, spread, most_visited):
     draw = np.random.default_rng(1)
-    points = (spread * draw.normal(size=(30, 24))[draw.integers(30, size=6000)] + draw.normal(size=(6000, 24))).astype("f4")
+    centres = spread * draw.normal(size=(30, 24))
+    points = (centres[draw.integers(30, size=6000)] + draw.normal(size=(6000, 24))).astype("f4")
     vectors = table(spark, enumerate(points.tolist()))
     index = MultiIndex.build(vectors, sample_rows=3000)
     exact = spark.createDataFrame(brute_force(points, 100), "query_id bigint, rank int, vec_id bigint, score double")

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.packing import optimal_bounds, pack, word_count
+from millrace.llm.packing import fill_batches, optimal_bounds, pack, word_count
 from tests.llm.corpus import ODD_DOCS, documents, with_clashing_columns
 from tests.support.session import settings
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -33,7 +33,7 @@ def test_batches_are_full_within_the_budget_although_a_third_have_one_length(spa
     docs = frame(spark, "doc_id bigint, tokens int", lengths.items())
     rows = pack(docs, F.col("tokens"), max_length=64, buckets=5, token_budget=256).collect()
 
-    stretches = [(doc, start, min(64, total - start)) for doc, total in lengths.items() for start in range(0, total, 64)]
+    stretches = [(doc, start, min(64, size - start)) for doc, size in lengths.items() for start in range(0, size, 64)]
     assert sorted(row[:3] for row in rows) == stretches
     histogram = Counter(row.n_tokens for row in rows)
     assert sum(row.padded_length for row in rows) == padded_tokens(histogram, optimal_bounds(histogram, 5))
@@ -63,5 +63,15 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark):
         assert_same_rows(pack(docs.repartition(5), F.col("tokens"), max_length=32, token_budget=100), first)
 
 
+def test_a_layout_is_filled_with_padded_token_ids(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6]), (None, [7, 8, 9]), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
+    layout = pack(docs, F.size("ids"), max_length=4, buckets=1, token_budget=12)
+    batches = sorted(rows_of(fill_batches(layout, docs, F.col("ids"), pad_id=0)))
+    assert [(batch_id, len(matrix)) for batch_id, matrix, _ in batches] == [(0, 3), (1, 1)]
+    sequences = sorted(row for _, matrix, lengths in batches for row in zip(matrix, lengths))
+    assert sequences == [([0, 0, 0, 0], 0), ([1, 2, 3, 4], 4), ([5, 6, 0, 0], 2), ([7, 8, 9, 0], 3)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack(documents(spark, []), word_count()).isEmpty()

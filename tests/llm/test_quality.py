@@ -14,7 +14,8 @@ def examples(spark, rows):
 
 
 def scores(model, measured) -> np.ndarray:
-    return np.array([score for _, score in sorted(rows_of(measured.select("doc_id", model.score(F.col("statistics")))))])
+    scored = measured.select("doc_id", model.score(F.col("statistics")))
+    return np.array([score for _, score in sorted(rows_of(scored))])
 
 
 @pytest.fixture(scope="module")

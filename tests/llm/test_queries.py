@@ -60,7 +60,7 @@ def test_near_duplicates_equal_those_of_all_pairs(spark, folder, texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     first = {code: doc_id for doc_id, code in sorted(prints.items(), reverse=True)}
     class_of = classes(first, close_pairs(first, 4))
-    expected = [(doc_id, f"{code % 2**64:016x}", min(map(first.get, class_of[code]))) for doc_id, code in prints.items()]
+    expected = [(key, f"{code % 2**64:016x}", min(map(first.get, class_of[code]))) for key, code in prints.items()]
     assert_same_rows(queries.simhash_components(spark, str(folder)), expected)
 
 
@@ -79,7 +79,7 @@ def test_neighbours_have_true_distances_and_enough_recall(spark, folder):
     ("query", "target", "accuracy"),
     [(queries.toxicity_scores, queries.TOXIC, 0.94), (queries.quality_scores, queries.QUALITY, 0.97)],
 )
-def test_classifiers_score_all_documents_and_hold_up_on_the_held_out_ones(spark, folder, texts, query, target, accuracy):
+def test_classifiers_score_all_and_hold_up_on_the_held_out_fold(spark, folder, texts, query, target, accuracy):
     found = {row.doc_id: row for row in query(spark, str(folder)).collect()}
     assert found.keys() == texts.keys()
     for doc_id, row in found.items():

@@ -39,7 +39,7 @@ def test_a_trillion_groups_beside_a_giant_are_dealt_at_once():
 @pytest.mark.parametrize("hot", [False, True])
 def test_groups_stay_together_with_the_loads_of_the_plain_schedule(spark, hot):
     draw = random.Random(1)
-    rows = [(number, 0 if hot and number % 3 == 0 else draw.randrange(400), draw.randint(1, 9)) for number in range(900)]
+    rows = [(key, 0 if hot and key % 3 == 0 else draw.randrange(400), draw.randint(1, 9)) for key in range(900)]
     table = frame(spark, "doc_id bigint, family int, bytes int", rows)
     sizes, loads, homes, slots = Counter(), Counter(), defaultdict(set), defaultdict(list)
     for row in assign_shards(table, F.col("family"), F.col("bytes"), 5).collect():
