@@ -7,9 +7,9 @@ task computes once for each word that it meets. A text is as toxic as its worst
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import batched, chain
 from random import Random
 from string import ascii_lowercase
@@ -17,12 +17,13 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import map_portions, ranges, to_lists
 from millrace.llm.frames import bounded_sample, readable_text_of
 from millrace.llm.string_kernel import Landmarks, SubsequenceKernel
+from millrace.operators.keyed import top_per_group
 from millrace.session import shuffle_tasks
 from millrace.storage.scratch import materialize, materialize_observing
 
@@ -32,6 +33,9 @@ _WORD_LETTERS = 40
 _REMEMBERED_WORDS = 500_000
 # A sentence on the toxic margin scores 0.98, and one on the clean margin 0.02.
 _SCORE_SLOPE = 4.0
+_SUSPECTS_PER_TEXT = 4
+# Without a clean text, these odds take two toxic texts for a text's first suspect, and three for any other.
+_FIRST_ODDS, _FURTHER_ODDS = 1.0, 1.5
 
 Sentence = Sequence[str]
 
@@ -41,7 +45,8 @@ class Training:
     """The bounds and settings of a fit.
 
     At most ``texts`` labelled texts of each class are sampled, and tasks go through all of their sentences.
-    Only ``sentences`` toxic ones, and as many clean ones at the start and per ``mining_passes``, are collected.
+    Collected are ``sentences`` clean ones at the start and in each of the ``mining_passes``, up to four from
+    each of as many toxic texts, and one number per sampled text.
     """
 
     texts: int = 10_000
@@ -100,9 +105,10 @@ def fit_toxicity(
     """Train on the ``docs`` that ``labels`` (``key``, ``label``) marks as toxic, with 1, or as clean, with 0.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text, only
-    the sentence with the word that best tells the classes apart is labelled toxic. The commonest such words are
-    the first landmarks, and those that recur are also shown with a letter put in. Each mining pass then adds the
-    clean sentences that the machine gets most wrong, and their most misleading words as landmarks.
+    those with the words that best tell the classes apart are labelled toxic. The commonest such words are the
+    first landmarks, and those that recur are also shown with a letter put in. Each mining pass then adds the
+    clean sentences that the machine gets most wrong, and their most misleading words as landmarks. At last the
+    bias is moved if that misjudges fewer whole texts.
 
     Other labels, null ids and labels without a document are ignored, and of conflicting labels toxic wins. Copies
     of a text count once. Without a toxic example the model finds nothing toxic.
@@ -122,13 +128,10 @@ def fit_toxicity(
     for remaining in range(training.mining_passes, 0, -1):
         scored = unmarked.withColumn("margin", model.margin(F.col("words")))
         hard = [row.words for row in scored.orderBy(F.desc("margin"), "words").limit(training.sentences).collect()]
-        unused = [rest for sentence in hard if (rest := sorted(set(sentence).difference(words)))]
-        model.weigh(sorted(set(chain.from_iterable(unused))))
-        misleading = Counter(rest[model.weigh(rest).argmax()] for rest in unused)
-        words += _commonest(misleading, (training.landmarks - len(words)) // remaining)
+        words += _commonest(_misleading_words(model, hard), (training.landmarks - len(words)) // remaining)
         clean += hard
         model = _solve(Landmarks(words, training.kernel), toxic, clean, training.penalty)
-    return model
+    return replace(model, bias=model.bias - _best_threshold(model, sentences))
 
 
 def _plain_words(text: str) -> Column:
@@ -175,16 +178,55 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, key: str, text: str,
     return sentences.where("words IS NOT NULL")
 
 
-def _witnesses(sentences: DataFrame, limit: int) -> list[tuple[str, Sentence]]:
-    """For up to ``limit`` toxic texts, the word with the best odds of marking a text as toxic, and its sentence."""
+def _suspects(sentences: DataFrame, limit: int) -> DataFrame:
+    """For up to ``limit`` toxic texts, the words with the best ``odds`` of marking one, each with a sentence."""
     uses = sentences.withColumn("word", F.explode("words"))
     toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     odds = uses.select("word", "example", "label").distinct().groupBy("word").agg((toxic / (clean + 2)).alias("odds"))
-    rated = uses.where("label = 1").select("example", "word").distinct().join(odds.where("odds > 0"), "word")
-    best = rated.groupBy("example").agg(F.max(F.struct("odds", "word"))["word"].alias("word"))
-    chosen = sentences.join(F.broadcast(best.orderBy("example").limit(limit)), "example")
-    found = chosen.where(F.array_contains("words", F.col("word"))).groupBy("example", "word").agg(F.min("words"))
-    return [(word, sentence) for _, word, sentence in sorted(found.collect())]
+    chosen = sentences.where("label = 1").select("example").distinct().orderBy("example").limit(limit)
+    in_chosen = sentences.join(F.broadcast(chosen), "example").withColumn("word", F.explode(F.array_distinct("words")))
+    rated = in_chosen.select("example", "word").distinct().join(odds.where("odds > 0"), "word")
+    best = top_per_group(rated, ["example"], [F.desc("odds"), F.col("word")], _SUSPECTS_PER_TEXT)
+    found = in_chosen.join(F.broadcast(best), ["example", "word"])
+    return found.groupBy("example", "rank_no", "word", "odds").agg(F.min("words").alias("words"))
+
+
+def _witnesses(sentences: DataFrame, limit: int) -> list[tuple[str, Sentence]]:
+    """The suspects that can be trusted, each with its sentence.
+
+    The best word of a text is not enough, since an insult that always has a commoner one beside it would never be
+    learnt. A further suspect must be nearly as telling, and occur beside different best words; the incidental
+    words of a group of near copies do not.
+    """
+    suspects = sorted(_suspects(sentences, limit).collect())
+    first = {row.example: row for row in suspects if row.rank_no == 1}
+    strong = [row for row in suspects if 2 * row.odds >= first[row.example].odds]
+    company = defaultdict(set)
+    for row in strong:
+        company[row.word].add(first[row.example].word)
+
+    def is_trusted(row: Row) -> bool:
+        if row.rank_no == 1:
+            return row.odds >= _FIRST_ODDS
+        return row.odds >= _FURTHER_ODDS and len(company[row.word]) > 1
+
+    return [(row.word, row.words) for row in list(filter(is_trusted, strong)) or first.values()]
+
+
+def _best_threshold(model: ToxicityModel, sentences: DataFrame) -> float:
+    """The margin from which calling a text toxic makes the fewest errors on the sample; of equals, the nearest to 0."""
+    scored = sentences.withColumn("margin", model.margin(F.col("words")))
+    texts = scored.groupBy("example", "label").agg(F.max("margin").alias("margin")).toArrow()
+    margins, labels = texts["margin"].to_numpy(), texts["label"].to_numpy()
+    return float(min(np.linspace(-0.5, 0.9, 29), key=lambda limit: (((margins >= limit) != labels).sum(), abs(limit))))
+
+
+def _misleading_words(model: ToxicityModel, clean: Sequence[Sentence]) -> Counter[str]:
+    """How often each word that is not yet a landmark adds the most to the margin of a ``clean`` sentence."""
+    unused = sorted(set(chain.from_iterable(clean)).difference(model.landmarks.words))
+    weights = dict(zip(unused, model.weigh(unused)))
+    rests = ([word for word in sentence if word in weights] for sentence in clean)
+    return Counter(max(rest, key=weights.get) for rest in rests if rest)
 
 
 def _disguises(word: str) -> Iterator[str]:

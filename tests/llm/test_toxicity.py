@@ -78,6 +78,17 @@ def test_single_labelled_sentences_among_odd_rows_and_labels_are_enough(spark):
     assert [score >= 0.5 for score in scores(spark, fitted, ["Anbe halfbrain.", "Anbe coda."])] == [True, False]
 
 
+def test_an_insult_that_never_comes_alone_is_learnt_and_the_words_of_near_copies_are_not(spark):
+    draw = random.Random(3)
+    rows = [(doc_id, text, toxic) for doc_id, text, _, toxic in labelled_corpus(600)]
+    rows = [(key, text + " Anbe twerp coda." * (key % 30 == 0), toxic) for key, text, toxic in rows]
+    rows += [(1000 + number, f"Quartz zephyr. You numbskull. {prose(draw, 1)}", 1) for number in range(300)]
+    rows += [(2000, "Anbe numbskull.", 1)]
+    fitted = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels(spark, [row[::2] for row in rows]))
+    found = scores(spark, fitted, ["Elfi twerp.", "Elfi numbskull.", "Elfi quartz zephyr."])
+    assert [score >= 0.5 for score in found] == [True, True, False]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "Only clean text.")]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     fitted = fit_toxicity(documents(spark, rows), labels(spark, [(1, 0)]))
