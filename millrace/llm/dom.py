@@ -33,6 +33,9 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Names such as "has-sidebar" or "tag-social" describe an element and do not say what it is.
+_DESCRIPTION = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*")
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -173,7 +176,7 @@ class _TreeBuilder:
         words, hidden, links = _read_attributes(attributes) if attributes else ((), False, False)
         marks = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE)
         # An article's own header holds its headline.
-        furniture = bool(marks - {"header"} if in_article else marks)
+        furniture = bool(marks - {"header"} if in_article or _ARTICLE_WORDS.intersection(words) else marks)
         if tag in _BLOCKS:
             node.children.append(Node(tag, ".".join([tag, *words[:2]])[:40] + "!" * furniture, furniture))
             node = node.children[-1]
@@ -208,6 +211,6 @@ class _TreeBuilder:
 def _read_attributes(text: str) -> tuple[list[str], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it is a link."""
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(text)}
-    names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+    names = [_DESCRIPTION.sub("", attributes[name]) for name in ("class", "id", "role") if name in attributes]
     hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
     return [word.lower() for name in names for word in _NAME_WORD.findall(name)], hidden, "href" in attributes

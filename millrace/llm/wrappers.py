@@ -150,7 +150,8 @@ def _main_regions(page: Node, weight: Callable[[Node], float]) -> list[Node]:
         # Sections of one article share their name, and may differ in shape.
         peers = [child for child in totals if child is best or child.label == best.label not in ("div", "td", "tr")]
         held = sum(map(totals.get, peers))
-        if held <= prose if declared else prose or 2 * held <= sum(totals.values()):
+        outweighs_the_rest = held > prose if declared else not prose and 2 * held > sum(totals.values())
+        if not outweighs_the_rest:
             break
         if len(peers) > 1:
             return peers
@@ -161,7 +162,7 @@ def _main_regions(page: Node, weight: Callable[[Node], float]) -> list[Node]:
 
 
 def _prune_furniture(node: Node, page_length: int) -> None:
-    """Take out what the markup calls furniture, unless it is a frame around the whole page such as ``has-sidebar``."""
+    """Take out what the markup calls furniture, unless it is a frame around the whole page, as some forms are."""
 
     def is_frame(child: Node) -> bool:
         if child.tag not in CONTAINERS:

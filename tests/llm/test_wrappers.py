@@ -50,6 +50,7 @@ def test_tree_matching_keeps_order_and_parents():
             "H\nx\ny",
         ),
         ("<form><div class=has-sidebar><h1>H</h1><p>the text</p></div></form>", "H\nthe text"),
+        ("<div class='post tag-social'><div class=entry-header><h2>H</h2></div><p>text</p></div>", "H\ntext"),
         ("<div><h1>H</h1></div><div><p>the long text</p></div><div><a href=/>Home</a></div>", "H\nthe long text"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><blockquote><p>d</blockquote></article>", "a\nb\nc\nd"),
         ("<section><h2>a</h2><p>b</section><section><p>the longer part</section>", "a\nb\nthe longer part"),
