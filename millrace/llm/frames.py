@@ -68,7 +68,8 @@ def keep_once(rows: DataFrame, identity: Column, chosen: DataFrame, preference:
     The rows keep their columns and are shuffled once, since the join and the window share their key.
     """
     key, place = spare_name(rows, "identity"), spare_name(rows, "place")
-    keyed, wanted = rows.withColumn(key, identity), chosen.toDF(place)
+    # If the structs differed in which fields can be null, the join would partition by a cast and not by the key.
+    keyed, wanted = rows.withColumn(key, identity.cast(chosen.schema[0].dataType)), chosen.toDF(place)
     kept = keyed.join(wanted, keyed[key] == wanted[place], "left_semi")
     numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(preference)))
     return numbered.where(F.col(place) == 1).drop(key, place)
