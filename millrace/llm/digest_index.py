@@ -50,14 +50,14 @@ class DigestIndex:
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Append the texts that are new, and return a verdict for every row of ``docs``.
+        """Append the texts that are new, and return a decision for every row of ``docs``.
 
         The columns are ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with this text), ``kept`` and
         ``digest``. A text that is already indexed stays with its document; of equal new texts, the one with the
-        largest id stays. Adding the same rows again, as after a failure, appends nothing and gives the same verdicts.
+        largest id stays. Adding the same rows again, as after a failure, appends nothing and decides the same.
 
         Texts are compared whole and unchanged, and null counts as empty. A null id is smaller than any other.
-        Rows equal in id and text all count and share their verdict. Other columns are ignored.
+        Rows equal in id and text all count and share their decision. Other columns are ignored.
         """
         digests = materialize(docs.select(*_identity(key, text)))
         # Unless the groups are stored, Catalyst moves the anti-join below them and all copies of a text meet in a task.
@@ -67,9 +67,9 @@ class DigestIndex:
         with self._table() as table:
             self.unseen(groups.select("digest", "keep_id")).write.insertInto(table)
         sizes = groups.select("digest", "group_size").repartition(self.buckets, "digest")
-        verdicts = lookup_join(digests, sizes.join(self.entries().hint("merge"), "digest"), ["digest"])
+        decisions = lookup_join(digests, sizes.join(self.entries().hint("merge"), "digest"), ["digest"])
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return verdicts.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+        return decisions.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
     def drop_copies(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """:meth:`add` the documents and return those that stay, with all their columns. Of repeated rows, one stays."""

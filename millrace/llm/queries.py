@@ -129,8 +129,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the largest id among those of the same text."""
-    verdicts = DigestIndex.scratch(spark).add(read_table(spark, data_dir, "documents"))
-    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    decisions = DigestIndex.scratch(spark).add(read_table(spark, data_dir, "documents"))
+    return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def _predictions(rows: DataFrame, score: Column, target: Target) -> DataFrame:

@@ -15,7 +15,7 @@ def index(spark, tmp_path) -> DigestIndex:
     return DigestIndex(spark, str(tmp_path / "it's an index"), buckets=4)
 
 
-def test_odd_rows_get_the_verdicts_of_a_plain_grouping(spark, index):
+def test_odd_rows_get_the_decisions_of_a_plain_grouping(spark, index):
     expected = []
     for doc_id, text in ODD_DOCS:
         ids = [other_id for other_id, other in ODD_DOCS if (other or "") == (text or "")]
@@ -28,8 +28,8 @@ def test_a_later_delivery_loses_to_the_index_and_a_repeated_one_adds_nothing(spa
     index.add(documents(spark, [(1, "a"), (2, "a"), (3, "b")]))
     later = documents(spark, [(10, "a"), (11, "A"), (12, "c"), (13, "c")])
     for _ in range(2):
-        verdicts = DigestIndex(spark, str(tmp_path / "it's an index")).add(later).drop("digest")
-        assert_same_rows(verdicts, [(10, 2, 1, False), (11, 11, 1, True), (12, 13, 2, False), (13, 13, 2, True)])
+        decisions = DigestIndex(spark, str(tmp_path / "it's an index")).add(later).drop("digest")
+        assert_same_rows(decisions, [(10, 2, 1, False), (11, 11, 1, True), (12, 13, 2, False), (13, 13, 2, True)])
         assert sorted(rows_of(index.entries().select("keep_id"))) == [(2,), (3,), (11,), (13,)]
 
 
