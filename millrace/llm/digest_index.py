@@ -15,6 +15,8 @@ from millrace.session import shuffle_tasks
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import materialize, scratch_folder
 
+_COLUMNS = "digest binary, keep_id bigint"
+
 
 class DigestIndex:
     """The SHA-256 ``digest`` of every text seen so far, with the ``keep_id`` of the document that stands for it.
@@ -76,13 +78,27 @@ class DigestIndex:
         kept = self.add(docs, key, text).where("kept").select(F.struct("doc_id", "digest"))
         return keep_once(docs, F.struct(*_identity(key, text)), kept, preference=F.isnull(text))
 
+    def compacted(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in the new folder ``path`` with one sorted file per bucket, and optionally another number of them.
+
+        Every delivery adds a file to each bucket, and a growing index outgrows its buckets. This one is left as it is.
+        """
+        copy = DigestIndex(self._spark, path, self.buckets if buckets is None else buckets)
+        if not copy.entries().isEmpty():
+            raise ValueError(f"{path} already holds an index")
+        with copy._table() as table:
+            # Read as plain files: Spark would drop the shuffle for a bucketed scan, and then not scan by bucket.
+            files = self._spark.read.schema(_COLUMNS).parquet(self._folder.pattern)
+            files.repartition(copy.buckets, "digest").write.insertInto(table)
+        return copy
+
     @contextmanager
     def _table(self) -> Iterator[str]:
         """Spark knows about buckets only through its catalog, so the folder is an external table while it is used."""
         name = f"millrace_digests_{uuid4().hex}"
         location = self._folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {name} (digest binary, keep_id bigint) USING parquet "
+            f"CREATE TABLE {name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

@@ -45,6 +45,19 @@ def test_the_index_is_bucketed_and_sorted_and_a_lookup_does_not_shuffle_it(spark
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 6])
+def test_a_compacted_copy_has_one_file_per_bucket_and_decides_alike(spark, index, tmp_path, buckets):
+    for start in (0, 100):
+        index.add(documents(spark, [(number, str(number)) for number in range(start, start + 100)]))
+    copy = index.compacted(str(tmp_path / "copy"), buckets)
+    assert len(list((tmp_path / "copy").glob("*.parquet"))) == (buckets or 4)
+    assert_same_rows(copy.entries(), index.entries())
+    decisions = copy.add(documents(spark, [(500, "7"), (501, "150"), (502, "new")]))
+    assert_same_rows(decisions.select("doc_id", "keep_id"), [(500, 7), (501, 150), (502, 502)])
+    with pytest.raises(ValueError, match="already holds"):
+        index.compacted(str(tmp_path / "copy"), buckets)
+
+
 def test_one_row_stays_of_each_text_with_all_its_columns(spark, index):
     docs = with_clashing_columns(documents(spark, ODD_DOCS))
     kept = index.drop_copies(docs)
