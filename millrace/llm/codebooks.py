@@ -10,7 +10,6 @@ import numpy as np
 
 _LLOYD_STEPS = 20
 _POINTS_AT_ONCE = 4096
-_TRIAL_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -55,20 +54,10 @@ class Codebooks:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def share_for_recall(self, sample: np.ndarray, k: int, recall: float) -> float:
-        """The share of ``sample`` that a traversal must pass to meet the share ``recall`` of the true ``k`` nearest.
-
-        Some of its vectors are searched among the rest by brute force. In a larger table the neighbours are
-        nearer and come earlier, so the figure errs on the safe side.
-        """
-        cells, shares = self.cell_of(sample), []
-        for query in sample[:_TRIAL_QUERIES]:
-            reach = np.add.outer(*self._distances(query)).ravel()[cells]
-            distances = np.square(sample - query).sum(axis=1)
-            nearest = np.argsort(distances, kind="stable")[: k + 1]
-            # The query and its copies are found at once, and would flatter the estimate.
-            shares.extend((reach <= reach[place]).mean() for place in nearest if distances[place] > 0)
-        return float(np.quantile(shares, recall, method="higher")) if shares else 1.0
+    def summed_distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each of ``cells``, the figure by which :meth:`traverse` orders it."""
+        (down, across), (rows, columns) = self._distances(query), np.divmod(cells, len(self.second))
+        return down[rows] + across[columns]
 
     def _distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = np.split(query, [self.first.shape[1]])

@@ -9,10 +9,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import map_portions, offsets_of, ranges, to_lists, to_matrix
+from millrace.llm.arrays import bounded_runs, map_portions, offsets_of, ranges, to_lists, to_matrix
 from millrace.llm.codebooks import Codebooks
 from millrace.llm.frames import bounded_sample
 from millrace.operators.keyed import top_per_group
@@ -21,14 +21,17 @@ from millrace.storage.scratch import materialize
 _CELL_ROWS = 8
 _MAX_CENTROIDS = 1024
 _BLOCK_ROWS = 65_536
-_TILE_QUERIES = 2048
+_TILE_QUERIES = 32_768
+_PAIRS_AT_ONCE = 1 << 20
+_TRIAL_QUERIES = 200
 _LEAST_CANDIDATES_PER_NEIGHBOUR = 50
+_VISITS = "query_id bigint, vector array<double>, block bigint, last_cell bigint"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All vectors as ``entries`` with their ``cell``, the number of them in each cell, and the sample that was fitted.
+    """All vectors as ``entries`` with their ``cell``, and the sample that the codebooks were fitted on.
 
     Rows take no part, as entries or as queries, if their id is null or their vector is null, zero, not of the
     table's commonest length, or has a null or non-finite component. Repeated rows are separate entries, and other
@@ -37,7 +40,6 @@ class MultiIndex:
 
     entries: DataFrame
     codebooks: Codebooks
-    cell_sizes: np.ndarray
     sample: np.ndarray
 
     @classmethod
@@ -58,42 +60,78 @@ class MultiIndex:
             return pa.array(codebooks.cell_of(to_matrix(rows, dimension)))
 
         entries = materialize(usable.withColumn("cell", map_portions(F.col("vector"), quantise, "int")))
-        cells, sizes = entries.groupBy("cell").count().toArrow().columns
-        cell_sizes = np.zeros(codebooks.cells, np.int64)
-        cell_sizes[cells.to_numpy()] = sizes.to_numpy()
-        return cls(entries, codebooks, cell_sizes, sample)
+        return cls(entries, codebooks, sample)
 
     def search(
         self, queries: DataFrame, k: int = 10, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding"
     ) -> DataFrame:
-        """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+        """Tune a :meth:`searcher` and use it for one set of queries."""
+        return self.searcher(k, recall).search(queries, key, vector)
 
-        A query takes whole cells, nearest first, until they hold the share of all entries that reached ``recall``
-        on the sample. A ``recall`` of 1 takes them all and is exact. The entries are reranked by their true distance
-        in double precision, which is the score. Ties go to the smaller id, and the query's own id is no candidate.
+    def searcher(self, k: int = 10, recall: float = 0.97) -> Searcher:
+        """Measure how deep a search must go to find the share ``recall`` of the ``k`` nearest. With 1, it is exact.
 
-        The cells are laid end to end and cut into equal blocks, so a crowded cell spans several. A task reranks
-        one block for one tile of the queries that visit it, and passes on ``k`` entries per query.
+        Ties go to the smaller id and a query rules out one id, so of equal vectors only those with the ``k + 1``
+        smallest ids can ever be returned. Tasks set the others aside before the shuffle, and a vector with any
+        number of copies then costs a query no more than ``k + 1`` do.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and recall above 0 and at most 1")
-        count = int(self.cell_sizes.sum())
-        share = 1.0 if recall == 1 else self.codebooks.share_for_recall(self.sample, k, recall)
-        budget = max(math.ceil(share * count), _LEAST_CANDIDATES_PER_NEIGHBOUR * k)
-        block_rows = min(_BLOCK_ROWS, count // (2 * queries.sparkSession.sparkContext.defaultParallelism) + 1)
-        layout = _Layout(offsets_of(self.cell_sizes), block_rows)
+        copy_no = F.dense_rank().over(Window.partitionBy("cell", "vector").orderBy("vec_id"))
+        contenders = materialize(self.entries.withColumn("copy", copy_no).where(F.col("copy") <= k + 1).drop("copy"))
+        cells, sizes = contenders.groupBy("cell").count().toArrow().columns
+        cell_sizes = np.zeros(self.codebooks.cells, np.int64)
+        cell_sizes[cells.to_numpy()] = sizes.to_numpy()
+        needs = self._depths_of_true_neighbours(contenders, cell_sizes, k) if recall < 1 else []
+        depth = np.quantile(needs, recall, method="higher") if needs else cell_sizes.sum()
+        return Searcher(contenders, self.codebooks, cell_sizes, k, max(int(depth), _LEAST_CANDIDATES_PER_NEIGHBOUR * k))
+
+    def _depths_of_true_neighbours(self, entries: DataFrame, cell_sizes: np.ndarray, k: int) -> list[int]:
+        """Search 200 sampled vectors among all entries by brute force, and tell how deep each neighbour lies."""
+        trials, cells, depths = self.sample[:_TRIAL_QUERIES], np.flatnonzero(cell_sizes), []
+        found = entries.mapInArrow(partial(_brute_force, trials, k + 1), "trial bigint, cell int, score double")
+        # A trial and its copies are met at once, and would flatter the estimate.
+        true = top_per_group(found, ["trial"], [F.col("score"), F.col("cell")], k + 1).where("score > 0")
+        for trial, homes in true.groupBy("trial").agg(F.collect_list("cell")).collect():
+            distances = self.codebooks.summed_distances(trials[trial], cells)
+            for home, distance in zip(homes, distances[np.searchsorted(cells, homes)]):
+                depths.append(int(cell_sizes[cells[distances <= distance]].sum() - cell_sizes[home]) + 1)
+        return depths
+
+
+@dataclass(frozen=True)
+class Searcher:
+    """Finds ``k`` neighbours in the nearest cells that together hold ``depth`` entries."""
+
+    entries: DataFrame
+    codebooks: Codebooks
+    cell_sizes: np.ndarray
+    k: int
+    depth: int
 
-        asked = _usable(queries, key, vector).where(F.size("vector") == self.codebooks.dimension).distinct()
+    def search(self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+        """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+
+        A query takes whole cells, nearest first. Their entries are reranked by their true distance in double
+        precision, which is the score. Ties go to the smaller id, and the query's own id is no candidate.
+        A repeated query counts once, and without queries or entries there are no rows.
+
+        The cells are laid end to end and cut into equal blocks, so a crowded cell spans several. A task reranks
+        one block for one tile of the queries that visit it, and passes on ``k`` entries per query. A visit names
+        only the last cell that its query took, so its size does not depend on the depth.
+        """
+        codebooks, k, cores = self.codebooks, self.k, queries.sparkSession.sparkContext.defaultParallelism
+        layout = _Layout(offsets_of(self.cell_sizes), min(_BLOCK_ROWS, int(self.cell_sizes.sum()) // (2 * cores) + 1))
+
+        asked = _usable(queries, key, vector).where(F.size("vector") == codebooks.dimension).distinct()
         tile = F.pmod(F.xxhash64("query_id"), F.lit(asked.count() // _TILE_QUERIES + 1))
-        visit = partial(_visits, self.codebooks, layout, budget)
-        spread = asked.repartition(queries.sparkSession.sparkContext.defaultParallelism)
-        visits = spread.mapInArrow(visit, "query_id bigint, vector array<double>, block bigint, cells array<int>")
-        visits = materialize(visits.withColumn("tile", tile))
+        visit = partial(_visits, codebooks, layout, self.depth)
+        visits = materialize(asked.repartition(cores).mapInArrow(visit, _VISITS).withColumn("tile", tile))
         blocked = self.entries.withColumn("block", F.arrow_udf(layout.block_of, "bigint")("cell", F.xxhash64("vec_id")))
         needed = blocked.join(materialize(visits.select("block", "tile").distinct()), "block")
 
         def rerank(entries: pa.Table, visitors: pa.Table) -> pa.Table:
-            return _rerank(entries, visitors, k)
+            return _rerank(codebooks, entries, visitors, k)
 
         found = needed.groupBy("block", "tile").cogroup(visits.groupBy("block", "tile")).applyInArrow(rerank, _FOUND)
         best = top_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
@@ -117,11 +155,10 @@ class _Layout:
         starts, ends = self.offsets[cells.to_numpy()], self.offsets[cells.to_numpy() + 1]
         return pa.array((starts + lots.to_numpy() % (ends - starts)) // self.block_rows)
 
-    def by_block(self, cells: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """The blocks that some ascending, non-empty cells lie in, and the cells of each."""
+    def blocks_of(self, cells: np.ndarray) -> np.ndarray:
+        """The blocks that some non-empty cells lie in."""
         first, last = self.offsets[cells] // self.block_rows, (self.offsets[cells + 1] - 1) // self.block_rows
-        blocks, counts = np.unique(ranges(first, last - first + 1), return_counts=True)
-        return blocks, to_lists(np.repeat(cells, last - first + 1), counts)
+        return np.unique(ranges(first, last - first + 1))
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -132,7 +169,7 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _visits(
-    codebooks: Codebooks, layout: _Layout, budget: int, batches: Iterator[pa.RecordBatch]
+    codebooks: Codebooks, layout: _Layout, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and each block that has cells for it."""
     sizes = np.diff(layout.offsets).tolist()
@@ -142,28 +179,58 @@ def _visits(
             for cell in codebooks.traverse(query):
                 if sizes[cell]:
                     cells.append(cell)
-                    if (held := held + sizes[cell]) >= budget:
+                    if (held := held + sizes[cell]) >= depth:
                         break
-            blocks, lists = layout.by_block(np.sort(np.array(cells, np.int32)))
-            copies = to_lists(np.tile(query, len(blocks)), np.full(len(blocks), len(query)))
-            yield pa.record_batch(
-                {"query_id": np.full(len(blocks), query_id), "vector": copies, "block": blocks, "cells": lists}
-            )
-
-
-def _rerank(entries: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
-    """For each visiting query, its ``k`` nearest among one block's entries in the cells that it asks for."""
-    dimension = len(visitors["vector"][0])
-    entries = entries.sort_by("cell")
-    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    vectors, found = to_matrix(entries["vector"], dimension), []
-    for query_id, query, wanted in zip(
-        visitors["query_id"].to_numpy(), to_matrix(visitors["vector"], dimension), visitors["cells"].to_numpy()
-    ):
-        starts = np.searchsorted(cells, wanted)
-        candidates = ranges(starts, np.searchsorted(cells, wanted, side="right") - starts)
-        candidates = candidates[ids[candidates] != query_id]
-        scores = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-        best = np.lexsort((ids[candidates], scores))[:k]
-        found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
+            blocks = layout.blocks_of(np.array(cells, np.int32))
+            each = partial(np.full, len(blocks))
+            copies = to_lists(np.tile(query, len(blocks)), each(len(query)))
+            visits = {"query_id": each(query_id), "vector": copies, "block": blocks, "last_cell": each(cell)}
+            yield pa.record_batch(visits)
+
+
+def _rerank(codebooks: Codebooks, entries: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
+    """For each visiting query, its ``k`` nearest among one block's entries in the cells up to its last."""
+    entries, found = entries.sort_by("vec_id"), []
+    ids, query_ids = entries["vec_id"].to_numpy(), visitors["query_id"].to_numpy()
+    vectors, queries = (to_matrix(rows["vector"], codebooks.dimension) for rows in (entries, visitors))
+    cells, homes = np.unique(entries["cell"].to_numpy(), return_inverse=True)
+    last_cells = visitors["last_cell"].to_numpy()
+
+    def taken(query: np.ndarray, last_cell: int) -> np.ndarray:
+        distances = codebooks.summed_distances(query, np.append(cells, last_cell))
+        return (distances <= distances[-1])[homes]
+
+    for run in bounded_runs(np.full(len(queries), len(vectors)), _PAIRS_AT_ONCE):
+        allowed = np.array(list(map(taken, queries[run], last_cells[run]))) & (ids != query_ids[run, None])
+        visited = np.flatnonzero(allowed.any(axis=0))
+        rows, places, scores = _nearest(queries[run], vectors[visited], allowed.take(visited, axis=1), k)
+        found.append((query_ids[run][rows], ids[visited[places]], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+
+
+def _brute_force(trials: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells and distances of each trial's ``k`` nearest in every stretch of entries."""
+    for batch in batches if len(trials) else ():
+        vectors, cells = to_matrix(batch["vector"], trials.shape[1]), batch["cell"].to_numpy()
+        for run in bounded_runs(np.full(len(vectors), len(trials)), _PAIRS_AT_ONCE):
+            rows, places, scores = _nearest(trials, vectors[run], np.True_, k)
+            yield pa.record_batch({"trial": rows, "cell": cells[run][places], "score": scores})
+
+
+def _nearest(queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int) -> list[np.ndarray]:
+    """Each query's ``k`` nearest ``allowed`` vectors, the earlier of equals: both their places, and their distance.
+
+    One matrix product estimates all squared distances, within a known rounding error. Only the vectors that
+    this leaves in the running are measured exactly.
+    """
+    lengths = np.add.outer(*(np.einsum("ij,ij->i", rows, rows) for rows in (queries, vectors)))
+    estimates = np.where(allowed, lengths - 2 * queries @ vectors.T, np.inf)
+    errors = lengths * (4 * (vectors.shape[1] + 2) * np.finfo(float).eps)
+    limits = np.partition(estimates + errors, k - 1)[:, [k - 1]] if len(vectors) > k else np.inf
+    found = []
+    for row, in_the_running in enumerate(allowed & ~(estimates - errors > limits)):
+        places = np.flatnonzero(in_the_running)
+        scores = np.sqrt(np.square(vectors[places] - queries[row]).sum(axis=1))
+        best = np.argsort(scores, kind="stable")[:k]
+        found.append((np.full(len(best), row), places[best], scores[best]))
+    return list(map(np.concatenate, zip(*found)))

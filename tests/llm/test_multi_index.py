@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,8 +49,37 @@ def test_recall_is_reached_without_visiting_everything(spark, spread, most_visit
     index = MultiIndex.build(vectors, sample_rows=3000)
     exact = spark.createDataFrame(brute_force(points, 100), "query_id bigint, rank int, vec_id bigint, score double")
     assert index.entries.count() == 6000 and len(index.sample) == 3000
-    assert index.codebooks.share_for_recall(index.sample, 10, 0.97) < most_visited
-    assert measure_recall(index.search(vectors.where("vec_id % 100 = 0")), exact) >= 0.9
+    searcher = index.searcher()
+    assert searcher.depth < most_visited * 6000
+    assert measure_recall(searcher.search(vectors.where("vec_id % 100 = 0")), exact) >= 0.9
+
+
+def test_a_query_is_answered_from_the_cells_of_its_traversal_alone(spark):
+    points = np.random.default_rng(2).normal(size=(2000, 16)).astype("f4").astype("f8")
+    vectors = table(spark, enumerate(points.tolist()))
+    searcher = replace(MultiIndex.build(vectors).searcher(recall=1), depth=40)
+    homes, expected = searcher.codebooks.cell_of(points), []
+    for query in range(0, 2000, 100):
+        cells, met = searcher.codebooks.traverse(points[query]), []
+        while len(met) < 40:
+            met += np.flatnonzero(homes == next(cells)).tolist()
+        nearest = sorted((math.dist(points[query], points[other]), other) for other in met if other != query)
+        expected += [(query, rank, other, score) for rank, (score, other) in enumerate(nearest[:10], 1)]
+    assert {row[:3] for row in expected} != {row[:3] for row in brute_force(points, 100)}
+    assert_same_rows(searcher.search(vectors.where("vec_id % 100 = 0")), expected)
+
+
+def test_all_copies_are_indexed_but_only_those_that_can_win_are_reranked(spark):
+    index = MultiIndex.build(table(spark, [(number, [1.0, float(number < 5)]) for number in range(3000)]))
+    assert index.entries.count() == 3000
+    assert sorted(rows_of(index.searcher(k=3).entries.select("vec_id"))) == [(n,) for n in (0, 1, 2, 3, 5, 6, 7, 8)]
+
+
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
+    points = 1e9 + np.random.default_rng(3).normal(size=(300, 6))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    found = MultiIndex.build(vectors).search(vectors.where("vec_id % 30 = 0"), recall=1)
+    assert_same_rows(found, brute_force(points, 30))
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
