@@ -64,7 +64,10 @@ class Block(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element, or a run of like siblings such as an article's paragraphs, with the text directly in it."""
+    """A block element, or a run of like siblings such as an article's paragraphs, with the text directly in it.
+
+    ``records`` counts the like boxes, such as reader comments or teasers, that the text was gathered from.
+    """
 
     tag: str
     label: str
@@ -72,6 +75,7 @@ class Node:
     blocks: list[Block] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
     shape: Shape = ("", ())
+    records: int = 1
 
     def walk(self) -> Iterator[Node]:
         pending = [self]
@@ -86,8 +90,10 @@ class Node:
             child.fold()
             # Unnamed containers side by side are different regions of a page, not a list.
             if folded and folded[-1].shape == child.shape and child.label not in ("div", "td"):
+                is_record = bool(child.children) and child.tag in ("article", "div", "li")
                 for kept, merged in zip(folded[-1].walk(), child.walk()):
                     kept.blocks += merged.blocks
+                    kept.records += merged.records if is_record else 0
             elif child.blocks or child.children:
                 folded.append(child)
         self.children = folded

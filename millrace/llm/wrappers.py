@@ -3,6 +3,7 @@
 1. The trees of a host's commonest page shapes are aligned into one tree of *slots*.
 2. Every page is aligned with that tree, and Spark counts how much each slot's text varies over all pages.
 3. Slots that stay constant are the host's template. Of the others, those in the main region are content.
+   Slots that repeat as short records behind the article, as comments do, cannot outweigh it by their number.
 
 Where a host has too few pages to tell, or a page has parts that no slot matches, the markup decides alone.
 Pages are never grouped: a host of any size contributes only counts, and its wrapper has a bounded size.
@@ -11,7 +12,7 @@ Pages are never grouped: a host of any size contributes only counts, and its wra
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from typing import Any, NamedTuple
 
@@ -33,19 +34,25 @@ _MAX_SLOTS = 1024
 _LEAST_PAGES = 3
 # A slot that rotates through a few texts, as adverts do, is constant too: one text for this many pages or more.
 _PAGES_PER_CONSTANT = 10
+# A slot is a list if it has this many records on average. Its records are short if the article is that many times one.
+_LIST_RECORDS, _SHORT_RECORD_RATIO = 1.5, 3
 _PORTION_BYTES = 1 << 21
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-# A page without its text: its shape, and a hash and the weight of each node's text, parents first.
-_OUTLINE = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.int64()), "weights": pa.list_(pa.int32())})
-_FILLED_SLOT = pa.struct({"host": pa.string(), "slot": pa.int32(), "text": pa.int64(), "weight": pa.int32()})
+# A page without its text: its shape and, parents first, each node's hash of text, weight and number of records.
+_COUNTS = pa.list_(pa.int32())
+_OUTLINE = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.int64()), "weights": _COUNTS, "records": _COUNTS})
+_FILLED_SLOT = pa.struct(
+    {"host": pa.string(), "slot": pa.int32(), "text": pa.int64(), "weight": pa.int32(), "records": pa.int32()}
+)
 
 
 class SlotUse(NamedTuple):
-    """On how many different pages a slot occurs, how many different texts it has there, and their mean weight."""
+    """On how many different pages a slot occurs, how many different texts it has there, and its means per page."""
 
-    pages: int
-    texts: int
-    weight: float
+    pages: int = 0
+    texts: int = 0
+    weight: float = 0.0
+    records: float = 1.0
 
 
 def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -65,10 +72,11 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     layouts = materialize(listed.select("host", layout.alias("layout")))
 
     filled = outlines.join(layouts, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_SLOT))
-    texts = filled.groupBy("host", "slot", "text").agg(F.count("*").alias("pages"), F.sum("weight").alias("mass"))
-    uses = texts.groupBy("host", "slot").agg(
-        F.array("slot", F.sum("pages"), F.count("*"), F.sum("mass") / F.sum("pages")).alias("use")
+    texts = filled.groupBy("host", "slot", "text").agg(
+        F.count("*").alias("pages"), F.sum("weight").alias("weight"), F.sum("records").alias("records")
     )
+    means = (F.sum(figure) / F.sum("pages") for figure in ("weight", "records"))
+    uses = texts.groupBy("host", "slot").agg(F.array("slot", F.sum("pages"), F.count("*"), *means).alias("use"))
     counted = uses.groupBy("host").agg(F.to_json(F.array_sort(F.collect_list("use"))).alias("uses"))
     return materialize(layouts.join(counted, "host"))
 
@@ -103,7 +111,7 @@ class Wrapper:
         self._root = _tree_of(json.loads(layout)) if layout else Node("", "")
         self._numbers = {slot: number for number, slot in enumerate(self._root.walk())}
         counted = {int(number): SlotUse(*use) for number, *use in json.loads(uses or "[]")}
-        self._uses = {slot: counted.get(number, SlotUse(0, 0, 0.0)) for slot, number in self._numbers.items()}
+        self._uses = {slot: counted.get(number, SlotUse()) for slot, number in self._numbers.items()}
         self._template = {slot for parent in self._uses for slot in parent.children if self._is_constant(slot, parent)}
 
     def align(self, shape: str) -> list[tuple[int, int]]:
@@ -118,18 +126,19 @@ class Wrapper:
         varying = {node for node in page.walk() if node.blocks and slots.get(node) not in self._template}
         # If only furniture varies, all pages carry the same article.
         content = varying or set(page.walk())
-
-        def weight(node: Node) -> float:
-            use = self._uses.get(slots.get(node))
-            return 0 if node not in content else use.weight if use and use.pages >= _LEAST_PAGES else _weight(node)
-
-        kept = [node for region in _main_regions(page, weight) for node in region.walk()]
+        weights = _region_weights({node: self._use(node, slots.get(node)) for node in page.walk() if node in content})
+        kept = [node for region in _main_regions(page, lambda node: weights.get(node, 0)) for node in region.walk()]
         blocks = sorted(block for node in kept if node in content or node.tag == "h1" for block in node.blocks)
         if blocks and not any(node.tag == "h1" for node in kept):
             headlines = (block for node in varying if node.tag == "h1" for block in node.blocks if block < blocks[0])
             blocks[:0] = sorted(headlines)[-1:]
         return "\n".join(block.text for block in blocks)
 
+    def _use(self, node: Node, slot: Node | None) -> SlotUse:
+        """The figures of a node's slot or, where too few pages have that, its own."""
+        use = self._uses.get(slot)
+        return use if use and use.pages >= _LEAST_PAGES else SlotUse(1, 1, _weight(node), node.records)
+
     def _is_constant(self, slot: Node, parent: Node) -> bool:
         """A template is on most pages that have its parent; what a few articles have in common is still theirs."""
         use = self._uses[slot]
@@ -137,6 +146,19 @@ class Wrapper:
         return usual and use.texts <= max(1, use.pages / _PAGES_PER_CONSTANT)
 
 
+def _region_weights(uses: Mapping[Node, SlotUse]) -> dict[Node, float]:
+    """What each node counts towards the main region. A list of short records behind the longest text counts as one."""
+    weights = {node: use.weight for node, use in uses.items()}
+    filled = [node for node in uses if node.blocks]
+    body = max((node for node in filled if uses[node].records < _LIST_RECORDS), key=weights.get, default=None)
+    for node in filled if body else ():
+        record = weights[node] / uses[node].records
+        is_short_list = uses[node].records >= _LIST_RECORDS and _SHORT_RECORD_RATIO * record < weights[body]
+        if is_short_list and node.blocks[0].place > body.blocks[-1].place:
+            weights[node] = record
+    return weights
+
+
 def _main_regions(page: Node, weight: Callable[[Node], float]) -> list[Node]:
     """What the markup declares as the article, or else the innermost container with most of the varying text."""
     region = page
@@ -216,11 +238,12 @@ def _upper_nodes(root: Node) -> set[Node]:
     return set(kept)
 
 
-def _outline(html: str) -> tuple[str, list[int], list[int]]:
+def _outline(html: str) -> tuple[str, list[int], list[int], list[int]]:
     page = parse(html)
     nodes = list(filter(_upper_nodes(page).__contains__, page.walk()))
     texts = ("\n".join(block.text for block in node.blocks).encode() for node in nodes)
-    return _layout_of(page), [xxhash.xxh64_intdigest(text) >> 1 for text in texts], list(map(_weight, nodes))
+    hashes = [xxhash.xxh64_intdigest(text) >> 1 for text in texts]
+    return _layout_of(page), hashes, list(map(_weight, nodes)), [node.records for node in nodes]
 
 
 def _layout_of(root: Node) -> str:
@@ -255,7 +278,7 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in bounded_runs(pc.binary_length(batch["layout"]).to_numpy(), _PORTION_BYTES):
             rows = [
-                (page["host"], slot, page["texts"][node], page["weights"][node])
+                (page["host"], slot, page["texts"][node], page["weights"][node], page["records"][node])
                 for page in batch[run].to_pylist()
                 for node, slot in align(page["layout"], page["shape"])
             ]

@@ -73,6 +73,25 @@ def test_constant_and_rotating_slots_are_learnt_and_apply_to_new_pages(spark):
     assert_same_rows(found, [(number, text) for number, (_, text) in enumerate(site)])
 
 
+def test_unmarked_comments_go_although_they_outweigh_the_article(spark):
+    draw, rows, expected = random.Random(1), [], []
+    for number in range(24):
+        headline, *paragraphs = blocks = [prose(draw, 1), *(prose(draw, 4) for _ in range(3))]
+        comments = (f"<div class=r><h4>Reader {draw.random()}</h4><p>{prose(draw, 2)}</div>" for _ in range(number))
+        article = f"<div class=x><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</div>"
+        rows.append((number, "https://example.org/", f"{article}<div class=y>{''.join(comments)}</div>"))
+        expected.append((number, "\n".join(blocks)))
+    assert_same_rows(extract_main_text(pages(spark, rows)).drop("url"), expected)
+
+
+def test_an_article_of_boxed_paragraphs_is_not_taken_for_comments():
+    paragraphs = [f"Paragraph {number} of the article, in a box of its own." for number in range(20)]
+    body = "".join(f"<div class=r><p>{paragraph}</div>" for paragraph in paragraphs)
+    head, about = "<h1>H</h1><p>A summary that is a little longer than a paragraph of the article.", "Author. " * 40
+    html = f"<div class=x>{head}</div><div class=y>{body}</div><div class=z><p>{about}</div>"
+    assert Wrapper(None).extract(parse(html)) == "\n".join(["H", *paragraphs])
+
+
 def test_odd_pages_each_get_their_row(spark):
     long_text = [f"Block {number}" for number in range(6000)]
     cases = [
