@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,16 @@ class QualityModel:
     good: Gaussian
     prior_log_odds: float
 
+    @classmethod
+    def from_json(cls, text: str) -> QualityModel:
+        stored = json.loads(text)
+        classes = ({name: np.array(values) for name, values in stored[kind].items()} for kind in ("poor", "good"))
+        return cls(*(Gaussian(**fields) for fields in classes), stored["prior_log_odds"])
+
+    def to_json(self) -> str:
+        """The whole model with its factors, so that later deliveries can be scored without labels."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
     def score(self, statistics: Column) -> Column:
         """The probability that a document with these :func:`document_statistics` is good."""
         return map_portions(statistics, self._score_batch, "double")

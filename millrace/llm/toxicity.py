@@ -7,9 +7,10 @@ task computes once for each word that it meets. A text is as toxic as its worst
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import batched, chain
 from random import Random
 from string import ascii_lowercase
@@ -66,6 +67,17 @@ class ToxicityModel:
     bias: float
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_json(cls, text: str) -> ToxicityModel:
+        stored = json.loads(text)
+        landmarks = Landmarks(stored["landmarks"], SubsequenceKernel(**stored["kernel"]))
+        return cls(landmarks, np.array(stored["coefficients"]), stored["bias"])
+
+    def to_json(self) -> str:
+        """The whole model, so that later deliveries can be scored without labels."""
+        landmarks = {"kernel": asdict(self.landmarks.kernel), "landmarks": self.landmarks.words}
+        return json.dumps({**landmarks, "coefficients": self.coefficients.tolist(), "bias": self.bias})
+
     def score(self, text: str = "text") -> Column:
         """From 0 to 1, and at least 0.5 if any sentence of the whole text lies on the toxic side.
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.quality import document_statistics, fit_quality
+from millrace.llm.quality import QualityModel, document_statistics, fit_quality
 from millrace.llm.text_statistics import NAMES, character_kinds, text_statistics
 from tests.llm.corpus import ODD_DOCS, documents, labelled_corpus, with_clashing_columns
 from tests.support.tables import frame, rows_of
@@ -34,6 +34,11 @@ def test_held_out_documents_are_told_apart(spark, corpus):
     assert (predicted == [label for *_, label in corpus[600:]]).mean() >= 0.99
 
 
+def test_a_stored_model_scores_alike(spark, corpus):
+    model, later = fit_quality(examples(spark, corpus[:600])), examples(spark, corpus[600:])
+    np.testing.assert_array_equal(scores(QualityModel.from_json(model.to_json()), later), scores(model, later))
+
+
 def test_scores_equal_the_textbook_formula(spark):
     draw = np.random.default_rng(0)
     labels = (draw.random(300) < 0.7).astype(int)

@@ -50,6 +50,11 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert (predicted == [row[3] for row in held_out]).mean() >= 0.99
 
 
+def test_a_stored_model_scores_alike(spark, model):
+    texts = [row[1] for row in labelled_corpus(900)[600:]]
+    assert scores(spark, ToxicityModel.from_json(model.to_json()), texts) == scores(spark, model, texts)
+
+
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     # Made-up disguises of the made-up insults.
     disguises = ["b.l.o.c.k.h.e.a.d", "D I M W I T", "nincom-poop", "nincommpoop", "blockqhead", "half7brain"]
