@@ -1,8 +1,11 @@
 """Suggesting items for a cart from association rules, tested on items that were hidden from training.
 
-A rule ``item -> suggestion`` has as its confidence the share of the item's carts that also have the
-suggestion. A candidate scores the confidence of the best rule that leads to it from the cart.
-Candidates that no rule reaches come after those, by popularity, with scores from -1 to 0.
+A rule ``item -> suggestion`` has as its confidence the share of the item's carts to which the suggestion was
+added shortly before or after it. A candidate scores the summed confidence of the rules that lead to it from
+the cart. Candidates that no rule reaches come after those, by popularity, with scores from -1 to 0.
+
+A line meets a fixed number of neighbours and reads a fixed number of rules, so learning and suggesting
+are both linear in the lines, however large a cart is.
 """
 
 from __future__ import annotations
@@ -15,21 +18,23 @@ from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.columns import present, union_all
-from millrace.operators.cooccurrence import recurring_pairs
-from millrace.operators.keyed import join_by_key, lookup_join, top_per_group
+from millrace.operators.keyed import lookup_join, top_per_group
 from millrace.operators.ordered import OrderedRows, position
 from millrace.plans.carts.deltas import LINE
 from millrace.schemas import Table
 from millrace.storage.scratch import materialize
 from millrace.streaming.job import Job
 
-# Rules with a null ``item_id`` are the popularity ranking and apply to every cart.
-RULES = Table("rules", "item_id bigint, place bigint, suggestion bigint, score double")
+# Confidences are whole millionths, so that their sums do not depend on the order of adding.
+RULES = Table("rules", "item_id bigint, suggestion bigint, millionths bigint")
+POPULARITY = Table("popularity", "place bigint, item_id bigint, carts bigint")
 SUGGESTIONS = Table("suggestions", "cart_id bigint, rank_no int, item_id bigint, score double")
 HIT_RATE = Table("hit_rate", "hidden_items bigint, hits bigint, hit_rate double")
 
 MIN_ITEMS_TO_HIDE_ONE = 3
-_PLACES_PER_PAGE = 16
+# Two items of a cart are neighbours if their first adds are at most this many places apart.
+REACH = 8
+RULES_PER_ITEM = 16
 # This many of the most popular items are handed to every cart without a join.
 _BEST_SELLERS = 256
 
@@ -37,62 +42,63 @@ logger = logging.getLogger(__name__)
 
 
 def hide_last_items(added: DataFrame) -> DataFrame:
-    """Each cart's distinct items with the cart's number of ``visible_items``; the one added last is ``hidden``."""
-    lines = added.where(present(*LINE)).groupBy(*LINE).agg(F.min("proc_time").alias("first_add"))
-    carts = lines.groupBy("cart_id").agg(
-        F.count("*").alias("items"), F.max(F.struct("first_add", "item_id"))["item_id"].alias("last_item")
-    )
-    hides_one = F.col("items") >= MIN_ITEMS_TO_HIDE_ONE
-    return lookup_join(lines, carts, ["cart_id"]).select(
-        *LINE,
-        (hides_one & (F.col("item_id") == F.col("last_item"))).alias("hidden"),
-        (F.col("items") - hides_one.cast("int")).alias("visible_items"),
-    )
+    """Each cart's distinct items with their ``place`` and the cart's ``visible_items``; the last one is ``hidden``."""
+    lines = materialize(added.where(present(*LINE)).groupBy(*LINE).agg(F.min("proc_time").alias("first_add")))
+    placed = OrderedRows.of(lines, ["cart_id"], ["first_add", "item_id"]).scan(place=position()).rows
+    items = F.count("*")
+    carts = lines.groupBy("cart_id").agg((items - (items >= MIN_ITEMS_TO_HIDE_ONE).cast("int")).alias("visible_items"))
+    sized = lookup_join(placed, carts, ["cart_id"])
+    return sized.selectExpr(*LINE, "place", "visible_items", "place > visible_items AS hidden")
 
 
-def learn_rules(lines: DataFrame) -> DataFrame:
-    """All rules that at least two carts support and the popularity ranking, each with its ``place`` for its item."""
-    associations = recurring_pairs(lines, *LINE).selectExpr(
-        "stack(2, member_a, member_b, together / groups_a, member_b, member_a, together / groups_b)"
-        " AS (item_id, suggestion, score)"
-    )
-    popularity = lines.groupBy(F.col("item_id").alias("suggestion")).agg((-1 / F.count("*")).alias("score"))
-    rules = materialize(associations.unionByName(popularity, allowMissingColumns=True))
-    ordered = OrderedRows.of(rules.withColumn("weakness", -F.col("score")), ["item_id"], ["weakness", "suggestion"])
-    return ordered.scan(place=position()).rows
+def neighbours(lines: DataFrame) -> DataFrame:
+    """One row, with ``item_a < item_b``, for every two neighbouring items of a cart."""
+    following = f"explode(sequence(place + 1, least(place + {REACH}, visible_items))) AS place"
+    earlier = lines.where("place < visible_items").selectExpr("cart_id", "item_id AS earlier", following)
+    met = earlier.join(lines, ["cart_id", "place"])
+    return met.selectExpr("least(earlier, item_id) AS item_a", "greatest(earlier, item_id) AS item_b")
+
 
+def rank_by_popularity(lines: DataFrame) -> DataFrame:
+    """Every item with its number of ``carts`` and its ``place`` by that number."""
+    counts = materialize(lines.groupBy("item_id").agg(F.count("*").alias("carts"), (-F.count("*")).alias("rarity")))
+    one_ranking = counts.withColumn("ranking", F.lit("all"))
+    return OrderedRows.of(one_ranking, ["ranking"], ["rarity", "item_id"]).scan(place=position()).rows
 
-def suggest(lines: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best-scoring items that each cart does not have.
 
-    A cart's own items can knock out at most as many rules as it has items. So an item's rules beyond
-    that many plus ``count`` places cannot reach the cart's top, and reading only these gives the exact result.
-    Nearly all carts need only the head of the popularity ranking, which would be one hot key in the join.
+def learn_rules(lines: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each item's strongest rules, among those that at least two carts support."""
+    pairs = neighbours(lines).groupBy("item_a", "item_b").agg(F.count("*").alias("together")).where("together >= 2")
+    both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item_id, suggestion)", "together")
+    strongest = top_per_group(both_ways, ["item_id"], [F.desc("together"), F.asc("suggestion")], RULES_PER_ITEM)
+    return strongest.join(popularity, "item_id").withColumn("millionths", F.expr("together * 1000000 div carts"))
+
+
+def popular_offers(carts: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """For each cart, enough of the most popular items that ``count`` remain once its own are taken out.
+
+    Nearly all carts need only the head of the ranking, whose places would be hot keys in a join.
     """
-    carts = lines.select("cart_id", "visible_items").distinct()
-    head = rules.where(f"item_id IS NULL AND place <= {_BEST_SELLERS}").select("place", "suggestion", "score").collect()
-    ranking = json.dumps([{"item_id": item, "score": score} for _, item, score in sorted(head)])
-    best_sellers = F.from_json(F.lit(ranking), "array<struct<item_id: bigint, score: double>>")
-    popular = carts.select("cart_id", F.inline(F.slice(best_sellers, 1, F.col("visible_items").cast("int") + count)))
-
-    giants = carts.where(F.col("visible_items") + count > _BEST_SELLERS)
-    triggers = union_all([lines.select(*LINE, "visible_items"), giants])
-    lengths = rules.groupBy("item_id").agg(F.max("place").alias("places"))
-    pages = (
-        join_by_key(triggers, lengths, ["item_id"], "inner")
-        .selectExpr("cart_id", "item_id AS trigger", f"least(visible_items + {count}, places) AS last_place")
-        .withColumn("page", F.expr(f"explode(sequence(0, last_place div {_PLACES_PER_PAGE}))"))
-    )
-    on_page = f"trigger <=> item_id AND page = place div {_PLACES_PER_PAGE} AND place <= last_place"
-    reached = pages.join(rules, F.expr(on_page)).selectExpr("cart_id", "suggestion AS item_id", "score")
-    offers = reached.unionByName(popular).withColumn("owned", F.lit(False))
-    candidates = (
-        offers.unionByName(lines.selectExpr(*LINE, "true AS owned"), allowMissingColumns=True)
-        .groupBy(*LINE)
-        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
-        .where("NOT owned")
-    )
-    return top_per_group(candidates, ["cart_id"], [F.desc("score"), F.asc("item_id")], count)
+    head = sorted(popularity.where(F.col("place") <= _BEST_SELLERS).select(*POPULARITY.columns).collect())
+    ranking = json.dumps([{"item_id": row.item_id, "carts": row.carts} for row in head])
+    best_sellers = F.from_json(F.lit(ranking), "array<struct<item_id: bigint, carts: bigint>>")
+    needed = F.col("visible_items") + count
+    giants = carts.where(needed > _BEST_SELLERS)
+    further = giants.withColumn("place", F.explode(F.sequence(F.lit(_BEST_SELLERS + 1), needed)))
+    from_head = carts.select("cart_id", F.inline(F.slice(best_sellers, 1, needed.cast("int"))))
+    return from_head.unionByName(further.join(popularity, "place").select(*LINE, "carts"))
+
+
+def suggest(lines: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best-scoring items that each cart does not have."""
+    offers = [
+        lookup_join(lines, rules, ["item_id"]).selectExpr("cart_id", "suggestion AS item_id", "millionths"),
+        popular_offers(lines.where("place = 1").select("cart_id", "visible_items"), popularity, count),
+        lines.selectExpr(*LINE, "true AS owned"),
+    ]
+    score = F.coalesce(F.sum("millionths") / 1e6, -1 / F.max("carts"))
+    scored = union_all(offers).groupBy(*LINE).agg(score.alias("score"), F.count("owned").alias("owned"))
+    return top_per_group(scored.where("owned = 0"), ["cart_id"], [F.desc("score"), F.asc("item_id")], count)
 
 
 def hit_rate(hidden: DataFrame, suggestions: DataFrame) -> DataFrame:
@@ -104,12 +110,14 @@ def hit_rate(hidden: DataFrame, suggestions: DataFrame) -> DataFrame:
 
 
 def train_recommender(job: Job, count: int = 5) -> DataFrame:
-    """Store the rules, every cart's suggestions and the hit rate on the hidden items; return the suggestions."""
+    """Store the model, every cart's suggestions and the hit rate on the hidden items; return the suggestions."""
     lines = materialize(hide_last_items(job.source.read(shop.ITEM_ADDED)))
     visible = lines.where("NOT hidden")
     with job.store.transaction() as tables:
-        tables.replace(RULES, learn_rules(visible))
-        tables.replace(SUGGESTIONS, suggest(visible, tables.read(RULES), count))
+        tables.replace(POPULARITY, rank_by_popularity(visible))
+        popularity = tables.read(POPULARITY)
+        tables.replace(RULES, learn_rules(visible, popularity))
+        tables.replace(SUGGESTIONS, suggest(visible, tables.read(RULES), popularity, count))
         tables.replace(HIT_RATE, hit_rate(lines.where("hidden"), tables.read(SUGGESTIONS)))
     logger.info("recommendation quality: %s", job.store.read(HIT_RATE).first())
     return job.store.read(SUGGESTIONS)

@@ -151,9 +151,15 @@ def cart_recommendations(rows: list[tuple], tables: Tables) -> None:
         carts[cart].setdefault(item, time)
     hidden = {cart: items.popitem()[0] for cart, items in carts.items() if len(items) >= 3}
     popularity, together = Counter(item for items in carts.values() for item in items), defaultdict(Counter)
+    near = defaultdict(Counter)
     for items in carts.values():
-        for item, other in permutations(items, 2):
+        for (place, item), (other_place, other) in permutations(enumerate(items), 2):
             together[item][other] += 1
+            near[item][other] += abs(place - other_place) <= 8
+    rules = {}
+    for item, total in popularity.items():
+        strongest = sorted(near[item].items(), key=lambda rule: (-rule[1], rule[0]))[:16]
+        rules[item] = Counter({other: count * 10**6 // total for other, count in strongest if count >= 2})
 
     def best_five(scores: dict, owned: dict) -> list:
         return sorted(scores.keys() - owned.keys(), key=lambda item: (-scores[item], item))[:5]
@@ -161,9 +167,7 @@ def cart_recommendations(rows: list[tuple], tables: Tables) -> None:
     expected, plain_hits = [], 0
     for cart, items in carts.items():
         scores = {item: -1 / count for item, count in popularity.items()}
-        for item in items:
-            for other, count in together[item].items():
-                scores[other] = max(scores[other], count / popularity[item]) if count >= 2 else scores[other]
+        scores |= {item: millionths / 1e6 for item, millionths in sum(map(rules.get, items), Counter()).items()}
         expected += [(cart, rank_no, item, scores[item]) for rank_no, item in enumerate(best_five(scores, items), 1)]
         plain_hits += hidden.get(cart) in best_five(sum((together[item] for item in items), Counter()), items)
     assert_same_rows(rows, expected)
