@@ -20,6 +20,19 @@ from millrace.llm.arrays import map_portions, offsets_of, ranges, to_lists
 
 # The split pattern that the public 50k vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode added after version 16.0. To tiktoken they are symbols, and so they are here,
+# whether or not the installed ``regex`` knows them.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
 
 # The rank of a pair that makes no token, and the id that pads a row.
 _NONE = np.iinfo(np.int32).max
@@ -58,7 +71,8 @@ class Tokenizer:
         return map_portions(ids, self.decode_batch, "binary")
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
+        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS)
+        split = list(map(self._split, texts.to_pylist(), has_newer.to_pylist()))
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of(np.array([len(found) for found in split], np.int64))
@@ -70,6 +84,12 @@ class Tokenizer:
         joined = pc.binary_join(to_lists(tokens, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _split(self, text: str, has_newer_characters: bool) -> list[str]:
+        if not has_newer_characters:
+            return self._pattern.findall(text)
+        with_symbols = regex.sub(_NEWER_CHARACTERS, "\ufffd", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(with_symbols)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Every piece starts as the ids of its bytes, and its tokens overwrite the first of these."""
         lengths = pc.binary_length(pieces).to_numpy()

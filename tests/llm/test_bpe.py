@@ -2,6 +2,7 @@ import base64
 import os
 import random
 import unicodedata
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +42,13 @@ def test_a_public_vocabulary_gives_the_ids_of_tiktoken():
     assert_encodes_like_tiktoken(load_tokenizer(VOCABULARY), ranks, texts)
 
 
+def test_every_character_of_the_first_four_planes_is_split_like_tiktoken_does():
+    ranks = BYTES | {b"'s": 256, b"  ": 257}
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{character}'s  " for character in some) for some in batched(characters, 64)]
+    assert_encodes_like_tiktoken(Tokenizer(ranks), ranks, texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_arbitrary_ranks_give_the_ids_of_tiktoken(seed):
     draw = random.Random(seed)
