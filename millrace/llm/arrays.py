@@ -47,18 +47,20 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
-def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Batches of texts or lists, cut between rows into portions of about two million bytes or elements."""
+def portions(batches: Iterator[pa.Array], size: int = _PORTION_ELEMENTS) -> Iterator[pa.Array]:
+    """Batches of texts or lists, cut between rows into portions of about ``size`` bytes or elements."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
-        for run in bounded_runs(length(batch).fill_null(0).to_numpy(), _PORTION_ELEMENTS):
+        for run in bounded_runs(length(batch).fill_null(0).to_numpy(), size):
             yield batch[run]
 
 
-def map_portions(column: Column, function: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
+def map_portions(
+    column: Column, function: Callable[[pa.Array], pa.Array], result_type: DataType | str, size: int = _PORTION_ELEMENTS
+) -> Column:
     """Apply ``function``, which returns one value per row, to the :func:`portions` of a column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, portions(batches))
+        return map(function, portions(batches, size))
 
     return F.arrow_udf(apply, result_type)(column)

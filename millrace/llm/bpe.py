@@ -37,6 +37,8 @@ _NEWER_CHARACTERS = (
 # The rank of a pair that makes no token, and the id that pads a row.
 _NONE = np.iinfo(np.int32).max
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+# Every piece of a portion is a Python string for a moment, which takes many times its bytes.
+_PORTION_SIZE = 1 << 19
 
 
 def load_tokenizer(name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -64,11 +66,12 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text. Null counts as empty and has none; bytes that are no UTF-8 count as U+FFFD."""
-        return map_portions(F.make_valid_utf8(F.coalesce(text, F.lit(""))), self.encode_batch, "array<int>")
+        readable = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+        return map_portions(readable, self.encode_batch, "array<int>", _PORTION_SIZE)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. It is null if the array is, or if it holds a null or unknown id."""
-        return map_portions(ids, self.decode_batch, "binary")
+        return map_portions(ids, self.decode_batch, "binary", _PORTION_SIZE)
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS)
