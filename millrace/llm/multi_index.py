@@ -65,12 +65,21 @@ class MultiIndex:
     def search(
         self, queries: DataFrame, k: int = 10, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding"
     ) -> DataFrame:
-        """Tune a :meth:`searcher` and use it for one set of queries."""
-        return self.searcher(k, recall).search(queries, key, vector)
-
-    def searcher(self, k: int = 10, recall: float = 0.97) -> Searcher:
+        """Tune a :meth:`searcher` on one set of queries, and answer them."""
+        return self.searcher(k, recall, queries, key, vector).search(queries, key, vector)
+
+    def searcher(
+        self,
+        k: int = 10,
+        recall: float = 0.97,
+        queries: DataFrame | None = None,
+        key: str = "vec_id",
+        vector: str = "embedding",
+    ) -> Searcher:
         """Measure how deep a search must go to find the share ``recall`` of the ``k`` nearest. With 1, it is exact.
 
+        The depth is measured on a draw from ``queries`` or, without them, from all entries.
+
         Ties go to the smaller id and a query rules out one id, so of equal vectors only those with the ``k + 1``
         smallest ids can ever be returned. Tasks set the others aside before the shuffle, and a vector with any
         number of copies then costs a query no more than ``k + 1`` do.
@@ -82,13 +91,25 @@ class MultiIndex:
         cells, sizes = contenders.groupBy("cell").count().toArrow().columns
         cell_sizes = np.zeros(self.codebooks.cells, np.int64)
         cell_sizes[cells.to_numpy()] = sizes.to_numpy()
-        needs = self._depths_of_true_neighbours(contenders, cell_sizes, k) if recall < 1 else []
+        asked = self.entries if queries is None else _asked(queries, key, vector, self.codebooks.dimension)
+        needs = self._depths_of_true_neighbours(self._trials(asked), contenders, cell_sizes, k) if recall < 1 else []
         depth = np.quantile(needs, recall, method="higher") if needs else cell_sizes.sum()
         return Searcher(contenders, self.codebooks, cell_sizes, k, max(int(depth), _LEAST_CANDIDATES_PER_NEIGHBOUR * k))
 
-    def _depths_of_true_neighbours(self, entries: DataFrame, cell_sizes: np.ndarray, k: int) -> list[int]:
-        """Search 200 sampled vectors among all entries by brute force, and tell how deep each neighbour lies."""
-        trials, cells, depths = self.sample[:_TRIAL_QUERIES], np.flatnonzero(cell_sizes), []
+    def _trials(self, asked: DataFrame) -> np.ndarray:
+        """At most 200 different vectors, drawn by other lots than the codebooks' sample.
+
+        The same lots would pick the rows that seeded the centroids, which meet their neighbours unusually soon.
+        """
+        vectors = asked.select(F.lit("trial").alias("draw"), "vector").distinct()
+        drawn = bounded_sample(vectors, ["draw", "vector"], vectors.count(), _TRIAL_QUERIES)
+        return to_matrix(drawn.toArrow()["vector"], self.codebooks.dimension)
+
+    def _depths_of_true_neighbours(
+        self, trials: np.ndarray, entries: DataFrame, cell_sizes: np.ndarray, k: int
+    ) -> list[int]:
+        """Search the ``trials`` among all entries by brute force, and tell how deep each neighbour lies."""
+        cells, depths = np.flatnonzero(cell_sizes), []
         found = entries.mapInArrow(partial(_brute_force, trials, k + 1), "trial bigint, cell int, score double")
         # A trial and its copies are met at once, and would flatter the estimate.
         true = top_per_group(found, ["trial"], [F.col("score"), F.col("cell")], k + 1).where("score > 0")
@@ -123,7 +144,7 @@ class Searcher:
         codebooks, k, cores = self.codebooks, self.k, queries.sparkSession.sparkContext.defaultParallelism
         layout = _Layout(offsets_of(self.cell_sizes), min(_BLOCK_ROWS, int(self.cell_sizes.sum()) // (2 * cores) + 1))
 
-        asked = _usable(queries, key, vector).where(F.size("vector") == codebooks.dimension).distinct()
+        asked = _asked(queries, key, vector, codebooks.dimension)
         tile = F.pmod(F.xxhash64("query_id"), F.lit(asked.count() // _TILE_QUERIES + 1))
         visit = partial(_visits, codebooks, layout, self.depth)
         visits = materialize(asked.repartition(cores).mapInArrow(visit, _VISITS).withColumn("tile", tile))
@@ -168,6 +189,10 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & sound & F.exists("vector", lambda value: value != 0))
 
 
+def _asked(queries: DataFrame, key: str, vector: str, dimension: int) -> DataFrame:
+    return _usable(queries, key, vector).where(F.size("vector") == dimension).distinct()
+
+
 def _visits(
     codebooks: Codebooks, layout: _Layout, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,18 @@ def test_recall_is_reached_without_visiting_everything(spark, spread, most_visit
     assert measure_recall(searcher.search(vectors.where("vec_id % 100 = 0")), exact) >= 0.9
 
 
+@pytest.mark.parametrize("tuned_on_queries", [True, False])
+def test_recall_is_reached_with_many_centroids_on_a_small_sample(spark, monkeypatch, tuned_on_queries):
+    monkeypatch.setattr(multi_index, "_CELL_ROWS", 1)
+    points = np.random.default_rng(4).normal(size=(12_000, 48))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype("f4")
+    vectors = table(spark, enumerate(points.tolist()))
+    index, queries = MultiIndex.build(vectors, sample_rows=200), vectors.where("vec_id % 30 = 0")
+    found = index.search(queries) if tuned_on_queries else index.searcher().search(queries)
+    exact = spark.createDataFrame(brute_force(points, 30), "query_id bigint, rank int, vec_id bigint, score double")
+    assert measure_recall(found, exact) >= 0.96
+
+
 def test_a_query_is_answered_from_the_cells_of_its_traversal_alone(spark):
     points = np.random.default_rng(2).normal(size=(2000, 16)).astype("f4").astype("f8")
     vectors = table(spark, enumerate(points.tolist()))
