@@ -1,17 +1,20 @@
 """Extracting the main text of web pages with a wrapper that is induced for each host.
 
-1. The trees of a host's commonest page shapes are aligned into one tree of *slots*.
-2. Every page is aligned with that tree, and Spark counts how much each slot's text varies over all pages.
-3. Slots that stay constant are the host's template. Of the others, those in the main region are content.
+1. The trees of a host's commonest page shapes are aligned into one tree of *slots*, the *seed*.
+2. Every page is aligned with the seed. A node that matches nothing extends it by a slot below its parent's, so all
+   nodes of all pages have one. Spark counts how much each slot's text varies over the host.
+3. The same is counted within each *layout*: the pages that have the same boxes, whatever the prose in them.
+4. Slots that stay constant are template. Of the others, those in the main region are content.
    Slots that repeat as short records behind the article, as comments do, cannot outweigh it by their number.
 
-Where a host has too few pages to tell, or a page has parts that no slot matches, the markup decides alone.
-Pages are never grouped: a host of any size contributes only counts, and its wrapper has a bounded size.
+Where too few pages have a slot to tell, the markup decides alone. Pages are never grouped: a host of any size
+contributes only counts, and a page is handed only its host's commonest slots and those of its own layout.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from typing import Any, NamedTuple
@@ -29,8 +32,9 @@ from millrace.llm.frames import readable_text_of
 from millrace.operators.keyed import top_per_group
 from millrace.storage.scratch import materialize
 
-_SHAPES_PER_HOST = 16
-_MAX_SLOTS = 1024
+_SEED_SHAPES, _SEED_SLOTS = 16, 1024
+# This many of a host's slots go to all its pages. Each further one goes to the layouts in which it occurs.
+_SHARED_SLOTS = 1000
 _LEAST_PAGES = 3
 # A slot that rotates through a few texts, as adverts do, is constant too: one text for this many pages or more.
 _PAGES_PER_CONSTANT = 10
@@ -42,8 +46,16 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\
 _COUNTS = pa.list_(pa.int32())
 _OUTLINE = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.int64()), "weights": _COUNTS, "records": _COUNTS})
 _FILLED_SLOT = pa.struct(
-    {"host": pa.string(), "slot": pa.int32(), "text": pa.int64(), "weight": pa.int32(), "records": pa.int32()}
+    {
+        "slot": pa.int64(),
+        "parent": pa.int64(),
+        "host_wide": pa.bool_(),
+        "text": pa.int64(),
+        "weight": pa.int32(),
+        "records": pa.int32(),
+    }
 )
+_FILLED_PAGE = pa.struct({"host": pa.string(), "layout": pa.int64(), "slots": pa.list_(_FILLED_SLOT)})
 
 
 class SlotUse(NamedTuple):
@@ -53,10 +65,13 @@ class SlotUse(NamedTuple):
     texts: int = 0
     weight: float = 0.0
     records: float = 1.0
+    constant: bool = False
 
 
 def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host``: its tree of slots as ``layout`` and what was counted for them as ``uses``, both as JSON.
+    """A row per ``host`` with its ``seed`` and what was counted for its slots as ``uses``, both as JSON.
+
+    A host with very many slots has further rows, each with the remaining ``uses`` of one ``layout``.
 
     Pages with the same text count once, so copies of an article do not make it a template. Pages whose url is
     null or names no host belong to no wrapper.
@@ -65,20 +80,46 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     outline = map_portions(F.col("html"), partial(_each, _outline, _OUTLINE), from_arrow_type(_OUTLINE))
     outlines = materialize(hosted.select("host", outline.alias("outline")).select("host", "outline.*").distinct())
     shapes = outlines.groupBy("host", "shape").count()
-    common = top_per_group(shapes, ["host"], [F.desc("count"), F.col("shape")], _SHAPES_PER_HOST)
+    common = top_per_group(shapes, ["host"], [F.desc("count"), F.col("shape")], _SEED_SHAPES)
     commonest_first = F.array_sort(F.collect_list(F.struct("rank_no", "shape")))["shape"]
     listed = common.groupBy("host").agg(commonest_first.alias("shapes"))
-    layout = map_portions(F.col("shapes"), partial(_each, _align_all, pa.string()), "string")
-    layouts = materialize(listed.select("host", layout.alias("layout")))
+    seed = map_portions(F.col("shapes"), partial(_each, _align_all, pa.string()), "string")
+    seeds = materialize(listed.select("host", seed.alias("seed")))
+
+    filled = materialize(outlines.join(seeds, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_PAGE)))
+    uses = materialize(_count_uses(filled))
+    shared = materialize(top_per_group(uses, ["host"], [F.desc("pages"), F.col("slot")], _SHARED_SLOTS))
+    further = materialize(uses.join(shared, ["host", "slot"], "left_anti"))
+    needed = filled.select("host", "layout", F.explode("slots.slot").alias("slot")).join(further, ["host", "slot"])
+    by_slot = F.to_json(F.map_from_entries(F.array_sort(F.collect_set(F.struct("slot", "use"))))).alias("uses")
+    of_hosts = seeds.join(shared.groupBy("host").agg(by_slot), "host", "left")
+    return materialize(of_hosts.unionByName(needed.groupBy("host", "layout").agg(by_slot), allowMissingColumns=True))
+
 
-    filled = outlines.join(layouts, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_SLOT))
-    texts = filled.groupBy("host", "slot", "text").agg(
+def _count_uses(filled: DataFrame) -> DataFrame:
+    """The ``use``, with the fields of a :class:`SlotUse`, of every slot that recurs and has text.
+
+    A template is on most pages that have its parent; what a few articles have in common is still theirs.
+    """
+    slot = ["host", "slot", "parent", "host_wide"]
+    nodes = filled.select("host", F.inline("slots"))
+    texts = nodes.groupBy(*slot, "text").agg(
         F.count("*").alias("pages"), F.sum("weight").alias("weight"), F.sum("records").alias("records")
     )
-    means = (F.sum(figure) / F.sum("pages") for figure in ("weight", "records"))
-    uses = texts.groupBy("host", "slot").agg(F.array("slot", F.sum("pages"), F.count("*"), *means).alias("use"))
-    counted = uses.groupBy("host").agg(F.to_json(F.array_sort(F.collect_list("use"))).alias("uses"))
-    return materialize(layouts.join(counted, "host"))
+    counts = texts.groupBy(*slot).agg(
+        F.sum("pages").alias("pages"),
+        F.count("*").alias("texts"),
+        (F.count("text") > 0).alias("has_text"),
+        *((F.sum(figure) / F.sum("pages")).alias(figure) for figure in ("weight", "records")),
+    )
+    recurring = materialize(counts.where(F.col("pages") >= _LEAST_PAGES))
+    parents = recurring.selectExpr("host", "slot AS parent", "pages AS parent_pages")
+    usual = 2 * F.col("pages") >= F.col("parent_pages")
+    rotates = F.col("texts") * _PAGES_PER_CONSTANT <= F.col("pages")
+    constant = F.coalesce(usual & ((F.col("texts") == 1) | rotates), F.lit(False))
+    use = F.array("pages", "texts", "weight", "records", constant.cast("double"))
+    judged = recurring.where("has_text").join(parents, ["host", "parent"], "left")
+    return judged.where(F.col("host_wide") | constant).select("host", "slot", "pages", use.alias("use"))
 
 
 def extract_main_text(
@@ -100,33 +141,42 @@ def extract_main_text(
         _host_of(url).alias("host"),
         readable_text_of(html).alias("html"),
     )
-    text = F.arrow_udf(_extract_texts, "string")("html", "layout", "uses")
-    return hosted.join(wrappers, "host", "left").select("page_id", "url", text.alias("text"))
+    wrapped = hosted.join(wrappers.where("layout IS NULL").drop("layout"), "host", "left")
+    wrapped = _with_further_uses(wrapped, wrappers.where("layout IS NOT NULL"))
+    text = F.arrow_udf(_extract_texts, "string")("html", "seed", "uses", "further_uses")
+    return wrapped.select("page_id", "url", text.alias("text"))
+
+
+def _with_further_uses(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Finding a page's layout takes a parse of its own, which is spared if no host has rows for its layouts."""
+    if layouts.isEmpty():
+        return pages.withColumn("further_uses", F.lit(None).cast("string"))
+    layout = map_portions(F.col("html"), partial(_each, _read_layout, pa.int64()), "bigint")
+    further = layouts.selectExpr("host", "layout", "uses AS further_uses")
+    return pages.withColumn("layout", layout).join(further, ["host", "layout"], "left")
 
 
 class Wrapper:
     """A host's tree of slots, and which of them are template."""
 
-    def __init__(self, layout: str | None, uses: str | None = None) -> None:
-        self._root = _tree_of(json.loads(layout)) if layout else Node("", "")
+    def __init__(self, seed: str | None, *uses: str | None) -> None:
+        self._root = _tree_of(json.loads(seed)) if seed else Node("body", "body")
         self._numbers = {slot: number for number, slot in enumerate(self._root.walk())}
-        counted = {int(number): SlotUse(*use) for number, *use in json.loads(uses or "[]")}
-        self._uses = {slot: counted.get(number, SlotUse()) for slot, number in self._numbers.items()}
-        self._template = {slot for parent in self._uses for slot in parent.children if self._is_constant(slot, parent)}
+        self._uses = {int(slot): SlotUse(*use) for part in uses if part for slot, use in json.loads(part).items()}
 
-    def align(self, shape: str) -> list[tuple[int, int]]:
-        """The numbers of the nodes of a page ``shape`` that match a slot, each with the slot's number."""
-        page = _tree_of(json.loads(shape))
-        slots = dict(match(page, self._root))
-        return [(number, self._numbers[slots[node]]) for number, node in enumerate(page.walk()) if node in slots]
+    def align(self, page: Node) -> dict[Node, int]:
+        """The host-wide slot of every node of a page."""
+        return _extend(page, {node: self._numbers[slot] for node, slot in match(page, self._root)})
 
     def extract(self, page: Node) -> str:
-        slots = dict(match(page, self._root))
-        _prune_furniture(page, _total(page, _length))
-        varying = {node for node in page.walk() if node.blocks and slots.get(node) not in self._template}
+        uses = {node: self._uses.get(slot) for node, slot in self.align(_without_furniture(page)).items()}
+        # Where too few pages have a node's slot, its own figures stand in.
+        uses = {node: use or SlotUse(1, 1, _weight(node), node.records) for node, use in uses.items()}
+        template = {node for node, use in uses.items() if use.constant} | self._layout_template(page, uses)
+        varying = {node for node in page.walk() if node.blocks and node not in template}
         # If only furniture varies, all pages carry the same article.
         content = varying or set(page.walk())
-        weights = _region_weights({node: self._use(node, slots.get(node)) for node in page.walk() if node in content})
+        weights = _region_weights({node: uses[node] for node in page.walk() if node in content})
         kept = [node for region in _main_regions(page, lambda node: weights.get(node, 0)) for node in region.walk()]
         blocks = sorted(block for node in kept if node in content or node.tag == "h1" for block in node.blocks)
         if blocks and not any(node.tag == "h1" for node in kept):
@@ -134,16 +184,55 @@ class Wrapper:
             blocks[:0] = sorted(headlines)[-1:]
         return "\n".join(block.text for block in blocks)
 
-    def _use(self, node: Node, slot: Node | None) -> SlotUse:
-        """The figures of a node's slot or, where too few pages have that, its own."""
-        use = self._uses.get(slot)
-        return use if use and use.pages >= _LEAST_PAGES else SlotUse(1, 1, _weight(node), node.records)
-
-    def _is_constant(self, slot: Node, parent: Node) -> bool:
-        """A template is on most pages that have its parent; what a few articles have in common is still theirs."""
-        use = self._uses[slot]
-        usual = use.pages >= max(_LEAST_PAGES, self._uses[parent].pages / 2)
-        return usual and use.texts <= max(1, use.pages / _PAGES_PER_CONSTANT)
+    def _layout_template(self, page: Node, uses: Mapping[Node, SlotUse]) -> set[Node]:
+        """What is constant within the page's layout.
+
+        Beside varying text, it must hardly vary over the host either: versions of one article can have a layout to
+        themselves.
+        """
+        slots, template = _extend(page, {page: _layout_of(page)}), set()
+        for box in _boxes(page):
+            constant = [node for node in box if slots[node] in self._uses]
+            if any(node.blocks and slots[node] not in self._uses for node in box):
+                constant = [node for node in constant if uses[node].texts * _PAGES_PER_CONSTANT <= uses[node].pages]
+            template.update(constant)
+        return template
+
+
+def _extend(page: Node, slots: dict[Node, int]) -> dict[Node, int]:
+    """Add to ``slots`` one for each other node, named by its parent's slot, its label and its turn among its like."""
+    turns = Counter()
+    for parent in page.walk():
+        for child in parent.children:
+            if child not in slots:
+                turns[parent, child.label] += 1
+                slots[child] = _hash(f"{slots[parent]} {turns[parent, child.label]} {child.label}")
+    return slots
+
+
+def _inner_boxes(node: Node) -> list[Node]:
+    """The children that are containers or have a name. What an article holds is no part of the layout."""
+    if node.tag == "article":
+        return []
+    return [child for child in node.children if child.tag in CONTAINERS or child.label != child.tag]
+
+
+def _boxes(box: Node) -> Iterator[list[Node]]:
+    """Each box, followed by those of its nodes that are in no inner box."""
+    inner = dict.fromkeys(_inner_boxes(box))
+    yield [box, *(node for child in box.children if child not in inner for node in child.walk())]
+    for child in inner:
+        yield from _boxes(child)
+
+
+def _layout_of(box: Node) -> int:
+    """A hash of the tree of boxes. As in a folded page, a run of like boxes counts as one unless they are unnamed."""
+    inner = []
+    for child in _inner_boxes(box):
+        layout = _layout_of(child)
+        if inner[-1:] != [layout] or child.label in ("div", "td"):
+            inner.append(layout)
+    return _hash(f"{box.label}{inner}")
 
 
 def _region_weights(uses: Mapping[Node, SlotUse]) -> dict[Node, float]:
@@ -183,6 +272,11 @@ def _main_regions(page: Node, weight: Callable[[Node], float]) -> list[Node]:
     return [region]
 
 
+def _without_furniture(page: Node) -> Node:
+    _prune_furniture(page, _total(page, _length))
+    return page
+
+
 def _prune_furniture(node: Node, page_length: int) -> None:
     """Take out what the markup calls furniture, unless it is a frame around the whole page, as some forms are."""
 
@@ -194,6 +288,7 @@ def _prune_furniture(node: Node, page_length: int) -> None:
     node.children = [child for child in node.children if not child.furniture or is_frame(child)]
     for child in node.children:
         _prune_furniture(child, page_length)
+    node.shape = (node.label, tuple(child.shape for child in node.children))
 
 
 def _is_link_list(node: Node) -> bool:
@@ -225,28 +320,36 @@ def _each(function: Callable[[Any], Any], result_type: pa.DataType, values: pa.A
     return pa.array(map(function, values.to_pylist()), result_type)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) >> 1
+
+
 def _tree_of(shape: Shape) -> Node:
     label, children = shape[0], [_tree_of(child) for child in shape[1]]
-    return Node("", label, children=children, shape=(label, tuple(child.shape for child in children)))
+    tag = label.partition(".")[0].rstrip("!")
+    return Node(tag, label, children=children, shape=(label, tuple(child.shape for child in children)))
 
 
 def _upper_nodes(root: Node) -> set[Node]:
-    """All nodes of a tree or, of a huge one, as many as a wrapper has slots, nearest the root first."""
+    """All nodes of a tree or, of a huge one, as many as a seed has slots, nearest the root first."""
     kept = [root]
     for node in kept:
-        kept += node.children[: _MAX_SLOTS - len(kept)]
+        kept += node.children[: _SEED_SLOTS - len(kept)]
     return set(kept)
 
 
-def _outline(html: str) -> tuple[str, list[int], list[int], list[int]]:
-    page = parse(html)
-    nodes = list(filter(_upper_nodes(page).__contains__, page.walk()))
-    texts = ("\n".join(block.text for block in node.blocks).encode() for node in nodes)
-    hashes = [xxhash.xxh64_intdigest(text) >> 1 for text in texts]
-    return _layout_of(page), hashes, list(map(_weight, nodes)), [node.records for node in nodes]
+def _outline(html: str) -> tuple[str, list[int | None], list[int], list[int]]:
+    page = _without_furniture(parse(html))
+    nodes, shape = list(page.walk()), json.dumps(page.shape, separators=(",", ":"))
+    hashes = [_hash("\n".join(block.text for block in node.blocks)) if node.blocks else None for node in nodes]
+    return shape, hashes, list(map(_weight, nodes)), [node.records for node in nodes]
+
+
+def _read_layout(html: str) -> int:
+    return _layout_of(_without_furniture(parse(html)))
 
 
-def _layout_of(root: Node) -> str:
+def _seed_of(root: Node) -> str:
     """The labels of a tree's :func:`_upper_nodes` as JSON."""
     slots = _upper_nodes(root)
 
@@ -256,11 +359,11 @@ def _layout_of(root: Node) -> str:
     return json.dumps(shape(root), separators=(",", ":"))
 
 
-def _align_all(layouts: Sequence[str]) -> str:
+def _align_all(shapes: Sequence[str]) -> str:
     """Grow the first tree by the nodes of the others that do not match, each after its matched left sibling."""
-    layout, *others = layouts
+    grown, *others = (_seed_of(_tree_of(json.loads(shape))) for shape in shapes)
     for other in others:
-        seed = _tree_of(json.loads(layout))
+        seed = _tree_of(json.loads(grown))
         slots = dict(match(_tree_of(json.loads(other)), seed))
         for node, slot in slots.items():
             place = 0
@@ -268,26 +371,39 @@ def _align_all(layouts: Sequence[str]) -> str:
                 if child not in slots:
                     slot.children.insert(place, child)
                 place = slot.children.index(slots.get(child, child)) + 1
-        layout = _layout_of(seed)
-    return layout
+        grown = _seed_of(seed)
+    return grown
+
+
+def _place(seed: str, shape: str) -> tuple[int, list[tuple[int, int, int | None, bool]]]:
+    """A shape's layout and, once for the host and once for that layout, each node's number, slot and parent's slot."""
+    page = _tree_of(json.loads(shape))
+    layout, parents = _layout_of(page), {child: node for node in page.walk() for child in node.children}
+    return layout, [
+        (number, slots[node], slots.get(parents.get(node)), host_wide)
+        for host_wide, slots in ((True, Wrapper(seed).align(page)), (False, _extend(page, {page: layout})))
+        for number, node in enumerate(page.walk())
+    ]
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each outline and slot of its host's layout that it fills."""
-    align = lru_cache(maxsize=1024)(lambda layout, shape: Wrapper(layout).align(shape))
+    """For each outline, its layout and the slots that it fills."""
+    place = lru_cache(maxsize=256)(_place)
+
+    def fill(page: dict[str, Any]) -> tuple:
+        layout, places = place(page["seed"], page["shape"])
+        figures = list(zip(page["texts"], page["weights"], page["records"]))
+        return page["host"], layout, [(*slot, *figures[node]) for node, *slot in places]
+
     for batch in batches:
-        for run in bounded_runs(pc.binary_length(batch["layout"]).to_numpy(), _PORTION_BYTES):
-            rows = [
-                (page["host"], slot, page["texts"][node], page["weights"][node], page["records"][node])
-                for page in batch[run].to_pylist()
-                for node, slot in align(page["layout"], page["shape"])
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILLED_SLOT))
+        sizes = pc.add(pc.binary_length(batch["seed"]), pc.binary_length(batch["shape"]))
+        for run in bounded_runs(sizes.to_numpy(), _PORTION_BYTES):
+            yield pa.RecordBatch.from_struct_array(pa.array(map(fill, batch[run].to_pylist()), _FILLED_PAGE))
 
 
-def _extract_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _extract_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     wrapper_of = lru_cache(maxsize=256)(Wrapper)
     for columns in batches:
         for run in bounded_runs(pc.binary_length(columns[0]).to_numpy(), _PORTION_BYTES):
             rows = zip(*(column[run].to_pylist() for column in columns))
-            yield pa.array((wrapper_of(layout, uses).extract(parse(html)) for html, layout, uses in rows), pa.string())
+            yield pa.array((wrapper_of(*wrapper).extract(parse(html)) for html, *wrapper in rows), pa.string())

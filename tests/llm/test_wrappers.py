@@ -31,6 +31,13 @@ def unmarked_site(count: int) -> list[tuple[str, str]]:
     return site
 
 
+def assert_articles_are_found(spark, site: list[tuple[str, str]]) -> None:
+    rows = [(number, f"https://example.org/{number}", html) for number, (html, _) in enumerate(site)]
+    found = dict(rows_of(extract_main_text(pages(spark, rows)).drop("url")))
+    wrong = [number for number, (_, text) in enumerate(site) if found[number] != text]
+    assert len(wrong) == 0
+
+
 def test_tree_matching_keeps_order_and_parents():
     left = parse("<div class=a><p>1</div><ul><li>2</ul><div class=b><h2>3</h2><p>4</div>")
     right = parse("<div class=b><h2>5</h2><p>6</div><div class=a><p>7</div>")
@@ -73,6 +80,28 @@ def test_constant_and_rotating_slots_are_learnt_and_apply_to_new_pages(spark):
     assert_same_rows(found, [(number, text) for number, (_, text) in enumerate(site)])
 
 
+def test_every_recurring_layout_is_learnt_although_one_has_all_the_commonest_shapes(spark):
+    draw, site = random.Random(2), []
+    for sections in [*range(1, 21)] * 5:
+        parts = [(prose(draw, 1), prose(draw, 3)) for _ in range(sections)]
+        body = "".join(f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in parts)
+        site.append((f"<div>{body}</div>", "\n".join(block for part in parts for block in part)))
+    for name in "abcdefghijklmnopqrst":
+        about = prose(draw, 40)
+        for headline, paragraph in ((prose(draw, 1), prose(draw, 3)) for _ in range(4)):
+            article = f"<div class={name}><h1>{headline}</h1><p>{paragraph}</p><div>Tell your friends</div></div>"
+            site.append((f"<div><p>{about}</p></div>{article}", f"{headline}\n{paragraph}"))
+    assert_articles_are_found(spark, site)
+
+
+def test_the_template_is_learnt_in_all_of_a_huge_page(spark):
+    site = []
+    for number in range(4):
+        blocks = [f"Line {line} of article {number}" for line in range(700)]
+        site.append(("".join(f"<p>{block}</p><div>Tell your friends</div>" for block in blocks), "\n".join(blocks)))
+    assert_articles_are_found(spark, site)
+
+
 def test_unmarked_comments_go_although_they_outweigh_the_article(spark):
     draw, rows, expected = random.Random(1), [], []
     for number in range(24):
