@@ -4,7 +4,7 @@
 2. Every page is aligned with the seed. A node that matches nothing extends it by a slot below its parent's, so all
    nodes of all pages have one. Spark counts how much each slot's text varies over the host.
 3. The same is counted within each *layout*: the pages that have the same boxes, whatever the prose in them.
-4. Slots that stay constant are template. Of the others, those in the main region are content.
+4. Slots that stay constant from article to article are template. Of the others, those in the main region are content.
    Slots that repeat as short records behind the article, as comments do, cannot outweigh it by their number.
 
 Where too few pages have a slot to tell, the markup decides alone. Pages are never grouped: a host of any size
@@ -40,6 +40,9 @@ _LEAST_PAGES = 3
 _PAGES_PER_CONSTANT = 10
 # A slot is a list if it has this many records on average. Its records are short if the article is that many times one.
 _LIST_RECORDS, _SHORT_RECORD_RATIO = 1.5, 3
+# A text does not tell articles apart if another on its page carries this many times its information.
+_INCIDENTAL_RATIO = 3
+_LINE_LENGTH = 80
 _PORTION_BYTES = 1 << 21
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # A page without its text: its shape and, parents first, each node's hash of text, weight and number of records.
@@ -55,16 +58,22 @@ _FILLED_SLOT = pa.struct(
         "records": pa.int32(),
     }
 )
-_FILLED_PAGE = pa.struct({"host": pa.string(), "layout": pa.int64(), "slots": pa.list_(_FILLED_SLOT)})
+_FILLED_PAGE = pa.struct(
+    {"host": pa.string(), "page": pa.int64(), "layout": pa.int64(), "slots": pa.list_(_FILLED_SLOT)}
+)
 
 
 class SlotUse(NamedTuple):
-    """On how many different pages a slot occurs, how many different texts it has there, and its means per page."""
+    """On how many different pages a slot occurs, how many different texts it has there, and its means per page.
+
+    Pages with the same article count as one. ``one_offs`` are the texts that only one page has.
+    """
 
     pages: int = 0
     texts: int = 0
     weight: float = 0.0
     records: float = 1.0
+    one_offs: int = 0
     constant: bool = False
 
 
@@ -73,8 +82,8 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
 
     A host with very many slots has further rows, each with the remaining ``uses`` of one ``layout``.
 
-    Pages with the same text count once, so copies of an article do not make it a template. Pages whose url is
-    null or names no host belong to no wrapper.
+    Pages with the same article count once, whatever their menus, adverts and date lines, so copies do not make it
+    a template. Pages whose url is null or names no host belong to no wrapper.
     """
     hosted = pages.select(_host_of(url).alias("host"), readable_text_of(html).alias("html")).where("host IS NOT NULL")
     outline = map_portions(F.col("html"), partial(_each, _outline, _OUTLINE), from_arrow_type(_OUTLINE))
@@ -86,7 +95,8 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     seed = map_portions(F.col("shapes"), partial(_each, _align_all, pa.string()), "string")
     seeds = materialize(listed.select("host", seed.alias("seed")))
 
-    filled = materialize(outlines.join(seeds, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_PAGE)))
+    named = outlines.withColumn("page", F.xxhash64("host", "shape", "texts", "weights"))
+    filled = materialize(named.join(seeds, "host").mapInArrow(_fill_slots, from_arrow_type(_FILLED_PAGE)))
     uses = materialize(_count_uses(filled))
     shared = materialize(top_per_group(uses, ["host"], [F.desc("pages"), F.col("slot")], _SHARED_SLOTS))
     further = materialize(uses.join(shared, ["host", "slot"], "left_anti"))
@@ -96,19 +106,42 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     return materialize(of_hosts.unionByName(needed.groupBy("host", "layout").agg(by_slot), allowMissingColumns=True))
 
 
+def _articles(filled: DataFrame) -> DataFrame:
+    """For each ``page``, the hash of the text that tells which ``article`` it carries.
+
+    That is its most varied text among those with much information, taken as length times the logarithm of the slot's
+    number of texts. A date line is too short for that, and an advert or an about box varies too little. Long texts
+    that vary within the page's layout go first, since one layout's about box can share a slot with another's articles.
+    """
+    nodes = filled.select("host", "page", F.inline("slots")).where("text IS NOT NULL")
+    nodes = nodes.where(F.col("host_wide") | (F.col("weight") > _LINE_LENGTH))
+    variety = materialize(nodes.groupBy("host", "slot").agg(F.count_distinct("text").alias("texts")))
+    varied = nodes.join(variety, ["host", "slot"]).where(F.col("host_wide") | (F.col("texts") >= _LEAST_PAGES))
+    candidate = F.struct("texts", (F.col("weight") * F.log("texts")).alias("information"), "text")
+    listed = varied.groupBy("page", "host_wide").agg(
+        F.collect_list(candidate).alias("candidates"), F.max(candidate["information"]).alias("most")
+    )
+    telling = F.filter("candidates", lambda text: _INCIDENTAL_RATIO * text["information"] >= F.col("most"))
+    return materialize(listed.groupBy("page").agg(F.min_by(F.array_max(telling)["text"], "host_wide").alias("article")))
+
+
 def _count_uses(filled: DataFrame) -> DataFrame:
     """The ``use``, with the fields of a :class:`SlotUse`, of every slot that recurs and has text.
 
     A template is on most pages that have its parent; what a few articles have in common is still theirs.
     """
     slot = ["host", "slot", "parent", "host_wide"]
-    nodes = filled.select("host", F.inline("slots"))
-    texts = nodes.groupBy(*slot, "text").agg(
+    nodes = filled.join(_articles(filled), "page").select("host", "article", F.inline("slots"))
+    once = nodes.groupBy(*slot, "article").agg(
+        F.min("text").alias("text"), F.max("weight").alias("weight"), F.max("records").alias("records")
+    )
+    texts = once.groupBy(*slot, "text").agg(
         F.count("*").alias("pages"), F.sum("weight").alias("weight"), F.sum("records").alias("records")
     )
     counts = texts.groupBy(*slot).agg(
         F.sum("pages").alias("pages"),
         F.count("*").alias("texts"),
+        F.count_if(F.col("pages") == 1).alias("one_offs"),
         (F.count("text") > 0).alias("has_text"),
         *((F.sum(figure) / F.sum("pages")).alias(figure) for figure in ("weight", "records")),
     )
@@ -117,7 +150,7 @@ def _count_uses(filled: DataFrame) -> DataFrame:
     usual = 2 * F.col("pages") >= F.col("parent_pages")
     rotates = F.col("texts") * _PAGES_PER_CONSTANT <= F.col("pages")
     constant = F.coalesce(usual & ((F.col("texts") == 1) | rotates), F.lit(False))
-    use = F.array("pages", "texts", "weight", "records", constant.cast("double"))
+    use = F.array("pages", "texts", "weight", "records", "one_offs", constant.cast("double"))
     judged = recurring.where("has_text").join(parents, ["host", "parent"], "left")
     return judged.where(F.col("host_wide") | constant).select("host", "slot", "pages", use.alias("use"))
 
@@ -174,6 +207,8 @@ class Wrapper:
         uses = {node: use or SlotUse(1, 1, _weight(node), node.records) for node, use in uses.items()}
         template = {node for node, use in uses.items() if use.constant} | self._layout_template(page, uses)
         varying = {node for node in page.walk() if node.blocks and node not in template}
+        if varying:
+            varying |= _copied_text(page, uses, varying)
         # If only furniture varies, all pages carry the same article.
         content = varying or set(page.walk())
         weights = _region_weights({node: uses[node] for node in page.walk() if node in content})
@@ -199,6 +234,22 @@ class Wrapper:
         return template
 
 
+def _copied_text(page: Node, uses: Mapping[Node, SlotUse], varying: set[Node]) -> set[Node]:
+    """What seems template only because most or all pages are versions of one article."""
+    copied, only_a_line_varies = set(), sum(map(_weight, varying)) <= _LINE_LENGTH
+    for box in _boxes(page):
+        fixed = [node for node in box if node.blocks and node not in varying]
+        # A template's texts recur. Where most do not, other articles have their own text in this place.
+        own = [node for node in fixed if 2 * uses[node].one_offs > uses[node].texts]
+        headline = next((node for node in fixed if node.tag == "h1"), None)
+        has_fixed_body = len(fixed) > 1 and 2 * sum(map(_weight, fixed)) > sum(map(_weight, box))
+        if headline and has_fixed_body and (box[0].tag == "article" or headline in own or only_a_line_varies):
+            copied.update(fixed)
+        elif not varying.isdisjoint(box):
+            copied.update(own)
+    return copied
+
+
 def _extend(page: Node, slots: dict[Node, int]) -> dict[Node, int]:
     """Add to ``slots`` one for each other node, named by its parent's slot, its label and its turn among its like."""
     turns = Counter()
@@ -393,7 +444,7 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def fill(page: dict[str, Any]) -> tuple:
         layout, places = place(page["seed"], page["shape"])
         figures = list(zip(page["texts"], page["weights"], page["records"]))
-        return page["host"], layout, [(*slot, *figures[node]) for node, *slot in places]
+        return page["host"], page["page"], layout, [(*slot, *figures[node]) for node, *slot in places]
 
     for batch in batches:
         sizes = pc.add(pc.binary_length(batch["seed"]), pc.binary_length(batch["shape"]))

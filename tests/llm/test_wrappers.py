@@ -102,6 +102,26 @@ def test_the_template_is_learnt_in_all_of_a_huge_page(spark):
     assert_articles_are_found(spark, site)
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("copies", "edited"),
+    [([950] + [1] * 50, False), ([950] + [1] * 50, True), ([30] * 12, False), ([40], False)],
+    ids=["one hot article", "near copies", "all copied", "only one article"],
+)
+def test_copies_that_differ_in_menu_and_date_do_not_make_articles_template(spark, copies, edited, box):
+    draw, site = random.Random(3), []
+    for count in copies:
+        headline, first, subheading, second, point = (prose(draw, sentences) for sentences in (1, 8, 1, 5, 1))
+        for number in range(len(site), len(site) + count):
+            blocks = [headline, f"Fetched at second {number}", first + f" Edit {number}." * edited, subheading, second]
+            article = "<h1>{}</h1><address>{}</address><p>{}</p><h2>{}</h2><p>{}</p>".format(*blocks)
+            if count > 1 and not edited:
+                article, blocks = f"{article}<ul><li>{point}</ul>", [*blocks, point]
+            html = f"<nav>{prose(draw, 3)}</nav><{box}>{article}</{box}><footer>{prose(draw, 3)}</footer>"
+            site.append((html, "\n".join(blocks)))
+    assert_articles_are_found(spark, site)
+
+
 def test_unmarked_comments_go_although_they_outweigh_the_article(spark):
     draw, rows, expected = random.Random(1), [], []
     for number in range(24):
