@@ -4,8 +4,8 @@ A rule ``item -> suggestion`` has as its confidence the share of the item's cart
 added shortly before or after it. A candidate scores the summed confidence of the rules that lead to it from
 the cart. Candidates that no rule reaches come after those, by popularity, with scores from -1 to 0.
 
-A line meets a fixed number of neighbours and reads a fixed number of rules, so learning and suggesting
-are both linear in the lines, however large a cart is.
+A line meets a fixed number of neighbours, so learning is linear in the lines, however large a cart is.
+All rules count, but a cart reads its items' weaker rules only as far as they can change its suggestions.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ HIT_RATE = Table("hit_rate", "hidden_items bigint, hits bigint, hit_rate double"
 MIN_ITEMS_TO_HIDE_ONE = 3
 # Two items of a cart are neighbours if their first adds are at most this many places apart.
 REACH = 8
-RULES_PER_ITEM = 16
+# Carts first read this many rules per item, and those that this does not settle go so many times deeper.
+_FIRST_DEPTH, _DEEPENING = 16, 8
 # This many of the most popular items are handed to every cart without a join.
 _BEST_SELLERS = 256
 
@@ -67,11 +68,43 @@ def rank_by_popularity(lines: DataFrame) -> DataFrame:
 
 
 def learn_rules(lines: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each item's strongest rules, among those that at least two carts support."""
+    """All rules that at least two carts support."""
     pairs = neighbours(lines).groupBy("item_a", "item_b").agg(F.count("*").alias("together")).where("together >= 2")
     both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item_id, suggestion)", "together")
-    strongest = top_per_group(both_ways, ["item_id"], [F.desc("together"), F.asc("suggestion")], RULES_PER_ITEM)
-    return strongest.join(popularity, "item_id").withColumn("millionths", F.expr("together * 1000000 div carts"))
+    return both_ways.join(popularity, "item_id").withColumn("millionths", F.expr("together * 1000000 div carts"))
+
+
+def rule_offers(lines: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Rows whose ``millionths`` add up to the full score of every candidate that can be among a cart's best ``count``.
+
+    A cart's ``slack`` is the most that its unread rules can add to a score. Once ``count`` candidates score above
+    that, no unseen one can overtake them, and unread rules are only looked up for those still in the running.
+    """
+    by_strength = OrderedRows.of(rules.selectExpr("*", "-millionths AS doubt"), ["item_id"], ["doubt", "suggestion"])
+    ranked = materialize(by_strength.scan(rule_no=position()).rows.select(*RULES.columns, "rule_no"))
+    lines, depth, offers, rule_no = lines.select(*LINE), _FIRST_DEPTH, [], F.col("rule_no")
+    while True:
+        read = lookup_join(lines, ranked.where(rule_no <= depth), ["item_id"])
+        owned = lines.selectExpr("cart_id", "item_id AS suggestion", "true AS owned")
+        summed = union_all([read, owned]).groupBy("cart_id", "suggestion")
+        scores = summed.agg(F.sum("millionths").alias("millionths"), F.count("owned").alias("owned"))
+        scores = materialize(scores.where("owned = 0").drop("owned"))
+        best = top_per_group(scores, ["cart_id"], [F.desc("millionths")], count)
+        unread = lookup_join(lines, ranked.where(rule_no == depth + 1), ["item_id"])
+        bars = best.where(F.col("rank_no") == count).selectExpr("cart_id", "millionths AS bar")
+        figures = union_all([bars, unread.selectExpr("cart_id", "millionths AS slack")]).groupBy("cart_id")
+        bar, slack = (F.coalesce(F.sum(figure), F.lit(0)) for figure in ("bar", "slack"))
+        # With many unfinished items, reading on is cheaper than a lookup for each of them and each candidate.
+        settled = (F.count("slack") == 0) | (bar > slack) & (F.count("slack") <= depth)
+        carts = materialize(figures.agg((bar - slack).alias("needed"), settled.alias("settled")))
+
+        running = scores.join(carts, "cart_id", "left").where("coalesce(settled AND millionths >= needed, true)")
+        running = materialize(running.select("cart_id", "suggestion", "millionths"))
+        wanted = running.drop("millionths").join(unread.select(*LINE), "cart_id")
+        offers += [running, lookup_join(wanted, ranked.where(rule_no > depth), ["item_id", "suggestion"])]
+        if (unsettled := carts.where("NOT settled")).isEmpty():
+            return union_all(offers).selectExpr("cart_id", "suggestion AS item_id", "millionths")
+        lines, depth = materialize(lines.join(unsettled, "cart_id", "left_semi")), depth * _DEEPENING
 
 
 def popular_offers(carts: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
@@ -92,7 +125,7 @@ def popular_offers(carts: DataFrame, popularity: DataFrame, count: int) -> DataF
 def suggest(lines: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """The ``count`` best-scoring items that each cart does not have."""
     offers = [
-        lookup_join(lines, rules, ["item_id"]).selectExpr("cart_id", "suggestion AS item_id", "millionths"),
+        rule_offers(lines, rules, count),
         popular_offers(lines.where("place = 1").select("cart_id", "visible_items"), popularity, count),
         lines.selectExpr(*LINE, "true AS owned"),
     ]

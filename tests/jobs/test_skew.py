@@ -24,6 +24,15 @@ def test_giant_carts_with_the_same_items_give_a_linear_model_and_still_get_sugge
     assert items == 1999 and rules <= 2 * REACH * items
 
 
+def test_a_cart_that_owns_the_strongest_partners_of_a_best_seller_is_offered_the_weaker_ones(feed):
+    # Each cart's last item, 999, is the hidden one.
+    carts = [[0, partner, 999] for partner in range(1, 31) for _ in range(2)] + [[500]] * 9 + [[*range(21), 999]]
+    adds = [(cart, item, at(place)) for cart, items in enumerate(carts, 1) for place, item in enumerate(items)]
+    feed.add(shop.ITEM_ADDED, *adds)
+    suggested = train_recommender(feed.job()).where(F.col("cart_id") == len(carts)).select("item_id", "score")
+    assert_same_rows(suggested, [(item, 2 * 10**6 // 61 / 1e6) for item in range(21, 26)])
+
+
 def test_a_burst_of_one_user_within_seconds_is_rated_in_many_slices(spark, monkeypatch):
     scanned, scan = [], OrderedRows.scan
 

@@ -158,8 +158,7 @@ def cart_recommendations(rows: list[tuple], tables: Tables) -> None:
             near[item][other] += abs(place - other_place) <= 8
     rules = {}
     for item, total in popularity.items():
-        strongest = sorted(near[item].items(), key=lambda rule: (-rule[1], rule[0]))[:16]
-        rules[item] = Counter({other: count * 10**6 // total for other, count in strongest if count >= 2})
+        rules[item] = Counter({other: count * 10**6 // total for other, count in near[item].items() if count >= 2})
 
     def best_five(scores: dict, owned: dict) -> list:
         return sorted(scores.keys() - owned.keys(), key=lambda item: (-scores[item], item))[:5]
