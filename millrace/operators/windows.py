@@ -26,6 +26,9 @@ from millrace.functions.times import (
 
 WINDOW_COLUMNS = "window_start timestamp_ntz, window_end timestamp_ntz, window_time timestamp_ntz"
 _WINDOW_KEY = ("_period", "_steps_early")
+# How many sets share a window's distinct values. A stream's stored state is valid only for the numbers it began with.
+_MIN_SETS = 64
+_LENGTH_PER_SET = 250 * MILLISECOND
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,23 @@ class Windows:
     def count_distinct(self, rows: DataFrame, time: str, column: str, by: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`aggregate`, with the exact numbers of ``rows`` and of ``distinct`` non-null values of ``column``.
 
-        Streams have no distinct aggregates, so two are chained, and the first keeps a row of state per value.
+        Streams have no distinct aggregates, so two are chained. A row of state costs far more than a value in it, so
+        the first keeps sets of values, more of them for longer windows. A value's hash picks its set: the sets are
+        disjoint, many tasks share a busy window, and the second aggregate only adds up their sizes.
         """
-        per_value = self._assign(rows, time).groupBy(*by, *_WINDOW_KEY, column).count()
-        figures = F.sum("count").alias("rows"), F.count(column).alias("distinct")
-        return self._with_bounds(per_value.groupBy(*by, *_WINDOW_KEY).agg(*figures), rows, time)
+        set_no = F.pmod(F.xxhash64(column), F.lit(max(_MIN_SETS, self.size // _LENGTH_PER_SET)))
+        # Many sets are collected by sorting, which is fastest if the first key alone tells them apart.
+        set_id = F.xxhash64(set_no, *_WINDOW_KEY, *by)
+        # A collected set takes every NaN for a new value.
+        values = F.array_distinct(F.collect_set(column))
+        per_set = (
+            self._assign(rows, time)
+            .withColumn("_set_id", set_id)
+            .groupBy("_set_id", *_WINDOW_KEY, *by)
+            .agg(F.count("*").alias("_rows"), F.size(values).alias("_distinct"))
+        )
+        figures = F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct")
+        return self._with_bounds(per_set.groupBy(*by, *_WINDOW_KEY).agg(*figures), rows, time)
 
     def _assign(self, rows: DataFrame, time: str) -> DataFrame:
         size, slide, step = micros(self.size), micros(self.slide), micros(self.step)

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from millrace import Job
+from millrace import Job, Mode, shop
 from millrace.catalog import CATALOG
 from millrace.plans.carts.state import start_cart_state
 from millrace.plans.enrichment.live import start_brand_join
+from millrace.plans.pageviews.audience import start_active_users
 from millrace.plans.pageviews.counts import start_hopping_counts
 from tests.support.session import last_batch_plan, plan_of
+from tests.support.tables import assert_same_rows, at
 
 
 @pytest.fixture
@@ -38,6 +40,20 @@ def test_window_counts_read_two_columns_and_shuffle_once(plan_of_stream):
     assert "partial_count" in plan.partition("Exchange")[2]
 
 
+def test_active_users_share_rows_of_state_and_count_once_across_a_restart(feed):
+    def add_views(users: range) -> None:
+        feed.add(shop.PAGEVIEWS, *(("/", f"user {number}", "X", at(1), at(2)) for number in users))
+
+    add_views(range(3000))
+    running = start_active_users(feed.job())
+    running.wait()
+    assert 0 < sum(operator.numRowsTotal for operator in running.query.lastProgress.stateOperators) < 300
+    add_views(range(2000, 4000))
+    feed.add(shop.PAGEVIEWS, ("/", None, None, at(1), at(2)))
+    expected = [(at(start), *figures) for start in (-5, 0) for figures in [("X", 5000, 4000), (None, 1, 0)]]
+    assert_same_rows(start_active_users(feed.job(Mode.FINAL)).finish(), expected)
+
+
 def test_a_stream_join_keeps_no_unused_text_in_its_state(plan_of_stream):
     plan = plan_of_stream(start_brand_join)
     assert "StreamingSymmetricHashJoin" in plan

@@ -30,6 +30,12 @@ def test_windows_can_be_chained_on_window_time(spark):
     assert_same_rows(counts.select("window_start", "rows"), [(at(0), 3), (at(10), 1)])
 
 
+def test_distinct_values_compare_as_in_a_grouping(spark):
+    values = [float("nan"), float("nan"), 0.0, -0.0, 1.5, None]
+    rows = frame(spark, "ts timestamp_ntz, value double", [(at(0), value) for value in values])
+    assert_same_rows(tumble(SECOND).count_distinct(rows, "ts", "value").select("rows", "distinct"), [(6, 3)])
+
+
 @pytest.mark.parametrize(("part", "size"), [(0, 10), (4, 10), (10, 5)])
 @pytest.mark.parametrize("kind", [hop, cumulate])
 def test_lengths_that_do_not_fit_together_are_refused(kind, part, size):
