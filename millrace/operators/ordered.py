@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import join_by_key
-from millrace.operators.slicing import SLICE, find_cuts
+from millrace.operators.slicing import SLICE, find_cuts, sort_tasks
 from millrace.storage.scratch import materialize
 
 
@@ -106,6 +106,25 @@ def following(*columns: str) -> Scan:
     )
 
 
+def _neighbouring_time(shift: Callable, nearest: Callable, time: str) -> Scan:
+    return Scan(
+        within=lambda rows: shift(time).over(rows),
+        summary=lambda _: nearest(time),
+        carry=lambda summary, slices: shift(summary).over(slices),
+        merge=F.coalesce,
+    )
+
+
+def previous_time(time: str) -> Scan:
+    """The ``time`` of the row before, which must lead the order and never be null. Its summaries need no sort."""
+    return _neighbouring_time(F.lag, F.max, time)
+
+
+def following_time(time: str) -> Scan:
+    """Like :func:`previous_time`, for the row after."""
+    return _neighbouring_time(F.lead, F.min, time)
+
+
 def last_seen(value: Column) -> Scan:
     """The most recent non-null ``value`` up to and including the row."""
     return Scan(
@@ -126,6 +145,11 @@ def last_in_group(value: Column) -> Scan:
     )
 
 
+def _spread(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    # Spark drops constants from a window's key, and would shuffle again if the rows were spread by the key itself.
+    return rows.repartition(tasks, F.xxhash64(*key)) if tasks else rows
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows grouped ``by`` some columns (null is a value) and sorted by ``order`` (ascending, nulls first).
@@ -134,6 +158,7 @@ class OrderedRows:
 
     ``is_cut`` selects the rows of the groups that are cut into slices. If there are none, successive
     scans share one shuffle. Otherwise a scan reads its input twice, so a ``costly`` one is stored first.
+    A large input is sorted by a given number of ``tasks``, which grows with it.
     """
 
     frame: DataFrame
@@ -141,6 +166,7 @@ class OrderedRows:
     order: Sequence[str]
     is_cut: Column | None = None
     costly: bool = False
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -150,10 +176,12 @@ class OrderedRows:
 
         If ``rows`` are costly to compute, pass as ``sized_by`` cheaper rows that are distributed alike.
         """
-        cuts = find_cuts(rows if sized_by is None else sized_by, by, order)
+        measured = rows if sized_by is None else sized_by
+        total = measured.count()
+        cuts, tasks = find_cuts(measured, by, order, total), sort_tasks(rows.sparkSession, total)
         if cuts is None:
-            return cls(rows, by, order)
-        return cls(cuts.apply(rows), by, order, cuts.applies, costly=sized_by is not None)
+            return cls(_spread(rows, by, tasks), by, order, tasks=tasks)
+        return cls(cuts.apply(rows), by, order, cuts.applies, costly=sized_by is not None, tasks=tasks)
 
     @classmethod
     def time_series(cls, rows: DataFrame, time: str, by: Sequence[str] = ()) -> OrderedRows:
@@ -175,19 +203,24 @@ class OrderedRows:
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan."""
         if self.is_cut is None:
-            group = Window.partitionBy(*self.by).orderBy(*self.order)
+            group = self._window(self.by)
             values = {name: scan.within(group) for name, scan in scans.items()}
             return replace(self, frame=self.frame.withColumns(values))
 
         frame = materialize(self.frame) if self.costly else self.frame
         slice_key = [*self.by, SLICE]
-        one_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
-        within = frame.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+        one_slice = self._window(slice_key)
+        values = {name: scan.within(one_slice) for name, scan in scans.items()}
+        within = _spread(frame, slice_key, self.tasks).withColumns(values)
         # Stored carries have a measured size, so Spark broadcasts them if and only if they are small.
         joined = join_by_key(within, materialize(self._carries(frame, scans)), slice_key, "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         return replace(self, frame=joined.withColumns(merged).select(*within.columns), costly=True)
 
+    def _window(self, key: Sequence[str]) -> WindowSpec:
+        spread_by = [F.xxhash64(*key)] if self.tasks else []
+        return Window.partitionBy(*spread_by, *key).orderBy(*self.order)
+
     def _carries(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a cut group takes over from the group's other slices."""
         sort_key = F.struct(*self.order)

@@ -6,6 +6,7 @@ balance: any cut points give consecutive slices and therefore the same results.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -21,8 +22,10 @@ from millrace.session import shuffle_tasks
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
+TASK_ROWS_SETTING = "spark.millrace.sortRowsPerTask"
 
 _DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_TASK_ROWS = 1_000_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
@@ -95,19 +98,26 @@ class Cuts:
         )
 
 
+def sort_tasks(spark: SparkSession, total_rows: int) -> int | None:
+    """How many tasks must share ``total_rows`` for each to sort a bounded number; None if one per core will do."""
+    needed = math.ceil(total_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    return max(needed, shuffle_tasks(spark)) if needed > spark.sparkContext.defaultParallelism else None
+
+
 def largest_uncut_group(spark: SparkSession, total_rows: int) -> float:
     """How many of ``total_rows`` a group may hold and stay whole: one task's fair share, or a small number."""
-    return max(2 * _min_slice_rows(spark), total_rows / min(shuffle_tasks(spark), _MAX_SLICES // _SLICES_PER_TASK))
+    tasks = sort_tasks(spark, total_rows) or shuffle_tasks(spark)
+    return max(2 * _min_slice_rows(spark), total_rows / min(tasks, _MAX_SLICES // _SLICES_PER_TASK))
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], total: int) -> Cuts | None:
     """Choose cuts for the groups that are larger than :func:`largest_uncut_group`, if there are any.
 
-    This runs a count and, unless the input is small, a sampling pass over the ``by`` and ``order``
+    Unless the ``total`` number of rows is small, this runs a sampling pass over the ``by`` and ``order``
     columns. Whatever the input's size, the sample has about half a million rows at most, and no
     more than ``_MAX_SLICES`` of them are collected.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
     limit = largest_uncut_group(spark, total)
     if total <= limit:
         return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import shop
@@ -15,14 +15,13 @@ from millrace.functions.times import (
     MICROSECOND,
     MINUTE,
     SECOND,
-    floor_div,
     from_micros,
     interval,
     last_moment,
     micros,
     to_micros,
 )
-from millrace.operators.ordered import OrderedRows, running_sum
+from millrace.operators.ordered import OrderedRows, following_time, previous_time, running_sum
 from millrace.operators.windows import cumulate, hop, in_coarser_windows, tumble
 from millrace.plans.pageviews import WATERMARK_DELAY
 from millrace.schemas import Table
@@ -121,29 +120,28 @@ def rolling_rates(views: DataFrame, reach: timedelta) -> DataFrame:
     A sliding frame would be added up anew for each row. Both figures are instead running sums of what enters and
     leaves the range, which a busy user's tasks can share however dense the views are. A browser enters with a
     view that follows a pause in it, and leaves with one that precedes a pause.
+
+    Few views share a moment, so grouping by it would fill each task's memory with a group per row. All changes
+    are scanned instead, and only the last one of a moment is kept.
     """
     stay = micros(reach) + 1
     moments = views.where(present("user_id", "ts")).select("user_id", "browser", to_micros("ts").alias("at"))
-    # No pause fits inside a period as long as a view's stay, so only each period's first and last view matter.
-    spells = (
-        moments.where(present("browser"))
-        .groupBy("user_id", "browser", floor_div(F.col("at"), stay))
-        .agg(F.min("at").alias("enters"), (F.max("at") + stay).alias("leaves"))
+    per_browser = OrderedRows.of(moments, ["user_id", "browser"], ["at"])
+    marked = per_browser.scan(before=previous_time("at"), after=following_time("at")).rows.selectExpr(
+        "user_id",
+        "at",
+        f"int(browser IS NOT NULL AND (before IS NULL OR at - before >= {stay})) AS enters",
+        f"int(browser IS NOT NULL AND (after IS NULL OR after - at >= {stay})) AS leaves",
     )
-    next_spell = F.lead("enters").over(Window.partitionBy("user_id", "browser").orderBy("enters"))
-    spells = spells.withColumn("leaves", F.least("leaves", next_spell))
-    changes = union_all(
-        [
-            moments.selectExpr("user_id", f"stack(2, at, 1, at + {stay}, -1) AS (at, views)", "0 AS browsers"),
-            spells.selectExpr("user_id", "stack(2, enters, 1, leaves, -1) AS (at, browsers)", "0 AS views"),
-        ]
+    changes = materialize(marked).selectExpr(
+        "user_id", f"stack(2, at, 1, enters, at + {stay}, -1, -leaves) AS (at, views, browsers)"
     )
-    net = changes.groupBy("user_id", "at").agg(
-        F.sum("views").alias("views"), F.sum("browsers").alias("browsers"), (F.max("views") > 0).alias("has_view")
+    ordered = OrderedRows.of(changes, ["user_id"], ["at", "views", "browsers"])
+    rated = ordered.scan(
+        view_count=running_sum("views"), browser_count=running_sum("browsers"), after=following_time("at")
     )
-    ordered = OrderedRows.of(materialize(net), ["user_id"], ["at"])
-    rated = ordered.scan(view_count=running_sum("views"), browser_count=running_sum("browsers")).rows
-    return ROLLING_RATES.conform(rated.where("has_view").withColumn("ts", from_micros(F.col("at"))))
+    settled = rated.rows.where("views > 0 AND (after IS NULL OR after > at)")
+    return ROLLING_RATES.conform(settled.withColumn("ts", from_micros(F.col("at"))))
 
 
 @backlog_first

@@ -1,15 +1,16 @@
 """Made-up inputs in which one key holds most rows, to show that the work is shared out and stays linear."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.functions.times import SECOND
 from millrace.operators.ordered import OrderedRows, running_sum
-from millrace.operators.slicing import SLICE
+from millrace.operators.slicing import SLICE, TASK_ROWS_SETTING
 from millrace.plans.carts.recommendations import REACH, RULES, train_recommender
 from millrace.plans.pageviews.audience import rolling_rates
 from tests.support.session import plan_of, settings
-from tests.support.tables import assert_same_rows, at
+from tests.support.tables import assert_same_rows, at, frame
 
 _MIDNIGHT = "TIMESTAMP_NTZ '2025-01-01 00:00:00'"
 
@@ -48,6 +49,32 @@ def test_a_burst_of_one_user_within_seconds_is_rated_in_many_slices(spark, monke
     assert largest < total / 8
 
 
+@pytest.mark.parametrize("user", ["id % 500", "IF(id % 3 = 0, 0, id)"], ids=["even", "hot user"])
+def test_more_views_are_rated_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch, user):
+    largest_tasks, scan = [], OrderedRows.scan
+
+    def measuring_scan(ordered: OrderedRows, **scans) -> OrderedRows:
+        scanned = scan(ordered, **scans)
+        tasks = scanned.rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *map(F.max, scans))
+        largest_tasks.append(max(task.rows for task in tasks.collect()))
+        return scanned
+
+    monkeypatch.setattr(OrderedRows, "scan", measuring_scan)
+    times = f"{_MIDNIGHT} + INTERVAL 1 MILLISECOND * id AS ts"
+    views = spark.range(20_000).selectExpr(f"string({user}) AS user_id", "'X' AS browser", times)
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        assert rolling_rates(views, 10 * SECOND).count() == 20_000
+    assert max(largest_tasks) < 4 * 500
+
+
+def test_rolling_rates_count_ties_that_fill_several_slices_and_both_ends_of_the_range(spark):
+    views = [("guest", browser, at(second)) for second in (0, 10, 20.000001) for browser in ("X", "", None)]
+    views += [("guest", "Y", at(10))] * 200 + [("guest", None, at(40))]
+    rates = rolling_rates(frame(spark, "user_id string, browser string, ts timestamp_ntz", views), 10 * SECOND)
+    expected = [(at(0), 3, 2), (at(10), 206, 3), (at(20.000001), 3, 2), (at(40), 1, 0)]
+    assert_same_rows(rates.drop("user_id"), expected)
+
+
 def test_values_carried_between_slices_are_broadcast_only_if_their_size_allows(spark):
     days = spark.range(6).selectExpr(f"{_MIDNIGHT} + INTERVAL 1 DAY * id AS ts", "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):

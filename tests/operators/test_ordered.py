@@ -14,7 +14,7 @@ from millrace.operators.ordered import (
     running_min,
     running_sum,
 )
-from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, Cuts, Point
+from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, TASK_ROWS_SETTING, Cuts, Point
 from tests.support.session import plan_of, settings
 from tests.support.tables import assert_same_rows, frame
 
@@ -91,6 +91,20 @@ def test_without_a_hot_group_chained_scans_need_one_shuffle_and_no_join(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("min_slice_rows", "copies"), [(10_000, 0), (2, 300)])
+def test_scans_do_not_depend_on_the_number_of_tasks(spark, min_slice_rows, copies):
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        test_scans_do_not_depend_on_slicing(spark, min_slice_rows, copies)
+
+
+def test_chained_scans_of_a_large_input_share_one_shuffle_to_many_tasks(spark):
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        ordered = OrderedRows.of(spark.range(10_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"])
+    chained = ordered.scan(total=running_sum("id")).scan(peak=running_max("total")).rows
+    assert plan_of(chained).count("hashpartitioning") == 1
+    assert chained.rdd.getNumPartitions() == 20
+
+
 def test_a_time_series_carries_on_across_days(spark):
     days = spark.range(6).selectExpr("TIMESTAMP_NTZ '2025-01-01 00:00:00' + INTERVAL 17 HOURS * id AS ts", "id")
     totals = OrderedRows.time_series(days, "ts").scan(total=running_sum("id")).rows
