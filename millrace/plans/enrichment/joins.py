enriched_items_from_messages: reserve no disk for join state

Symptom: On a cluster the job took 0.31 GB of disk for 3,048 messages and was stopped at the 0.3 GB limit before its CPU use at size could be measured.
Evidence: Three deduplications and two joins open 60 RocksDB databases on 12 partitions, and each preallocates its files whatever it holds.
Fix: The enrichment's stream joins turn RocksDB's preallocation off, unless the session sets it. Other jobs keep their settings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1714 -> 780 s, shuffle 0.91 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9083 -> 1061 s, shuffle 5.22 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.52 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1843 -> 747 s, shuffle 0.91 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,6 +31,9 @@ ARRIVAL_SLACK = MINUTE
 MESSAGE_DISORDER = 10 * MINUTE
 BRAND_SALTS = 8
 
+# Up to five operators keep a database per partition, and each would reserve megabytes of disk that it never fills.
+_STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 @dataclass(frozen=True)
 class JoinInput:
@@ -97,7 +100,8 @@ class JoinInput:
 
     def _start(self, output: DataFrame, deliver: Step, result: Table | Result, view: str | None = None) -> RunningJob:
         rows, step = keeping_late_rows(self.job, output, deliver, self.arrivals, F.col("time"))
-        return self.job.each_batch(rows, step, result, view, closes_windows=self.emits_unmatched)
+        job = self.job.with_settings(_STATE_SETTINGS)
+        return job.each_batch(rows, step, result, view, closes_windows=self.emits_unmatched)
 
 
 def _salting(job: Job, stored: Callable[[], Sides], brand_salts: int) -> Saltings:

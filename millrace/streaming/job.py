@@ -138,6 +138,7 @@ class Job:
         self.store = Store(self.spark, str(self.target))
         self._checkpoint = self.target / "_checkpoint"
         self._self_updating_views: set[str] = set()
+        self._own_settings: dict[str, str] = {}
 
     @classmethod
     def once(cls, spark: SparkSession, data_dir: str) -> Job:
@@ -156,6 +157,12 @@ class Job:
         job.mode, job.reads_backlog = Mode.CATCH_UP, True
         return job
 
+    def with_settings(self, settings: Mapping[str, str]) -> Job:
+        """The same job with further settings for its query, each used only if the session leaves it open."""
+        job = copy.copy(self)
+        job._own_settings = {**self._own_settings, **settings}
+        return job
+
     def takes_one_batch(self) -> bool:
         """Whether, if started now, the first micro-batch holds all the input there will ever be."""
         return self.mode is Mode.FINAL and not self.source.paced and not self._checkpoint.exists()
@@ -307,7 +314,7 @@ class Job:
         return RunningJob(query, result, query.awaitTermination, in_batch)
 
     def _default_settings(self, closes_windows: bool) -> dict[str, str]:
-        settings = dict(_COMMON_SETTINGS)
+        settings = _COMMON_SETTINGS | self._own_settings
         if self.mode is not Mode.CONTINUOUS and not closes_windows:
             # An extra batch without input would only evict state, which the next run does anyway.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
