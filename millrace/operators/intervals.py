enriched_items_from_messages: salt stored rows only if hot

Symptom: The job used 3,622 CPU s/GB at 10 x sf0.1, about two thirds of it in its two stream joins.
Evidence: Every brand got 8 salts and every tax status one per shuffle partition, even keys just measured to be cold. 25,972 brand and status messages became 384,588 rows of RocksDB state.
Fix: Up to the newest item stored at the first start, a key gets the salts it was measured to need. Later rows keep the full reserve, and so do existing targets. This holds in every mode and for all six enrichment stream joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1714 -> 780 s, shuffle 0.91 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9083 -> 1061 s, shuffle 5.22 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.52 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1843 -> 747 s, shuffle 0.91 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,7 +50,8 @@ def interval_join(
     if salting:
         if not (left.isStreaming and right.isStreaming):
             salting = salting.at_most(_MAX_TABLE_SALTS)
-        probes, offers, key = salting.spread(probes), salting.copy(offers), [*key, SALT]
+        bucket_start = F.col("_bucket") * width
+        probes, offers, key = salting.spread(probes, bucket_start), salting.copy(offers, bucket_start), [*key, SALT]
     renamed = {column: f"_right_{column}" for column in key}
     in_range = F.col(right_time).between(F.col(left_time) - interval(before), F.col(left_time) + interval(after))
     condition = [*(F.col(column) == F.col(other) for column, other in renamed.items()), in_range]

@@ -23,27 +23,41 @@ class Salting:
 
     ``by`` is a column of the large side whose values differ between the rows of one key. The salt
     follows from it and not from chance, so a repeated task sends each row the same way.
+
+    Every salt costs a copy of the other side's rows. So ``reserve``, the least number of salts for a key that could
+    still become hot, holds only after ``measured_until``: the time, in microseconds, of the newest measured row.
     """
 
     key: str
     by: str
     ways: Mapping[int, int]
     default: int = 1
+    reserve: int = 1
+    measured_until: int | None = None
 
     def at_most(self, salts: int) -> Salting:
         ways = {value: min(count, salts) for value, count in self.ways.items()}
-        return replace(self, ways=ways, default=min(self.default, salts))
+        return replace(self, ways=ways, default=min(self.default, salts), reserve=min(self.reserve, salts))
+
+    def spread(self, rows: DataFrame, period_start: Column | None = None) -> DataFrame:
+        """Give each row of the large side one of its key's salts. A null key matches nothing, so any salt will do.
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row of the large side one of its key's salts. A null key matches nothing, so any salt will do."""
-        number = F.hash(self.by)
-        return rows.withColumn(SALT, F.when(present(self.key), F.pmod(number, self._salts())).otherwise(number))
+        ``period_start``, in microseconds, must be equal for rows that are to meet. Without it all rows get the reserve.
+        """
+        number, salts = F.hash(self.by), self._salts(period_start)
+        return rows.withColumn(SALT, F.when(present(self.key), F.pmod(number, salts)).otherwise(number))
 
-    def copy(self, rows: DataFrame) -> DataFrame:
+    def copy(self, rows: DataFrame, period_start: Column | None = None) -> DataFrame:
         """Repeat each row of the other side for all of its key's salts."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(period_start) - 1)))
+
+    def _salts(self, period_start: Column | None) -> Column:
+        least = F.lit(self.reserve)
+        if period_start is not None and self.measured_until is not None:
+            least = F.when(period_start <= self.measured_until, 1).otherwise(least)
+        return F.greatest(self._measured_salts(), least)
 
-    def _salts(self) -> Column:
+    def _measured_salts(self) -> Column:
         if not self.ways:
             return F.lit(self.default)
         ways = F.map_from_arrays(F.lit(list(self.ways)).cast("array<bigint>"), F.lit(list(self.ways.values())))
@@ -66,3 +80,8 @@ def measure_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[tup
         ]
         for key in keys
     }
+
+
+def salts_of_unlisted(hot: Mapping[int, int]) -> int:
+    """The most salts that a value needs which is not among the ``hot`` ones. Null may have had a place in the list."""
+    return min(hot.values()) if len(hot) >= MAX_HOT_KEYS - 1 else 1

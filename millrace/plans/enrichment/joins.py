@@ -1,8 +1,9 @@
 """Running the enrichment as Spark's stream-stream joins, which emit a row as soon as its last partner arrives.
 
 A stored backlog and live rows take the same path at every size. Adaptive execution cannot split a stateful join,
-so all keys are salted: the few tax statuses over the whole cluster, and each brand over ``brand_salts`` tasks, or
-more if it is hot in what is stored when the job first starts. The state is filed under the salts, so they stay.
+so keys are salted. Up to the newest item that is stored when the job first starts, each key gets the salts that it
+is measured to need. Later any key may become hot, so from then on the few tax statuses are spread over the whole
+cluster, and each brand over at least ``brand_salts`` tasks. The state is filed under the salts, so they stay.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace import shop
 from millrace.formats.codec import Codec, topic_rows
 from millrace.functions.columns import union_all
-from millrace.functions.times import MINUTE
+from millrace.functions.times import MINUTE, clock_time, to_micros
 from millrace.plans.enrichment.sides import SIDE_TABLES, Saltings, Sides, salt_items
 from millrace.plans.messages import stream_topics
 from millrace.schemas import Table
@@ -107,6 +108,10 @@ class JoinInput:
 def _salting(job: Job, stored: Callable[[], Sides], brand_salts: int) -> Saltings:
     def choose() -> dict:
         least = {"brand_id": brand_salts, "tax_status_id": shuffle_tasks(job.spark)}
-        return {"hot_keys": stored().hot_keys(), "least": least}
+        sides, measured, time = stored(), Observation(), F.col("item_time")
+        # An item dated in the future must not make the time until then count as measured.
+        newest = to_micros(F.max(F.when(time <= clock_time(), time))).alias("measured_until")
+        hot_keys = sides._replace(items=sides.items.observe(measured, newest)).hot_keys()
+        return {"hot_keys": hot_keys, "least": least, **measured.get}
 
     return salt_items(**job.remember("salts", choose))

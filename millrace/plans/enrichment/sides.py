@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from millrace import shop
 from millrace.functions.times import MINUTE
 from millrace.operators.intervals import interval_join
-from millrace.operators.salting import Salting, measure_hot_keys
+from millrace.operators.salting import Salting, measure_hot_keys, salts_of_unlisted
 from millrace.schemas import Table
 
 # How far before or after an item its brand's and its status's message may be.
@@ -64,12 +64,16 @@ class Sides(NamedTuple):
         return _with_partners(branded, self.statuses, "tax_status_id", "tax_time", bound, salting, how)
 
 
-def salt_items(hot_keys: Mapping[str, Iterable[tuple[int, int]]], least: Mapping[str, int]) -> Saltings:
-    """Spread the items of every value of a join key over the ``least`` tasks, and those of ``hot_keys`` as measured."""
-    return {
-        key: Salting(key, "item_msg_id", {value: max(ways, salts) for value, ways in hot_keys[key]}, salts)
-        for key, salts in least.items()
-    }
+def salt_items(
+    hot_keys: Mapping[str, Iterable[tuple[int, int]]], least: Mapping[str, int], measured_until: int | None = None
+) -> Saltings:
+    """Spread the items of ``hot_keys`` as measured, and after ``measured_until`` every key's over ``least`` tasks."""
+
+    def salting(key: str, reserve: int) -> Salting:
+        hot = dict(hot_keys[key])
+        return Salting(key, "item_msg_id", hot, min(salts_of_unlisted(hot), reserve), reserve, measured_until)
+
+    return {key: salting(key, reserve) for key, reserve in least.items()}
 
 
 def _with_partners(

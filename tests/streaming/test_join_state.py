@@ -1,13 +1,20 @@
 """What the enrichment's stream joins put into their state, and what that costs."""
 
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
-from millrace import shop
-from millrace.plans.enrichment.live import start_brand_join
+import pytest
+from pyspark.sql import functions as F
+
+from millrace import Mode, shop
+from millrace.operators.salting import MAX_HOT_KEYS
+from millrace.plans.enrichment.live import start_brand_join, start_enrichment_from_messages, start_outer_enrichment
+from millrace.plans.enrichment.sides import salt_items
 from millrace.streaming.job import CLUSTER_SETTINGS
 from tests.support.session import settings
-from tests.support.tables import at
+from tests.support.tables import assert_same_rows, at, rows_of
+from tests.support.wire import json_text
 
 PRICE = Decimal("1.00")
 
@@ -24,3 +31,55 @@ def test_small_state_reserves_no_disk_in_advance(spark, feed):
         start_brand_join(feed.job()).wait()
     taken = [512 * path.stat().st_blocks for path in set(work_folder.rglob("MANIFEST-*")) - of_other_jobs]
     assert taken and max(taken) < 2**20
+
+
+def test_stored_brands_and_statuses_are_not_copied_unless_they_are_hot(feed):
+    def message(topic: str, number: int, **fields: int) -> tuple:
+        return topic, 0, number, at(120), json_text({"id": number}).encode(), json_text(fields).encode()
+
+    numbers = range(100)
+    items = (message("unenriched_items", number, brand_id=number, tax_status_id=number) for number in numbers)
+    partners = (message(topic, number) for topic in ("brands", "tax_status") for number in numbers)
+    feed.add(shop.JSON_MESSAGES, *items, *partners)
+    running = start_enrichment_from_messages(feed.job())
+    assert_same_rows(running.finish().select("id"), [(number,) for number in numbers])
+    joins = (state for state in running.query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin")
+    assert [join.numRowsTotal for join in joins] == [200, 200]
+
+
+def test_a_brand_that_becomes_hot_later_is_spread_although_a_stored_item_is_dated_in_the_future(feed):
+    misdated = (*item(99, 0, brand=99)[:-1], datetime(2999, 1, 1))
+    feed.add(shop.UNENRICHED_ITEMS, misdated, *(item(number, 0, brand=100 + number) for number in range(99)))
+    start_brand_join(feed.job()).wait()
+    feed.add(shop.UNENRICHED_ITEMS, *(item(number, 1000) for number in range(100, 500)))
+    feed.add(shop.BRANDS, (1, 1, "Breeze", at(1000)))
+    per_task = rows_of(start_brand_join(feed.job()).finish().groupBy("_metadata.file_path").count().select("count"))
+    assert sum(count for count, in per_task) == 400 and max(per_task) < (200,)
+
+
+def test_stored_and_later_rows_meet_once_with_null_keys_and_repeats_among_them(feed):
+    others = [item(number, 0, brand=number, status=number) for number in range(100, 200)]
+    stored = [item(1, 230), item(1, 230), item(2, 230, brand=None), item(3, 230, status=None)]
+    feed.add(shop.UNENRICHED_ITEMS, *stored, *others)
+    feed.add(shop.BRANDS, (1, 1, None, at(220)), (2, None, "Keyless", at(220)))
+    start_outer_enrichment(feed.job()).wait()
+    later = range(10, 30)
+    feed.add(shop.UNENRICHED_ITEMS, *(item(number, 240) for number in later))
+    feed.add(shop.TAX_STATUS, (1, 1, None, None, at(290)), (2, None, None, None, at(290)))
+
+    enriched = start_outer_enrichment(feed.job(Mode.FINAL)).finish()
+    matched = [(number, 1, 1) for number in (1, 1, *later)]
+    unmatched = [(2, None, 1), (3, 1, None), *((number, None, None) for number, *_ in others)]
+    assert_same_rows(enriched.select("item_msg_id", "brand_msg_id", "tax_msg_id"), matched + unmatched)
+
+
+@pytest.mark.parametrize(
+    ("listed", "measured", "copies"),
+    [(2, {"measured_until": 0}, [20, 3, 1]), (MAX_HOT_KEYS, {"measured_until": 0}, [20, 3, 3]), (2, {}, [20, 8, 8])],
+    ids=["all hot keys listed", "list is full", "target without a measured time"],
+)
+def test_a_key_goes_without_salts_only_if_it_is_known_not_to_be_hot(spark, listed, measured, copies):
+    hot = [(0, 20), *((brand, 3) for brand in range(1, listed))]
+    salting = salt_items({"brand_id": hot}, {"brand_id": 8}, **measured)["brand_id"]
+    copied = salting.copy(spark.sql("VALUES 0L, 1L, 1000L AS brands(brand_id)"), period_start=F.lit(0))
+    assert_same_rows(copied.groupBy("brand_id").count(), zip([0, 1, 1000], copies))
