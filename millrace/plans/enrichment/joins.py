enriched_topic_readback: do not count state in a final run

Symptom: With cold keys no longer copied, the job still used 1,737 CPU s/GB at 10 x sf0.1. Only 89 of them were Python; most went to the joins and deduplications.
Evidence: RocksDB looked every key up before writing it, only to report numRowsTotal. That made 405,009 of its 1,014,509 reads.
Fix: A final run of the enrichment's stream joins turns that count off, unless the session sets it. Catch-up and continuous runs, whose state can go on growing, still report it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1831 -> 446 s, shuffle 0.90 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7332 -> 670 s, shuffle 5.17 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.75 GB, longest task 53 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 969 -> 467 s, shuffle 0.90 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,7 +23,7 @@ from millrace.plans.enrichment.sides import SIDE_TABLES, Saltings, Sides, salt_i
 from millrace.plans.messages import stream_topics
 from millrace.schemas import Table
 from millrace.session import shuffle_tasks
-from millrace.streaming.job import Job, Result, RunningJob, Step, appending
+from millrace.streaming.job import Job, Mode, Result, RunningJob, Step, appending
 from millrace.streaming.watermarks import EventTime, keeping_late_rows
 
 # How far a row's recorded arrival may lie behind the newest one read from the slowest stream.
@@ -34,6 +34,9 @@ BRAND_SALTS = 8
 
 # Up to five operators keep a database per partition, and each would reserve megabytes of disk that it never fills.
 _STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+# Counting the rows in state, only to report them as ``numRowsTotal``, takes a lookup for every write and removal.
+# That is worth it for a job whose state can go on growing, but not for its last run.
+_FINAL_STATE_SETTINGS = _STATE_SETTINGS | {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ class JoinInput:
 
     def _start(self, output: DataFrame, deliver: Step, result: Table | Result, view: str | None = None) -> RunningJob:
         rows, step = keeping_late_rows(self.job, output, deliver, self.arrivals, F.col("time"))
-        job = self.job.with_settings(_STATE_SETTINGS)
+        job = self.job.with_settings(_FINAL_STATE_SETTINGS if self.job.mode is Mode.FINAL else _STATE_SETTINGS)
         return job.each_batch(rows, step, result, view, closes_windows=self.emits_unmatched)
 
 

@@ -7,11 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from millrace import Mode, shop
+from millrace import Job, Mode, ParquetTables, shop
 from millrace.operators.salting import MAX_HOT_KEYS
-from millrace.plans.enrichment.live import start_brand_join, start_enrichment_from_messages, start_outer_enrichment
+from millrace.plans.enrichment.live import (
+    start_brand_join,
+    start_enriched_readback,
+    start_enrichment_from_messages,
+    start_outer_enrichment,
+)
 from millrace.plans.enrichment.sides import salt_items
 from millrace.streaming.job import CLUSTER_SETTINGS
+from tests.support import brute_force
 from tests.support.session import settings
 from tests.support.tables import assert_same_rows, at, rows_of
 from tests.support.wire import json_text
@@ -83,3 +89,18 @@ def test_a_key_goes_without_salts_only_if_it_is_known_not_to_be_hot(spark, liste
     salting = salt_items({"brand_id": hot}, {"brand_id": 8}, **measured)["brand_id"]
     copied = salting.copy(spark.sql("VALUES 0L, 1L, 1000L AS brands(brand_id)"), period_start=F.lit(0))
     assert_same_rows(copied.groupBy("brand_id").count(), zip([0, 1, 1000], copies))
+
+
+def test_only_a_final_run_saves_the_lookups_that_count_its_state(spark, awkward, awkward_dir, tmp_path):
+    def lookups_and_counted_rows(mode: Mode) -> tuple[int, int]:
+        job = Job(ParquetTables(spark, str(awkward_dir)), str(tmp_path / mode.value), mode)
+        with settings(spark, CLUSTER_SETTINGS):
+            reader = start_enriched_readback(job)
+        assert_same_rows(reader.finish(), brute_force.enriched_topic_readback(awkward))
+        states = reader.upstream[0].query.lastProgress.stateOperators
+        lookups = sum(state.customMetrics["rocksdbGetCount"] for state in states)
+        return lookups, sum(state.numRowsTotal for state in states)
+
+    lookups, counted_rows = lookups_and_counted_rows(Mode.CATCH_UP)
+    final_lookups, _ = lookups_and_counted_rows(Mode.FINAL)
+    assert counted_rows > 0 and final_lookups < 0.9 * lookups
