@@ -16,6 +16,8 @@ from millrace.plans.enrichment.live import (
     start_outer_enrichment,
 )
 from millrace.plans.enrichment.sides import salt_items
+from millrace.plans.messages import DECLARED_AVRO
+from millrace.sources.topics import FolderTopics, TopicTables
 from millrace.streaming.job import CLUSTER_SETTINGS
 from tests.support import brute_force
 from tests.support.session import settings
@@ -63,7 +65,11 @@ def test_a_brand_that_becomes_hot_later_is_spread_although_a_stored_item_is_date
     assert sum(count for count, in per_task) == 400 and max(per_task) < (200,)
 
 
-def test_stored_and_later_rows_meet_once_with_null_keys_and_repeats_among_them(feed):
+@pytest.mark.parametrize("older_target", [False, True])
+def test_stored_and_later_rows_meet_once_with_null_keys_and_repeats_among_them(feed, older_target):
+    if older_target:
+        least = {"brand_id": 8, "tax_status_id": 8}
+        feed.job().remember("salts", lambda: {"hot_keys": {key: [] for key in least}, "least": least})
     others = [item(number, 0, brand=number, status=number) for number in range(100, 200)]
     stored = [item(1, 230), item(1, 230), item(2, 230, brand=None), item(3, 230, status=None)]
     feed.add(shop.UNENRICHED_ITEMS, *stored, *others)
@@ -104,3 +110,21 @@ def test_only_a_final_run_saves_the_lookups_that_count_its_state(spark, awkward,
     lookups, counted_rows = lookups_and_counted_rows(Mode.CATCH_UP)
     final_lookups, _ = lookups_and_counted_rows(Mode.FINAL)
     assert counted_rows > 0 and final_lookups < 0.9 * lookups
+
+
+def test_the_end_of_an_outer_enrichment_clears_copies_only_of_the_hot_brand(feed):
+    cold, hot = range(1, 81), range(81, 101)
+    items = [item(number, 120, brand=0 if number in hot else number, status=None) for number in (*cold, *hot)]
+    feed.add(shop.UNENRICHED_ITEMS, *items)
+    feed.add(shop.BRANDS, *((brand, brand, "Breeze", at(120)) for brand in (0, *cold)))
+    running = start_outer_enrichment(feed.job(Mode.FINAL))
+    expected = [(number, 0 if number in hot else number, "no_tax") for number in (*cold, *hot)]
+    assert_same_rows(running.finish().select("id", "brand_msg_id", "outcome"), expected)
+    stored, left = (sum(join.numRowsTotal for join in batch.stateOperators) for batch in running.query.recentProgress)
+    # Both joins hold every item, and a fifth of the items needs four salts on eight tasks.
+    assert (stored, left) == (2 * len(items) + len(cold) + 4, 0)
+
+
+def test_an_outer_enrichment_of_topics_without_messages_is_empty(spark, tmp_path):
+    source = TopicTables(FolderTopics(spark, str(tmp_path / "topics")), DECLARED_AVRO)
+    assert start_outer_enrichment(Job(source, str(tmp_path / "job"), Mode.FINAL)).finish().isEmpty()
